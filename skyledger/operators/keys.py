@@ -33,9 +33,10 @@ def with_taken_flag(
     """
     key = list(key)
     keyed = rows.dropna(subset=key)
-    held = lookup(stored.select(*key), keyed.select(*key).distinct(), key, "semi")
+    held = lookup(stored.select(*key).distinct(), keyed.select(*key).distinct(), key, "semi")
+    claimed = keyed.where(claims).select(*key, order)
     holders = (
-        union_all([held.withColumn("_stored", F.lit(True)), keyed.where(claims).select(*key, order)])
+        union_all([held.withColumn("_stored", F.lit(True)), claimed])
         .groupBy(*key)
         .agg(F.max("_stored").alias("_stored"), F.min(order).alias("_first"))
     )

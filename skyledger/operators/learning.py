@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from math import tau
@@ -23,16 +23,28 @@ MAX_ITERATIONS = 30
 
 @dataclass(frozen=True)
 class Features:
-    """A model's inputs. Any of them may be null, and a category may be one never seen in training.
+    """What a model may look at.
 
-    Categories are hashed into ``buckets`` weights, so the model's size doesn't grow with the data.
+    ``inputs`` are named values of a row, each coarse enough to have few distinct values. Rows that
+    agree in all of them become one weighted example, so only the grouping reads every row; the
+    optimiser iterates over a table whose size doesn't grow with the data.
+
+    ``numbers`` are expressions over the inputs. ``categories`` name the inputs that get one weight
+    per value, hashed into ``buckets``. Nulls and values never seen in training are allowed.
     """
 
+    inputs: Mapping[str, Column]
     numbers: Sequence[Column]
-    categories: Sequence[Column]
+    categories: Sequence[str]
     buckets: int = 256
 
 
+def coarse(value: Column, low: float, high: float, steps_per_doubling: int) -> Column:
+    """``value`` kept between two positive bounds and rounded on a logarithmic scale."""
+    bounded = F.when(value < low, low).when(value > high, high).otherwise(value)
+    return F.pow(F.lit(2.0), F.rint(F.log2(bounded) * steps_per_doubling) / steps_per_doubling)
+
+
 def waves(position: Column, period: float, count: int) -> list[Column]:
     """Sines and cosines with which a linear model can follow a daily or yearly rhythm."""
     angles = [position * (tau * multiple / period) for multiple in range(1, count + 1)]
@@ -61,30 +73,36 @@ def predict(
     least squares. Past rows without a label are ignored, as are rows where ``is_past`` is null. If
     the past labels never vary, the prediction is their value, and if there are none it is 0.
     """
-    examples = _examples(rows, features, {"_label": label.cast("double"), "_past": is_past}, keep)
-    past = examples.where("_past AND _label IS NOT NULL")
-    future = examples.where("NOT _past").drop("_label")
-    count, least, greatest = past.agg(F.count("*"), F.min("_label"), F.max("_label")).first()
+    inputs = [column.alias(name) for name, column in features.inputs.items()]
+    cases = materialize(rows.select(*keep, *inputs, label.alias("label"), is_past.alias("is_past")))
+    is_boolean = dict(cases.dtypes)["label"] == "boolean"
+    future = cases.where("NOT is_past").drop("label")
+
+    # Least squares needs only the mean label of equal rows; a classifier needs each label's count.
+    outcome = [F.col("label").alias("outcome")] if is_boolean else []
+    examples = materialize(
+        cases.where("is_past AND label IS NOT NULL")
+        .groupBy(*features.inputs, *outcome)
+        .agg(F.avg(F.col("label").cast("double")).alias("label"), F.count("*").alias("weight"))
+    )
+    count, least, greatest = examples.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
     if least == greatest:
         return future.select(*keep, F.lit(least or 0.0).alias("prediction"))
 
-    options = {"labelCol": "_label", "regParam": RIDGE / count, "standardization": False}
-    if rows.select(label).dtypes[0][1] != "boolean":
-        model = LinearRegression(solver="normal", **options).fit(past)
-        return model.transform(future).select(*keep, "prediction")
-    model = LogisticRegression(maxIter=MAX_ITERATIONS, family="binomial", **options).fit(past)
-    probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(future).select(*keep, probability.alias("prediction"))
+    options = {"weightCol": "weight", "regParam": RIDGE / count, "standardization": False}
+    if is_boolean:
+        learner = LogisticRegression(maxIter=MAX_ITERATIONS, family="binomial", **options)
+        prediction = vector_to_array(F.col("probability"))[1]
+    else:
+        learner, prediction = LinearRegression(solver="normal", **options), F.col("prediction")
+    model = learner.fit(_with_vector(examples, features))
+    scored = model.transform(_with_vector(future, features))
+    return scored.select(*keep, prediction.alias("prediction"))
 
 
-def _examples(
-    rows: DataFrame, features: Features, extra: dict[str, Column], keep: Sequence[str]
-) -> DataFrame:
-    """``keep``, ``extra`` and the vector ``features``, computed once for training and scoring."""
+def _with_vector(rows: DataFrame, features: Features) -> DataFrame:
     numbers = {f"_n{at}": F.zeroifnull(c.cast("double")) for at, c in enumerate(features.numbers)}
-    categories = {f"_c{at}": c.cast("string") for at, c in enumerate(features.categories)}
-    inputs = extra | numbers | categories
-    examples = materialize(rows.withColumns(inputs).select(*keep, *inputs))
+    categories = {name: F.col(name).cast("string") for name in features.categories}
     hasher = FeatureHasher(numFeatures=features.buckets, inputCols=[*categories], outputCol="_hash")
     assembler = VectorAssembler(inputCols=[*numbers, "_hash"], outputCol="features")
-    return assembler.transform(hasher.transform(examples))
+    return assembler.transform(hasher.transform(rows.withColumns(numbers | categories)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,22 @@ from skyledger.plans.change_script import run_change_script
 from skyledger.plans.publishing import publish_reports
 from skyledger.plans.seeding import sized_like
 from skyledger.sources.database import Database, Source, connect
-from skyledger.sources.generator import AIRPORTS, CrewDocuments, Generator
+from skyledger.sources.generator import CrewDocuments, Generator
+
+# The long flights that the demonstration adds, one from each airport in id order:
+# destination airport, scheduled departure and arrival in UTC, and status.
+LONG_FLIGHTS = (
+    (2, "2025-06-01 08:00:00", "2025-06-01 18:30:00", "Arrived"),
+    (4, "2025-06-02 10:00:00", "2025-06-02 21:45:00", "Scheduled"),
+    (5, "2025-06-03 06:30:00", "2025-06-03 17:15:00", "Arrived"),
+    (7, "2025-06-04 14:00:00", "2025-06-05 01:30:00", "Scheduled"),
+    (9, "2025-06-05 09:00:00", "2025-06-05 19:20:00", "Arrived"),
+    (3, "2025-06-06 12:00:00", "2025-06-06 22:45:00", "Delayed"),
+    (10, "2025-06-07 07:30:00", "2025-06-07 18:15:00", "Arrived"),
+    (1, "2025-06-08 16:00:00", "2025-06-09 03:30:00", "Scheduled"),
+    (6, "2025-06-09 11:00:00", "2025-06-09 22:20:00", "Arrived"),
+    (2, "2025-06-10 05:00:00", "2025-06-10 15:30:00", "Scheduled"),
+)
 
 
 def seed_change_and_report(
@@ -72,16 +87,14 @@ def _scripted_offers(generator: Generator) -> Iterator[tuple[str, dict]]:
         "nationality": "Canadian",
     }
     yield "passenger", returning
-    for number in range(1, len(AIRPORTS) + 1):
-        departure = datetime(2025, 6, number, 8, tzinfo=UTC)
-        not_flown = "Delayed" if number % 6 == 0 else "Scheduled"
+    for number, (destination, departure, arrival, status) in enumerate(LONG_FLIGHTS, start=1):
         flight = {
             "flight_number": f"LONG{number:03d}",
             "aircraft_id": min(number, generator.aircraft_count),
             "departure_airport_id": number,
-            "arrival_airport_id": 1 + (number + 2) % len(AIRPORTS),
+            "arrival_airport_id": destination,
             "departure_time": departure,
-            "arrival_time": departure + timedelta(hours=10, minutes=15 + 9 * number),
-            "flight_status": "Arrived" if number % 2 else not_flown,
+            "arrival_time": arrival,
+            "flight_status": status,
         }
         yield "flight", flight

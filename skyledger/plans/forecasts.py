@@ -19,14 +19,14 @@ from skyledger.functions.instants import (
 )
 from skyledger.model.bookings import ARRIVES_AFTER_DEPARTING, CABINS, LATE_AFTER_MINUTES, SCHEDULE
 from skyledger.operators.joins import lookup
-from skyledger.operators.learning import Features, predict, ramps, waves
+from skyledger.operators.learning import Features, coarse, predict, ramps, waves
 from skyledger.plans.business_rules import stamp_from_flight
 from skyledger.sources.database import Source, connect
 
 SPLIT = datetime(2025, 1, 1, tzinfo=UTC)
 
 # The points at which the effect of a quantity may change its slope.
-LEAD_DAYS = (0, 3, 7, 14, 30, 60, 90, 180)
+LEAD_DAYS = (1, 3, 7, 14, 30, 60, 90, 180)
 FLIGHT_HOURS = (0.5, 1, 1.5, 2, 3, 4, 6, 8, 12, 18)
 PARTY_SIZES = (1, 4, 8)
 
@@ -45,8 +45,13 @@ def predict_booking_cancellation(
     )
     bookings = decided.join(itineraries, "reservation_id", "left")
     features = Features(
-        numbers=[*ramps(_lead_days(), LEAD_DAYS), *ramps(F.col("tickets"), PARTY_SIZES)],
-        categories=[F.col("channel")],
+        inputs={
+            "channel": F.col("channel"),
+            "lead_days": _lead_days(),
+            "party": coarse(F.col("tickets"), PARTY_SIZES[0], PARTY_SIZES[-1], 2),
+        },
+        numbers=[*ramps(F.col("lead_days"), LEAD_DAYS), *ramps(F.col("party"), PARTY_SIZES)],
+        categories=["channel"],
         buckets=4096,
     )
     return predict(
@@ -66,8 +71,13 @@ def predict_late_departure(
     delay = elapsed_micros("departure_time", "actual_departure")
     flights = db["flight"].withColumn("late", delay > LATE_AFTER_MINUTES * MICROS_PER_MINUTE)
     features = Features(
-        numbers=[*waves(F.hour("departure_time"), 24, 2), *_season()],
-        categories=[F.col("departure_airport_id")],
+        inputs={
+            "origin": F.col("departure_airport_id"),
+            "hour": F.hour("departure_time"),
+            "month": F.month("departure_time"),
+        },
+        numbers=[*waves(F.col("hour"), 24, 2), *waves(F.col("month"), 12, 2)],
+        categories=["origin"],
         buckets=4096,
     )
     return predict(
@@ -92,13 +102,18 @@ def predict_ticket_fare(
     tickets = lookup(tickets, db["flight"].select("flight_id", *SCHEDULE), "flight_id", "inner")
     hours = F.when(F.expr(ARRIVES_AFTER_DEPARTING), elapsed_micros(*SCHEDULE) / MICROS_PER_HOUR)
     features = Features(
+        inputs={
+            "cabin": F.col("cabin_class"),
+            "channel": F.col("channel"),
+            "hours": coarse(hours, FLIGHT_HOURS[0], FLIGHT_HOURS[-1], 12),
+            "lead_days": _lead_days(),
+        },
         numbers=[
-            *(F.col("cabin_class") == cabin for cabin in CABINS),
-            *ramps(hours, FLIGHT_HOURS),
-            *ramps(_lead_days(), LEAD_DAYS),
-            *_season(),
+            *(F.col("cabin") == cabin for cabin in CABINS),
+            *ramps(F.col("hours"), FLIGHT_HOURS),
+            *ramps(F.col("lead_days"), LEAD_DAYS),
         ],
-        categories=[F.col("channel")],
+        categories=["channel"],
     )
     predicted = predict(
         tickets,
@@ -111,8 +126,5 @@ def predict_ticket_fare(
 
 
 def _lead_days() -> Column:
-    return elapsed_micros("reservation_timestamp", "departure_time") / MICROS_PER_DAY
-
-
-def _season() -> list[Column]:
-    return waves(F.dayofyear("departure_time"), 365.25, 2)
+    days = elapsed_micros("reservation_timestamp", "departure_time") / MICROS_PER_DAY
+    return coarse(days, LEAD_DAYS[0], LEAD_DAYS[-1], 3)

@@ -193,35 +193,41 @@ def validate_tables(
 ) -> DataFrame:
     """Test every declared rule, and count the bad rows per table and kind of rule.
 
-    Every violation is written to the table ``violations``. In quarantine mode each table's rows are
+    Every violation is written to ``<table>_violations``. In quarantine mode each table's rows are
     also written apart as ``<table>_valid`` and ``<table>_invalid``. In strict mode any violation
     raises ``IntegrityError``, and nothing is committed.
     """
     if mode not in ("report", "quarantine", "strict"):
         raise ValueError(f"unknown mode: {mode}")
     db = connect(spark, source)
-    found = all_violations(db)
-    if mode == "strict" and (first := found.first()):
-        raise IntegrityError(f"{first.table_name} row {first.row_key} breaks {first.rule_name}")
-    with db.commit():
-        found = db.replace("violations", found.limit(0) if mode == "strict" else found)
+
+    def validate(table: Table) -> DataFrame:
+        found = violations(db, table)
+        if mode == "strict":
+            if first := found.first():
+                raise IntegrityError(f"{table.name} row {first.row_key} breaks {first.rule_name}")
+            return found.limit(0)
+        found = db.replace(f"{table.name}_violations", found)
         if mode == "quarantine":
-            concurrently(spark, lambda table: _write_apart(db, table, found), db.model)
+            _write_apart(db, table, found)
+        return found
+
+    with db.commit():
+        found = union_all(concurrently(spark, validate, db.model))
     sizes = table_sizes(db).select("table_name", F.col("row_count").alias("table_rows"))
     return count_bad_rows(found, "table_name", "rule_kind").join(sizes, "table_name")
 
 
-def all_violations(db: Database) -> DataFrame:
-    """The violations of every table in the model."""
-    return union_all(concurrently(db.spark, lambda table: violations(db, table), db.model))
-
-
 def _write_apart(db: Database, table: Table, found: DataFrame) -> None:
-    bad_keys = found.where(F.col("table_name") == table.name).select("row_key").distinct()
-    rows = db[table.name].withColumn("row_key", row_key(table))
+    # A plain id joins faster than the array that a key of several, possibly null, columns needs.
+    def join_key(key: Column) -> Column:
+        return (key[0] if table.id else key).alias("_key")
+
+    rows = db[table.name].select("*", join_key(row_key(table)))
+    bad_keys = found.select(join_key(F.col("row_key"))).distinct()
     db.replace_all(
         {
-            f"{table.name}_{part}": lookup(rows, bad_keys, "row_key", how).drop("row_key")
+            f"{table.name}_{part}": lookup(rows, bad_keys, "_key", how).drop("_key")
             for part, how in (("valid", "anti"), ("invalid", "semi"))
         }
     )

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.model.bookings import ROUTE, SCHEDULE
+from skyledger.operators.joins import union_all
 from skyledger.operators.measures import table_sizes
-from skyledger.operators.violations import count_bad_rows
-from skyledger.plans.integrity import all_violations
+from skyledger.operators.violations import count_bad_rows, violations
+from skyledger.session import concurrently
 from skyledger.sources.database import Database, Source, connect
 from skyledger.sources.generator import CrewDocuments, Generator
+from skyledger.sources.scratch import materialize
 
 
 def seed_passengers(spark: SparkSession, source: Source, *, size: int | None = None) -> DataFrame:
@@ -83,7 +85,8 @@ def seed_database(
     generator = Generator(spark, sized_like(db, size), seed, crew_documents=crew_documents)
     seeded = Database(spark, store=target or f"{db.store}/seeded")
     seeded.replace_all(generator.tables())
-    bad_rows = count_bad_rows(all_violations(seeded), "table_name")
+    found = concurrently(spark, lambda table: materialize(violations(seeded, table)), seeded.model)
+    bad_rows = count_bad_rows(union_all(found), "table_name")
     report = table_sizes(seeded).join(bad_rows, "table_name", "left")
     return report.withColumn("violations", F.zeroifnull("bad_rows")).drop("bad_rows")
 

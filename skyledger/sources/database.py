@@ -83,9 +83,9 @@ class Database:
         """The id that new rows follow: the highest stored, or 0 in an empty table."""
         return self[name].agg(F.max(self.model[name].id)).first()[0] or 0
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, **writer_options: object) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(name, rows, kept_folders=[])
+        return self._write(name, rows, [], **writer_options)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables together."""
@@ -144,13 +144,15 @@ class Database:
             raise KeyError(f"the database has no table named {name}")
         return StructType.fromDDL((FEEDS.get(name) or self.model[name]).schema)
 
-    def _write(self, name: str, rows: DataFrame, kept_folders: list[str]) -> DataFrame:
+    def _write(
+        self, name: str, rows: DataFrame, kept_folders: list[str], **writer_options: object
+    ) -> DataFrame:
         for derived in self.model[name].derived if name in self.model else ():
             if derived.name in rows.columns:
                 rows = rows.withColumn(derived.name, F.expr(derived.expression))
         with self.commit():
             path = f"{self.store}/{name}/v{self._manifest.version:08d}-{uuid4().hex[:12]}"
-            rows.write.parquet(path)
+            rows.write.options(**writer_options).parquet(path)
             self._manifest.folders[name] = [*kept_folders, path]
             self._manifest.schemas[name] = rows.schema.jsonValue()
         return self.spark.read.schema(rows.schema).parquet(path)

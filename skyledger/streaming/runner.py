@@ -14,22 +14,27 @@ from skyledger.sources.files import Folder
 
 BATCHES = 3
 
+# By default Spark ignores a file that is a week older than the newest it has seen.
+_NEVER_TOO_OLD = "36500d"
+
 
 def read_feed(db: Database, feed: Feed, batches: int = BATCHES) -> DataFrame:
     """A feed as a file stream that delivers its present files in about ``batches`` micro-batches.
 
     A folder is streamed in place, and files that are added to it are picked up. A single file is
-    taken for an archived feed, and is first split into deliveries in the store.
+    taken for an archived feed, and is first cut into consecutive deliveries in the store.
     """
-    rows, path = db[feed.name], db.folders(feed.name)[0]
-    if not Folder(db.spark, path).exists():
-        deliveries = f"{feed.name}_deliveries"
-        if not db.is_written(deliveries):
-            db.replace(deliveries, rows.repartition(batches * max(1, rows.rdd.getNumPartitions())))
-        rows, path = db[deliveries], db.folders(deliveries)[0]
-    files_per_batch = max(1, ceil(len(rows.inputFiles()) / batches))
-    reader = db.spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    name = feed.name
+    if not Folder(db.spark, db.folders(name)[0]).exists():
+        archive, name = db[name], f"{name}_deliveries"
+        if not db.is_written(name):
+            db.replace(name, archive, maxRecordsPerFile=ceil(archive.count() / batches))
+    files_per_batch = max(1, ceil(len(db[name].inputFiles()) / batches))
+    return (
+        db.spark.readStream.schema(feed.schema)
+        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=_NEVER_TOO_OLD)
+        .parquet(db.folders(name)[0])
+    )
 
 
 def each_once(stream: DataFrame, feed: Feed) -> DataFrame:
