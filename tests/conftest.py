@@ -12,8 +12,8 @@ from tests.support.extracts import Extracts
 
 @pytest.fixture(scope="session")
 def spark():
-    os.environ.setdefault("PYSPARK_SUBMIT_ARGS", "--driver-memory 6g pyspark-shell")
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8"})
+    local_settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "3g"}
+    session = build_session("local[*]", local_settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -68,12 +68,15 @@ def settings(spark):
 
     def change(values):
         for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name))
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

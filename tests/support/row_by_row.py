@@ -82,6 +82,13 @@ def read_text(text, sql_type):
     raise ValueError(text)
 
 
+def read_or_none(text, sql_type):
+    try:
+        return read_text(text, sql_type)
+    except ValueError:
+        return None
+
+
 def members_of(payload):
     """A payload's members as text, or None if it isn't a JSON object."""
     try:

@@ -1,6 +1,5 @@
 """Loading offered rows gives what inserting them one at a time would."""
 
-import json
 from datetime import timedelta
 
 import pytest
@@ -9,16 +8,12 @@ from skyledger.model.bookings import AS_OF, BOOKINGS
 from skyledger.plans import intake, previews
 from skyledger.sources.offers import OFFERED_TABLES
 from tests.support.compare import assert_same_rows, mapping
-from tests.support.row_by_row import RowByRow, members_of, offers, read_text
+from tests.support.row_by_row import RowByRow, members_of, offers, read_or_none
+from tests.support.rows import insert
 
 VERDICT = ["log_id", "verdict"]
 
 
-def insert(log_id, table, **members):
-    statement = {"log_id": log_id, "logged_at": AS_OF, "verb": "insert", "target_table": table}
-    return statement | {"payload": json.dumps(members)}
-
-
 @pytest.mark.parametrize(
     "name, job", [("baggage", intake.append_baggage), ("reservation", intake.append_reservations)]
 )
@@ -106,13 +101,6 @@ def test_a_refused_bag_leaves_its_tag_free(spark, small_db):
     assert mapping(db["baggage"], "baggage_id", "checked_in_time") == {1: AS_OF}
 
 
-def readable_or_none(text, sql_type):
-    try:
-        return read_text(text, sql_type)
-    except ValueError:
-        return None
-
-
 def well_formed_offers(extracts):
     for name in OFFERED_TABLES:
         for statement, _, problem in offers(extracts["statement_log"], name):
@@ -126,7 +114,7 @@ def test_conform_offered_values(spark, extracts):
     for table, statement, members in well_formed_offers(extracts):
         for field in table.fields[1:]:
             if field.type != "string" and (text := members.get(field.name)) is not None:
-                value = readable_or_none(text, field.type)
+                value = read_or_none(text, field.type)
                 expected.append(
                     statement
                     | {"column_name": field.name, "raw_text": text, "readable": value is not None}
@@ -142,7 +130,7 @@ def test_apply_defaults(spark, extracts):
     expected = []
     for table, statement, members in well_formed_offers(extracts):
         status, stamp = f"{table.name}_status", stamps.get(table.name)
-        sent = readable_or_none(members.get(stamp), "timestamp")
+        sent = read_or_none(members.get(stamp), "timestamp")
         time_defaulted = stamp is not None and stamp not in members
         filled = {
             "status": members.get(status, statuses.get(table.name, "Checked-In")),

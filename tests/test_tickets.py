@@ -1,30 +1,15 @@
 """Ticket requests and ticket changes, with their effects on bookings and bags."""
 
-from datetime import timedelta
 from decimal import Decimal
 
 import pytest
 
-from skyledger.model.bookings import AS_OF
 from skyledger.operators.violations import IntegrityError
 from skyledger.plans.ticket_changes import apply_ticket_changes
 from skyledger.plans.ticket_requests import load_tickets
 from tests.support.compare import assert_same_rows, column, mapping
 from tests.support.row_by_row import RowByRow
-
-
-def flight(flight_id, leaves, lands):
-    return {
-        "flight_id": flight_id,
-        "departure_time": AS_OF + timedelta(hours=leaves),
-        "arrival_time": AS_OF + timedelta(hours=lands),
-    }
-
-
-def request(request_id, flight_id, **changes):
-    usual = {"reservation_id": 1, "passenger_id": 1, "seat_number": "1A", "cabin_class": "First"}
-    usual |= {"fare_text": "10.005", "ticket_status": "Valid"}
-    return {"request_id": request_id, "flight_id": flight_id, **usual, **changes}
+from tests.support.rows import flight, request
 
 
 @pytest.fixture

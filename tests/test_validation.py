@@ -32,7 +32,7 @@ def test_strict_validation_names_a_violation_and_writes_nothing(spark, small_db)
     db = small_db(flight_crew=[{"flight_id": 1, "crew_id": 2}])
     with pytest.raises(IntegrityError, match=r"flight_crew row \[1, 2\] breaks \w+_known"):
         validate_tables(spark, db, mode="strict")
-    assert not db.is_written("violations")
+    assert not db.is_written("flight_crew_violations")
 
 
 def test_rules_can_be_added_and_renamed_for_a_loaded_table(spark, awkward):
@@ -40,8 +40,7 @@ def test_rules_can_be_added_and_renamed_for_a_loaded_table(spark, awkward):
     stricter = stricter.with_rule_renamed("email", "one_record_per_email")
     db = Database(spark, awkward.folder, model=BOOKINGS.with_table(stricter))
     validate_tables(spark, db, mode="report")
-    found = db["violations"].where("table_name = 'passenger'")
-    names = Counter(column(found, "rule_name"))
+    names = Counter(column(db["passenger_violations"], "rule_name"))
     assert names["has_phone"] == sum(row["phone_number"] is None for row in awkward["passenger"])
     assert names["one_record_per_email"] and not names["email"]
     assert not db.is_written("passenger_valid")
