@@ -59,5 +59,6 @@ CHANGED_COLUMNS = (
 )
 
 IS_DELETE = "op <=> 'delete'"
+SETS_FLIGHT = "op = 'insert' OR (op = 'update' AND flight_id IS DISTINCT FROM old_flight_id)"
 # Null to true is no check-in, and neither is a ticket that is inserted as checked in.
 IS_CHECK_IN = "op = 'update' AND NOT old_checked_in AND checked_in"

@@ -24,24 +24,21 @@ def with_new_ids(
 
 
 def with_taken_flag(
-    rows: DataFrame, stored: DataFrame, key: Sequence[str], order: str, claims: Column, flag: str
+    rows: DataFrame, key: Sequence[str], order: str, claims: Column, stored: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``flag``: whether the row's key is held in ``stored`` or claimed by an earlier row.
+    """Add ``taken``: whether the row's key is claimed by an earlier row or held in ``stored``.
 
     Only rows that meet ``claims`` claim their key, and a key containing null is never taken. Rows
     that claim a key which isn't taken are those that "insert unless present" would insert.
     """
-    key = list(key)
-    keyed = rows.dropna(subset=key)
-    held = lookup(stored.select(*key).distinct(), keyed.select(*key).distinct(), key, "semi")
-    claimed = keyed.where(claims).select(*key, order)
-    holders = (
-        union_all([held.withColumn("_stored", F.lit(True)), claimed])
-        .groupBy(*key)
-        .agg(F.max("_stored").alias("_stored"), F.min(order).alias("_first"))
-    )
-    taken = F.coalesce("_stored", F.col("_first") < F.col(order), F.lit(False))
-    return lookup(rows, holders, key).withColumn(flag, taken).drop("_stored", "_first")
+    keyed = rows.dropna(subset=list(key))
+    holders = keyed.where(claims).select(*key, order, F.lit(False).alias("_stored"))
+    if stored is not None:
+        held = lookup(stored.select(*key).distinct(), keyed.select(*key).distinct(), key, "semi")
+        holders = union_all([holders, held.withColumn("_stored", F.lit(True))])
+    firsts = holders.groupBy(*key).agg(F.max("_stored").alias("_stored"), F.min(order).alias("_by"))
+    taken = F.coalesce(F.col("_stored") | (F.col("_by") < F.col(order)), F.lit(False))
+    return lookup(rows, firsts, key).withColumn("taken", taken).drop("_stored", "_by")
 
 
 def sharing_a_key(rows: DataFrame, expressions: Sequence[str], order: str) -> DataFrame:

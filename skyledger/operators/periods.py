@@ -20,6 +20,7 @@ from skyledger.operators.ordered import (
     min_before,
     next_row,
     running,
+    sum_after,
     sum_before,
 )
 from skyledger.sources.scratch import materialize
@@ -64,20 +65,59 @@ def overlapping(periods: DataFrame) -> DataFrame:
     return swept.where("_reach > opens OR _next.opens < closes").drop("_reach", "_next")
 
 
-def spans_overlapping(probes: DataFrame, fixed: DataFrame) -> DataFrame:
-    """The distinct spans of ``probes`` that intersect one of their owner's ``fixed`` periods."""
-    sides = [
-        side.select(*SPAN, F.lit(is_fixed).alias("fixed"))
-        for side, is_fixed in ((probes, False), (fixed, True))
-    ]
+def ids_overlapping(probes: DataFrame, fixed: DataFrame) -> DataFrame:
+    """The ``id`` of each period in ``probes`` that intersects one of its owner's in ``fixed``."""
+    both = union_all([probes.select(*SPAN, "id"), fixed.select(*SPAN).distinct()])
+    is_fixed = F.isnull("id")
     swept = running(
-        materialize(union_all(sides).distinct()),
+        materialize(both),
         ["owner"],
-        ["opens", "closes", "fixed"],
-        reach=max_before(F.when(F.col("fixed"), F.col("closes"))),
-        next_opens=min_after(F.when(F.col("fixed"), F.col("opens"))),
+        ["opens", "id", "closes"],
+        reach=max_before(F.when(is_fixed, F.col("closes"))),
+        next_opens=min_after(F.when(is_fixed, F.col("opens"))),
     )
-    return swept.where("NOT fixed AND (reach > opens OR next_opens < closes)").select(*SPAN)
+    return swept.where(~is_fixed).where("reach > opens OR next_opens < closes").select("id")
+
+
+def ids_overlapping_at(probes: DataFrame, versions: DataFrame) -> DataFrame:
+    """Like ``ids_overlapping`` for periods that come and go.
+
+    A probe is made ``at`` some moment, and sees only the versions with ``since <= at < until``.
+
+    Number an owner's probes in time order, so that each version is seen by a range of numbers. Any
+    range is made of a few aligned blocks whose sizes are powers of two, and a probe lies in one
+    block of each size. Within a block, all its probes see all its versions: a plain sweep.
+    """
+    lives = versions.select(*SPAN, "since", "until").distinct()
+    bounds = lives.withColumn("at", F.explode(F.array("since", "until")))
+    is_probe = F.isnotnull("id").cast("bigint")
+    events = materialize(union_all([probes.select(*SPAN, "id", "at"), bounds]))
+    counted = materialize(
+        running(
+            events,
+            ["owner"],
+            ["at", "id", "since", "until", "opens", "closes"],
+            rank=sum_before(is_probe),
+            later=sum_after(is_probe),
+        )
+    )
+    asking = counted.where("id IS NOT NULL").selectExpr(
+        "*", "explode(sequence(0, length(bin(rank + later + 1)) - 1)) AS level"
+    )
+    seen = (
+        counted.where("id IS NULL")
+        .groupBy(*lives.columns)
+        .agg(F.min("rank").alias("low"), F.max("rank").alias("high"))
+        .selectExpr("*", "explode(sequence(0, length(bin(high - low)) - 1)) AS level")
+        .selectExpr("*", "-shiftright(-low, level) AS first", "shiftright(high, level) - 1 AS last")
+        .where("first <= last")
+        # A block at either end is needed unless it pairs up with its neighbour a level higher.
+        .selectExpr("*", "stack(2, first, first % 2 = 1, last, last % 2 = 0) AS (block, needed)")
+        .where("needed")
+    )
+    asking = asking.withColumn("block", F.expr("shiftright(rank, level)"))
+    blocks = (side.withColumn("owner", F.struct("owner", "level", "block")) for side in (asking, seen))
+    return ids_overlapping(*blocks).distinct()
 
 
 def with_islands(periods: DataFrame, max_gap: int = -1) -> DataFrame:

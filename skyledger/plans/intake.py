@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 from skyledger.functions.choices import first_match
 from skyledger.functions.instants import elapsed_micros, whole_seconds
 from skyledger.model.bookings import ROUTE, SCHEDULE
+from skyledger.model.rules import UniqueKey
 from skyledger.model.table import Table
 from skyledger.operators.changes import upsert
-from skyledger.operators.columns import with_derived
 from skyledger.operators.keys import with_taken_flag
 from skyledger.operators.violations import with_orphan_flag
 from skyledger.plans import ledger
 from skyledger.plans.business_rules import ground_if_due
 from skyledger.sources.database import Database, Source, connect
-from skyledger.sources.offers import offered_fields, typed_offers
+from skyledger.sources.offers import offered_fields
 from skyledger.sources.scratch import materialize
 
 # What a second offer of a known registration may change.
@@ -40,10 +40,9 @@ def upsert_aircraft(
     """
     db = connect(spark, source)
     table = db.model["aircraft"]
-    offers = ground_if_due(_new_offers(db, table, log), F.col("logged_at"))
-    judged = ledger.accept_the_rest(ledger.decide(offers, bad_row=ledger.breaks_row_rule(table)))
+    offers = ground_if_due(ledger.new_offers(db, table, log), F.col("logged_at"))
     with db.commit():
-        verdicts = ledger.record(db, table, judged, append=False)
+        verdicts = ledger.record(db, table, ledger.refuse_bad_rows(offers, table))
         merged = upsert(
             db[table.name],
             verdicts.where(ledger.is_accepted()),
@@ -66,13 +65,13 @@ def register_passengers(
     """
     db = connect(spark, source)
     table = db.model["passenger"]
-    offers = _checked_offers(db, table, log).withColumn("valid", ledger.is_open())
+    offers = ledger.refuse_bad_rows(ledger.new_offers(db, table, log), table)
+    offers = offers.withColumn("valid", ledger.is_open())
     for column, verdict in (("email", ledger.SKIPPED), ("passport_no", "passport_clash")):
-        offers = with_taken_flag(
-            materialize(offers), db[table.name], [column], "log_id", ledger.is_open(), "taken"
-        )
+        offers = materialize(offers)
+        offers = with_taken_flag(offers, [column], "log_id", ledger.is_open(), db[table.name])
         offers = ledger.decide(offers, **{verdict: F.col("taken")}).drop("taken")
-    verdicts = _append_the_rest(db, table, offers)
+    verdicts = ledger.insert_the_rest(db, table, offers, "log_id")
     renamed = [(~F.col("valid"), "invalid"), (ledger.is_accepted(), "inserted")]
     return verdicts.select(
         "log_id",
@@ -91,12 +90,7 @@ def append_flights(
     """
     db = connect(spark, source)
     table = db.model["flight"]
-    offers = with_orphan_flag(db, with_derived(_checked_offers(db, table, log), table), table)
-    offers = ledger.decide(offers, orphan=F.col("orphan")).drop("orphan")
-    with db.commit():
-        if "flight_duration" not in db[table.name].columns:
-            db.replace(table.name, with_derived(db[table.name], table))
-        verdicts = _append_the_rest(db, table, offers)
+    verdicts = insert_offers(db, table, screened_offers(db, table, log))
     timed = verdicts.withColumn("duration_seconds", whole_seconds(elapsed_micros(*SCHEDULE)))
     shown = ["flight_number", "aircraft_id", *ROUTE, *SCHEDULE, "flight_status", "duration_seconds"]
     return timed.select("log_id", "verdict", table.id, *_only_where(ledger.is_accepted(), shown))
@@ -110,7 +104,7 @@ def append_baggage(
     Returns each offer with its verdict, and the new bag's values if it was accepted.
     """
     db = connect(spark, source)
-    return _append_with_unique_key(db, db.model["baggage"], "tag_number", log)
+    return _append_and_show(db, db.model["baggage"], log)
 
 
 def append_reservations(
@@ -121,35 +115,35 @@ def append_reservations(
     Returns each offer with its verdict, and the new booking's values if it was accepted.
     """
     db = connect(spark, source)
-    return _append_with_unique_key(db, db.model["reservation"], "reference_code", log)
+    return _append_and_show(db, db.model["reservation"], log)
+
+
+def screened_offers(db: Database, table: Table, log: DataFrame | None) -> DataFrame:
+    """The new offers with the row rules applied. Missing parents are only flagged as ``orphan``."""
+    offers = ledger.refuse_bad_rows(ledger.new_offers(db, table, log), table)
+    return with_orphan_flag(db, offers, table)
+
+
+def insert_offers(db: Database, table: Table, offers: DataFrame) -> DataFrame:
+    """Refuse the duplicates and orphans among screened offers, and insert the others."""
+    keys = table.rules_of(UniqueKey)
+    if len(keys) > 1:
+        raise ValueError(f"offers to {table.name} can be checked against one unique key only")
+    for key in keys:
+        # An orphan will be refused, so it leaves its key free for a later offer.
+        claims = ledger.is_open() & ~F.col("orphan")
+        offers = materialize(offers)
+        offers = with_taken_flag(offers, key.expressions, "log_id", claims, db[table.name])
+        offers = ledger.decide(offers, duplicate=F.col("taken")).drop("taken")
+    offers = ledger.decide(offers, orphan=F.col("orphan")).drop("orphan")
+    return ledger.insert_the_rest(db, table, offers, "log_id")
 
 
-def _append_with_unique_key(
-    db: Database, table: Table, key: str, log: DataFrame | None
-) -> DataFrame:
-    offers = materialize(with_orphan_flag(db, _checked_offers(db, table, log), table))
-    # An orphan will be refused, so it leaves its key free for a later offer.
-    claims = ledger.is_open() & ~F.col("orphan")
-    offers = with_taken_flag(offers, db[table.name], [key], "log_id", claims, "taken")
-    offers = ledger.decide(offers, duplicate=F.col("taken"), orphan=F.col("orphan"))
-    verdicts = _append_the_rest(db, table, offers.drop("taken", "orphan"))
+def _append_and_show(db: Database, table: Table, log: DataFrame | None) -> DataFrame:
+    verdicts = insert_offers(db, table, screened_offers(db, table, log))
     shown = _only_where(ledger.is_accepted(), [field.name for field in offered_fields(table)])
     return verdicts.select("log_id", "verdict", table.id, *shown)
 
 
-def _new_offers(db: Database, table: Table, log: DataFrame | None) -> DataFrame:
-    log = db["statement_log"] if log is None else log
-    return typed_offers(ledger.not_yet_judged(db, table, log, "log_id"), table)
-
-
-def _checked_offers(db: Database, table: Table, log: DataFrame | None) -> DataFrame:
-    return ledger.decide(_new_offers(db, table, log), bad_row=ledger.breaks_row_rule(table))
-
-
-def _append_the_rest(db: Database, table: Table, offers: DataFrame) -> DataFrame:
-    judged = ledger.accept_the_rest(offers)
-    return ledger.record(db, table, ledger.number_accepted(db, table, judged, "log_id"))
-
-
 def _only_where(condition: Column, columns: Sequence[str]) -> list[Column]:
     return [F.when(condition, F.col(column)).alias(column) for column in columns]

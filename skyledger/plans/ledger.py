@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from skyledger.functions.choices import first_match
 from skyledger.model.rules import RowRule, breaks_any
 from skyledger.model.table import Table
+from skyledger.operators.columns import with_derived
 from skyledger.operators.joins import lookup
 from skyledger.operators.keys import with_new_ids
 from skyledger.sources.database import Database
+from skyledger.sources.offers import typed_offers
 from skyledger.sources.scratch import materialize
 
 ACCEPTED = "accepted"
@@ -31,6 +33,12 @@ def not_yet_judged(db: Database, table: Table, feed: DataFrame, feed_id: str) ->
     return lookup(feed, db[ledger].select(feed_id), feed_id, "anti")
 
 
+def new_offers(db: Database, table: Table, log: DataFrame | None) -> DataFrame:
+    """The offers to ``table`` that await a verdict, from ``log`` or else the statement log."""
+    log = db["statement_log"] if log is None else log
+    return typed_offers(not_yet_judged(db, table, log, "log_id"), table)
+
+
 def is_open() -> Column:
     """Whether no verdict has been reached yet."""
     return F.isnull("verdict")
@@ -40,34 +48,38 @@ def is_accepted() -> Column:
     return F.col("verdict") == ACCEPTED
 
 
-def breaks_row_rule(table: Table) -> Column:
-    return breaks_any(table.rules_of(RowRule))
-
-
 def decide(offers: DataFrame, **reasons: Column) -> DataFrame:
     """Give each open offer the name of the first reason that is true for it as its verdict."""
     reason = first_match((condition, name) for name, condition in reasons.items())
     return offers.withColumn("verdict", F.coalesce("verdict", reason))
 
 
-def accept_the_rest(offers: DataFrame) -> DataFrame:
-    return offers.fillna(ACCEPTED, "verdict")
+def refuse_bad_rows(offers: DataFrame, table: Table) -> DataFrame:
+    return decide(offers, bad_row=breaks_any(table.rules_of(RowRule)))
 
 
-def number_accepted(
-    db: Database, table: Table, judged: DataFrame, feed_id: str, ids_above: int | None = None
-) -> DataFrame:
-    """Give the accepted offers the table's next ids, in feed order."""
-    highest = db.highest_id(table.name)
-    after = highest if ids_above is None else max(highest, ids_above)
-    return with_new_ids(materialize(judged), table.id, feed_id, after, where=is_accepted())
-
+def record(db: Database, table: Table, offers: DataFrame, append: bool = False) -> DataFrame:
+    """Accept the offers that are still open, and commit all verdicts and the quarantine.
 
-def record(db: Database, table: Table, judged: DataFrame, append: bool = True) -> DataFrame:
-    """Commit the verdicts, the quarantine and, if ``append`` is set, the accepted rows."""
+    With ``append``, the accepted rows are added to the table too. Returns the stored verdicts.
+    """
     with db.commit():
-        verdicts = db.append(f"{table.name}_verdicts", judged)
+        verdicts = db.append(f"{table.name}_verdicts", offers.fillna(ACCEPTED, "verdict"))
         refused = verdicts.where(~F.col("verdict").isin(ACCEPTED, SKIPPED))
         accepted = {table.name: verdicts.where(is_accepted())} if append else {}
         db.append_all({f"{table.name}_refused": refused, **accepted})
     return verdicts
+
+
+def insert_the_rest(
+    db: Database, table: Table, offers: DataFrame, feed_id: str, ids_above: int | None = None
+) -> DataFrame:
+    """Insert the open offers under the table's next ids, in feed order, and record all verdicts."""
+    highest = db.highest_id(table.name)
+    after = highest if ids_above is None else max(highest, ids_above)
+    offers = materialize(with_derived(offers, table))
+    with db.commit():
+        if any(derived.name not in db[table.name].columns for derived in table.derived):
+            db.replace(table.name, with_derived(db[table.name], table))
+        numbered = with_new_ids(offers, table.id, feed_id, after, where=is_open())
+        return record(db, table, numbered, append=True)

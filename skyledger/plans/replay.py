@@ -1,94 +1,150 @@
-"""Catching the tables up with everything that the three feeds hold."""
+"""Catching the tables up with everything that the three feeds hold.
+
+The outcome is that of applying every event one after the other, but no loop over events is run.
+Each event gets a ``turn`` on a common timeline, and each row a lifetime on it. The tables are then
+settled parents first, each in one parallel pass that judges an event against the rows that were
+alive at its turn. That is possible because no verdict depends on a table further down.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.model.feeds import FEEDS
+from skyledger.model.bookings import SCHEDULE
+from skyledger.model.feeds import STATEMENT_LOG, TICKET_CHANGES, TICKET_REQUESTS, Feed
 from skyledger.model.grants import is_permitted
-from skyledger.operators.joins import union_all
-from skyledger.operators.ordered import OrderedGroups, min_after
-from skyledger.plans import intake
+from skyledger.operators.changes import update_from, update_where
+from skyledger.operators.joins import lookup, union_all
+from skyledger.operators.ordered import OrderedGroups, max_before
+from skyledger.operators.periods import ENDLESS
+from skyledger.plans import intake, ledger, lifetimes, ticket_requests
 from skyledger.plans.access import audit_access
-from skyledger.plans.ticket_changes import apply_ticket_changes
-from skyledger.plans.ticket_requests import load_tickets
+from skyledger.plans.business_rules import recompute_totals
+from skyledger.plans.ticket_changes import merge_changes
 from skyledger.session import concurrently
 from skyledger.sources.database import Database, Source, connect
 from skyledger.sources.offers import OFFERED_TABLES, is_offer
 from skyledger.sources.scratch import materialize
 
+# The order of events that fall on the same microsecond.
+FEED_ORDER = (STATEMENT_LOG, TICKET_CHANGES, TICKET_REQUESTS)
 
-def replay_all_writes(
-    spark: SparkSession, source: Source, *, slices: int = 2, run: str = "replay"
-) -> DataFrame:
-    """Replay the feeds in time order under every grant, default, rule and cascade.
 
-    The time that the feeds span is cut into equal ``slices``, and each slice sees the tables as the
-    one before left them. Within a slice parents go first: aircraft and passengers, then flights and
-    bookings, then ticket changes, ticket requests and bags. So more slices follow the clock more
-    closely, at the price of one pass over the changed tables each. Every slice is one commit,
-    recorded under the name ``run``, and a restart carries on after the last.
+def replay_all_writes(spark: SparkSession, source: Source, *, run: str = "replay") -> DataFrame:
+    """Replay all three feeds in time order under every grant, default, rule and cascade.
 
-    Returns the number of writes per feed, table and outcome.
+    A row can refer only to a parent that exists by then. A ticket blocks requests only while it is
+    held, and a bag's tag is free again once its ticket is deleted. Ticket changes are committed
+    already and never refused. All tables change in one commit, recorded under the name ``run``, so
+    a rerun changes nothing. Returns the number of writes per feed, table and outcome.
     """
-    if slices < 1:
-        raise ValueError("slices must be at least 1")
     db = connect(spark, source)
-    feeds = {name: db[name].withColumn("due", F.unix_micros(f.time)) for name, f in FEEDS.items()}
-    feeds["ticket_changes"] = _in_commit_order(feeds["ticket_changes"])
-    slice_number = _slice_number(feeds, slices)
-    # The change feed brings its own ticket ids, so requests are numbered above all of them.
-    reserved_ids = db["ticket_changes"].agg(F.max("ticket_id")).first()[0]
-
-    step = f"{run}/{slices} slices"
-    for number in range(slices):
-        if not db.is_done(step, number):
-            due = {name: f.where(slice_number == number).drop("due") for name, f in feeds.items()}
-            with db.commit(step, number):
-                _replay_slice(db, due, reserved_ids)
-    return _outcomes(db, denied=audit_access(spark, db))
-
-
-def _replay_slice(db: Database, due: dict[str, DataFrame], reserved_ids: int | None) -> None:
-    spark, log = db.spark, due["statement_log"].where(is_permitted())
-    for independent_jobs in (
-        (intake.upsert_aircraft, intake.register_passengers),
-        (intake.append_flights, intake.append_reservations),
-    ):
-        concurrently(spark, lambda job: job(spark, db, log=log), independent_jobs)
-    apply_ticket_changes(spark, db, changes=due["ticket_changes"])
-    load_tickets(spark, db, requests=due["ticket_requests"], ids_above=reserved_ids)
-    intake.append_baggage(spark, db, log=log)
-
-
-def _slice_number(feeds: dict[str, DataFrame], slices: int) -> Column:
-    """The slice in which a row is due. Rows without a time are replayed last."""
-    instants = union_all(rows.select("due") for rows in feeds.values())
-    first, last = instants.agg(F.zeroifnull(F.min("due")), F.zeroifnull(F.max("due"))).first()
-    width = (last - first) // slices + 1
-    return F.coalesce(F.call_function("div", F.col("due") - first, F.lit(width)), F.lit(slices - 1))
-
-
-def _in_commit_order(changes: DataFrame) -> DataFrame:
-    """Make each change due no later than its ticket's following ones, whatever the clock said."""
-    by_ticket = OrderedGroups(changes, ["ticket_id"], ["change_id"])
-    scanned = by_ticket.scan(changes.distinct(), next_due=min_after(F.col("due")))
-    return materialize(scanned.withColumn("due", F.least("due", "next_due")).drop("next_due"))
-
-
-def _outcomes(db: Database, denied: DataFrame) -> DataFrame:
+    if not db.is_done(run):
+        with db.commit(run):
+            audit_access(spark, db)
+            _replay(db)
+    return _outcomes(db)
+
+
+def _replay(db: Database) -> None:
+    log, changes, requests = concurrently(db.spark, lambda feed: _in_turn(db, feed), FEED_ORDER)
+    log = log.where(is_offer() & is_permitted())
+    fleet, people = concurrently(db.spark, lambda load: load(db, log), (_load_fleet, _load_people))
+
+    stored, table = db["ticket"], db.model["ticket"]
+    bag_offers = _with_turn(intake.screened_offers(db, db.model["baggage"], log), log)
+    judged = _judge_requests(db, requests, changes, fleet | people)
+    # The change feed brings its own ticket ids, so requests are numbered above all ever used.
+    used = union_all([stored.select(table.id), changes.select(table.id)]).agg(F.max(table.id))
+    _, touched = merge_changes(db, changes)
+    verdicts = ledger.insert_the_rest(db, table, judged, "request_id", ids_above=used.first()[0])
+    issued = _with_turn(verdicts.where(ledger.is_accepted()), requests, "request_id")
+
+    touched = touched.unionByName(issued.select("reservation_id"))
+    db.replace("reservation", recompute_totals(db["reservation"], db["ticket"], touched))
+    lifetimes.replay_bags(db, bag_offers, changes, issued)
+
+
+def _in_turn(db: Database, feed: Feed) -> DataFrame:
+    """Each event once, with its ``turn``: ``at`` orders the feeds, and ``id`` the events of one.
+
+    Ids give the true order within a feed, while clocks lag. So an event counts as happening no
+    earlier than any event before it.
+    """
+    rows, time = db[feed.name], F.unix_micros(feed.time)
+    events = OrderedGroups(rows, [], [feed.id]).scan(rows.distinct(), latest=max_before(time))
+    at = F.greatest(time, "latest") * len(FEED_ORDER) + FEED_ORDER.index(feed)
+    turn = F.struct(F.coalesce(at, F.lit(-ENDLESS)).alias("at"), F.col(feed.id).alias("id"))
+    return materialize(events.withColumn("turn", turn).drop("latest"))
+
+
+def _with_turn(rows: DataFrame, events: DataFrame, feed_id: str = "log_id") -> DataFrame:
+    return lookup(rows, events.select(feed_id, "turn"), feed_id, "inner")
+
+
+def _load_fleet(db: Database, log: DataFrame) -> dict[str, DataFrame]:
+    """Load aircraft, then flights. Returns the new flights with their turns, by id column."""
+    inserted = intake.upsert_aircraft(db.spark, db, log=log).where("outcome = 'inserted'")
+    offers = db["aircraft_verdicts"].where(ledger.is_accepted())
+    firsts = offers.groupBy("registration_no").agg(F.min("log_id").alias("log_id"))
+    aircraft = _with_turn(inserted.join(firsts, "registration_no"), log)
+    return {"flight_id": _load_children(db, "flight", log, "aircraft_id", aircraft)}
+
+
+def _load_people(db: Database, log: DataFrame) -> dict[str, DataFrame]:
+    """Load passengers, then bookings. Returns the new rows with their turns, by id column."""
+    inserted = intake.register_passengers(db.spark, db, log=log).where("verdict = 'inserted'")
+    passengers = _with_turn(inserted, log)
+    bookings = _load_children(db, "reservation", log, "passenger_id", passengers)
+    return {"passenger_id": passengers, "reservation_id": bookings}
+
+
+def _load_children(
+    db: Database, name: str, log: DataFrame, key: str, new_parents: DataFrame
+) -> DataFrame:
+    offers = _with_turn(intake.screened_offers(db, db.model[name], log), log)
+    offers = _where_too_early(offers, key, new_parents, orphan=True)
+    verdicts = intake.insert_offers(db, db.model[name], offers.drop("turn"))
+    return _with_turn(verdicts.where(ledger.is_accepted()), log)
+
+
+def _where_too_early(rows: DataFrame, key: str, parents: DataFrame, **values: object) -> DataFrame:
+    """Set ``values`` in the rows whose parent is inserted only after their own turn."""
+    joined = lookup(rows, parents.select(key, F.col("turn").alias("parent_turn")), key)
+    return update_where(joined, F.col("parent_turn") > F.col("turn"), **values).drop("parent_turn")
+
+
+def _judge_requests(
+    db: Database, requests: DataFrame, changes: DataFrame, new_parents: dict[str, DataFrame]
+) -> DataFrame:
+    rows = ticket_requests.new_requests(db, requests)
+    no_flight = {"flight_cancelled": False, **dict.fromkeys(SCHEDULE)}
+    for key, parents in new_parents.items():
+        unknown = no_flight if key == "flight_id" else {}
+        rows = _where_too_early(rows, key, parents, orphan=True, **unknown)
+    rows = ticket_requests.judge_each_alone(db, rows)
+    unchanged = lookup(db["ticket"], changes.select("ticket_id").distinct(), "ticket_id", "anti")
+    flagged = ticket_requests.flag_conflicts(rows, unchanged)
+    for flag, ids in lifetimes.conflicts_with_changed_tickets(db, rows, changes).items():
+        hits = ids.select("id", F.lit(True)).toDF("request_id", flag)
+        flagged = update_from(flagged, hits, "request_id")
+    return ticket_requests.judge_in_order(flagged)
+
+
+def _outcomes(db: Database) -> DataFrame:
     groups = ("feed", "table_name", "outcome")
 
-    def writes(feed: str, rows: DataFrame, table: Column, outcome: Column) -> DataFrame:
-        return rows.select(F.lit(feed), table, outcome).toDF(*groups)
+    def writes(feed: Feed, rows: DataFrame, table: Column, outcome: Column) -> DataFrame:
+        return rows.select(F.lit(feed.name), table, outcome).toDF(*groups)
 
     verdict, ticket = F.col("verdict"), F.lit("ticket")
+    denied = db["denied_statements"].where(is_offer())
     changes = db["ticket_changes"].select("change_id", "op").distinct()
     parts = [
-        writes("statement_log", denied.where(is_offer()), F.col("target_table"), F.lit("denied")),
-        *(writes("statement_log", db[f"{n}_verdicts"], F.lit(n), verdict) for n in OFFERED_TABLES),
-        writes("ticket_requests", db["ticket_verdicts"], ticket, verdict),
-        writes("ticket_changes", changes, ticket, F.col("op")),
+        writes(STATEMENT_LOG, denied, F.col("target_table"), F.lit("denied")),
+        *(writes(STATEMENT_LOG, db[f"{n}_verdicts"], F.lit(n), verdict) for n in OFFERED_TABLES),
+        writes(TICKET_REQUESTS, db["ticket_verdicts"], ticket, verdict),
+        writes(TICKET_CHANGES, changes, ticket, F.col("op")),
     ]
     return union_all(parts).groupBy(*groups).agg(F.count("*").alias("writes")).orderBy(*groups)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.model.bookings import SCHEDULE
-from skyledger.model.feeds import CHANGED_COLUMNS, IS_DELETE
+from skyledger.model.feeds import CHANGED_COLUMNS, IS_DELETE, SETS_FLIGHT
 from skyledger.operators.changes import update_where
 from skyledger.operators.joins import lookup, union_all
 from skyledger.operators.ordered import OrderedGroups, next_row, previous_row
@@ -15,10 +15,9 @@ from skyledger.plans.business_rules import (
     reset_checked_in_bags,
     stamp_from_flight,
 )
-from skyledger.sources.database import Source, connect
+from skyledger.sources.database import Database, Source, connect
 from skyledger.sources.scratch import materialize
 
-_SETS_FLIGHT = "op = 'insert' OR (op = 'update' AND flight_id IS DISTINCT FROM old_flight_id)"
 _MOVES_MONEY = "NOT (reservation_id <=> old_reservation_id AND fare <=> old_fare)"
 
 
@@ -34,22 +33,35 @@ def apply_ticket_changes(
     """
     db = connect(spark, source)
     changes = db["ticket_changes"] if changes is None else changes
+    with db.commit():
+        deleted, touched = merge_changes(db, changes)
+        bags = reset_checked_in_bags(lookup(db["baggage"], deleted, "ticket_id", "anti"), changes)
+        bookings = recompute_totals(db["reservation"], db["ticket"], touched)
+        db.replace_all({"baggage": bags.drop("was_reset"), "reservation": bookings})
+    return db["ticket"]
+
+
+def merge_changes(db: Database, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Write the merged ticket table. Returns the deleted tickets and the touched bookings."""
     stored = db["ticket"]
     outcomes = materialize(_outcomes(changes, stored))
+    changed = with_ticket_times(outcomes.where("NOT deleted"), db["flight"])
+    unchanged = lookup(stored, outcomes, "ticket_id", "anti")
+    db.replace("ticket", unchanged.unionByName(changed.select(*stored.columns)))
+    return outcomes.where("deleted").select("ticket_id"), _touched(changes, outcomes)
 
-    stamped = stamp_from_flight(outcomes.where("NOT deleted"), db["flight"])
-    old_times = {time: F.col("stored")[time] for time in SCHEDULE}
-    changed = update_where(stamped, F.isnotnull("stored") & ~F.col("sets_flight"), **old_times)
-    unchanged = lookup(stored, outcomes.select("ticket_id"), "ticket_id", "anti")
 
-    deleted = outcomes.where("deleted").select("ticket_id")
-    bags = reset_checked_in_bags(lookup(db["baggage"], deleted, "ticket_id", "anti"), changes)
+def with_stored_values(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add ``stored``: a struct of some values of the stored ticket, null if there is none."""
+    before = F.struct("reservation_id", "fare", *SCHEDULE).alias("stored")
+    return lookup(changes, stored.select("ticket_id", before), "ticket_id")
 
-    with db.commit():
-        tickets = db.replace("ticket", unchanged.unionByName(changed.select(*stored.columns)))
-        bookings = recompute_totals(db["reservation"], tickets, _touched(changes, outcomes))
-        db.replace_all({"baggage": bags.drop("was_reset"), "reservation": bookings})
-    return tickets
+
+def with_ticket_times(changed: DataFrame, flight: DataFrame) -> DataFrame:
+    """Give changed tickets their flight's times if new or ``sets_flight``, else the stored ones."""
+    keeps_times = F.isnotnull("stored") & ~F.col("sets_flight")
+    old_times = {time: F.col("stored")[time] for time in SCHEDULE}
+    return update_where(stamp_from_flight(changed, flight), keeps_times, **old_times)
 
 
 def check_in_baggage(spark: SparkSession, source: Source) -> DataFrame:
@@ -89,11 +101,9 @@ def _outcomes(changes: DataFrame, stored: DataFrame) -> DataFrame:
     final = F.struct(F.expr(IS_DELETE).alias("deleted"), *CHANGED_COLUMNS)
     per_ticket = changes.groupBy("ticket_id").agg(
         F.max_by(final, "change_id").alias("final"),
-        F.bool_or(F.expr(_SETS_FLIGHT)).alias("sets_flight"),
+        F.bool_or(F.expr(SETS_FLIGHT)).alias("sets_flight"),
     )
-    before = F.struct("reservation_id", "fare", *SCHEDULE).alias("stored")
-    joined = per_ticket.join(stored.select("ticket_id", before), "ticket_id", "left")
-    return joined.select("ticket_id", "final.*", "sets_flight", "stored")
+    return with_stored_values(per_ticket.select("ticket_id", "final.*", "sets_flight"), stored)
 
 
 def _touched(changes: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.model.bookings import SCHEDULE, TICKET_OVERLAP
-from skyledger.model.table import Table
+from skyledger.model.feeds import CHANGED_COLUMNS
 from skyledger.operators.admission import QUEUE_LIMIT, admit_in_order
 from skyledger.operators.joins import lookup, with_match_flag
 from skyledger.operators.keys import with_taken_flag
-from skyledger.operators.periods import SPAN, occupies_time, spans_overlapping
+from skyledger.operators.periods import SPAN, ids_overlapping, occupies_time
 from skyledger.operators.violations import (
     IntegrityError,
     rule_periods,
@@ -27,7 +27,9 @@ from skyledger.sources.database import Database, Source, connect
 from skyledger.sources.offers import typed_requests
 from skyledger.sources.scratch import materialize
 
-_ONE_TICKET_PER = ("passenger_id", "flight_id")
+ONE_TICKET_PER = ("passenger_id", "flight_id")
+
+_RECORDED = ("request_id", "requested_at", "fare_text", *CHANGED_COLUMNS, *SCHEDULE, "verdict")
 
 
 def screen_ticket_requests(spark: SparkSession, source: Source) -> DataFrame:
@@ -47,7 +49,6 @@ def load_tickets(
     requests: DataFrame | None = None,
     update_totals: bool = True,
     strict: bool = False,
-    ids_above: int | None = None,
     queue_limit: int = QUEUE_LIMIT,
 ) -> DataFrame:
     """Judge ticket requests as if one at a time, append those accepted and update booking totals.
@@ -57,65 +58,72 @@ def load_tickets(
 
     ``requests`` replaces the database's feed. Without ``update_totals``, bookings are left for
     ``roll_up_booking_totals``. With ``strict``, any refusal raises ``IntegrityError`` and nothing
-    is written. ``ids_above`` keeps new ids clear of a range that another writer uses.
+    is written. ``queue_limit`` bounds the work of one task and never changes a verdict.
     """
     db = connect(spark, source)
-    table = db.model["ticket"]
     requests = db["ticket_requests"] if requests is None else requests
-    requests = ledger.not_yet_judged(db, table, requests, "request_id").distinct()
-
-    screened = materialize(_judge_each_alone(db, table, requests))
-    judged = _judge_conflicts(screened, db[table.name], queue_limit)
-    judged = ledger.accept_the_rest(ledger.decide(judged, orphan=F.col("orphan")))
-    judged = judged.select(*requests.columns, "fare", *SCHEDULE, "verdict")
-    if strict and (refused := judged.where(~ledger.is_accepted()).first()):
+    rows = judge_each_alone(db, new_requests(db, requests.distinct()))
+    judged = judge_in_order(flag_conflicts(rows, db["ticket"]), queue_limit)
+    if strict and (refused := judged.where(~ledger.is_open()).first()):
         raise IntegrityError(f"ticket request {refused.request_id} was refused: {refused.verdict}")
 
-    numbered = ledger.number_accepted(db, table, judged, "request_id", ids_above)
     with db.commit():
-        verdicts = ledger.record(db, table, numbered)
+        verdicts = ledger.insert_the_rest(db, db.model["ticket"], judged, "request_id")
         if update_totals:
             issued = verdicts.where(ledger.is_accepted())
-            db.replace("reservation", recompute_totals(db["reservation"], db[table.name], issued))
+            db.replace("reservation", recompute_totals(db["reservation"], db["ticket"], issued))
     return verdicts.select(
-        "request_id", "verdict", table.id, "fare", "ticket_status", "checked_in", *SCHEDULE
+        "request_id", "verdict", "ticket_id", "fare", "ticket_status", "checked_in", *SCHEDULE
     )
 
 
-def _judge_each_alone(db: Database, table: Table, requests: DataFrame) -> DataFrame:
-    """Apply the rules that don't involve other tickets. Orphans are only flagged for now."""
-    rows = ledger.decide(
-        stamp_from_flight(typed_requests(requests, table), db["flight"]),
-        cancelled_flight=F.col("flight_cancelled"),
-        bad_row=ledger.breaks_row_rule(table),
-    )
-    return with_rule_span(with_orphan_flag(db, rows, table), TICKET_OVERLAP)
+def new_requests(db: Database, requests: DataFrame) -> DataFrame:
+    """The requests that await a verdict as ticket rows, with missing parents flagged ``orphan``."""
+    table = db.model["ticket"]
+    rows = typed_requests(ledger.not_yet_judged(db, table, requests, "request_id"), table)
+    return with_orphan_flag(db, stamp_from_flight(rows, db["flight"]), table)
 
 
-def _judge_conflicts(requests: DataFrame, tickets: DataFrame, queue_limit: int) -> DataFrame:
-    """Refuse the open requests that repeat or overlap a stored or an earlier accepted ticket.
+def judge_each_alone(db: Database, requests: DataFrame) -> DataFrame:
+    """Refuse cancelled flights and bad rows, and add the span of time that each request asks for."""
+    rows = ledger.decide(requests, cancelled_flight=F.col("flight_cancelled"))
+    rows = ledger.refuse_bad_rows(rows, db.model["ticket"])
+    return materialize(with_rule_span(rows, TICKET_OVERLAP))
 
-    Of a passenger's otherwise sound requests for one flight, only the first can occupy its period:
-    if it is accepted the others are duplicates, and whatever overlaps it overlaps them too. So only
-    those first requests compete for time, and duplicates are settled once overlaps are.
-    """
-    needs_time = ledger.is_open() & occupies_time()
-    sound = ledger.is_open() & ~F.col("orphan") & ~F.col("overlap")
 
+def needing_time(requests: DataFrame) -> DataFrame:
+    """The open requests that the overlap rule applies to, as periods."""
+    return requests.where(ledger.is_open() & occupies_time()).withColumn("id", F.col("request_id"))
+
+
+def flag_conflicts(requests: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Flag open requests as ``duplicate`` or ``overlap`` if one of ``tickets`` is in their way."""
     passengers = requests.where(ledger.is_open()).select("passenger_id").distinct()
-    relevant = tickets.select("ticket_id", *_ONE_TICKET_PER, "ticket_status", *SCHEDULE)
+    relevant = tickets.select("ticket_id", *ONE_TICKET_PER, "ticket_status", *SCHEDULE)
     held = materialize(lookup(relevant, passengers, "passenger_id", "semi"))
+    occupied = rule_periods(held, TICKET_OVERLAP, "ticket_id")
+    blocked = ids_overlapping(needing_time(requests), occupied).toDF("request_id")
+    rows = with_match_flag(requests, blocked, "request_id", "overlap")
+    return with_match_flag(rows, held.select(*ONE_TICKET_PER).distinct(), ONE_TICKET_PER, "duplicate")
 
-    def with_duplicate_flag(rows: DataFrame) -> DataFrame:
-        return with_taken_flag(rows, held, _ONE_TICKET_PER, "request_id", sound, "duplicate")
 
-    occupied = rule_periods(held, TICKET_OVERLAP, "ticket_id")
-    blocked = spans_overlapping(requests.where(needs_time), occupied)
-    rows = materialize(with_match_flag(requests, blocked, SPAN, "overlap"))
-
-    competes = sound & ~F.col("duplicate")
-    queue = with_duplicate_flag(rows).withColumn("id", F.when(competes, F.col("request_id")))
-    rows = lookup(rows, admit_in_order(queue.where(needs_time), queue_limit), SPAN)
-    beaten = F.coalesce(F.col("holder") < F.col("request_id"), F.lit(False))
-    rows = with_duplicate_flag(materialize(rows.withColumn("overlap", F.col("overlap") | beaten)))
-    return ledger.decide(rows, duplicate=F.col("duplicate"), overlap=F.col("overlap"))
+def judge_in_order(requests: DataFrame, queue_limit: int = QUEUE_LIMIT) -> DataFrame:
+    """Refuse the flagged requests, and those that repeat or overlap an earlier accepted one.
+
+    Of a passenger's otherwise sound requests for one flight, only the first can occupy its period:
+    if it is accepted the others are duplicates, and whatever overlaps it overlaps them too. So only
+    those first requests compete for time, and duplicates are settled once overlaps are.
+    """
+    sound = ledger.is_open() & F.expr("NOT (orphan OR duplicate OR overlap)")
+    rows = materialize(requests)
+    queue = needing_time(with_taken_flag(rows, ONE_TICKET_PER, "request_id", sound))
+    queue = queue.withColumn("id", F.when(sound & ~F.col("taken"), F.col("id")))
+    rows = lookup(rows, admit_in_order(queue.where("NOT (duplicate OR overlap)"), queue_limit), SPAN)
+    rows = rows.withColumn("overlap", F.expr("overlap OR (holder < request_id) IS TRUE"))
+    judged = ledger.decide(
+        with_taken_flag(materialize(rows), ONE_TICKET_PER, "request_id", sound),
+        duplicate=F.col("duplicate") | F.col("taken"),
+        overlap=F.col("overlap"),
+        orphan=F.col("orphan"),
+    )
+    return judged.select(*_RECORDED)

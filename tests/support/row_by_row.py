@@ -178,6 +178,10 @@ class RowByRow:
             for table in BOOKINGS
             if table.id
         }
+        self.first_tickets = dict(self.tables["ticket"])
+        self.changed, self.restamped, self.touched = set(), set(), set()
+        self.emails = {row["email"] for row in self.lists["passenger"]}
+        self.passports = {row["passport_no"] for row in self.lists["passenger"]}
 
     def rows(self, name):
         return list(self.tables[name].values()) if name in self.tables else self.lists[name]
@@ -206,26 +210,22 @@ class RowByRow:
 
     def append(self, name):
         """Judge the offers to flight, baggage or reservation."""
-        taken = {key for row in self.rows(name) for key in unique_keys(name, row)}
-        results = []
+        unique, results = [column for column, in UNIQUE_KEYS.get(name, [])], []
         for statement, row, verdict in offers(self.lists["statement_log"], name):
             verdict = verdict or _first_true(
                 bad_row=broken_kinds(name, row),
-                duplicate=taken.intersection(unique_keys(name, row)),
+                duplicate=any(row[c] == other[c] for c in unique for other in self.rows(name)),
                 orphan=self.is_orphan(name, row),
             )
             if verdict:
                 row = dict.fromkeys(BOOKINGS[name].columns)
             else:
-                taken.update(unique_keys(name, row))
                 self.insert(name, row)
             results.append(statement | row | {"verdict": verdict or "accepted"})
         return results
 
     def register_passengers(self):
-        emails = {row["email"] for row in self.rows("passenger")}
-        passports = {row["passport_no"] for row in self.rows("passenger")}
-        results = []
+        emails, passports, results = self.emails, self.passports, []
         for statement, row, problem in offers(self.lists["statement_log"], "passenger"):
             if problem or broken_kinds("passenger", row):
                 verdict, row = "invalid", dict.fromkeys(bookings.PASSENGER.columns)
@@ -266,7 +266,12 @@ class RowByRow:
             omitted = {name: defaults[name] for name in request["omitted"] or [] if name}
             yield self.stamped(request | omitted)
 
-    def load_tickets(self, ids_above=None):
+    def load_tickets(self):
+        results = self.judge_requests()
+        self.settle_totals()
+        return results
+
+    def judge_requests(self, ids_above=None):
         held, results = by_passenger(self.rows("ticket")), []
         for row in self.requests():
             try:
@@ -287,8 +292,8 @@ class RowByRow:
             if not verdict:
                 self.insert("ticket", row, ids_above)
                 own.append(row)
+                self.touched.add(row["reservation_id"])
             results.append({"ticket_id": None} | row | {"verdict": verdict or "accepted"})
-        self.set_totals(row["reservation_id"] for row in results if row["verdict"] == "accepted")
         return results
 
     def overlap_guard(self):
@@ -302,33 +307,45 @@ class RowByRow:
         return results
 
     def apply_ticket_changes(self):
-        stored, tickets = dict(self.tables["ticket"]), self.tables["ticket"]
-        touched, restamped, checked_in, changed = set(), set(), {}, set()
-        for change in once(self.lists["ticket_changes"], "change_id"):
-            key, op = change["ticket_id"], change["op"]
-            changed.add(key)
-            if op == "insert" or (op == "update" and change["flight_id"] != change["old_flight_id"]):
-                restamped.add(key)
-            if (op, change["old_checked_in"], change["checked_in"]) == ("update", False, True):
-                checked_in[key] = change["changed_at"]
-            if any(change[name] != change[f"old_{name}"] for name in ("reservation_id", "fare")):
-                touched |= {change["reservation_id"], change["old_reservation_id"]}
-            if op == "delete":
-                tickets.pop(key, None)
-            elif key in restamped or key not in stored:
-                tickets[key] = self.stamped(change)
-            else:
-                tickets[key] = stored[key] | change
-        for key in changed:
-            old, new = stored.get(key, {}), tickets.get(key, {})
-            if any(old.get(name) != new.get(name) for name in ("reservation_id", "fare")):
-                touched |= {old.get("reservation_id"), new.get("reservation_id")}
-        self.set_totals(touched)
-        self.delete("baggage", "ticket_id", changed - set(tickets))
-        for bag in self.rows("baggage"):
+        changes = once(self.lists["ticket_changes"], "change_id")
+        for change in changes:
+            self.apply_change(change)
+        self.pass_on_to_bags(changes)
+        self.settle_totals()
+
+    def apply_change(self, change):
+        key, op, tickets = change["ticket_id"], change["op"], self.tables["ticket"]
+        self.changed.add(key)
+        if op == "insert" or (op == "update" and change["flight_id"] != change["old_flight_id"]):
+            self.restamped.add(key)
+        if any(change[name] != change[f"old_{name}"] for name in ("reservation_id", "fare")):
+            self.touched |= {change["reservation_id"], change["old_reservation_id"]}
+        if op == "delete":
+            tickets.pop(key, None)
+        elif key in self.restamped or key not in self.first_tickets:
+            tickets[key] = self.stamped(change)
+        else:
+            tickets[key] = self.first_tickets[key] | change
+
+    def pass_on_to_bags(self, changes):
+        checked_in = {
+            change["ticket_id"]: change["changed_at"]
+            for change in changes
+            if (change["op"], change["old_checked_in"], change["checked_in"]) == ("update", False, True)
+        }
+        if gone := {c["ticket_id"] for c in changes if c["ticket_id"] not in self.tables["ticket"]}:
+            self.delete("baggage", "ticket_id", gone)
+        for bag in self.rows("baggage") if checked_in else []:
             if time := checked_in.get(bag["ticket_id"]):
                 bag.update(baggage_status="Checked-In", checked_in_time=time)
 
+    def settle_totals(self):
+        for key in self.changed:
+            old, new = self.first_tickets.get(key, {}), self.tables["ticket"].get(key, {})
+            if any(old.get(name) != new.get(name) for name in ("reservation_id", "fare")):
+                self.touched |= {old.get("reservation_id"), new.get("reservation_id")}
+        self.set_totals(self.touched)
+
     def delete(self, name, column, values):
         """Delete the rows whose ``column`` holds one of ``values``, and return their ids."""
         doomed = {key for key, row in self.tables[name].items() if row[column] in values}

@@ -51,11 +51,23 @@ def test_overlapping(spark, rows):
     assert_same_rows(periods.overlapping(frame(spark, rows)), expected)
 
 
-def test_spans_overlapping(spark, rows):
+def test_ids_overlapping(spark, rows):
     probes, fixed = rows[100:], rows[:120]
-    found = periods.spans_overlapping(frame(spark, probes), frame(spark, fixed))
-    expected = {span(a) for a in probes if any(meet(a, b) for b in fixed)}
-    assert sorted(map(span, rows_of(found))) == sorted(expected)
+    found = periods.ids_overlapping(frame(spark, probes), frame(spark, fixed))
+    assert_same_rows(found, [a for a in probes if any(meet(a, b) for b in fixed)])
+
+
+def test_ids_overlapping_at(spark, rows):
+    random = Random(0)
+    probes = [row | {"at": random.randrange(100)} for row in rows]
+    versions = [row | {"since": random.randrange(-9, 99)} for row in rows]
+    versions = [row | {"until": row["since"] + random.choice([0, 1, 9, 50, 200])} for row in versions]
+    found = periods.ids_overlapping_at(*map(spark.createDataFrame, (probes, versions + versions)))
+    expected = [
+        a for a in probes if any(b["since"] <= a["at"] < b["until"] and meet(a, b) for b in versions)
+    ]
+    assert 0 < len(expected) < len(probes)
+    assert_same_rows(found, expected)
 
 
 def test_overlap_pairs_and_counts(spark, rows, monkeypatch):
