@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.joins import lookup, union_all
 from skyledger.operators.ordered import running, sum_before
-from skyledger.operators.periods import SPAN, lowest_overlapping_id, with_islands
+from skyledger.operators.periods import SPAN, lowest_overlapping_id, with_chain_start
 from skyledger.sources.scratch import materialize
 
 QUEUE_LIMIT = 200_000
@@ -69,7 +69,7 @@ def _settle_fronts(waiting: DataFrame, queue_limit: int) -> tuple[DataFrame, Dat
 
     all_rivals_walked = F.col("asks_only") & (F.col("rivals") <= queue_limit)
     undecided = rest.where(F.isnull("holder") & ~all_rivals_walked).select(*SPAN, "id")
-    queues = with_islands(undecided).select(*SPAN, "id", F.col("island.opens").alias("stretch"))
+    queues = with_chain_start(undecided).withColumnRenamed("chain_start", "stretch")
     return union_all([front, rest]), queues
 
 

@@ -53,7 +53,7 @@ def upsert(
 
     An offer with a new key is inserted whole and gets the next id. Any other overwrites only the
     ``overwrite`` columns, in every row that holds its key. So per key only the first and the last
-    offer matter, and they are picked by an aggregate. ``outcome`` is inserted, updated or untouched.
+    offer matter, and an aggregate picks them. ``outcome`` is inserted, updated or untouched.
     """
     set_once = [c for c in stored.columns if c not in (id_column, key, *overwrite)]
     per_key = materialize(

@@ -18,13 +18,8 @@ def conform(rows: DataFrame, table: Table, now: Column) -> DataFrame:
 
     A column that ``rows`` lacks is filled with its default. A null in a column it has stays null.
     """
-    present = set(rows.columns)
-    return rows.select(
-        *(
-            (F.col(f.name).cast(f.type) if f.name in present else default_value(f, now)).alias(f.name)
-            for f in table.fields
-        )
-    )
+    omitted = {f.name: default_value(f, now) for f in table.fields if f.name not in rows.columns}
+    return rows.withColumns(omitted).select(*(F.col(f.name).cast(f.type) for f in table.fields))
 
 
 def with_derived(rows: DataFrame, table: Table) -> DataFrame:

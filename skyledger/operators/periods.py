@@ -19,6 +19,7 @@ from skyledger.operators.ordered import (
     min_after,
     min_before,
     next_row,
+    previous_row,
     running,
     sum_after,
     sum_before,
@@ -116,22 +117,40 @@ def ids_overlapping_at(probes: DataFrame, versions: DataFrame) -> DataFrame:
         .where("needed")
     )
     asking = asking.withColumn("block", F.expr("shiftright(rank, level)"))
-    blocks = (side.withColumn("owner", F.struct("owner", "level", "block")) for side in (asking, seen))
-    return ids_overlapping(*blocks).distinct()
+    block = F.struct("owner", "level", "block")
+    return ids_overlapping(*(side.withColumn("owner", block) for side in (asking, seen))).distinct()
 
 
-def with_islands(periods: DataFrame, max_gap: int = -1) -> DataFrame:
-    """Add ``island``: the (opens, id) of the first period in the run that a period belongs to.
-
-    A period starts a new run if it opens more than ``max_gap`` microseconds after all earlier ones
-    have closed. With the default, a run is a chain of overlaps.
-    """
-    groups = OrderedGroups(periods, ["owner"], ["opens", "id", "closes"])
+def with_chain_start(periods: DataFrame) -> DataFrame:
+    """Add ``chain_start``: when the unbroken chain of overlaps began that a period belongs to."""
+    groups = OrderedGroups(periods, ["owner"], ["opens", "closes"])
     swept = groups.scan(periods, _reach=max_before(F.col("closes")))
-    starts = F.isnull("_reach") | (F.col("opens") - F.col("_reach") > max_gap)
-    marked = swept.withColumn("_own", F.when(starts, F.struct("opens", "id")))
+    marked = swept.withColumn("_own", F.expr("if(_reach > opens, NULL, opens)"))
     filled = groups.scan(marked, _earlier=max_before(F.col("_own")))
-    return filled.select(*periods.columns, F.coalesce("_own", "_earlier").alias("island"))
+    return filled.select(*periods.columns, F.coalesce("_own", "_earlier").alias("chain_start"))
+
+
+def sessions(periods: DataFrame, max_gap: int, *details: str) -> DataFrame:
+    """One row per run of an owner's periods without a gap of over ``max_gap`` microseconds.
+
+    It has the run's span, its ``size``, and the ``details`` of its ``first`` and ``last`` period as
+    structs. Both ends of a run are recognised in the sweep, so no second shuffle gathers it.
+    """
+    groups = OrderedGroups(periods, ["owner"], ["opens", "id"])
+    swept = groups.scan(
+        periods,
+        reach=max_before(F.col("closes")),
+        rank=sum_before(F.lit(1)),
+        next=next_row("opens"),
+    ).withColumn("closes", F.greatest("reach", "closes"))
+    gaps = {"starts": F.expr("opens - reach"), "ends": F.expr("next.opens - closes")}
+    marked = swept.withColumns({name: gap.isNull() | (gap > max_gap) for name, gap in gaps.items()})
+    kept = ("opens", "rank", *details)
+    ends = groups.scan(marked.where("starts OR ends"), before=previous_row(*kept)).where("ends")
+    first = F.when(F.col("starts"), F.struct(*kept)).otherwise(F.col("before"))
+    return ends.withColumns({"first": first, "last": F.struct(*kept)}).selectExpr(
+        "owner", "first.opens", "closes", "rank - first.rank + 1 AS size", "first", "last"
+    )
 
 
 def overlap_counts(periods: DataFrame) -> DataFrame:

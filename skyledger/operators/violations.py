@@ -79,9 +79,10 @@ def row_findings(
 
 
 def violations(db: Database, table: Table) -> DataFrame:
-    """One row per stored row and rule it breaks: table_name, rule_name, rule_kind and row_key.
+    """What breaks the table's rules: table_name, rule_name, rule_kind, row_key and row_count.
 
     Each rule is judged alone, and every row involved in a repeated key or an overlap is reported.
+    A violation stands for one row, or for all the rows that share a faulty primary key.
     """
 
     def describe(rule: Rule) -> dict[str, Column]:
@@ -90,6 +91,7 @@ def violations(db: Database, table: Table) -> DataFrame:
             "rule_name": F.lit(rule.name),
             "rule_kind": F.lit(rule.kind),
             "row_key": row_key(table),
+            "row_count": F.col("count") if isinstance(rule, PrimaryKey) else F.lit(1),
         }
 
     rows = db[table.name]
@@ -108,8 +110,8 @@ def count_bad_rows(found: DataFrame, *groups: str) -> DataFrame:
 
     Copies of a row share its key and its violations, so any one rule tells how many there are.
     """
-    per_rule = found.groupBy(*groups, "row_key", "rule_name").count()
-    per_key = per_rule.groupBy(*groups, "row_key").agg(F.max("count").alias("copies"))
+    per_rule = found.groupBy(*groups, "row_key", "rule_name").agg(F.sum("row_count").alias("rows"))
+    per_key = per_rule.groupBy(*groups, "row_key").agg(F.max("rows").alias("copies"))
     return per_key.groupBy(*groups).agg(F.sum("copies").alias("bad_rows"))
 
 
@@ -120,8 +122,8 @@ def _named(columns: dict[str, Column]) -> list[Column]:
 def _breaking(db: Database, rows: DataFrame, table: Table, rule: Rule) -> DataFrame:
     match rule:
         case PrimaryKey():
-            repeated = sharing_a_key(rows, rule.columns, rule.columns[0])
-            return union_all([rows.where(has_null_key(table)), repeated])
+            per_key = rows.groupBy(*rule.columns).count()
+            return per_key.where(has_null_key(table) | (F.col("count") > 1))
         case UniqueKey():
             return sharing_a_key(rows, rule.expressions, table.key[0])
         case ForeignKey():

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.choices import first_match
 from skyledger.model.bookings import AS_OF, SCHEDULE
-from skyledger.model.rules import NoOverlap, RowRule, UniqueKey, breaks_any
+from skyledger.model.rules import ForeignKey, NoOverlap, RowRule, UniqueKey, breaks_any
 from skyledger.model.table import Table
 from skyledger.operators.changes import update_where
 from skyledger.operators.columns import with_derived
@@ -21,7 +21,7 @@ from skyledger.operators.violations import rule_periods, with_orphan_flag
 from skyledger.plans.business_rules import ground_if_due, stamp_from_flight
 from skyledger.session import concurrently
 from skyledger.sources.database import Database, Source, connect
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import discarding_intermediates, materialize
 
 STAGES = ("bad_row", "orphaned", "duplicated", "overlapping")
 
@@ -51,7 +51,7 @@ def build_database(spark: SparkSession, source: Source, *, as_of: datetime = AS_
             }
         )
 
-    with db.commit():
+    with discarding_intermediates(spark), db.commit():
         for generation in db.model.generations():
             concurrently(spark, load, generation)
     return _account(raw, db)
@@ -70,7 +70,9 @@ def _screen(db: Database, table: Table, rows: DataFrame) -> DataFrame:
     rows = with_orphan_flag(db, rows, table).withColumn("stage", first_match(failures))
     if table.name == "ticket":
         rows = _with_flight_times(rows, db["flight"])
-    return materialize(rows.select(*table.columns, "stage", "copies"))
+    rows = rows.select(*table.columns, "stage", "copies")
+    # Without joins, reading the extract again is cheaper than writing a copy of it.
+    return materialize(rows) if table.rules_of(ForeignKey) else rows
 
 
 def _with_flight_times(tickets: DataFrame, flight: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from skyledger.model.bookings import CANCELLED_FLIGHT, SCHEDULE
 from skyledger.model.feeds import IS_CHECK_IN
 from skyledger.operators.changes import update_from, update_where
 from skyledger.operators.joins import lookup, with_child_totals
+from skyledger.sources.scratch import materialize
 
 
 def stamp_from_flight(tickets: DataFrame, flight: DataFrame) -> DataFrame:
@@ -64,14 +65,21 @@ def booking_totals(bookings: DataFrame, tickets: DataFrame) -> DataFrame:
     )
 
 
+def fare_sums(tickets: DataFrame) -> DataFrame:
+    """The ``total_price`` of each booking that has tickets."""
+    return tickets.groupBy("reservation_id").agg(F.sum("fare").alias("total_price"))
+
+
 def with_totals(reservation: DataFrame, totals: DataFrame) -> DataFrame:
     """The reservation table with the given totals; the column is widened so that any sum fits."""
     widened = reservation.withColumn("total_price", F.col("total_price").cast(MONEY_TOTAL))
-    return update_from(widened, totals.select("reservation_id", "total_price"), "reservation_id")
+    filled = totals.select("reservation_id", F.zeroifnull("total_price").alias("total_price"))
+    return update_from(widened, filled, "reservation_id")
 
 
 def recompute_totals(reservation: DataFrame, tickets: DataFrame, touched: DataFrame) -> DataFrame:
     """The reservation table with fresh totals for the bookings that ``touched`` names."""
-    touched = touched.select("reservation_id").distinct()
-    their_tickets = lookup(tickets, touched, "reservation_id", "semi")
-    return with_totals(reservation, booking_totals(touched, their_tickets))
+    touched = materialize(touched.select("reservation_id").distinct())
+    # If the touched bookings are few, Spark moves the semi-join down and sums only their tickets.
+    sums = fare_sums(tickets).join(touched, "reservation_id", "semi")
+    return with_totals(reservation, touched.join(sums, "reservation_id", "left"))

@@ -11,6 +11,7 @@ from skyledger.model.bookings import RETENTION_CUTOFF
 from skyledger.operators.joins import union_all
 from skyledger.plans import deletes, intake, updates
 from skyledger.sources.database import Database, Source, connect
+from skyledger.sources.scratch import discarding_intermediates
 
 _TABLES_WITH_STATUS = ("aircraft", "reservation", "flight", "ticket", "baggage")
 
@@ -47,7 +48,7 @@ def run_change_script(
     for job, options in steps:
         step = f"{run}/{job.__name__}"
         if not db.is_done(step):
-            with db.commit(step):
+            with discarding_intermediates(spark), db.commit(step):
                 job(spark, db, **options)
     return _census(db)
 

@@ -2,7 +2,7 @@
 
 Each job gives the result of judging the offers one at a time in ``log_id`` order, but computes it
 for all of them at once. ``log`` replaces the database's statement log, to load a part of it or
-statements from elsewhere.
+statements from elsewhere. Offers that an earlier run judged keep their verdict.
 """
 
 from __future__ import annotations
@@ -71,9 +71,9 @@ def register_passengers(
         offers = materialize(offers)
         offers = with_taken_flag(offers, [column], "log_id", ledger.is_open(), db[table.name])
         offers = ledger.decide(offers, **{verdict: F.col("taken")}).drop("taken")
-    verdicts = ledger.insert_the_rest(db, table, offers, "log_id")
+    ledger.insert_the_rest(db, table, offers, "log_id")
     renamed = [(~F.col("valid"), "invalid"), (ledger.is_accepted(), "inserted")]
-    return verdicts.select(
+    return db["passenger_verdicts"].select(
         "log_id",
         first_match(renamed, F.col("verdict")).alias("verdict"),
         table.id,
@@ -90,8 +90,9 @@ def append_flights(
     """
     db = connect(spark, source)
     table = db.model["flight"]
-    verdicts = insert_offers(db, table, screened_offers(db, table, log))
-    timed = verdicts.withColumn("duration_seconds", whole_seconds(elapsed_micros(*SCHEDULE)))
+    insert_offers(db, table, screened_offers(db, table, log))
+    duration = whole_seconds(elapsed_micros(*SCHEDULE))
+    timed = db["flight_verdicts"].withColumn("duration_seconds", duration)
     shown = ["flight_number", "aircraft_id", *ROUTE, *SCHEDULE, "flight_status", "duration_seconds"]
     return timed.select("log_id", "verdict", table.id, *_only_where(ledger.is_accepted(), shown))
 
@@ -140,9 +141,9 @@ def insert_offers(db: Database, table: Table, offers: DataFrame) -> DataFrame:
 
 
 def _append_and_show(db: Database, table: Table, log: DataFrame | None) -> DataFrame:
-    verdicts = insert_offers(db, table, screened_offers(db, table, log))
+    insert_offers(db, table, screened_offers(db, table, log))
     shown = _only_where(ledger.is_accepted(), [field.name for field in offered_fields(table)])
-    return verdicts.select("log_id", "verdict", table.id, *shown)
+    return db[f"{table.name}_verdicts"].select("log_id", "verdict", table.id, *shown)
 
 
 def _only_where(condition: Column, columns: Sequence[str]) -> list[Column]:

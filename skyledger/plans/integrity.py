@@ -252,5 +252,5 @@ def _check_rows(
     return union_all(
         check(table, rules)
         for table in db.model
-        if table.id and (rules := [rule for rule in table.rules_of(RowRule) if rule.family == family])
+        if table.id and (rules := [r for r in table.rules_of(RowRule) if r.family == family])
     )

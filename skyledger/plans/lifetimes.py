@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.model.bookings import TICKET_OVERLAP
+from skyledger.model.bookings import SCHEDULE, TICKET_OVERLAP
 from skyledger.model.feeds import IS_CHECK_IN, IS_DELETE, SETS_FLIGHT
 from skyledger.operators.admission import admit_in_order
+from skyledger.operators.changes import update_where
 from skyledger.operators.joins import lookup, union_all
 from skyledger.operators.ordered import max_before, min_after, running
 from skyledger.operators.periods import (
@@ -30,11 +31,33 @@ from skyledger.sources.database import Database
 from skyledger.sources.scratch import materialize
 
 
-def conflicts_with_changed_tickets(
-    db: Database, requests: DataFrame, changes: DataFrame
-) -> dict[str, DataFrame]:
-    """The ids of requests that ``duplicate`` or ``overlap`` a changed ticket as it was just then."""
-    versions = materialize(_ticket_versions(db, changes))
+def where_too_early(rows: DataFrame, key: str, parents: DataFrame, **values: object) -> DataFrame:
+    """Set ``values`` in the rows whose parent is inserted only after their own turn."""
+    joined = lookup(rows, parents.select(key, F.col("turn").alias("parent_turn")), key)
+    return update_where(joined, F.col("parent_turn") > F.col("turn"), **values).drop("parent_turn")
+
+
+def ticket_versions(db: Database, changes: DataFrame, new_flights: DataFrame) -> DataFrame:
+    """Every state that a changed ticket was in, the stored one included, with its lifetime."""
+    stored, at, sets_flight = db["ticket"], F.col("turn.at"), F.expr(SETS_FLIGHT)
+    history = running(
+        changes, ["ticket_id"], ["change_id"], until=min_after(at), moved=max_before(sets_flight)
+    )
+    history = history.withColumns({"since": at, "sets_flight": F.greatest("moved", sets_flight)})
+    changed = with_stored_values(history.where(~F.expr(IS_DELETE)), stored)
+    changed = with_ticket_times(changed, db["flight"])
+    changed = where_too_early(changed, "flight_id", new_flights, **dict.fromkeys(SCHEDULE))
+    versions = union_all([stored.join(_until_first(changes), "ticket_id"), changed]).select(
+        *stored.columns,
+        F.coalesce("since", F.lit(-ENDLESS)).alias("since"),
+        F.coalesce("until", F.lit(ENDLESS)).alias("until"),
+    )
+    return materialize(versions.where("since < until"))
+
+
+def conflicts_with_versions(requests: DataFrame, versions: DataFrame) -> dict[str, DataFrame]:
+    """The ids of requests that ``duplicate`` or ``overlap`` a version alive at their turn."""
+    versions = with_rule_span(versions, TICKET_OVERLAP)
     asking = requests.where(ledger.is_open()).withColumn("at", F.col("turn.at"))
 
     # Holding a seat on a flight is a period too, only on the timeline instead of the timetable.
@@ -54,8 +77,7 @@ def replay_bags(db: Database, offers: DataFrame, changes: DataFrame, issued: Dat
     that came from requests.
     """
     table, kept = db.model["baggage"], [c for c in offers.columns if c not in ("orphan", "turn")]
-    first_deletes = changes.where(IS_DELETE).groupBy("ticket_id").agg(F.min("turn.at").alias("until"))
-    stored = lookup(db[table.name], first_deletes, "ticket_id")
+    stored = lookup(db[table.name], _until_first(changes.where(IS_DELETE)), "ticket_id")
     offers = materialize(_with_bag_lifetime(offers, changes, issued))
     judged = ledger.decide(_refuse_held_tags(offers, stored), orphan=F.col("orphan"))
     verdicts = ledger.insert_the_rest(db, table, judged.select(*kept), "log_id")
@@ -67,23 +89,8 @@ def replay_bags(db: Database, offers: DataFrame, changes: DataFrame, issued: Dat
     db.replace(table.name, union_all(part.select(*table.columns) for part in bags))
 
 
-def _ticket_versions(db: Database, changes: DataFrame) -> DataFrame:
-    """Every state that a changed ticket was in, the stored one included, with its lifetime."""
-    at, sets_flight = F.col("turn.at"), F.expr(SETS_FLIGHT)
-    history = running(
-        changes, ["ticket_id"], ["change_id"], until=min_after(at), moved=max_before(sets_flight)
-    )
-    history = history.withColumns({"since": at, "sets_flight": F.greatest("moved", sets_flight)})
-    changed = with_stored_values(history.where(f"NOT ({IS_DELETE})"), db["ticket"])
-    first_changes = changes.groupBy("ticket_id").agg(F.min(at).alias("until"))
-    states = [with_ticket_times(changed, db["flight"]), db["ticket"].join(first_changes, "ticket_id")]
-    versions = with_rule_span(union_all(states), TICKET_OVERLAP).select(
-        *ONE_TICKET_PER,
-        *SPAN,
-        F.coalesce("since", F.lit(-ENDLESS)).alias("since"),
-        F.coalesce("until", F.lit(ENDLESS)).alias("until"),
-    )
-    return versions.where("since < until")
+def _until_first(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("ticket_id").agg(F.min("turn.at").alias("until"))
 
 
 def _with_bag_lifetime(offers: DataFrame, changes: DataFrame, issued: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def earliest_arrivals(
     db = connect(spark, source)
     timetable = _timetable(db, as_of)
     routes = materialize(timetable.select("stop", "next_stop").distinct())
-    # Travellers have no arrival time yet, so they sort before a flight that leaves as they are ready.
+    # A traveller has no arrival yet, and so sorts before a flight that leaves just as they do.
     by_route = OrderedGroups(timetable, ["stop", "next_stop"], ["departs", "arrives"])
     ready = F.col("arrives") + connection_minutes * MICROS_PER_MINUTE
 

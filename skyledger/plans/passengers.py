@@ -11,7 +11,7 @@ from skyledger.model.bookings import ACTIVE_TICKET, ARRIVES_AFTER_DEPARTING, ROU
 from skyledger.operators.components import connected_components
 from skyledger.operators.joins import lookup, with_child_totals
 from skyledger.operators.keys import sharing_a_key
-from skyledger.operators.periods import SPAN, as_periods, with_islands
+from skyledger.operators.periods import SPAN, as_periods, sessions
 from skyledger.plans.airports import with_airport_column
 from skyledger.sources.database import Source, connect
 from skyledger.sources.scratch import materialize
@@ -26,16 +26,14 @@ def passenger_trips(spark: SparkSession, source: Source, *, max_stop_hours: int
     tickets = db["ticket"].where(ACTIVE_TICKET).drop(*SCHEDULE)
     legs = lookup(tickets, db["flight"].where(ARRIVES_AFTER_DEPARTING), "flight_id", "inner")
     legs = as_periods(legs, "passenger_id", "ticket_id", *SCHEDULE).select(*SPAN, "id", *ROUTE)
-    legs = with_islands(materialize(legs), max_gap=max_stop_hours * MICROS_PER_HOUR)
-    position = F.struct("opens", "id")
-    return legs.groupBy(
-        F.col("owner").alias("passenger_id"), F.col("island.id").alias("first_ticket_id")
-    ).agg(
-        F.timestamp_micros(F.min("opens")).alias("trip_start"),
-        F.timestamp_micros(F.max("closes")).alias("trip_end"),
-        F.min_by("departure_airport_id", position).alias("origin_airport_id"),
-        F.max_by("arrival_airport_id", position).alias("final_airport_id"),
-        F.count("*").alias("tickets"),
+    return sessions(materialize(legs), max_stop_hours * MICROS_PER_HOUR, "id", *ROUTE).selectExpr(
+        "owner AS passenger_id",
+        "first.id AS first_ticket_id",
+        "timestamp_micros(opens) AS trip_start",
+        "timestamp_micros(closes) AS trip_end",
+        "first.departure_airport_id AS origin_airport_id",
+        "last.arrival_airport_id AS final_airport_id",
+        "size AS tickets",
     )
 
 

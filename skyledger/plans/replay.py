@@ -14,18 +14,18 @@ from pyspark.sql import functions as F
 from skyledger.model.bookings import SCHEDULE
 from skyledger.model.feeds import STATEMENT_LOG, TICKET_CHANGES, TICKET_REQUESTS, Feed
 from skyledger.model.grants import is_permitted
-from skyledger.operators.changes import update_from, update_where
+from skyledger.operators.changes import update_from
 from skyledger.operators.joins import lookup, union_all
 from skyledger.operators.ordered import OrderedGroups, max_before
 from skyledger.operators.periods import ENDLESS
 from skyledger.plans import intake, ledger, lifetimes, ticket_requests
 from skyledger.plans.access import audit_access
 from skyledger.plans.business_rules import recompute_totals
-from skyledger.plans.ticket_changes import merge_changes
+from skyledger.plans.ticket_changes import change_outcomes, touched_bookings
 from skyledger.session import concurrently
 from skyledger.sources.database import Database, Source, connect
 from skyledger.sources.offers import OFFERED_TABLES, is_offer
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import discarding_intermediates, materialize
 
 # The order of events that fall on the same microsecond.
 FEED_ORDER = (STATEMENT_LOG, TICKET_CHANGES, TICKET_REQUESTS)
@@ -41,7 +41,7 @@ def replay_all_writes(spark: SparkSession, source: Source, *, run: str = "replay
     """
     db = connect(spark, source)
     if not db.is_done(run):
-        with db.commit(run):
+        with discarding_intermediates(spark), db.commit(run):
             audit_access(spark, db)
             _replay(db)
     return _outcomes(db)
@@ -54,15 +54,20 @@ def _replay(db: Database) -> None:
 
     stored, table = db["ticket"], db.model["ticket"]
     bag_offers = _with_turn(intake.screened_offers(db, db.model["baggage"], log), log)
-    judged = _judge_requests(db, requests, changes, fleet | people)
+    outcomes = materialize(change_outcomes(changes, stored))
+    unchanged = lookup(stored, outcomes, table.id, "anti")
+    versions = lifetimes.ticket_versions(db, changes, fleet["flight_id"])
+    judged = _judge_requests(db, requests, fleet | people, unchanged, versions)
+
+    final = versions.where(F.col("until") == ENDLESS).select(*stored.columns)
+    db.replace(table.name, unchanged.unionByName(final))
     # The change feed brings its own ticket ids, so requests are numbered above all ever used.
-    used = union_all([stored.select(table.id), changes.select(table.id)]).agg(F.max(table.id))
-    _, touched = merge_changes(db, changes)
+    used = union_all([stored.select(table.id), outcomes.select(table.id)]).agg(F.max(table.id))
     verdicts = ledger.insert_the_rest(db, table, judged, "request_id", ids_above=used.first()[0])
     issued = _with_turn(verdicts.where(ledger.is_accepted()), requests, "request_id")
 
-    touched = touched.unionByName(issued.select("reservation_id"))
-    db.replace("reservation", recompute_totals(db["reservation"], db["ticket"], touched))
+    touched = touched_bookings(changes, outcomes).unionByName(issued.select("reservation_id"))
+    db.replace("reservation", recompute_totals(db["reservation"], db[table.name], touched))
     lifetimes.replay_bags(db, bag_offers, changes, issued)
 
 
@@ -104,29 +109,26 @@ def _load_children(
     db: Database, name: str, log: DataFrame, key: str, new_parents: DataFrame
 ) -> DataFrame:
     offers = _with_turn(intake.screened_offers(db, db.model[name], log), log)
-    offers = _where_too_early(offers, key, new_parents, orphan=True)
+    offers = lifetimes.where_too_early(offers, key, new_parents, orphan=True)
     verdicts = intake.insert_offers(db, db.model[name], offers.drop("turn"))
     return _with_turn(verdicts.where(ledger.is_accepted()), log)
 
 
-def _where_too_early(rows: DataFrame, key: str, parents: DataFrame, **values: object) -> DataFrame:
-    """Set ``values`` in the rows whose parent is inserted only after their own turn."""
-    joined = lookup(rows, parents.select(key, F.col("turn").alias("parent_turn")), key)
-    return update_where(joined, F.col("parent_turn") > F.col("turn"), **values).drop("parent_turn")
-
-
 def _judge_requests(
-    db: Database, requests: DataFrame, changes: DataFrame, new_parents: dict[str, DataFrame]
+    db: Database,
+    requests: DataFrame,
+    new_parents: dict[str, DataFrame],
+    unchanged: DataFrame,
+    versions: DataFrame,
 ) -> DataFrame:
     rows = ticket_requests.new_requests(db, requests)
     no_flight = {"flight_cancelled": False, **dict.fromkeys(SCHEDULE)}
     for key, parents in new_parents.items():
         unknown = no_flight if key == "flight_id" else {}
-        rows = _where_too_early(rows, key, parents, orphan=True, **unknown)
+        rows = lifetimes.where_too_early(rows, key, parents, orphan=True, **unknown)
     rows = ticket_requests.judge_each_alone(db, rows)
-    unchanged = lookup(db["ticket"], changes.select("ticket_id").distinct(), "ticket_id", "anti")
     flagged = ticket_requests.flag_conflicts(rows, unchanged)
-    for flag, ids in lifetimes.conflicts_with_changed_tickets(db, rows, changes).items():
+    for flag, ids in lifetimes.conflicts_with_versions(rows, versions).items():
         hits = ids.select("id", F.lit(True)).toDF("request_id", flag)
         flagged = update_from(flagged, hits, "request_id")
     return ticket_requests.judge_in_order(flagged)

@@ -15,7 +15,7 @@ from skyledger.plans.business_rules import (
     reset_checked_in_bags,
     stamp_from_flight,
 )
-from skyledger.sources.database import Database, Source, connect
+from skyledger.sources.database import Source, connect
 from skyledger.sources.scratch import materialize
 
 _MOVES_MONEY = "NOT (reservation_id <=> old_reservation_id AND fare <=> old_fare)"
@@ -33,35 +33,17 @@ def apply_ticket_changes(
     """
     db = connect(spark, source)
     changes = db["ticket_changes"] if changes is None else changes
-    with db.commit():
-        deleted, touched = merge_changes(db, changes)
-        bags = reset_checked_in_bags(lookup(db["baggage"], deleted, "ticket_id", "anti"), changes)
-        bookings = recompute_totals(db["reservation"], db["ticket"], touched)
-        db.replace_all({"baggage": bags.drop("was_reset"), "reservation": bookings})
-    return db["ticket"]
-
-
-def merge_changes(db: Database, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Write the merged ticket table. Returns the deleted tickets and the touched bookings."""
     stored = db["ticket"]
-    outcomes = materialize(_outcomes(changes, stored))
+    outcomes = materialize(change_outcomes(changes, stored))
     changed = with_ticket_times(outcomes.where("NOT deleted"), db["flight"])
     unchanged = lookup(stored, outcomes, "ticket_id", "anti")
-    db.replace("ticket", unchanged.unionByName(changed.select(*stored.columns)))
-    return outcomes.where("deleted").select("ticket_id"), _touched(changes, outcomes)
-
-
-def with_stored_values(changes: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add ``stored``: a struct of some values of the stored ticket, null if there is none."""
-    before = F.struct("reservation_id", "fare", *SCHEDULE).alias("stored")
-    return lookup(changes, stored.select("ticket_id", before), "ticket_id")
-
-
-def with_ticket_times(changed: DataFrame, flight: DataFrame) -> DataFrame:
-    """Give changed tickets their flight's times if new or ``sets_flight``, else the stored ones."""
-    keeps_times = F.isnotnull("stored") & ~F.col("sets_flight")
-    old_times = {time: F.col("stored")[time] for time in SCHEDULE}
-    return update_where(stamp_from_flight(changed, flight), keeps_times, **old_times)
+    bags = lookup(db["baggage"], outcomes.where("deleted"), "ticket_id", "anti")
+    bags = reset_checked_in_bags(bags, changes).drop("was_reset")
+    with db.commit():
+        tickets = db.replace("ticket", unchanged.unionByName(changed.select(*stored.columns)))
+        bookings = recompute_totals(db["reservation"], tickets, touched_bookings(changes, outcomes))
+        db.replace_all({"baggage": bags, "reservation": bookings})
+    return tickets
 
 
 def check_in_baggage(spark: SparkSession, source: Source) -> DataFrame:
@@ -96,7 +78,7 @@ def ticket_fare_history(spark: SparkSession, source: Source) -> DataFrame:
     return db.replace("ticket_fare_history", history)
 
 
-def _outcomes(changes: DataFrame, stored: DataFrame) -> DataFrame:
+def change_outcomes(changes: DataFrame, stored: DataFrame) -> DataFrame:
     """Per changed ticket: its final values, and in ``stored`` some of those it had, if any."""
     final = F.struct(F.expr(IS_DELETE).alias("deleted"), *CHANGED_COLUMNS)
     per_ticket = changes.groupBy("ticket_id").agg(
@@ -106,7 +88,20 @@ def _outcomes(changes: DataFrame, stored: DataFrame) -> DataFrame:
     return with_stored_values(per_ticket.select("ticket_id", "final.*", "sets_flight"), stored)
 
 
-def _touched(changes: DataFrame, outcomes: DataFrame) -> DataFrame:
+def with_stored_values(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add ``stored``: a struct of some values of the stored ticket, null if there is none."""
+    before = F.struct("reservation_id", "fare", *SCHEDULE).alias("stored")
+    return lookup(changes, stored.select("ticket_id", before), "ticket_id")
+
+
+def with_ticket_times(changed: DataFrame, flight: DataFrame) -> DataFrame:
+    """Give changed tickets their flight's times if new or ``sets_flight``, else the stored ones."""
+    keeps_times = F.isnotnull("stored") & ~F.col("sets_flight")
+    old_times = {time: F.col("stored")[time] for time in SCHEDULE}
+    return update_where(stamp_from_flight(changed, flight), keeps_times, **old_times)
+
+
+def touched_bookings(changes: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The bookings that gained or lost a ticket or had a fare changed.
 
     The feed's idea of the old values may differ from the stored row, so both are consulted.

@@ -25,7 +25,7 @@ from skyledger.plans.business_rules import (
 )
 from skyledger.sources.database import Database, Source, connect
 from skyledger.sources.offers import typed_requests
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import discarding_intermediates, materialize
 
 ONE_TICKET_PER = ("passenger_id", "flight_id")
 
@@ -62,17 +62,16 @@ def load_tickets(
     """
     db = connect(spark, source)
     requests = db["ticket_requests"] if requests is None else requests
-    rows = judge_each_alone(db, new_requests(db, requests.distinct()))
-    judged = judge_in_order(flag_conflicts(rows, db["ticket"]), queue_limit)
-    if strict and (refused := judged.where(~ledger.is_open()).first()):
-        raise IntegrityError(f"ticket request {refused.request_id} was refused: {refused.verdict}")
-
-    with db.commit():
+    with discarding_intermediates(spark), db.commit():
+        rows = judge_each_alone(db, new_requests(db, requests.distinct()))
+        judged = judge_in_order(flag_conflicts(rows, db["ticket"]), queue_limit)
+        if strict and (first := judged.where(~ledger.is_open()).first()):
+            raise IntegrityError(f"ticket request {first.request_id} was refused: {first.verdict}")
         verdicts = ledger.insert_the_rest(db, db.model["ticket"], judged, "request_id")
         if update_totals:
             issued = verdicts.where(ledger.is_accepted())
             db.replace("reservation", recompute_totals(db["reservation"], db["ticket"], issued))
-    return verdicts.select(
+    return db["ticket_verdicts"].select(
         "request_id", "verdict", "ticket_id", "fare", "ticket_status", "checked_in", *SCHEDULE
     )
 
@@ -85,7 +84,7 @@ def new_requests(db: Database, requests: DataFrame) -> DataFrame:
 
 
 def judge_each_alone(db: Database, requests: DataFrame) -> DataFrame:
-    """Refuse cancelled flights and bad rows, and add the span of time that each request asks for."""
+    """Refuse cancelled flights and bad rows, and add the span that each request asks for."""
     rows = ledger.decide(requests, cancelled_flight=F.col("flight_cancelled"))
     rows = ledger.refuse_bad_rows(rows, db.model["ticket"])
     return materialize(with_rule_span(rows, TICKET_OVERLAP))
@@ -104,7 +103,8 @@ def flag_conflicts(requests: DataFrame, tickets: DataFrame) -> DataFrame:
     occupied = rule_periods(held, TICKET_OVERLAP, "ticket_id")
     blocked = ids_overlapping(needing_time(requests), occupied).toDF("request_id")
     rows = with_match_flag(requests, blocked, "request_id", "overlap")
-    return with_match_flag(rows, held.select(*ONE_TICKET_PER).distinct(), ONE_TICKET_PER, "duplicate")
+    booked = held.select(*ONE_TICKET_PER).distinct()
+    return with_match_flag(rows, booked, ONE_TICKET_PER, "duplicate")
 
 
 def judge_in_order(requests: DataFrame, queue_limit: int = QUEUE_LIMIT) -> DataFrame:
@@ -118,7 +118,8 @@ def judge_in_order(requests: DataFrame, queue_limit: int = QUEUE_LIMIT) -> DataF
     rows = materialize(requests)
     queue = needing_time(with_taken_flag(rows, ONE_TICKET_PER, "request_id", sound))
     queue = queue.withColumn("id", F.when(sound & ~F.col("taken"), F.col("id")))
-    rows = lookup(rows, admit_in_order(queue.where("NOT (duplicate OR overlap)"), queue_limit), SPAN)
+    holders = admit_in_order(queue.where("NOT (duplicate OR overlap)"), queue_limit)
+    rows = lookup(rows, holders, SPAN)
     rows = rows.withColumn("overlap", F.expr("overlap OR (holder < request_id) IS TRUE"))
     judged = ledger.decide(
         with_taken_flag(materialize(rows), ONE_TICKET_PER, "request_id", sound),

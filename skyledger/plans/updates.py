@@ -13,7 +13,7 @@ from skyledger.functions.draws import uniform_amount
 from skyledger.model.bookings import AS_OF, RETENTION_CUTOFF, SCHEDULE
 from skyledger.operators.changes import update_from, update_where
 from skyledger.operators.joins import lookup, with_match_flag
-from skyledger.plans.business_rules import booking_totals, ground_if_due, with_totals
+from skyledger.plans.business_rules import booking_totals, fare_sums, ground_if_due, with_totals
 from skyledger.sources.database import Source, connect
 
 # Bookings up to this id are aged by ``backdate_bookings``; the later ones get a new status.
@@ -145,11 +145,10 @@ def reprice_tickets(
     )
     tickets = db["ticket"].withColumns({"old_fare": F.col("fare"), "repriced": drawn.isNotNull()})
     tickets = update_where(tickets, F.col("repriced"), fare=drawn)
-    totals = booking_totals(db["reservation"].select("reservation_id"), tickets)
     db.replace_all(
         {
             "ticket": tickets.drop("old_fare", "repriced"),
-            "reservation": with_totals(db["reservation"], totals.where("ticket_count > 0")),
+            "reservation": with_totals(db["reservation"], fare_sums(tickets)),
         }
     )
     new_totals = db["reservation"].select("reservation_id", "total_price")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +23,14 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Settings that every job applies unless the session has its own. Spark's default factor of 5 would
+# overlook a key with a third of the rows as long as there are few partitions.
+SUGGESTED_SETTINGS = {"spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+SUGGESTED_LOCAL_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+}
+
 # Settings for sessions that the library starts itself.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -34,12 +43,24 @@ MAX_CONCURRENT_ACTIONS = 12
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply ``REQUIRED_SETTINGS`` to a running session and return it."""
+    """Apply the required and the suggested settings to a running session, and return it."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    suggest(spark, SUGGESTED_SETTINGS)
+    if is_local(spark):
+        one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        suggest(spark, SUGGESTED_LOCAL_SETTINGS | one_per_core)
     return spark
 
 
+def suggest(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session has left unset, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
@@ -50,6 +71,11 @@ def build_session(
     return prepare(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs in one process, as in tests."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
@@ -58,5 +84,8 @@ def concurrently(
     Results keep the order of ``items``. A failure is raised once every action has ended.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
     return [future.result() for future in running]

@@ -24,9 +24,10 @@ from pyspark.sql.types import StructType
 from skyledger.model.bookings import BOOKINGS
 from skyledger.model.feeds import FEEDS
 from skyledger.model.table import Model
+from skyledger.operators.columns import with_derived
 from skyledger.session import concurrently, prepare
 from skyledger.sources.files import Folder
-from skyledger.sources.scratch import shared_folder
+from skyledger.sources.scratch import scratch_path
 
 
 @dataclass
@@ -41,8 +42,9 @@ class Database:
     """One consistent state of the tables: the one found on opening, plus this object's writes.
 
     ``extracts`` is a folder holding ``<name>.parquet`` for each table and feed. ``store`` is where
-    written tables go; without it, a new folder is taken in the cluster's shared folder. A store has
-    one writer at a time: a commit fails if another writer has committed since it was opened.
+    written tables go. Without one they go to the cluster's shared folder, for as long as the
+    application runs. A store has one writer at a time: a commit fails if another writer has
+    committed since it was opened.
     """
 
     def __init__(
@@ -61,13 +63,21 @@ class Database:
 
     @cached_property
     def store(self) -> str:
-        path = self._given_store or f"{shared_folder(self.spark)}/skyledger-store-{uuid4().hex}"
-        return Folder(self.spark, path).qualified()
+        return Folder(self.spark, self._given_store or scratch_path(self.spark)).qualified()
 
     def __getitem__(self, name: str) -> DataFrame:
         """The rows of a table or feed, read with its declared or stored schema."""
         return self.spark.read.schema(self._schema(name)).parquet(*self.folders(name))
 
+    def sql(self, query: str, **parameters: object) -> DataFrame:
+        """Run Spark SQL with each table and feed as a temporary view, derived columns included."""
+        for name in {*(table.name for table in self.model), *FEEDS, *self._manifest.folders}:
+            if self.is_written(name) or self._has_extract(name):
+                rows = self[name]
+                rows = with_derived(rows, self.model[name]) if name in self.model else rows
+                rows.createOrReplaceTempView(name)
+        return self.spark.sql(query, args=parameters)
+
     def is_written(self, name: str) -> bool:
         return name in self._manifest.folders
 
@@ -137,6 +147,9 @@ class Database:
         current = {path for paths in self._manifest.folders.values() for path in paths}
         return [p for p in Folder(self.spark, self.store).matching("*/v[0-9]*") if p not in current]
 
+    def _has_extract(self, name: str) -> bool:
+        return bool(self.extracts) and Folder(self.spark, self.extracts).has(f"{name}.parquet")
+
     def _schema(self, name: str) -> StructType:
         if self.is_written(name):
             return StructType.fromJson(self._manifest.schemas[name])

@@ -51,9 +51,16 @@ class Folder:
         if not self._files.rename(draft, self._new_path(self._path, name)):
             raise FileExistsError(f"{self.qualified()}/{name}")
 
-    def new_temporary_child(self, prefix: str) -> str:
-        """Make a subfolder with a new name that is removed again when the application ends."""
-        child = self._new_path(self._path, f"{prefix}-{uuid4().hex}")
-        self._files.mkdirs(child)
-        self._files.deleteOnExit(child)
-        return self._files.makeQualified(child).toString()
+
+class TemporaryFolder(Folder):
+    """A folder with a new name, made inside ``parent``. No other kind is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/skyledger-{uuid4().hex}")
+        self._files.mkdirs(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._path)

@@ -23,7 +23,7 @@ def is_offer(tables: Iterable[str] = OFFERED_TABLES) -> Column:
 
 
 def read_offers(log: DataFrame, tables: Iterable[str] = OFFERED_TABLES) -> DataFrame:
-    """Each offer once, with its payload parsed into ``members``, a map that is null if malformed."""
+    """Each offer once, with its payload parsed into the map ``members``; null if malformed."""
     offers = log.where(is_offer(tables)).select("log_id", "logged_at", "target_table", "payload")
     # A generator keeps Spark from repeating the parse in each filter and column that uses it.
     members = F.explode_outer(F.array(text_members(F.col("payload"))))

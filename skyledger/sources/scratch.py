@@ -3,40 +3,69 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.sources.files import Folder
+from skyledger.session import is_local
+from skyledger.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
     return context.getCheckpointDir()
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder. What is put there lasts until the application ends."""
+    return f"{_application_folder(spark)}/{uuid4().hex}"
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table in the shared folder, and read it back.
 
     This cuts the lineage, and later steps get column pruning and the table's true size, which
-    Spark checks before it broadcasts. The table lasts until the application ends. It is read
-    with ``spark`` if that is given, else with the session of ``rows``.
+    Spark checks before it broadcasts. The table is read with ``spark`` if that is given, else with
+    the session of ``rows``.
     """
     spark = spark or rows.sparkSession
-    path = f"{_work_folder(spark)}/{uuid4().hex}"
+    path = f"{_block_folder.get() or _application_folder(spark)}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that the block materializes as soon as it ends.
+
+    For blocks that leave all their results in stored tables. Any other materialized table lasts
+    until the application ends.
+    """
+    folder = TemporaryFolder(spark, _application_folder(spark))
+    token = _block_folder.set(folder.qualified())
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+        folder.remove()
+
+
 @cache
-def _work_folder(spark: SparkSession) -> str:
-    return Folder(spark, shared_folder(spark)).new_temporary_child("skyledger-work")
+def _application_folder(spark: SparkSession) -> str:
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    folder.remove_at_exit()
+    return folder.qualified()

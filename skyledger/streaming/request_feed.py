@@ -41,13 +41,14 @@ def stream_admit_tickets(
 def stream_route_demand(
     spark: SparkSession, source: Source, *, batches: int = BATCHES
 ) -> DataFrame:
-    """Count requests per route in seven-day windows starting every midnight, as ``route_demand``."""
+    """Count requests per route in seven-day windows from every midnight, as ``route_demand``."""
     db = connect(spark, source)
     arriving = read_feed(db, TICKET_REQUESTS, batches)
     arriving = arriving.select("request_id", "requested_at", "flight_id").dropna()
     routes = db["flight"].dropna(subset=ROUTE).select("flight_id", *ROUTE, "flight_status")
     demand = UpsertTable(db, "route_demand", ["window_start", *ROUTE])
-    counts = {"requests": F.count("*"), "on_cancelled_flights": F.count_if(F.expr(CANCELLED_FLIGHT))}
+    is_cancelled = F.expr(CANCELLED_FLIGHT)
+    counts = {"requests": F.count("*"), "on_cancelled_flights": F.count_if(is_cancelled)}
 
     def write(batch: DataFrame, batch_id: int) -> None:
         week = F.window("requested_at", "7 days", "1 day")

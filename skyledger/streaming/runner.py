@@ -2,21 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from math import ceil
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.model.feeds import Feed
+from skyledger.session import suggest
 from skyledger.sources.database import Database
 from skyledger.sources.files import Folder
+from skyledger.sources.scratch import discarding_intermediates
 
 BATCHES = 3
 
 # By default Spark ignores a file that is a week older than the newest it has seen.
 _NEVER_TOO_OLD = "36500d"
 
+# State grows with the feed, so it is kept in RocksDB rather than on the executors' heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_starting = Lock()
+
 
 def read_feed(db: Database, feed: Feed, batches: int = BATCHES) -> DataFrame:
     """A feed as a file stream that delivers its present files in about ``batches`` micro-batches.
@@ -67,16 +81,17 @@ def run_until_caught_up(
             # Stateful operators still have to see the batch, to bring their state up to date.
             batch.write.format("noop").mode("append").save()
             return
-        with db.commit(step, batch_id):
+        with discarding_intermediates(db.spark), db.commit(step, batch_id):
             write(batch, batch_id)
 
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(commit_batch)
-        .option("checkpointLocation", f"{db.store}/_streams/{name}")
-        .trigger(availableNow=True)
-        .start()
-    )
+    with _state_defaults(db.spark):
+        query = (
+            stream.writeStream.outputMode(output_mode)
+            .foreachBatch(commit_batch)
+            .option("checkpointLocation", f"{db.store}/_streams/{name}")
+            .trigger(availableNow=True)
+            .start()
+        )
     try:
         query.awaitTermination()
     finally:
@@ -85,3 +100,15 @@ def run_until_caught_up(
         # No file has arrived yet. The tables are created empty, so that they can be read.
         with db.commit():
             write(db.spark.createDataFrame([], stream.schema), -1)
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Suggest the state settings just while a stream starts; it keeps a copy of them."""
+    with _starting:
+        applied = suggest(spark, _STATE_SETTINGS)
+        try:
+            yield
+        finally:
+            for name in applied:
+                spark.conf.unset(name)

@@ -49,7 +49,13 @@ EDGE_TEXT = {
     "bigint": (" 1", "+2", "9223372036854775807", "9223372036854775808", "1e0", "0x1"),
     "decimal": ("0.004", "0.005", "-0.004", "999.995", "99999999.995", ".5", "5.", "1e2", " 12 "),
     "boolean": ("T", " FALSE ", "f", "yes", "1", "tru"),
-    "date": ("2025-02-29", "2024-02-29", "2025-7-1", "2025-07-03T23:30:00-05", "2025-07-03 24:00:00"),
+    "date": (
+        "2025-02-29",
+        "2024-02-29",
+        "2025-7-1",
+        "2025-07-03T23:30:00-05",
+        "2025-07-03 24:00:00",
+    ),
     "timestamp": (
         "2025-07-02",
         "2025-07-02T08:00:00Z",
@@ -91,7 +97,8 @@ class _Maker(Random):
 
     def link(self, parent):
         known = 3 if self.random() < 1 / 3 else self.choice(self.ids[parent])
-        return self.mostly(known, 999_999)
+        inserted_later = 250_001 + self.randrange(30)
+        return self.mostly(known, 999_999, inserted_later, inserted_later, rate=0.12)
 
     def text(self, prefix, variety, limit):
         value = f"{prefix}{self.randrange(variety)}"
@@ -103,7 +110,8 @@ class _Maker(Random):
         return self.mostly(value, value.lower(), value + " ", "", rate=0.1)
 
     def money(self, *boundaries):
-        return self.mostly(Decimal(self.randrange(1, 60000)) / 100, *map(Decimal, boundaries), rate=0.1)
+        usual = Decimal(self.randrange(1, 60000)) / 100
+        return self.mostly(usual, *map(Decimal, boundaries), rate=0.1)
 
     def day(self, spread):
         return self.mostly(date(2025, 7, 1) + timedelta(days=self.randint(-spread, spread)))
@@ -218,12 +226,12 @@ class _Maker(Random):
 
     def request(self):
         ticket = self.ticket()
-        omissions = [None, [], ["ticket_status"], ["checked_in", None], ["checked_in", "ticket_status"]]
+        omitted = self.sample(["ticket_status", "checked_in", None], self.randrange(3))
         return {
             **ticket,
             "requested_at": self.mostly(self.instant(0, 9)),
             "fare_text": self.mostly(str(ticket["fare"]), *EDGE_TEXT["decimal"], rate=0.15),
-            "omitted": self.choice(omissions),
+            "omitted": self.mostly(omitted, rate=0.2),
         }
 
     def change(self):
@@ -232,11 +240,12 @@ class _Maker(Random):
         if self.random() < 0.5:
             after |= {"fare": Decimal(10), "ticket_status": "Valid"}
         old = ("reservation_id", "flight_id", "fare", "checked_in") if op != "insert" else ()
+        has_values = op != "delete" or self.random() < 0.2
         return {
             "changed_at": self.instant(0, 9),
             "op": op,
             "ticket_id": self.choice([3, self.randint(1, 60), self.randint(680, 720)]),
-            **{name: after[name] for name in CHANGED_COLUMNS if op != "delete" or self.random() < 0.2},
+            **{name: after[name] for name in CHANGED_COLUMNS if has_values},
             **{f"old_{name}": self.choice([after, after, before])[name] for name in old},
         }
 

@@ -38,9 +38,10 @@ def assert_same_rows(actual, expected, columns=None) -> None:
 
 def assert_uniform(values, low, high) -> None:
     """The values lie in the band, and the share below any point is close to a uniform draw's."""
+    count = len(values)
     for rank, value in enumerate(sorted(map(float, values))):
         assert low <= value <= high
-        assert abs(rank / len(values) - (value - low) / (high - low)) < 0.001 + 2 / len(values) ** 0.5
+        assert abs(rank / count - (value - low) / (high - low)) < 0.001 + 2 / count**0.5
 
 
 def _comparable(value):

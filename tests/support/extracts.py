@@ -41,7 +41,7 @@ class Extracts:
 
     @classmethod
     def write(cls, folder: Path, **tables):
-        """Extracts that hold the given rows. Other tables are empty; one given as None is absent."""
+        """Extracts of the given rows. Other tables are empty; one given as None is absent."""
         for name in SCHEMAS:
             if (rows := tables.get(name, [])) is not None:
                 write_rows(folder / f"{name}.parquet", name, rows)

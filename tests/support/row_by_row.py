@@ -331,7 +331,8 @@ class RowByRow:
         checked_in = {
             change["ticket_id"]: change["changed_at"]
             for change in changes
-            if (change["op"], change["old_checked_in"], change["checked_in"]) == ("update", False, True)
+            if change["op"] == "update"
+            and (change["old_checked_in"], change["checked_in"]) == (False, True)
         }
         if gone := {c["ticket_id"] for c in changes if c["ticket_id"] not in self.tables["ticket"]}:
             self.delete("baggage", "ticket_id", gone)
@@ -377,7 +378,8 @@ class RowByRow:
             name, seen, earlier, loaded = table.name, set(), defaultdict(list), []
             counts[name] = Counter(rows_read=len(self.rows(name)))
             for row in sorted(self.rows(name), key=lambda row: row.get(table.id, 0)):
-                stage = _first_true(bad_row=broken_kinds(name, row), orphaned=self.is_orphan(name, row))
+                is_orphan = self.is_orphan(name, row)
+                stage = _first_true(bad_row=broken_kinds(name, row), orphaned=is_orphan)
                 if not stage:
                     keys = unique_keys(name, row) if table.id else [tuple(row.values())]
                     stage = _first_true(duplicated=seen.intersection(keys))

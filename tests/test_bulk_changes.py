@@ -57,7 +57,7 @@ def test_refused_redirects_are_quarantined(spark, open_db, awkward):
 def test_repricing(spark, db, extracts):
     result = rows_of(updates.reprice_tickets(spark, db))
     for cabin, (low, high) in updates.FARE_BANDS.items():
-        assert_uniform([row["new_fare"] for row in result if row["cabin_class"] == cabin], low, high)
+        assert_uniform([r["new_fare"] for r in result if r["cabin_class"] == cabin], low, high)
 
     model, fares = RowByRow(extracts), mapping(result, "ticket_id", "new_fare")
     for ticket in model.rows("ticket"):
@@ -66,7 +66,8 @@ def test_repricing(spark, db, extracts):
         ticket.update(repriced=repriced, old_fare=ticket["fare"], new_fare=fare, fare=fare)
     model.set_totals(ticket["reservation_id"] for ticket in model.rows("ticket"))
     totals = mapping(model.rows("reservation"), "reservation_id", "total_price")
-    expected = [t | {"booking_total": totals.get(t["reservation_id"])} for t in model.rows("ticket")]
+    tickets = model.rows("ticket")
+    expected = [row | {"booking_total": totals.get(row["reservation_id"])} for row in tickets]
     assert_same_rows(result, expected, ["ticket_id", "old_fare", "repriced", "booking_total"])
     for name in ("ticket", "reservation"):
         assert_same_rows(db[name], model.rows(name))
@@ -162,7 +163,8 @@ def scripted_row_by_row(extracts, fares):
             booking.update(reservation_status="Cancelled", reservation_timestamp=RETENTION_CUTOFF)
         made, price = booking["reservation_timestamp"], booking["total_price"]
         if booking["reservation_status"] == "Cancelled" and None not in (made, price):
-            expired |= {key} if made < RETENTION_CUTOFF + timedelta(seconds=1) and price < 300 else set()
+            if made < RETENTION_CUTOFF + timedelta(seconds=1) and price < 300:
+                expired.add(key)
         if key > 5000:
             booking["reservation_status"] = by_rule(key, updates.BOOKING_STATUS_RULES)
     model.delete("reservation", "reservation_id", expired)

@@ -79,7 +79,8 @@ def test_cancellations_are_predicted(spark, extracts):
     result = rows_of(forecasts.predict_booking_cancellation(spark, extracts.folder))
     labels = extracts.query(
         f"""SELECT reservation_id, reservation_status = 'Cancelled' AS cancelled FROM reservation
-            WHERE reservation_status IN ('Confirmed', 'Cancelled') AND reservation_timestamp {LATER}"""
+            WHERE reservation_status IN ('Confirmed', 'Cancelled')
+              AND reservation_timestamp {LATER}"""
     )
     assert_same_rows(result, labels, labels.column_names)
     assert all(0 <= row["probability"] <= 1 for row in result)
@@ -124,5 +125,6 @@ def test_later_labels_do_not_leak_into_predictions(spark, open_db, sample):
     db = open_db(sample)
     before = probabilities()
     is_scored = F.col("reservation_id").isin(list(before))
-    db.replace("reservation", update_where(db["reservation"], is_scored, reservation_status="Cancelled"))
+    relabelled = update_where(db["reservation"], is_scored, reservation_status="Cancelled")
+    db.replace("reservation", relabelled)
     assert probabilities() == pytest.approx(before, abs=1e-9)

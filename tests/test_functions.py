@@ -27,8 +27,8 @@ def evaluate(spark, expression, texts):
 
 def contains(value, pattern):
     if isinstance(pattern, dict):
-        members = pattern.items()
-        return isinstance(value, dict) and all(k in value and contains(value[k], v) for k, v in members)
+        found = (name in value and contains(value[name], part) for name, part in pattern.items())
+        return isinstance(value, dict) and all(found)
     if isinstance(pattern, list):
         return isinstance(value, list) and all(any(contains(v, p) for v in value) for p in pattern)
     return isinstance(value, bool) == isinstance(pattern, bool) and value == pattern
@@ -94,7 +94,8 @@ def test_search_crew_documents(spark, extracts):
 def test_built_documents_parse_back_to_the_stored_values(spark, db, extracts):
     built = mapping(build_crew_documents(spark, db), "crew_id", "crew_data")
     assert {crew_id: json.loads(text) for crew_id, text in built.items()} == {
-        row["crew_id"]: {name: row[name] for name in CREW_DOCUMENT_FIELDS} for row in extracts["crew"]
+        row["crew_id"]: {name: row[name] for name in CREW_DOCUMENT_FIELDS}
+        for row in extracts["crew"]
     }
     stored = [row | {"crew_data": built[row["crew_id"]]} for row in extracts["crew"]]
     assert_same_rows(db["crew"], stored)
@@ -120,7 +121,7 @@ def test_codes_are_padded_but_never_cut(spark):
 
 
 def test_only_ascii_letters_are_lowered(spark):
-    assert evaluate(spark, ascii_lower, ["TICKET É"]) == ["ticKet É"]
+    assert evaluate(spark, ascii_lower, ["TIC\u212aET É"]) == ["tic\u212aet É"]
 
 
 def test_choices(spark):

@@ -21,7 +21,7 @@ def random_periods(seed, owners, count=400):
         closes = opens + random.choice([1, 1, 2, 3, 5, 8, 30])
         opens = -ENDLESS if random.random() < 0.005 else opens
         closes = ENDLESS if random.random() < 0.005 else closes
-        rows.append({"owner": random.choice(owners), "opens": opens, "closes": closes, "id": row_id})
+        rows.append(dict(owner=random.choice(owners), opens=opens, closes=closes, id=row_id))
     return rows
 
 
@@ -61,10 +61,13 @@ def test_ids_overlapping_at(spark, rows):
     random = Random(0)
     probes = [row | {"at": random.randrange(100)} for row in rows]
     versions = [row | {"since": random.randrange(-9, 99)} for row in rows]
-    versions = [row | {"until": row["since"] + random.choice([0, 1, 9, 50, 200])} for row in versions]
+    for version in versions:
+        version["until"] = version["since"] + random.choice([0, 1, 9, 50, 200])
     found = periods.ids_overlapping_at(*map(spark.createDataFrame, (probes, versions + versions)))
     expected = [
-        a for a in probes if any(b["since"] <= a["at"] < b["until"] and meet(a, b) for b in versions)
+        a
+        for a in probes
+        if any(b["since"] <= a["at"] < b["until"] and meet(a, b) for b in versions)
     ]
     assert 0 < len(expected) < len(probes)
     assert_same_rows(found, expected)
@@ -85,7 +88,7 @@ def test_overlap_pairs_and_counts(spark, rows, monkeypatch):
     ]
     assert_same_rows(periods.overlap_pairs(frame(spark, rows)), listed)
 
-    involved = Counter(owner for owner, _ in {(p["owner"], p["id"]) for both in pairs for p in both})
+    involved = Counter({row["id"]: row["owner"] for pair in pairs for row in pair}.values())
     counted = [
         {"owner": owner, "pairs": count, "involved": involved[owner]}
         for owner, count in Counter(a["owner"] for a, _ in pairs).items()

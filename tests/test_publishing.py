@@ -77,6 +77,7 @@ def test_a_stopped_migration_resumes_and_alters_nothing_twice(
         assert_same_rows(db[name], [row | filled for row in awkward[name]])
     bookings = awkward["reservation"]
     for booking in bookings:
-        booking["reference_code"] = booking["reference_code"] and booking["reference_code"].rstrip(" ")
+        if code := booking["reference_code"]:
+            booking["reference_code"] = code.rstrip(" ")
     assert_same_rows(db["reservation"], bookings)
     assert_same_rows(db["flight"].drop("flight_duration"), awkward["flight"])

@@ -61,7 +61,8 @@ def test_replay(spark, db, extracts):
     assert accounted == Counter(
         feed
         for feed, event in timeline(extracts)
-        if "verb" not in event or (event["verb"] == "insert" and event["target_table"] in OFFERED_TABLES)
+        if feed != "statement_log"
+        or (event["verb"] == "insert" and event["target_table"] in OFFERED_TABLES)
     )
     tickets = db.folders("ticket")
     assert rows_of(replay_all_writes(spark, db)) == summary and db.folders("ticket") == tickets

@@ -97,8 +97,8 @@ def test_aircraft_and_crew(spark, sample):
 def test_rows_depend_on_the_seed_but_not_on_the_split(spark, settings):
     def tables(partitions, seed):
         settings({"spark.sql.leafNodeDefaultParallelism": str(partitions)})
-        generator = Generator(spark, 500, seed)
-        return [rows_of(t) for t in (generator.reservation(), generator.ticket(), generator.baggage())]
+        made = Generator(spark, 500, seed)
+        return [rows_of(table) for table in (made.reservation(), made.ticket(), made.baggage())]
 
     assert tables(1, seed=0) == tables(7, seed=0) != tables(7, seed=1)
 

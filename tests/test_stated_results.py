@@ -1,5 +1,7 @@
 """Every job that has a SQL statement of its result gives exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from skyledger.jobs import all_jobs, stated_results
@@ -24,9 +26,24 @@ SORTED_BY = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Starts the jobs of all selected cases side by side, since one leaves most cores idle."""
+
+    def run(name, extracts):
+        return JOBS[name](spark, extracts.folder).toArrow()
+
+    tests = request.session.items
+    selected = [test.callspec.params for test in tests if "results" in test.fixturenames]
+    cases = [(case["name"], request.getfixturevalue(case["extracts"])) for case in selected]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_gives_its_stated_result(spark, extracts, name):
-    actual = JOBS[name](spark, extracts.folder).toArrow()
+def test_job_gives_its_stated_result(results, extracts, name):
+    actual = results[name, extracts].result()
     expected = extracts.query(STATEMENTS[name])
     assert actual.column_names == expected.column_names
     assert_same_rows(actual, expected, actual.column_names)

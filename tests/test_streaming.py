@@ -62,7 +62,8 @@ def test_restarts_lose_and_repeat_nothing(spark, open_db, awkward, tmp_path, cra
     result = job(spark, open_db(inbox))
     assert len(open_db(inbox).folders(table)) == 3
     statement = stated_results().get(name)
-    assert_same_rows(result, awkward.query(statement) if statement else RowByRow(awkward).overlap_guard())
+    expected = awkward.query(statement) if statement else RowByRow(awkward).overlap_guard()
+    assert_same_rows(result, expected)
 
 
 def test_overlap_guard(spark, extracts):

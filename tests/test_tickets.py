@@ -73,7 +73,7 @@ def test_a_strict_load_writes_nothing_if_anything_is_refused(spark, morning):
 def test_totals_can_be_suspended_and_a_rerun_adds_nothing(spark, morning):
     db = morning(request(1, 1, passenger_id=None))
     assert verdicts_of(load_tickets(spark, db, update_totals=False, strict=True)) == ["accepted"]
-    assert verdicts_of(load_tickets(spark, db)) == []
+    assert verdicts_of(load_tickets(spark, db)) == ["accepted"]
     assert db["ticket"].count() == 1
     assert column(db["reservation"], "total_price") == [999]
 

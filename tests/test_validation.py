@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger import Database
 from skyledger.model.bookings import AS_OF, BOOKINGS, PASSENGER
@@ -10,8 +11,10 @@ from skyledger.model.rules import RowRule, unique
 from skyledger.operators.violations import IntegrityError
 from skyledger.plans.build import build_database
 from skyledger.plans.integrity import check_columns_agree, validate_tables
-from tests.support.compare import assert_same_rows, column, rows_of
+from skyledger.sources.generator import Generator
+from tests.support.compare import assert_same_rows, column, mapping, rows_of
 from tests.support.row_by_row import RowByRow
+from tests.support.rows import flight
 
 
 def test_validation_finds_and_sets_apart_every_bad_row(spark, db, extracts):
@@ -75,6 +78,21 @@ def test_build_loads_exactly_the_rows_that_pass(spark, db, extracts):
     assert "flight_duration" in db["flight"].columns
 
 
+def test_a_lower_ticket_counts_even_if_it_is_quarantined_itself(spark, small_db):
+    made = Generator(spark, 4)
+    times = [flight(1, 8, 10), flight(2, 9, 12), flight(3, 11, 13), flight(4, 13, 14)]
+    one_passenger = {"passenger_id": F.lit(1), "flight_id": F.col("ticket_id")}
+    db = small_db(
+        passenger=rows_of(made.passenger()),
+        reservation=rows_of(made.reservation()),
+        flight=[row | {"flight_number": "ZZ1"} for row in times],
+        ticket=rows_of(made.ticket().withColumns(one_passenger)),
+    )
+    build_database(spark, db)
+    stages = mapping(db["ticket_quarantine"], "ticket_id", "stage")
+    assert stages == {2: "overlapping", 3: "overlapping"}
+
+
 def test_a_stopped_build_leaves_nothing_and_can_be_rerun(spark, open_db, awkward, crash_on_write):
     crash_on_write("flight")
     with pytest.raises(InterruptedError):
