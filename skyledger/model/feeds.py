@@ -57,6 +57,8 @@ CHANGED_COLUMNS = (
     "ticket_status",
     "checked_in",
 )
+# Those for which it also carries the value before, as ``old_<column>``.
+REPLACED_COLUMNS = ("reservation_id", "flight_id", "fare", "checked_in")
 
 IS_DELETE = "op <=> 'delete'"
 SETS_FLIGHT = "op = 'insert' OR (op = 'update' AND flight_id IS DISTINCT FROM old_flight_id)"

@@ -25,6 +25,12 @@ class Field:
     required: bool = False
     default: object = None
 
+    def rules(self) -> Iterator[Rule]:
+        if self.required:
+            yield required(self.name)
+        if self.max_length:
+            yield fits_length(self.name, self.max_length)
+
 
 @dataclass(frozen=True)
 class Derived:
@@ -71,6 +77,10 @@ class Table:
     def rules_of(self, rule_type: type[RuleType]) -> list[RuleType]:
         return [rule for rule in self.rules if isinstance(rule, rule_type)]
 
+    def with_field(self, field: Field) -> Table:
+        """The table with one more column, which ``migrate_schema`` adds to the stored rows."""
+        return replace(self, fields=(*self.fields, field), rules=(*self.rules, *field.rules()))
+
     def with_rule(self, rule: Rule) -> Table:
         return replace(self, rules=(*self.rules, rule))
 
@@ -89,12 +99,9 @@ def declare(
     derived: Iterable[Derived] = (),
 ) -> Table:
     """A table with the rules its fields imply. The primary key defaults to the first field."""
-    implied = [
-        PrimaryKey("primary_key", key or (fields[0].name,)),
-        *(required(field.name) for field in fields if field.required),
-        *(fits_length(field.name, field.max_length) for field in fields if field.max_length),
-    ]
-    return Table(name, tuple(fields), (*implied, *rules), tuple(derived))
+    primary_key = PrimaryKey("primary_key", key or (fields[0].name,))
+    implied = (rule for field in fields for rule in field.rules())
+    return Table(name, tuple(fields), (primary_key, *implied, *rules), tuple(derived))
 
 
 class Model:

@@ -4,9 +4,10 @@ This differs from finding overlaps. If A overlaps B and B overlaps C, all three
 overlap, yet A and C are both admitted, because the refused B blocks nothing. Each verdict depends
 on earlier ones, so a queue of competing periods has to be walked in order.
 
-No task walks more than ``queue_limit`` periods of one queue. Of a longer queue only the front is
-walked. What it admitted is then applied to the rest in parallel, which refuses most of it and
-breaks the remainder into independent stretches of time. Those are the queues of the next pass.
+A queue is walked whole only if it has at most ``queue_limit`` periods. A longer one is cut into
+blocks of that size, and only its first block is walked. What that admits is tested against all
+other blocks in parallel. This refuses most of them, and what is left falls apart into independent
+stretches of time, which are the queues of the next pass.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import lookup, union_all
-from skyledger.operators.ordered import running, sum_before
-from skyledger.operators.periods import SPAN, lowest_overlapping_id, with_chain_start
+from skyledger.operators.ordered import min_before, running, sum_before
+from skyledger.operators.periods import SPAN, with_chain_start
 from skyledger.sources.scratch import materialize
 
 QUEUE_LIMIT = 200_000
@@ -42,56 +43,75 @@ def admit_in_order(periods: DataFrame, queue_limit: int = QUEUE_LIMIT) -> DataFr
     waiting = periods.groupBy(*SPAN).agg(F.min("id").alias("id")).withColumn("stretch", F.lit(0))
     settled = []
     while True:
-        waiting = materialize(waiting.withColumn("asks_only", F.isnull("id")))
-        if waiting.groupBy(*_QUEUE).count().where(F.col("count") > queue_limit).isEmpty():
+        waiting = materialize(waiting.withColumns({"asks_only": F.isnull("id"), "block": F.lit(0)}))
+        sizes = waiting.groupBy(*_QUEUE).agg(F.count("*"), F.count("id"))
+        too_long = sizes.toDF(*_QUEUE, "size", "rivals").where(F.col("size") > queue_limit)
+        if too_long.isEmpty():
             settled.append(_walk(waiting))
             return union_all(part.select(*SPAN, "holder") for part in settled).dropna()
-        done, waiting = _settle_fronts(waiting, queue_limit)
+        too_long = materialize(too_long)
+        settled.append(_walk(lookup(waiting, too_long, _QUEUE, "anti")))
+        done, waiting = _settle_first_blocks(waiting, too_long, queue_limit)
         settled.append(done)
 
 
-def _settle_fronts(waiting: DataFrame, queue_limit: int) -> tuple[DataFrame, DataFrame]:
-    """Walk the front of every queue. Returns what that settles, and the queues that remain."""
-    queued = materialize(
-        running(
-            waiting,
-            _QUEUE,
-            _TURN,
-            place=sum_before(F.lit(1)),
-            rivals=sum_before((~F.col("asks_only")).cast("int")),
-        )
-    )
-    front = materialize(_walk(queued.where(F.col("place") < queue_limit)))
-    rest = queued.where(F.col("place") >= queue_limit)
-    admitted = front.where("holder = id").select(*SPAN, "id")
-    holders = lowest_overlapping_id(union_all([admitted, rest.select(*SPAN)]))
-    rest = materialize(lookup(rest, holders.withColumnRenamed("lowest", "holder"), SPAN))
-
-    all_rivals_walked = F.col("asks_only") & (F.col("rivals") <= queue_limit)
-    undecided = rest.where(F.isnull("holder") & ~all_rivals_walked).select(*SPAN, "id")
-    queues = with_chain_start(undecided).withColumnRenamed("chain_start", "stretch")
-    return union_all([front, rest]), queues
-
-
-def _walk(queues: DataFrame) -> DataFrame:
-    """Add ``holder`` by walking each queue in turn order, keeping only what it has admitted."""
+def _settle_first_blocks(
+    waiting: DataFrame, too_long: DataFrame, block_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """Walk the first block of each long queue. Returns what that settles, and the new queues."""
+    queued = lookup(waiting, too_long, _QUEUE, "inner")
+    queued = running(queued, _QUEUE, _TURN, place=sum_before(F.lit(1)))
+    queued = materialize(queued.withColumn("block", F.expr(f"place div {block_size}")))
+    first = materialize(_walk(queued.where("block = 0")))
 
+    # The copies are about as many as the periods they are tested against, or far fewer.
+    admitted = first.where("holder = id").repartition(*SPAN)
+    later_blocks = F.explode(F.expr(f"sequence(1, (size - 1) div {block_size})"))
+    asking = queued.where("block > 0").withColumn("asks_only", F.lit(True))
+    tested = _walk(admitted.drop("holder").withColumn("block", later_blocks).unionByName(asking))
+    rest = materialize(tested.where("asks_only"))
+
+    has_met_all_rivals = F.isnull("id") & (F.col("rivals") <= block_size)
+    undecided = rest.where(F.isnull("holder") & ~has_met_all_rivals).select(*SPAN, "id")
+    queues = with_chain_start(materialize(_without_hopeless_claims(undecided)))
+    return first.unionByName(rest), queues.withColumnRenamed("chain_start", "stretch")
+
+
+def _without_hopeless_claims(periods: DataFrame) -> DataFrame:
+    """Let a period only ask if an earlier, shorter one opens with it.
+
+    Either that one is admitted, or what blocks it blocks this one too. On a timetable in whole
+    minutes, this leaves a few rivals per minute, however many periods there are.
+    """
+    ranked = running(periods, ["owner", "opens"], ["closes"], shorter=min_before(F.col("id")))
+    return ranked.selectExpr(*SPAN, "if(shorter < id, NULL, id) AS id")
+
+
+def _walk(blocks: DataFrame) -> DataFrame:
+    """Add ``holder`` by walking each block in turn order, remembering only what it has admitted."""
+    block_key = [*_QUEUE, "block"]
+    order = [*block_key, *_TURN]
+
+    # Nested, so that it is shipped with the task and executors don't need this package.
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, starts, ends, ids = None, [], [], []
         for batch in batches:
             holders = []
-            for owner, stretch, opens, closes, row_id in zip(*batch.to_pydict().values()):
-                if (owner, stretch) != current:
-                    current, starts, ends, ids = (owner, stretch), [], [], []
+            columns = (batch[name].fill_null(0) if name == "id" else batch[name] for name in order)
+            rows = zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in columns))
+            for *block, asks_only, row_id, opens, closes in rows:
+                if block != current:
+                    current, starts, ends, ids = block, [], [], []
                 # Admitted periods are disjoint, so those in the way lie side by side.
                 low, high = bisect_right(ends, opens), bisect_left(starts, closes)
-                holders.append(min(ids[low:high], default=row_id))
-                if low == high and row_id is not None:
+                if low < high or asks_only:
+                    holders.append(min(ids[low:high], default=None))
+                else:
+                    holders.append(row_id)
                     starts.insert(low, opens)
                     ends.insert(low, closes)
                     ids.insert(low, row_id)
             yield batch.append_column("holder", pa.array(holders, pa.int64()))
 
-    in_turn = queues.repartition(*_QUEUE).sortWithinPartitions(*_QUEUE, *_TURN)
-    in_turn = in_turn.select(*_QUEUE, "opens", "closes", "id")
-    return in_turn.mapInArrow(walk, in_turn.withColumn("holder", F.lit(None).cast("bigint")).schema)
+    in_turn = blocks.repartition(*block_key).sortWithinPartitions(*order)
+    return in_turn.mapInArrow(walk, blocks.withColumn("holder", F.lit(None).cast("bigint")).schema)

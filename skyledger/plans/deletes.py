@@ -75,16 +75,18 @@ def delete_crew_cascade(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def truncate_cascade(spark: SparkSession, source: Source, *, table: str = "passenger") -> DataFrame:
+def truncate_cascade(
+    spark: SparkSession, source: Source, *, table: str = "passenger", copy_others: bool = True
+) -> DataFrame:
     """Empty a table and every table that depends on it, so that their ids restart at 1.
 
-    The other tables are copied to the store if they aren't there yet, which makes it complete.
+    With ``copy_others``, tables that are still only extracts are copied, completing the store.
     Returns each table's size before and after, and the id that its next row would get.
     """
     db = connect(spark, source)
     emptied = {table, *db.model.dependants(table)}
     before = table_sizes(db).select("table_name", F.col("row_count").alias("rows_before"))
-    copies = {other.name: db[other.name] for other in db.model if not db.is_written(other.name)}
+    copies = {t.name: db[t.name] for t in db.model if copy_others and not db.is_written(t.name)}
     db.replace_all(copies | {name: db[name].limit(0) for name in emptied})
     numbered = F.col("table_name").isin([other.name for other in db.model if other.id])
     after = table_sizes(db).select(

@@ -20,7 +20,6 @@ from skyledger.functions.instants import (
 from skyledger.model.bookings import ARRIVES_AFTER_DEPARTING, CABINS, LATE_AFTER_MINUTES, SCHEDULE
 from skyledger.operators.joins import lookup
 from skyledger.operators.learning import Features, coarse, predict, ramps, waves
-from skyledger.plans.business_rules import stamp_from_flight
 from skyledger.sources.database import Source, connect
 
 SPLIT = datetime(2025, 1, 1, tzinfo=UTC)
@@ -38,8 +37,9 @@ def predict_booking_cancellation(
     db = connect(spark, source)
     status = F.col("reservation_status")
     decided = db["reservation"].where(status.isin("Confirmed", "Cancelled"))
+    departures = db["flight"].select("flight_id", "departure_time")
     itineraries = (
-        stamp_from_flight(db["ticket"], db["flight"])
+        lookup(db["ticket"].select("reservation_id", "flight_id"), departures, "flight_id")
         .groupBy("reservation_id")
         .agg(F.min("departure_time").alias("departure_time"), F.count("*").alias("tickets"))
     )

@@ -1,4 +1,4 @@
-"""Bringing tables from their first layout to the declared one."""
+"""Bringing tables that were loaded under an earlier layout up to the declared one."""
 
 from __future__ import annotations
 
@@ -9,53 +9,48 @@ from pyspark.sql import functions as F
 
 from skyledger.model.bookings import AS_OF
 from skyledger.model.table import Table
-from skyledger.operators.columns import conform, with_derived
+from skyledger.operators.columns import default_value, with_derived
 from skyledger.operators.joins import union_all
 from skyledger.operators.measures import profile
-from skyledger.sources.database import Source, connect
+from skyledger.sources.database import Database, Source, connect
 
-# The declared columns that the first layout lacks. It has no derived columns either.
-ADDED_COLUMNS = {
-    "aircraft": ("last_maintenance_date", "next_maintenance_date"),
-    "crew": ("crew_data",),
-    "ticket": ("departure_time", "arrival_time"),
-    "baggage": ("checked_in_time",),
-}
-# The columns that the first layout pads with spaces to a fixed width.
-PADDED_COLUMNS = {"reservation": ("reference_code",)}
+# Columns that used to have a fixed width, and so were padded with spaces.
+ONCE_PADDED = {"reservation": ("reference_code",)}
 
-_LAYOUT_STEP = "layout"
+_UNPADDED = "migration/unpadded"
 
 
 def migrate_schema(spark: SparkSession, source: Source, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Store the tables in their first layout, then migrate them to the declared one.
+    """Add the declared columns that stored tables lack, and strip the padding from old codes.
 
-    Added columns are filled with their default or null, so values that the source held in them are
-    not carried over. Derived columns are computed, and padded codes lose their padding. The layout
-    reached is recorded with each commit, so nothing is altered twice. Returns a profile of every
-    altered column.
+    Existing rows get a new column's default, or null, and derived columns are computed. Each
+    affected table is rewritten once, all in one commit, and a rerun finds nothing left to alter.
+    Returns a profile of each column that was ever altered, which is kept as ``migrated_columns``.
     """
     db = connect(spark, source)
-    tables = [table for table in db.model if _altered_columns(table)]
-    layouts = (
-        lambda table: db[table.name].drop(*_new_columns(table)),
-        lambda table: _migrate(db[table.name], table, as_of),
-    )
-    for number, layout in enumerate(layouts, start=1):
-        if not db.is_done(_LAYOUT_STEP, number):
-            with db.commit(_LAYOUT_STEP, number):
-                db.replace_all({table.name: layout(table) for table in tables})
-    return union_all(profile(db[t.name], t.name, _altered_columns(t)) for t in tables)
-
-
-def _migrate(rows: DataFrame, table: Table, as_of: datetime) -> DataFrame:
-    unpadded = {name: F.rtrim(name) for name in PADDED_COLUMNS.get(table.name, ())}
-    return with_derived(conform(rows.withColumns(unpadded), table, now=F.lit(as_of)), table)
-
-
-def _new_columns(table: Table) -> list[str]:
-    return [*ADDED_COLUMNS.get(table.name, ()), *(derived.name for derived in table.derived)]
-
-
-def _altered_columns(table: Table) -> list[str]:
-    return [*_new_columns(table), *PADDED_COLUMNS.get(table.name, ())]
+    pending = {table: columns for table in db.model if (columns := _to_alter(db, table))}
+    if pending:
+        with db.commit(_UNPADDED):
+            db.replace_all({t.name: _altered(db[t.name], t, pending[t], as_of) for t in pending})
+            profiles = (profile(db[t.name], t.name, pending[t]) for t in pending)
+            db.append("migrated_columns", union_all(profiles))
+    return db["migrated_columns"]
+
+
+def _to_alter(db: Database, table: Table) -> list[str]:
+    # The files are asked, because reading with the declared schema shows a missing column as nulls.
+    stored = db.spark.read.parquet(*db.folders(table.name)).columns
+    declared = [*table.columns, *(derived.name for derived in table.derived)]
+    padded = () if db.is_done(_UNPADDED) else ONCE_PADDED.get(table.name, ())
+    return [column for column in declared if column not in stored or column in padded]
+
+
+def _altered(rows: DataFrame, table: Table, columns: list[str], as_of: datetime) -> DataFrame:
+    padded = ONCE_PADDED.get(table.name, ())
+    values = {
+        f.name: F.rtrim(f.name) if f.name in padded else default_value(f, now=F.lit(as_of))
+        for f in table.fields
+        if f.name in columns
+    }
+    rows = with_derived(rows.withColumns(values), table)
+    return rows.select(*table.columns, *(c for c in rows.columns if c not in table.columns))

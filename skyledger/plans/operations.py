@@ -152,6 +152,18 @@ def aircraft_double_bookings(spark: SparkSession, source: Source) -> DataFrame:
     return clashing.select("flight_id", "aircraft_id", *SCHEDULE)
 
 
+def shared_seats(spark: SparkSession, source: Source) -> DataFrame:
+    """Seats on a flight that several active tickets hold; no declared rule prevents this."""
+    db = connect(spark, source)
+    seated = db["ticket"].where(ACTIVE_TICKET).dropna(subset=["flight_id", "seat_number"])
+    holders = seated.groupBy("flight_id", "seat_number").agg(
+        F.count("*").alias("tickets"),
+        F.count_if("checked_in").alias("tickets_checked_in"),
+        F.min("ticket_id").alias("first_ticket_id"),
+    )
+    return holders.where("tickets > 1")
+
+
 def _tickets_with_bags(db: Database) -> DataFrame:
     """Tickets with totals over their bags. Spark drops the totals that a job doesn't use."""
     return with_child_totals(

@@ -146,7 +146,8 @@ def flights_longer_than_average(spark: SparkSession, source: Source) -> DataFram
     longer = flights.where(F.col("duration") > mean)
     return (
         with_airport_column(longer, db["airport"], "iata_code", codes)
-        .orderBy(F.desc("duration"))
+        # The id lets the sort spread many equally long flights over several tasks.
+        .orderBy(F.desc("duration"), "flight_id")
         .withColumn("duration_seconds", whole_seconds(F.col("duration")))
         .select("flight_id", "flight_number", *codes, "duration_seconds")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.model.bookings import SCHEDULE
-from skyledger.model.feeds import CHANGED_COLUMNS, IS_DELETE, SETS_FLIGHT
+from skyledger.model.feeds import CHANGED_COLUMNS, IS_DELETE, REPLACED_COLUMNS, SETS_FLIGHT
 from skyledger.operators.changes import update_where
 from skyledger.operators.joins import lookup, union_all
 from skyledger.operators.ordered import OrderedGroups, next_row, previous_row
@@ -78,6 +78,34 @@ def ticket_fare_history(spark: SparkSession, source: Source) -> DataFrame:
     return db.replace("ticket_fare_history", history)
 
 
+def check_change_continuity(spark: SparkSession, source: Source) -> DataFrame:
+    """Link each change to its ticket's previous one, and flag gaps that suggest a lost change.
+
+    ``problem`` is inserted_twice, no_such_ticket, old_values_differ, or null if the change fits. A
+    ticket's first change has no ``previous_change_id``, and is compared with the stored table.
+    """
+    db = connect(spark, source)
+    changes = db["ticket_changes"]
+    by_ticket = OrderedGroups(changes, ["ticket_id"], ["change_id"])
+    state = F.struct(*REPLACED_COLUMNS)
+    with_state = changes.distinct().withColumn("state", F.when(~F.expr(IS_DELETE), state))
+    compared = by_ticket.scan(with_state, last=previous_row("change_id", "state"))
+    stored = db["ticket"].select("ticket_id", state.alias("stored"))
+
+    before, inserts = F.expr("if(last IS NULL, stored, last.state)"), F.col("op") == "insert"
+    claimed = F.struct(*(F.col(f"old_{column}").alias(column) for column in REPLACED_COLUMNS))
+    problem = (
+        F.when(inserts, F.when(before.isNotNull(), "inserted_twice"))
+        .when(before.isNull(), "no_such_ticket")
+        .when(before != claimed, "old_values_differ")
+    )
+    return (
+        lookup(compared, stored, "ticket_id")
+        .withColumns({"previous_change_id": F.col("last.change_id"), "problem": problem})
+        .select("change_id", "ticket_id", "previous_change_id", "problem")
+    )
+
+
 def change_outcomes(changes: DataFrame, stored: DataFrame) -> DataFrame:
     """Per changed ticket: its final values, and in ``stored`` some of those it had, if any."""
     final = F.struct(F.expr(IS_DELETE).alias("deleted"), *CHANGED_COLUMNS)

@@ -64,8 +64,12 @@ def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-@cache
 def _application_folder(spark: SparkSession) -> str:
-    folder = TemporaryFolder(spark, shared_folder(spark))
+    return _own_folder_in(spark, shared_folder(spark))
+
+
+@cache
+def _own_folder_in(spark: SparkSession, shared: str) -> str:
+    folder = TemporaryFolder(spark, shared)
     folder.remove_at_exit()
     return folder.qualified()

@@ -12,7 +12,11 @@ from tests.support.extracts import Extracts
 
 @pytest.fixture(scope="session")
 def spark():
-    local_settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "3g"}
+    local_settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    }
     session = build_session("local[*]", local_settings)
     session.sparkContext.setLogLevel("OFF")
     return session

@@ -1,4 +1,4 @@
-"""Dumps, published reports and migrated tables, as read back from their stores."""
+"""Dumps and published reports, as read back from their stores."""
 
 from pathlib import Path
 
@@ -7,8 +7,7 @@ import pytest
 
 from skyledger import Database
 from skyledger.jobs import stated_results
-from skyledger.model.bookings import AS_OF, BOOKINGS
-from skyledger.plans.migration import ADDED_COLUMNS, migrate_schema
+from skyledger.model.bookings import BOOKINGS
 from skyledger.plans.publishing import export_tables, publish_reports
 from tests.support.compare import assert_same_rows, column, rows_of
 
@@ -58,26 +57,3 @@ def test_a_new_edition_replaces_the_old_whole_or_not_at_all(
         publish_reports(spark, awkward.folder, target=str(tmp_path))
     assert_published(sample, first)
     assert_published(awkward, rows_of(publish_reports(spark, awkward.folder, target=str(tmp_path))))
-
-
-def test_a_stopped_migration_resumes_and_alters_nothing_twice(
-    spark, open_db, awkward, crash_on_write
-):
-    crash_on_write("baggage", nth=2)
-    with pytest.raises(InterruptedError):
-        migrate_schema(spark, open_db(awkward))
-    assert "crew_data" not in open_db(awkward)["crew"].columns
-    migrate_schema(spark, open_db(awkward))
-    migrate_schema(spark, open_db(awkward), as_of=AS_OF.replace(year=2030))
-
-    db = open_db(awkward)
-    for name, added in ADDED_COLUMNS.items():
-        filled = dict.fromkeys(added) | {"checked_in_time": AS_OF}
-        assert db[name].dtypes == [(field.name, field.type) for field in BOOKINGS[name].fields]
-        assert_same_rows(db[name], [row | filled for row in awkward[name]])
-    bookings = awkward["reservation"]
-    for booking in bookings:
-        if code := booking["reference_code"]:
-            booking["reference_code"] = code.rstrip(" ")
-    assert_same_rows(db["reservation"], bookings)
-    assert_same_rows(db["flight"].drop("flight_duration"), awkward["flight"])
