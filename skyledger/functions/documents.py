@@ -47,6 +47,8 @@ def document_contains(document: Column, pattern: object) -> Column:
     An object contains a dict if it has every key and each value contains the dict's. An array
     contains a list if each item is contained in some element. Scalars must agree in type and value:
     2 matches 2.0 but not "2", and None matches an explicit null but not an absent member.
+
+    The pattern becomes one expression, which Spark can analyse up to some thirty levels of nesting.
     """
     return F.coalesce(_let(document, lambda value: _contains(value, pattern)), F.lit(False))
 

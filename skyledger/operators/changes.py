@@ -68,5 +68,5 @@ def upsert(
         *stored.columns, F.when(F.col("_hit"), "updated").otherwise("untouched").alias("outcome")
     )
     unseen = materialize(lookup(per_key, stored.select(key).distinct(), key, "anti"))
-    new = with_new_ids(unseen, id_column, order, highest_id)
+    new = with_new_ids(unseen, id_column, [order], highest_id)
     return old.unionByName(new.select(*stored.columns, F.lit("inserted").alias("outcome")))

@@ -12,14 +12,14 @@ from skyledger.operators.ordered import running, sum_before
 
 
 def with_new_ids(
-    rows: DataFrame, name: str, order: str, after: int, where: Column | None = None
+    rows: DataFrame, name: str, order: Sequence[str], after: int, where: Column | None = None
 ) -> DataFrame:
     """Number the rows that meet ``where`` from ``after + 1`` without gaps; others get null.
 
-    Ids ascend with the unique column ``order``, and don't depend on how the rows are partitioned.
+    Ids ascend with the columns in ``order``, and don't depend on how the rows are partitioned.
     """
     chosen = F.lit(True) if where is None else where
-    counted = running(rows, [], [order], _earlier=sum_before(chosen.cast("bigint")))
+    counted = running(rows, [], order, _earlier=sum_before(chosen.cast("bigint")))
     return counted.withColumn(name, F.when(chosen, F.col("_earlier") + after + 1)).drop("_earlier")
 
 

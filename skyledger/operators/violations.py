@@ -24,7 +24,7 @@ from skyledger.sources.database import Database
 
 
 class IntegrityError(Exception):
-    """Raised by a job in strict mode when rows break a rule. No table has been changed."""
+    """Raised by a strict write when rows break a rule. No table has been changed."""
 
 
 def row_key(table: Table) -> Column:
@@ -105,6 +105,12 @@ def violations(db: Database, table: Table) -> DataFrame:
     return union_all(found)
 
 
+def raise_on_any(found: DataFrame) -> None:
+    """Raise ``IntegrityError`` naming one of the violations, if there is any."""
+    if first := found.first():
+        raise IntegrityError(f"{first.table_name} row {first.row_key} breaks {first.rule_name}")
+
+
 def count_bad_rows(found: DataFrame, *groups: str) -> DataFrame:
     """``bad_rows`` per group of violations: each row once, however many rules it breaks.
 

@@ -1,5 +1,8 @@
 """The batch jobs.
 
+Apart from a few modules of shared steps, and ``statements`` for ad-hoc changes, each module holds
+the jobs of one subject.
+
 Every job is called as ``job(spark, source, **options)`` and returns a DataFrame. ``source`` is a
 ``Database``, or a folder of extracts if it doesn't matter where written tables go.
 

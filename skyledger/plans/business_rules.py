@@ -23,14 +23,17 @@ def stamp_from_flight(tickets: DataFrame, flight: DataFrame) -> DataFrame:
     return stamped.withColumn("flight_cancelled", F.expr(CANCELLED_FLIGHT)).drop("flight_status")
 
 
+def refusal_reason() -> Column:
+    return F.format_string("Cannot create ticket: flight %d is cancelled", "flight_id")
+
+
 def screen_for_cancellations(requests: DataFrame, flight: DataFrame) -> DataFrame:
     """Stamp ticket requests with their flight's times, and refuse those for cancelled flights."""
-    reason = F.format_string("Cannot create ticket: flight %d is cancelled", "flight_id")
     return stamp_from_flight(requests, flight).select(
         "request_id",
         "flight_id",
         (~F.col("flight_cancelled")).alias("admitted"),
-        F.when(F.col("flight_cancelled"), reason).alias("reason"),
+        F.when(F.col("flight_cancelled"), refusal_reason()).alias("reason"),
         *SCHEDULE,
     )
 
@@ -41,17 +44,16 @@ def ground_if_due(aircraft: DataFrame, now: Column) -> DataFrame:
     return update_where(aircraft, is_due, aircraft_status="Maintenance")
 
 
+def reset_bags(baggage: DataFrame, check_ins: DataFrame) -> DataFrame:
+    """Set bags to Checked-In at their ticket's ``checked_in_time``, and flag them ``was_reset``."""
+    resets = check_ins.withColumn("baggage_status", F.lit("Checked-In"))
+    return update_from(baggage, resets, "ticket_id", flag="was_reset")
+
+
 def reset_checked_in_bags(baggage: DataFrame, changes: DataFrame) -> DataFrame:
-    """Set each bag to Checked-In as of its ticket's latest check-in, and flag it ``was_reset``."""
-    check_ins = (
-        changes.where(IS_CHECK_IN)
-        .groupBy("ticket_id")
-        .agg(
-            F.lit("Checked-In").alias("baggage_status"),
-            F.max_by("changed_at", "change_id").alias("checked_in_time"),
-        )
-    )
-    return update_from(baggage, check_ins, "ticket_id", flag="was_reset")
+    """``reset_bags`` for each ticket's latest check-in in the change feed."""
+    latest = F.max_by("changed_at", "change_id").alias("checked_in_time")
+    return reset_bags(baggage, changes.where(IS_CHECK_IN).groupBy("ticket_id").agg(latest))
 
 
 def booking_totals(bookings: DataFrame, tickets: DataFrame) -> DataFrame:

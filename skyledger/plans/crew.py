@@ -95,7 +95,7 @@ def build_crew_documents(spark: SparkSession, source: Source) -> DataFrame:
 def search_crew_documents(
     spark: SparkSession, source: Source, *, pattern: object = RATED_AND_FIT
 ) -> DataFrame:
-    """Crew whose JSON document contains a pattern of any depth, with strict types."""
+    """Crew whose JSON document contains a nested pattern, with strict types."""
     db = connect(spark, source)
     matches = document_contains(parse_document(F.col("crew_data")), pattern)
     return db["crew"].where(matches).select("crew_id", "full_name")

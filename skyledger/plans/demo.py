@@ -9,25 +9,26 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.model.bookings import ROUTE, SCHEDULE
 from skyledger.plans.change_script import run_change_script
 from skyledger.plans.publishing import publish_reports
 from skyledger.plans.seeding import sized_like
 from skyledger.sources.database import Database, Source, connect
 from skyledger.sources.generator import CrewDocuments, Generator
 
-# The long flights that the demonstration adds, one from each airport in id order:
-# destination airport, scheduled departure and arrival in UTC, and status.
+# The long flights that the demonstration adds: number, aircraft, origin, destination,
+# scheduled departure and arrival in UTC, and status.
 LONG_FLIGHTS = (
-    (2, "2025-06-01 08:00:00", "2025-06-01 18:30:00", "Arrived"),
-    (4, "2025-06-02 10:00:00", "2025-06-02 21:45:00", "Scheduled"),
-    (5, "2025-06-03 06:30:00", "2025-06-03 17:15:00", "Arrived"),
-    (7, "2025-06-04 14:00:00", "2025-06-05 01:30:00", "Scheduled"),
-    (9, "2025-06-05 09:00:00", "2025-06-05 19:20:00", "Arrived"),
-    (3, "2025-06-06 12:00:00", "2025-06-06 22:45:00", "Delayed"),
-    (10, "2025-06-07 07:30:00", "2025-06-07 18:15:00", "Arrived"),
-    (1, "2025-06-08 16:00:00", "2025-06-09 03:30:00", "Scheduled"),
-    (6, "2025-06-09 11:00:00", "2025-06-09 22:20:00", "Arrived"),
-    (2, "2025-06-10 05:00:00", "2025-06-10 15:30:00", "Scheduled"),
+    ("LONG001", 1, 1, 2, "2025-06-01 08:00:00", "2025-06-01 18:30:00", "Arrived"),
+    ("LONG002", 2, 2, 4, "2025-06-02 10:00:00", "2025-06-02 21:45:00", "Scheduled"),
+    ("LONG003", 3, 3, 5, "2025-06-03 06:30:00", "2025-06-03 17:15:00", "Arrived"),
+    ("LONG004", 4, 4, 7, "2025-06-04 14:00:00", "2025-06-05 01:30:00", "Scheduled"),
+    ("LONG005", 5, 5, 9, "2025-06-05 09:00:00", "2025-06-05 19:20:00", "Arrived"),
+    ("LONG006", 6, 6, 3, "2025-06-06 12:00:00", "2025-06-06 22:45:00", "Delayed"),
+    ("LONG007", 7, 7, 10, "2025-06-07 07:30:00", "2025-06-07 18:15:00", "Arrived"),
+    ("LONG008", 8, 8, 1, "2025-06-08 16:00:00", "2025-06-09 03:30:00", "Scheduled"),
+    ("LONG009", 9, 9, 6, "2025-06-09 11:00:00", "2025-06-09 22:20:00", "Arrived"),
+    ("LONG010", 10, 10, 2, "2025-06-10 05:00:00", "2025-06-10 15:30:00", "Scheduled"),
 )
 
 
@@ -87,14 +88,9 @@ def _scripted_offers(generator: Generator) -> Iterator[tuple[str, dict]]:
         "nationality": "Canadian",
     }
     yield "passenger", returning
-    for number, (destination, departure, arrival, status) in enumerate(LONG_FLIGHTS, start=1):
-        flight = {
-            "flight_number": f"LONG{number:03d}",
-            "aircraft_id": min(number, generator.aircraft_count),
-            "departure_airport_id": number,
-            "arrival_airport_id": destination,
-            "departure_time": departure,
-            "arrival_time": arrival,
-            "flight_status": status,
-        }
+    columns = ("flight_number", "aircraft_id", *ROUTE, *SCHEDULE, "flight_status")
+    for values in LONG_FLIGHTS:
+        flight = dict(zip(columns, values))
+        # A small database has fewer than ten aircraft.
+        flight["aircraft_id"] = min(flight["aircraft_id"], generator.aircraft_count)
         yield "flight", flight

@@ -20,10 +20,10 @@ from skyledger.operators.keys import sharing_a_key
 from skyledger.operators.measures import table_sizes
 from skyledger.operators.periods import overlap_counts, overlapping
 from skyledger.operators.violations import (
-    IntegrityError,
     count_bad_rows,
     has_null_key,
     orphans,
+    raise_on_any,
     row_findings,
     row_key,
     rule_periods,
@@ -204,8 +204,7 @@ def validate_tables(
     def validate(table: Table) -> DataFrame:
         found = violations(db, table)
         if mode == "strict":
-            if first := found.first():
-                raise IntegrityError(f"{table.name} row {first.row_key} breaks {first.rule_name}")
+            raise_on_any(found)
             return found.limit(0)
         found = db.replace(f"{table.name}_violations", found)
         if mode == "quarantine":

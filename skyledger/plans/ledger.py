@@ -81,5 +81,5 @@ def insert_the_rest(
     with db.commit():
         if any(derived.name not in db[table.name].columns for derived in table.derived):
             db.replace(table.name, with_derived(db[table.name], table))
-        numbered = with_new_ids(offers, table.id, feed_id, after, where=is_open())
+        numbered = with_new_ids(offers, table.id, [feed_id], after, where=is_open())
         return record(db, table, numbered, append=True)

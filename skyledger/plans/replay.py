@@ -131,7 +131,7 @@ def _judge_requests(
     for flag, ids in lifetimes.conflicts_with_versions(rows, versions).items():
         hits = ids.select("id", F.lit(True)).toDF("request_id", flag)
         flagged = update_from(flagged, hits, "request_id")
-    return ticket_requests.judge_in_order(flagged)
+    return ticket_requests.judge_in_order(db, flagged)
 
 
 def _outcomes(db: Database) -> DataFrame:

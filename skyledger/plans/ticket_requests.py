@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.model.bookings import SCHEDULE, TICKET_OVERLAP
-from skyledger.model.feeds import CHANGED_COLUMNS
 from skyledger.operators.admission import QUEUE_LIMIT, admit_in_order
 from skyledger.operators.joins import lookup, with_match_flag
 from skyledger.operators.keys import with_taken_flag
@@ -24,13 +23,11 @@ from skyledger.plans.business_rules import (
     stamp_from_flight,
 )
 from skyledger.sources.database import Database, Source, connect
-from skyledger.sources.offers import typed_requests
+from skyledger.sources.offers import offered_fields, typed_requests
 from skyledger.sources.scratch import discarding_intermediates, materialize
 
 ONE_TICKET_PER = ("passenger_id", "flight_id")
 
-_RECORDED = ("request_id", "requested_at", "fare_text", *CHANGED_COLUMNS, *SCHEDULE, "verdict")
-
 
 def screen_ticket_requests(spark: SparkSession, source: Source) -> DataFrame:
     """Stamp each ticket request with its flight's times, and refuse it if the flight is cancelled.
@@ -64,7 +61,7 @@ def load_tickets(
     requests = db["ticket_requests"] if requests is None else requests
     with discarding_intermediates(spark), db.commit():
         rows = judge_each_alone(db, new_requests(db, requests.distinct()))
-        judged = judge_in_order(flag_conflicts(rows, db["ticket"]), queue_limit)
+        judged = judge_in_order(db, flag_conflicts(rows, db["ticket"]), queue_limit)
         if strict and (first := judged.where(~ledger.is_open()).first()):
             raise IntegrityError(f"ticket request {first.request_id} was refused: {first.verdict}")
         verdicts = ledger.insert_the_rest(db, db.model["ticket"], judged, "request_id")
@@ -107,7 +104,7 @@ def flag_conflicts(requests: DataFrame, tickets: DataFrame) -> DataFrame:
     return with_match_flag(rows, booked, ONE_TICKET_PER, "duplicate")
 
 
-def judge_in_order(requests: DataFrame, queue_limit: int = QUEUE_LIMIT) -> DataFrame:
+def judge_in_order(db: Database, requests: DataFrame, queue_limit: int = QUEUE_LIMIT) -> DataFrame:
     """Refuse the flagged requests, and those that repeat or overlap an earlier accepted one.
 
     Of a passenger's otherwise sound requests for one flight, only the first can occupy its period:
@@ -127,4 +124,5 @@ def judge_in_order(requests: DataFrame, queue_limit: int = QUEUE_LIMIT) -> DataF
         overlap=F.col("overlap"),
         orphan=F.col("orphan"),
     )
-    return judged.select(*_RECORDED)
+    values = [field.name for field in offered_fields(db.model["ticket"])]
+    return judged.select("request_id", "requested_at", "fare_text", *values, "verdict")

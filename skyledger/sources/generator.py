@@ -36,8 +36,9 @@ AIRPORTS = (
     ("FCO", "Leonardo da Vinci Airport", 41.8003, 12.2389, "Rome", "Italy"),
 )
 
-# The aircraft models and sales channels that generated rows cycle through.
+# The aircraft models, crew roles and sales channels that generated rows cycle through.
 MODELS = ("Airbus A320", "Airbus A321", "Airbus A350", "Boeing 737", "Boeing 777", "Boeing 787")
+ROLES = ("Captain", "First Officer", "Cabin Crew", "Cabin Crew Lead")
 CHANNELS = ("Website", "Mobile App", "Travel Agency")
 
 # Made-up people. Their addresses and phone numbers use ranges that belong to nobody.
@@ -123,7 +124,7 @@ class Generator:
             bookings.CREW,
             self.crew_count,
             full_name=numbered("Crew Member ", i),
-            crew_role=cycle(bookings.CREW_ROLES, i),
+            crew_role=cycle(ROLES, i),
             license_no=numbered("LIC", i, 6),
             airport_id=1 + i % len(AIRPORTS),
             phone_number=numbered("+999 2", i, 8),

@@ -68,11 +68,13 @@ def typed_requests(requests: DataFrame, ticket: Table) -> DataFrame:
     """
 
     def or_default(field: Field) -> Column:
-        omitted = F.array_contains("omitted", field.name)
         default = default_value(field, now=F.col("requested_at"))
-        return F.when(omitted, default).otherwise(F.col(field.name))
+        if field.name not in requests.columns:
+            return default
+        is_left_out = F.array_contains("omitted", field.name) & F.lit(field.default is not None)
+        return F.when(is_left_out, default).otherwise(F.col(field.name))
 
-    values = {f.name: or_default(f) for f in ticket.fields if f.default is not None}
+    values = {field.name: or_default(field) for field in offered_fields(ticket)}
     values["fare"] = convert(F.col("fare_text"), ticket.field("fare").type)
     unreadable = F.isnotnull("fare_text") & F.isnull("fare")
     return requests.withColumns(values).withColumn("verdict", F.when(unreadable, "unreadable"))

@@ -39,6 +39,8 @@ def read_feed(db: Database, feed: Feed, batches: int = BATCHES) -> DataFrame:
     taken for an archived feed, and is first cut into consecutive deliveries in the store.
     """
     name = feed.name
+    if len(db.folders(name)) != 1:
+        raise ValueError(f"to be streamed, {name} must be exactly one file or folder")
     if not Folder(db.spark, db.folders(name)[0]).exists():
         archive, name = db[name], f"{name}_deliveries"
         if not db.is_written(name):

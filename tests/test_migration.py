@@ -6,11 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from skyledger import Database
-from skyledger.model.bookings import AIRPORT, AS_OF, BOOKINGS
+from skyledger.model.bookings import AIRPORT, AS_OF, BOOKINGS, TICKET
 from skyledger.model.table import Field
 from skyledger.plans.migration import migrate_schema
+from skyledger.plans.ticket_requests import load_tickets
 from tests.support.compare import assert_same_rows, mapping, rows_of
 from tests.support.extracts import Extracts
+from tests.support.rows import request
 
 MISSING = {"ticket": ["departure_time", "arrival_time"], "baggage": ["checked_in_time"]}
 
@@ -57,3 +59,14 @@ def test_a_column_added_to_the_model_is_filled_and_other_values_stay(spark, awkw
     assert mapping(migrate_schema(spark, db), "column_name", "null_count")["terminals"] == 0
     assert_same_rows(db["airport"], [row | {"terminals": 1} for row in awkward["airport"]])
     assert not db.is_written("ticket")
+
+
+def test_loading_goes_on_after_a_column_was_added(spark, small_db):
+    unlinked = {"passenger_id": None, "reservation_id": None}
+    db = small_db(ticket_requests=[request(n, None, **unlinked) for n in (1, 2)])
+    load_tickets(spark, db, requests=db["ticket_requests"].where("request_id = 1"))
+    model = BOOKINGS.with_table(TICKET.with_field(Field("meal", "string", 9, default="Regular")))
+    db = Database(spark, db.extracts, db.store, model)
+    migrate_schema(spark, db)
+    load_tickets(spark, db)
+    assert mapping(db["ticket"], "ticket_id", "meal") == {1: "Regular", 2: "Regular"}

@@ -67,7 +67,7 @@ def test_a_hot_group_is_spread_over_the_tasks(spark, settings):
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_new_ids_have_no_gaps_however_rows_are_split(spark, partitions):
     rows = spark.range(3000).repartition(partitions)
-    numbered = with_new_ids(rows, "new", "id", after=40, where=F.col("id") % 3 == 0)
+    numbered = with_new_ids(rows, "new", ["id"], after=40, where=F.col("id") % 3 == 0)
     expected = {n: 41 + n // 3 if n % 3 == 0 else None for n in range(3000)}
     assert mapping(numbered, "id", "new") == expected
 
