@@ -15,7 +15,7 @@ from skyledger.jobs import Job, all_jobs
 from skyledger.model.grants import Grant
 from skyledger.operators.violations import IntegrityError
 from skyledger.session import build_session
-from skyledger.sources.database import Database
+from skyledger.sources.database import Database, UnknownTableError
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -29,6 +29,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = job(spark, db, **options)
     except IntegrityError as error:
         parser.exit(1, f"{job.__name__} changed nothing: {error}\n")
+    except UnknownTableError as error:
+        parser.error(f"{error}; check --extracts and --store")
     if output:
         result.write.parquet(output)
     else:
@@ -47,7 +49,11 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
-            name, parents=[common], help=description.splitlines()[0], description=description
+            name,
+            parents=[common],
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(job=job)
         _add_options(command, job)

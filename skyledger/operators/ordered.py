@@ -120,10 +120,7 @@ class OrderedGroups:
             .groupBy(*self._keys, "_piece")
             .agg(*(s.summarize(s.value, position).alias(name) for name, s in scans.items()))
         )
-        # Without keys the few summaries share one window. Naming a partition for it spares users
-        # Spark's warning that all data is moved to a single one.
-        keys = self._keys or [F.isnull("_piece")]
-        carried = _windowed(scans, {name: F.col(name) for name in scans}, keys, ["_piece"])
+        carried = _windowed(scans, {name: F.col(name) for name in scans}, self._keys, ["_piece"])
         return summaries.select(
             address.alias("_address"),
             F.struct(*(column.alias(name) for name, column in carried.items())).alias("_carried"),
@@ -148,11 +145,13 @@ def _choose_cuts(places: DataFrame) -> tuple[Column, list[int], int]:
 
 
 def _windowed(
-    scans: dict[str, Scan], values: dict[str, Column], keys: list[str | Column], order: list[str]
+    scans: dict[str, Scan], values: dict[str, Column], keys: list[str], order: list[str]
 ) -> dict[str, Column]:
+    # Only the summaries, or too few rows to cut, come without keys. A constant key spares users
+    # Spark's warning that all their data is moved to a single partition.
+    group = Window.partitionBy(*keys or [F.hash(*order) * 0])
     # Looking ahead is done by sorting backwards: Spark evaluates a frame that runs to the end of
     # the partition in quadratic time.
-    group = Window.partitionBy(*keys)
     forwards, backwards = group.orderBy(*order), group.orderBy(*map(F.desc, order))
     return {
         name: scan.within(values[name], backwards if scan.backwards else forwards)

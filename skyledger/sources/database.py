@@ -30,6 +30,10 @@ from skyledger.sources.files import Folder
 from skyledger.sources.scratch import scratch_path
 
 
+class UnknownTableError(LookupError):
+    """Raised for a table that has been neither written nor declared with an extract."""
+
+
 @dataclass
 class _Manifest:
     version: int = 0
@@ -159,7 +163,7 @@ class Database:
         if self.is_written(name):
             return StructType.fromJson(self._manifest.schemas[name])
         if not self.folders(name):
-            raise KeyError(f"the database has no table named {name}")
+            raise UnknownTableError(f"the database has no table named {name}")
         return StructType.fromDDL((FEEDS.get(name) or self.model[name]).schema)
 
     def _write(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skyledger import Database
 from skyledger.model.bookings import AS_OF, BAGGAGE, FLIGHT
 from skyledger.operators.columns import conform, with_derived
+from skyledger.sources.database import UnknownTableError
 from skyledger.sources.files import Folder
 from skyledger.sources.scratch import materialize, shared_folder
 from tests.support.compare import column, mapping, rows_of
@@ -68,7 +69,7 @@ def test_an_append_keeps_the_extract_where_it_is(spark, small_db):
 
 
 def test_an_unknown_table_is_named(reopen):
-    with pytest.raises(KeyError, match="no table named ticket"):
+    with pytest.raises(UnknownTableError, match="no table named ticket"):
         reopen()["ticket"]
 
 
