@@ -35,7 +35,8 @@ def parse_document(text: Column) -> Column:
 def text_members(text: Column) -> Column:
     """The members of a JSON object as a map of text, or null if ``text`` is anything else.
 
-    A member holding null maps to null; numbers, booleans and nested values map to their JSON text.
+    A member holding null maps to null; numbers, booleans and nested values map to their JSON text,
+    as Spark spells it: 1.50 becomes 1.5.
     """
     members = F.from_json(text, "map<string,string>", _STRICT_JSON)
     return F.when(_members(parse_document(text)).isNotNull(), _let(members, _last_of_each_name))

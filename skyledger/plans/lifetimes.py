@@ -55,19 +55,20 @@ def ticket_versions(db: Database, changes: DataFrame, new_flights: DataFrame) ->
     return materialize(versions.where("since < until"))
 
 
-def conflicts_with_versions(requests: DataFrame, versions: DataFrame) -> dict[str, DataFrame]:
-    """The ids of requests that ``duplicate`` or ``overlap`` a version alive at their turn."""
-    versions = with_rule_span(versions, TICKET_OVERLAP)
-    asking = requests.where(ledger.is_open()).withColumn("at", F.col("turn.at"))
-
-    # Holding a seat on a flight is a period too, only on the timeline instead of the timetable.
-    seat = F.struct(*ONE_TICKET_PER).alias("owner")
-    wanted = asking.dropna(subset=ONE_TICKET_PER).select(seat, "at", F.col("at") + 1, "request_id")
-    held = versions.select(seat, "since", "until")
-    return {
-        "duplicate": ids_overlapping(wanted.toDF(*SPAN, "id"), held.toDF(*SPAN)),
-        "overlap": ids_overlapping_at(needing_time(asking), versions.where(occupies_time())),
-    }
+def repeating_a_version(requests: DataFrame, versions: DataFrame) -> DataFrame:
+    """The ids of open requests whose passenger holds a ticket for the flight at their turn."""
+    # Holding a seat is a period too, only on the timeline instead of the timetable.
+    seat, at = F.struct(*ONE_TICKET_PER), F.col("turn.at")
+    asking = requests.where(ledger.is_open()).dropna(subset=ONE_TICKET_PER)
+    wanted = asking.select(seat, at, at + 1, "request_id").toDF(*SPAN, "id")
+    return ids_overlapping(wanted, versions.select(seat, "since", "until").toDF(*SPAN))
+
+
+def overlapping_a_version(requests: DataFrame, versions: DataFrame) -> DataFrame:
+    """The ids of open requests that overlap a ticket as it is at their turn."""
+    asking = needing_time(requests).withColumn("at", F.col("turn.at"))
+    occupied = with_rule_span(versions, TICKET_OVERLAP).where(occupies_time())
+    return ids_overlapping_at(asking, occupied)
 
 
 def replay_bags(db: Database, offers: DataFrame, changes: DataFrame, issued: DataFrame) -> None:

@@ -8,6 +8,8 @@ alive at its turn. That is possible because no verdict depends on a table furthe
 
 from __future__ import annotations
 
+from operator import call
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,8 +129,13 @@ def _judge_requests(
         unknown = no_flight if key == "flight_id" else {}
         rows = lifetimes.where_too_early(rows, key, parents, orphan=True, **unknown)
     rows = ticket_requests.judge_each_alone(db, rows)
-    flagged = ticket_requests.flag_conflicts(rows, unchanged)
-    for flag, ids in lifetimes.conflicts_with_versions(rows, versions).items():
+    searches = (
+        lambda: ticket_requests.flag_conflicts(rows, unchanged),
+        lambda: lifetimes.repeating_a_version(rows, versions),
+        lambda: lifetimes.overlapping_a_version(rows, versions),
+    )
+    flagged, repeating, overlapping = concurrently(db.spark, call, searches)
+    for flag, ids in (("duplicate", repeating), ("overlap", overlapping)):
         hits = ids.select("id", F.lit(True)).toDF("request_id", flag)
         flagged = update_from(flagged, hits, "request_id")
     return ticket_requests.judge_in_order(db, flagged)

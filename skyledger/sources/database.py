@@ -64,6 +64,7 @@ class Database:
         self._given_store = store and fspath(store)
         self._manifest = self._newest_manifest() if store else _Manifest()
         self._committing = False
+        self._opened: dict[str, tuple[list[str], DataFrame]] = {}
 
     @cached_property
     def store(self) -> str:
@@ -71,7 +72,13 @@ class Database:
 
     def __getitem__(self, name: str) -> DataFrame:
         """The rows of a table or feed, read with its declared or stored schema."""
-        return self.spark.read.schema(self._schema(name)).parquet(*self.folders(name))
+        folders = self.folders(name)
+        opened_folders, rows = self._opened.get(name, (None, None))
+        # Listing a large table's files is slow, so it is done once. Only feeds gain files in place.
+        if folders != opened_folders or name in FEEDS:
+            rows = self.spark.read.schema(self._schema(name)).parquet(*folders)
+            self._opened[name] = folders, rows
+        return rows
 
     def sql(self, query: str, **parameters: object) -> DataFrame:
         """Run Spark SQL with each table and feed as a temporary view, derived columns included."""

@@ -4,5 +4,7 @@ Each is called like a batch job. It works through the feed files that it hasn't
 micro-batches, then stops and returns its table. Called again with the same store, after a crash or
 when more files have arrived, it carries on where it left off; no row is lost or counted twice.
 
-Rows may arrive in any order, any number of times and arbitrarily late, so no job sets a watermark.
+Rows may arrive in any order, any number of times and arbitrarily late, so by default no job sets a
+watermark. Jobs that remember ids to drop copies take ``max_lateness`` to bound that state; choose
+it before a stream's first run.
 """

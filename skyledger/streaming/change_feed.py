@@ -11,7 +11,7 @@ from skyledger.operators.keys import latest_per_key
 from skyledger.plans.business_rules import booking_totals
 from skyledger.sources.database import Source, connect
 from skyledger.sources.scratch import materialize
-from skyledger.streaming.runner import BATCHES, each_once, read_feed, run_until_caught_up
+from skyledger.streaming.runner import BATCHES, each_once, joinable, read_feed, run_until_caught_up
 from skyledger.streaming.upserts import UpsertTable
 
 
@@ -37,14 +37,16 @@ def stream_ticket_mirror(
     return mirror.current()
 
 
-def stream_check_ins(spark: SparkSession, source: Source, *, batches: int = BATCHES) -> DataFrame:
+def stream_check_ins(
+    spark: SparkSession, source: Source, *, batches: int = BATCHES, max_lateness: str | None = None
+) -> DataFrame:
     """Append an update to ``bag_updates`` for each bag of a ticket as soon as it is checked in."""
     db = connect(spark, source)
     arriving = read_feed(db, TICKET_CHANGES, batches).where(IS_CHECK_IN)
-    check_ins = each_once(arriving.select("change_id", "ticket_id", "changed_at"), TICKET_CHANGES)
+    arriving = arriving.select("change_id", "ticket_id", "changed_at")
 
     def write(batch: DataFrame, _: int) -> None:
-        bags = materialize(batch, spark).join(db["baggage"], "ticket_id")
+        bags = joinable(db, batch).join(db["baggage"], "ticket_id")
         updates = bags.select(
             "change_id",
             "baggage_id",
@@ -55,7 +57,7 @@ def stream_check_ins(spark: SparkSession, source: Source, *, batches: int = BATC
         )
         db.append("bag_updates", updates)
 
-    run_until_caught_up(db, "check_ins", check_ins, write)
+    run_until_caught_up(db, "check_ins", each_once(arriving, TICKET_CHANGES, max_lateness), write)
     return db["bag_updates"]
 
 

@@ -15,7 +15,12 @@ from skyledger.streaming.upserts import UpsertTable
 
 
 def stream_access_denials(
-    spark: SparkSession, source: Source, *, batches: int = BATCHES, grants: Sequence[Grant] = GRANTS
+    spark: SparkSession,
+    source: Source,
+    *,
+    batches: int = BATCHES,
+    max_lateness: str | None = None,
+    grants: Sequence[Grant] = GRANTS,
 ) -> DataFrame:
     """Count each login's statements and denials per hour; return the hours with a denial.
 
@@ -23,16 +28,14 @@ def stream_access_denials(
     """
     db = connect(spark, source)
     statements = read_feed(db, STATEMENT_LOG, batches).select(
-        "log_id",
-        F.date_trunc("hour", "logged_at").alias("hour_start"),
-        "login_name",
-        is_permitted(grants).alias("permitted"),
+        "log_id", "logged_at", "login_name", is_permitted(grants).alias("permitted")
     )
-    hourly = UpsertTable(db, "hourly_access", ["hour_start", "login_name"])
     counts = (
-        each_once(statements, STATEMENT_LOG)
-        .groupBy(*hourly.key)
+        each_once(statements, STATEMENT_LOG, max_lateness)
+        .groupBy(F.window("logged_at", "1 hour"), "login_name")
         .agg(F.count("*").alias("statements"), F.count_if(~F.col("permitted")).alias("denied"))
+        .select(F.col("window.start").alias("hour_start"), "login_name", "statements", "denied")
     )
+    hourly = UpsertTable(db, "hourly_access", ["hour_start", "login_name"])
     run_until_caught_up(db, hourly.name, counts, hourly.upsert, "update")
     return hourly.current().where("denied > 0")

@@ -12,39 +12,36 @@ from skyledger.operators.joins import lookup, union_all
 from skyledger.operators.periods import SPAN, occupies_time
 from skyledger.operators.violations import with_rule_span
 from skyledger.plans.business_rules import screen_for_cancellations, stamp_from_flight
-from skyledger.sources.database import Source, connect
+from skyledger.sources.database import Database, Source, connect
 from skyledger.sources.offers import typed_requests
 from skyledger.sources.scratch import materialize
-from skyledger.streaming.runner import BATCHES, each_once, read_feed, run_until_caught_up
+from skyledger.streaming.runner import BATCHES, each_once, joinable, read_feed, run_until_caught_up
 from skyledger.streaming.upserts import UpsertTable
 
 
 def stream_admit_tickets(
-    spark: SparkSession, source: Source, *, batches: int = BATCHES
+    spark: SparkSession, source: Source, *, batches: int = BATCHES, max_lateness: str | None = None
 ) -> DataFrame:
     """Stamp arriving requests with their flight's times, and refuse those for cancelled flights.
 
     Each request is appended once, to ``admitted_requests`` or to ``refused_requests``.
     """
     db = connect(spark, source)
-    arriving = read_feed(db, TICKET_REQUESTS, batches).select("request_id", "flight_id")
     outputs = {"admitted_requests": "admitted", "refused_requests": "NOT admitted"}
 
     def write(batch: DataFrame, _: int) -> None:
-        screened = screen_for_cancellations(materialize(batch, spark), db["flight"])
+        screened = screen_for_cancellations(joinable(db, batch), db["flight"])
         db.append_all({name: screened.where(condition) for name, condition in outputs.items()})
 
-    run_until_caught_up(db, "admit_tickets", each_once(arriving, TICKET_REQUESTS), write)
+    run_until_caught_up(db, "admit_tickets", _flights_asked_for(db, batches, max_lateness), write)
     return union_all(db[name] for name in outputs)
 
 
 def stream_route_demand(
-    spark: SparkSession, source: Source, *, batches: int = BATCHES
+    spark: SparkSession, source: Source, *, batches: int = BATCHES, max_lateness: str | None = None
 ) -> DataFrame:
     """Count requests per route in seven-day windows from every midnight, as ``route_demand``."""
     db = connect(spark, source)
-    arriving = read_feed(db, TICKET_REQUESTS, batches)
-    arriving = arriving.select("request_id", "requested_at", "flight_id").dropna()
     routes = db["flight"].dropna(subset=ROUTE).select("flight_id", *ROUTE, "flight_status")
     demand = UpsertTable(db, "route_demand", ["window_start", *ROUTE])
     is_cancelled = F.expr(CANCELLED_FLIGHT)
@@ -53,7 +50,7 @@ def stream_route_demand(
     def write(batch: DataFrame, batch_id: int) -> None:
         week = F.window("requested_at", "7 days", "1 day")
         totals = (
-            lookup(materialize(batch, spark), routes, "flight_id", "inner")
+            lookup(joinable(db, batch), routes, "flight_id", "inner")
             .groupBy(week["start"].alias("window_start"), *ROUTE)
             .agg(*(count.alias(name) for name, count in counts.items()))
         )
@@ -62,7 +59,7 @@ def stream_route_demand(
             totals = both.groupBy(*demand.key).agg(*(F.sum(name).alias(name) for name in counts))
         demand.upsert(totals, batch_id)
 
-    run_until_caught_up(db, demand.name, each_once(arriving, TICKET_REQUESTS), write)
+    run_until_caught_up(db, demand.name, _flights_asked_for(db, batches, max_lateness), write)
     return demand.current()
 
 
@@ -98,6 +95,12 @@ def stream_overlap_guard(
     return verdicts.current().select("request_id", "passenger_id", admitted, "blocked_by")
 
 
+def _flights_asked_for(db: Database, batches: int, max_lateness: str | None) -> DataFrame:
+    arriving = read_feed(db, TICKET_REQUESTS, batches)
+    requests = arriving.select("request_id", "requested_at", "flight_id")
+    return each_once(requests, TICKET_REQUESTS, max_lateness)
+
+
 def _reopened_by(new: DataFrame, verdicts: UpsertTable) -> DataFrame:
     """The judged requests that can block the ``new`` ones, or whose verdict those can change."""
     firsts = new.where(occupies_time()).groupBy("owner").agg(F.min("request_id").alias("first_new"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from math import ceil
@@ -14,7 +15,7 @@ from skyledger.model.feeds import Feed
 from skyledger.session import suggest
 from skyledger.sources.database import Database
 from skyledger.sources.files import Folder
-from skyledger.sources.scratch import discarding_intermediates
+from skyledger.sources.scratch import discarding_intermediates, materialize
 
 BATCHES = 3
 
@@ -53,15 +54,31 @@ def read_feed(db: Database, feed: Feed, batches: int = BATCHES) -> DataFrame:
     )
 
 
-def each_once(stream: DataFrame, feed: Feed) -> DataFrame:
+def each_once(stream: DataFrame, feed: Feed, max_lateness: str | None = None) -> DataFrame:
     """Drop the copies of rows that the stream has delivered, in this batch or any before.
 
     Copies are first dropped per input partition. An event that is redelivered without end thus
     reaches the task that holds its id only once per partition, not once per copy.
+
+    Every id is remembered, unless ``max_lateness`` is an interval such as ``"14 days"``. Ids that
+    much older than the newest event are then forgotten, and rows that arrive so late are dropped.
     """
+    identity = [feed.id]
+    if max_lateness:
+        stream = stream.withWatermark(feed.time, max_lateness)
+        identity.append(feed.time)
     spread = stream.withColumn("_partition", F.spark_partition_id())
-    thinned = spread.dropDuplicates([feed.id, "_partition"]).drop("_partition")
-    return thinned.dropDuplicates([feed.id])
+    thinned = spread.dropDuplicates([*identity, "_partition"]).drop("_partition")
+    return thinned.dropDuplicates(identity)
+
+
+def joinable(db: Database, batch: DataFrame) -> DataFrame:
+    """A micro-batch as an ordinary table of the database's session.
+
+    Spark turns adaptive execution off inside a stateful stream, so a join there can't split hot
+    keys. This also evaluates the stateful operators only once, however often the rows are used.
+    """
+    return materialize(batch, db.spark)
 
 
 def run_until_caught_up(
@@ -98,6 +115,9 @@ def run_until_caught_up(
         query.awaitTermination()
     finally:
         query.stop()
+    operators = (operator for batch in query.recentProgress for operator in batch.stateOperators)
+    if too_late := sum(operator.numRowsDroppedByWatermark for operator in operators):
+        warnings.warn(f"{name} dropped at least {too_late} rows that came too late", stacklevel=2)
     if not db.is_done(step):
         # No file has arrived yet. The tables are created empty, so that they can be read.
         with db.commit():

@@ -4,12 +4,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from skyledger.jobs import all_jobs, stated_results
-from skyledger.streaming.request_feed import stream_overlap_guard
+from skyledger.streaming.log_feed import stream_access_denials
+from skyledger.streaming.request_feed import stream_admit_tickets, stream_overlap_guard
 from skyledger.streaming.upserts import UpsertTable
-from tests.support.compare import assert_same_rows, mapping
+from tests.support.compare import assert_same_rows, column, mapping
 from tests.support.extracts import Extracts, write_rows
 from tests.support.row_by_row import RowByRow
-from tests.support.rows import flight, request
+from tests.support.rows import flight, hour, request
 
 # Each stream's feed, and a table that it writes in every batch.
 STREAMS = {
@@ -84,6 +85,27 @@ def test_a_late_request_overturns_a_chain_of_verdicts(spark, open_db, tmp_path):
     assert blockers() == {1: None, 2: 1, 3: None}
 
 
+def test_a_lateness_bound_drops_only_what_is_later_and_says_so(spark, open_db, tmp_path):
+    def admitted():
+        result = stream_admit_tickets(spark, open_db(inbox), max_lateness="1 day")
+        return sorted(column(result, "request_id"))
+
+    def made_at(hours):
+        return request(hours, None, requested_at=hour(hours))
+
+    inbox = Inbox(tmp_path / "extracts", "ticket_requests")
+    inbox.deliver([made_at(1), made_at(100)])
+    assert admitted() == [1, 100]
+    inbox.deliver([made_at(1), made_at(2), made_at(90), made_at(100), request(7, None)])
+    with pytest.warns(UserWarning, match="dropped at least 2 rows"):
+        assert admitted() == [1, 7, 90, 100]
+
+
+def test_a_lateness_bound_that_holds_changes_no_count(spark, awkward):
+    counts = stream_access_denials(spark, awkward.folder, max_lateness="10 days")
+    assert_same_rows(counts, awkward.query(stated_results()["stream_access_denials"]))
+
+
 def test_upserts_are_merged_once_they_pile_up(spark, small_db):
     table = UpsertTable(small_db(), "counts", ["id"], max_folders=3)
     for batch in range(4):
