@@ -16,9 +16,9 @@ from skyledger.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of the undirected edges (``a``, ``b``) with its ``component``.
+    """Each ``node`` of the undirected edges (``a``, ``b``) with its ``component`` and its ``size``.
 
-    The label is the component's lowest node. Edges from a node to itself are ignored.
+    A component is named after its lowest node. Edges from a node to itself are ignored.
     """
     merges = []
     edges = materialize(_simple(edges))
@@ -29,14 +29,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges = moved.drop(end).withColumnRenamed("component", end)
         edges = materialize(_simple(edges))
     if not merges:
-        return edges.toDF("node", "component")
+        return edges.selectExpr("a AS node", "b AS component", "0L AS size")
 
     labels = merges.pop()
     for merge in reversed(merges):
         later = lookup(merge, labels.toDF("component", "final"), "component")
         labels = later.select("node", F.coalesce("final", "component").alias("component"))
-    lowest = labels.groupBy("component").agg(F.min("node").alias("lowest"))
-    return lookup(labels, lowest, "component", "inner").selectExpr("node", "lowest AS component")
+    labels = materialize(labels)
+    totals = labels.groupBy("component").agg(F.min("node"), F.count("*"))
+    named = lookup(labels, totals.toDF("component", "lowest", "size"), "component", "inner")
+    return named.selectExpr("node", "lowest AS component", "size")
 
 
 def _simple(edges: DataFrame) -> DataFrame:

@@ -24,8 +24,8 @@ from skyledger.operators.periods import (
 )
 from skyledger.operators.violations import with_rule_span
 from skyledger.plans import ledger
-from skyledger.plans.business_rules import reset_checked_in_bags
-from skyledger.plans.ticket_changes import with_stored_values, with_ticket_times
+from skyledger.plans.business_rules import reset_checked_in_bags, stamp_from_flight
+from skyledger.plans.ticket_changes import restore_times, with_stored_values
 from skyledger.plans.ticket_requests import ONE_TICKET_PER, needing_time
 from skyledger.sources.database import Database
 from skyledger.sources.scratch import materialize
@@ -45,9 +45,10 @@ def ticket_versions(db: Database, changes: DataFrame, new_flights: DataFrame) ->
     )
     history = history.withColumns({"since": at, "sets_flight": F.greatest("moved", sets_flight)})
     changed = with_stored_values(history.where(~F.expr(IS_DELETE)), stored)
-    changed = with_ticket_times(changed, db["flight"])
+    changed = stamp_from_flight(changed, db["flight"])
     changed = where_too_early(changed, "flight_id", new_flights, **dict.fromkeys(SCHEDULE))
-    versions = union_all([stored.join(_until_first(changes), "ticket_id"), changed]).select(
+    as_stored = stored.join(_until_first(changes), "ticket_id")
+    versions = union_all([as_stored, restore_times(changed)]).select(
         *stored.columns,
         F.coalesce("since", F.lit(-ENDLESS)).alias("since"),
         F.coalesce("until", F.lit(ENDLESS)).alias("until"),

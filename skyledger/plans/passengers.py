@@ -59,9 +59,7 @@ def duplicate_passenger_groups(spark: SparkSession, source: Source) -> DataFrame
 
     Surrounding spaces and ASCII case are ignored, and blank values link nothing.
     """
-    members = materialize(_group_members(connect(spark, source)["passenger"]))
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return lookup(members, sizes, "group_id", "inner")
+    return _group_members(connect(spark, source)["passenger"])
 
 
 def merge_duplicate_passengers(spark: SparkSession, source: Source) -> DataFrame:
@@ -71,7 +69,7 @@ def merge_duplicate_passengers(spark: SparkSession, source: Source) -> DataFrame
     that now belong to one passenger may overlap, which ``check_ticket_overlaps`` then shows.
     """
     db = connect(spark, source)
-    members = _group_members(db["passenger"]).withColumnRenamed("group_id", "merged_into")
+    members = _group_members(db["passenger"]).selectExpr("passenger_id", "group_id AS merged_into")
     report = merged = materialize(members.where("passenger_id <> merged_into"))
     tables = {"passenger": lookup(db["passenger"], merged, "passenger_id", "anti")}
     for name in ("reservation", "ticket"):
@@ -85,10 +83,10 @@ def merge_duplicate_passengers(spark: SparkSession, source: Source) -> DataFrame
 
 
 def _group_members(passenger: DataFrame) -> DataFrame:
-    """``passenger_id`` and ``group_id`` of every record that is linked to another."""
+    """Every record that is linked to another, with its ``group_id`` and ``group_size``."""
     cleaned = F.array(*(F.nullif(ascii_lower(F.trim(column)), F.lit("")) for column in IDENTIFIERS))
     values = passenger.select("passenger_id", F.posexplode(cleaned).alias("kind", "value"))
     # Linking each holder of a value to its first holder takes one edge per record, not per pair.
     links = sharing_a_key(values, ["kind", "value"], "passenger_id")
     labels = connected_components(links.select("passenger_id", "first_holder").toDF("a", "b"))
-    return labels.toDF("passenger_id", "group_id")
+    return labels.toDF("passenger_id", "group_id", "group_size")

@@ -38,8 +38,11 @@ def replay_all_writes(spark: SparkSession, source: Source, *, run: str = "replay
 
     A row can refer only to a parent that exists by then. A ticket blocks requests only while it is
     held, and a bag's tag is free again once its ticket is deleted. Ticket changes are committed
-    already and never refused. All tables change in one commit, recorded under the name ``run``, so
-    a rerun changes nothing. Returns the number of writes per feed, table and outcome.
+    already and never refused. The id of a row that the replay deletes is not given out again.
+
+    The tables should be as they were before the feeds' first event. They change in one commit,
+    recorded under the name ``run``, so a rerun changes nothing. Returns the number of writes per
+    feed, table and outcome.
     """
     db = connect(spark, source)
     if not db.is_done(run):

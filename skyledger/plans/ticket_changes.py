@@ -35,7 +35,7 @@ def apply_ticket_changes(
     changes = db["ticket_changes"] if changes is None else changes
     stored = db["ticket"]
     outcomes = materialize(change_outcomes(changes, stored))
-    changed = with_ticket_times(outcomes.where("NOT deleted"), db["flight"])
+    changed = restore_times(stamp_from_flight(outcomes.where("NOT deleted"), db["flight"]))
     unchanged = lookup(stored, outcomes, "ticket_id", "anti")
     bags = lookup(db["baggage"], outcomes.where("deleted"), "ticket_id", "anti")
     bags = reset_checked_in_bags(bags, changes).drop("was_reset")
@@ -122,11 +122,11 @@ def with_stored_values(changes: DataFrame, stored: DataFrame) -> DataFrame:
     return lookup(changes, stored.select("ticket_id", before), "ticket_id")
 
 
-def with_ticket_times(changed: DataFrame, flight: DataFrame) -> DataFrame:
-    """Give changed tickets their flight's times if new or ``sets_flight``, else the stored ones."""
+def restore_times(stamped: DataFrame) -> DataFrame:
+    """Give stored tickets their stored times back, unless a change ``sets_flight``."""
     keeps_times = F.isnotnull("stored") & ~F.col("sets_flight")
     old_times = {time: F.col("stored")[time] for time in SCHEDULE}
-    return update_where(stamp_from_flight(changed, flight), keeps_times, **old_times)
+    return update_where(stamped, keeps_times, **old_times)
 
 
 def touched_bookings(changes: DataFrame, outcomes: DataFrame) -> DataFrame:

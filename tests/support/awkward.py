@@ -11,7 +11,7 @@ from decimal import Decimal
 from random import Random
 
 from skyledger.model import bookings
-from skyledger.model.feeds import CHANGED_COLUMNS
+from skyledger.model.feeds import CHANGED_COLUMNS, FEEDS
 
 SIZES = {
     "airport": 14,
@@ -73,6 +73,11 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     return _Maker(seed).tables()
 
 
+def interleaved_tables(seed: int) -> dict[str, list[dict]]:
+    """Cleaner tables whose feeds run side by side and often refer to rows that others write."""
+    return _InterleavingMaker(seed).tables()
+
+
 class _Maker(Random):
     def tables(self):
         self.ids = {name: [-7, 0, *range(1, size), 250_000] for name, size in SIZES.items()}
@@ -273,3 +278,29 @@ class _Maker(Random):
                 members.append((column, self.mostly(sent, *edges)))
         text = "{" + ", ".join(f'"{key}": {json.dumps(value)}' for key, value in members) + "}"
         return self.mostly(text, text[:-1], text + "}", f"[{text}]", "null", text.replace('"', "'"))
+
+
+class _InterleavingMaker(_Maker):
+    is_feeding = False
+
+    def mostly(self, usual, *odd, rate=0.06):
+        return super().mostly(usual, *odd, rate=rate / 5)
+
+    def link(self, parent):
+        draw = self.random()
+        if self.is_feeding and parent != "airport" and draw < 0.2:
+            return 250_001 + self.randrange(25)
+        if parent == "ticket" and draw < 0.7:
+            return self.choice([self.randint(1, 60), self.randint(680, 720)])
+        return super().link(parent)
+
+    def feed(self, id_column, make, size):
+        self.is_feeding = True
+        rows = super().feed(id_column, make, size)
+        events = {row[id_column]: row for row in rows}
+        time = next(feed.time for feed in FEEDS.values() if feed.id == id_column)
+        for event_id, event in events.items():
+            if event[time]:
+                hours = event_id * 200 // max(events) - self.randrange(3)
+                event[time] = bookings.AS_OF + timedelta(hours=hours)
+        return rows

@@ -178,6 +178,7 @@ class RowByRow:
             for table in BOOKINGS
             if table.id
         }
+        self.last_id = {name: max(rows, default=0) for name, rows in self.tables.items()}
         self.first_tickets = dict(self.tables["ticket"])
         self.changed, self.restamped, self.touched = set(), set(), set()
         self.emails = {row["email"] for row in self.lists["passenger"]}
@@ -193,9 +194,9 @@ class RowByRow:
         )
 
     def insert(self, name, row, above=None):
-        highest = max(self.tables[name], default=0)
-        row[f"{name}_id"] = (highest if above is None else max(highest, above)) + 1
-        self.tables[name][row[f"{name}_id"]] = row
+        last = self.last_id[name] if above is None else max(self.last_id[name], above)
+        row[f"{name}_id"] = self.last_id[name] = last + 1
+        self.tables[name][last + 1] = row
 
     def stamped(self, ticket):
         flight = self.tables["flight"].get(ticket["flight_id"], {})

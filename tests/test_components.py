@@ -28,4 +28,5 @@ def test_long_chains_and_hubs_take_few_passes(spark, monkeypatch):
     monkeypatch.setattr(components, "_merge_targets", counted)
     labels = components.connected_components(spark.createDataFrame(edges, "a long, b long"))
     assert mapping(labels, "node", "component") == {n: min(group) for n, group in groups.items()}
+    assert mapping(labels, "node", "size") == {n: len(group) for n, group in groups.items()}
     assert len(passes) < 25

@@ -3,11 +3,15 @@
 from collections import Counter
 from decimal import Decimal
 
+import pytest
+
 from skyledger.jobs import stated_results
 from skyledger.model.bookings import BOOKINGS
 from skyledger.plans.replay import FEED_ORDER, replay_all_writes
 from skyledger.sources.offers import OFFERED_TABLES
+from tests.support.awkward import interleaved_tables
 from tests.support.compare import assert_same_rows, column, mapping, rows_of
+from tests.support.extracts import Extracts
 from tests.support.row_by_row import EARLIEST, RowByRow, once
 from tests.support.rows import flight, hour, insert, request
 
@@ -46,6 +50,12 @@ def replay_event_by_event(extracts):
     return model, verdicts
 
 
+@pytest.fixture
+def interleaved(tmp_path):
+    return Extracts.write(tmp_path / "extracts", **interleaved_tables(10))
+
+
+@pytest.mark.parametrize("extracts", ["sample", "awkward", "interleaved", "empty"], indirect=True)
 def test_replay(spark, db, extracts):
     summary = rows_of(replay_all_writes(spark, db))
     model, verdicts = replay_event_by_event(extracts)
