@@ -8,6 +8,7 @@ from skyledger.operators.violations import IntegrityError
 from skyledger.plans.ticket_changes import apply_ticket_changes
 from skyledger.plans.ticket_requests import load_tickets
 from tests.support.compare import assert_same_rows, column, mapping
+from tests.support.extracts import Extracts
 from tests.support.row_by_row import RowByRow
 from tests.support.rows import flight, request
 
@@ -36,11 +37,10 @@ def test_load_tickets(spark, db, extracts):
     assert_same_rows(db["ticket_refused"], [v for v in verdicts if v["verdict"] != "accepted"])
 
 
-def test_short_queues_give_the_same_verdicts(spark, small_db, awkward):
-    db = small_db(**awkward.load() | {"ticket": []})
-    model = RowByRow(awkward)
-    model.tables["ticket"].clear()
-    assert_same_rows(load_tickets(spark, db, queue_limit=10), model.load_tickets())
+def test_short_queues_give_the_same_verdicts(spark, awkward, tmp_path):
+    without_tickets = Extracts.write(tmp_path, **awkward.load() | {"ticket": []})
+    verdicts = load_tickets(spark, without_tickets.folder, queue_limit=10)
+    assert_same_rows(verdicts, RowByRow(without_tickets).load_tickets())
 
 
 def test_a_refused_request_blocks_nothing(spark, morning):
