@@ -18,6 +18,7 @@ from skyledger.operators.keys import sharing_a_key
 from skyledger.operators.measures import table_sizes
 from skyledger.operators.periods import SPAN, lowest_overlapping_id, overlapping
 from skyledger.operators.violations import rule_periods, with_orphan_flag
+from skyledger.plans import ledger
 from skyledger.plans.business_rules import ground_if_due, stamp_from_flight
 from skyledger.session import concurrently
 from skyledger.sources.database import Database, Source, connect
@@ -40,6 +41,7 @@ def build_database(spark: SparkSession, source: Source, *, as_of: datetime = AS_
     raw = Database(spark, db.extracts, model=db.model)
 
     def load(table: Table) -> None:
+        ledger.forget(db, table.name)
         rows = _screen(db, table, raw[table.name])
         loaded, rejected = _resolve_conflicts(table, rows) if table.id else _drop_copies(rows)
         if table.name == "aircraft":

@@ -11,6 +11,7 @@ from skyledger.model.bookings import CANCELLED_FLIGHT, RETENTION_CUTOFF
 from skyledger.operators.cascade import delete_where
 from skyledger.operators.joins import union_all, with_child_totals
 from skyledger.operators.measures import table_sizes
+from skyledger.plans import ledger
 from skyledger.sources.database import Source, connect
 
 
@@ -87,7 +88,10 @@ def truncate_cascade(
     emptied = {table, *db.model.dependants(table)}
     before = table_sizes(db).select("table_name", F.col("row_count").alias("rows_before"))
     copies = {t.name: db[t.name] for t in db.model if copy_others and not db.is_written(t.name)}
-    db.replace_all(copies | {name: db[name].limit(0) for name in emptied})
+    with db.commit():
+        db.replace_all(copies | {name: db[name].limit(0) for name in emptied})
+        for name in emptied:
+            ledger.forget(db, name)
     numbered = F.col("table_name").isin([other.name for other in db.model if other.id])
     after = table_sizes(db).select(
         "table_name",

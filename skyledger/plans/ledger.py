@@ -33,6 +33,13 @@ def not_yet_judged(db: Database, table: Table, feed: DataFrame, feed_id: str) ->
     return lookup(feed, db[ledger].select(feed_id), feed_id, "anti")
 
 
+def forget(db: Database, name: str) -> None:
+    """Empty a table's ledger when the table starts afresh, so that offers can be loaded again."""
+    for kept in (f"{name}_verdicts", f"{name}_refused"):
+        if db.is_written(kept):
+            db.replace(kept, db[kept].limit(0))
+
+
 def new_offers(db: Database, table: Table, log: DataFrame | None) -> DataFrame:
     """The offers to ``table`` that await a verdict, from ``log`` or else the statement log."""
     log = db["statement_log"] if log is None else log

@@ -6,6 +6,8 @@ import pytest
 
 from skyledger.model.bookings import AS_OF, BOOKINGS
 from skyledger.plans import intake, previews
+from skyledger.plans.build import build_database
+from skyledger.plans.deletes import truncate_cascade
 from skyledger.sources.offers import OFFERED_TABLES
 from tests.support.compare import assert_same_rows, mapping
 from tests.support.row_by_row import RowByRow, members_of, offers, read_or_none
@@ -101,6 +103,16 @@ def test_a_refused_bag_leaves_its_tag_free(spark, small_db):
     assert mapping(db["baggage"], "baggage_id", "checked_in_time") == {1: AS_OF}
 
 
+@pytest.mark.parametrize("start_afresh", [truncate_cascade, build_database])
+def test_offers_load_again_into_a_table_that_started_afresh(spark, small_db, start_afresh):
+    db = small_db(statement_log=[insert(1, "baggage", tag_number="T", weight_kg="5")])
+    intake.append_baggage(spark, db)
+    start_afresh(spark, db)
+    assert db["baggage"].isEmpty()
+    intake.append_baggage(spark, db)
+    assert mapping(db["baggage"], "baggage_id", "tag_number") == {1: "T"}
+
+
 def well_formed_offers(extracts):
     for name in OFFERED_TABLES:
         for statement, _, problem in offers(extracts["statement_log"], name):
