@@ -3,35 +3,41 @@
 The method is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
 analysis", ICDE 2020). In each pass every node merges into the neighbour with the least hash, or
 stays if that is itself. Each pass removes a constant share of the nodes, even of a long chain, so
-the number of passes is logarithmic and the passes get ever cheaper.
+the number of passes is logarithmic and the passes get ever cheaper. The last few would be all
+overhead, so one task replaces them once at most ``LAST_EDGES`` edges are left.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import lookup
 from skyledger.sources.scratch import materialize
+from skyledger.sources.shipping import ship_library
+
+LAST_EDGES = 200_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the undirected edges (``a``, ``b``) with its ``component`` and its ``size``.
 
-    A component is named after its lowest node. Edges from a node to itself are ignored.
+    Nodes are whole numbers, and a component is named after its lowest. Edges from a node to itself
+    are ignored.
     """
     merges = []
     edges = materialize(_simple(edges))
-    while not edges.isEmpty():
+    while edges.count() > LAST_EDGES:
         merges.append(materialize(_merge_targets(edges, salt=len(merges))))
         for end in ("a", "b"):
             moved = lookup(edges, merges[-1].withColumnRenamed("node", end), end, "inner")
             edges = moved.drop(end).withColumnRenamed("component", end)
         edges = materialize(_simple(edges))
-    if not merges:
-        return edges.selectExpr("a AS node", "b AS component", "0L AS size")
 
-    labels = merges.pop()
+    ship_library(edges.sparkSession)
+    labels = edges.coalesce(1).groupBy().applyInArrow(_merge_all, "node long, component long")
     for merge in reversed(merges):
         later = lookup(merge, labels.toDF("component", "final"), "component")
         labels = later.select("node", F.coalesce("final", "component").alias("component"))
@@ -41,8 +47,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return named.selectExpr("node", "lowest AS component", "size")
 
 
+def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Add the edges (``a``, ``b``) to a forest in memory, and return each node's lowest relative.
+
+    Nodes are positions in ``roots``, which starts as ``np.arange(nodes)``.
+    """
+    roots = roots.copy()
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while ((higher := roots[roots]) != roots).any():
+            roots = higher
+    return roots
+
+
 def _simple(edges: DataFrame) -> DataFrame:
-    return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    ordered = ("bigint(least(a, b)) AS a", "bigint(greatest(a, b)) AS b")
+    return edges.where("a <> b").selectExpr(*ordered).distinct()
 
 
 def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:
@@ -53,3 +74,9 @@ def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:
     )
     best = F.min_by("target", F.xxhash64(F.lit(salt), "target"))
     return offers.groupBy("node").agg(best.alias("component"))
+
+
+def _merge_all(edges: pa.Table) -> pa.Table:
+    nodes, ends = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
+    roots = unite(np.arange(len(nodes)), *ends.reshape(2, -1))
+    return pa.table({"node": nodes, "component": nodes[roots]})

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -61,6 +62,17 @@ def suggest(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     return unset
 
 
+@contextmanager
+def suggested(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """``suggest`` settings until the block ends."""
+    applied = suggest(spark, settings)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

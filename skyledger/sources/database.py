@@ -147,7 +147,7 @@ class Database:
                 self._manifest.steps[step] = position
             if outermost:
                 text = json.dumps(asdict(self._manifest), indent=1)
-                manifests.create_text(_file_name(self._manifest.version), text)
+                manifests.create(_file_name(self._manifest.version), text.encode())
         except BaseException:
             self._manifest = before
             raise

@@ -38,14 +38,14 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. Raises if ``name`` is taken."""
         if self.has(name):
             raise FileExistsError(f"{self.qualified()}/{name}")
         draft = self._new_path(self._path, f".draft-{uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._files.rename(draft, self._new_path(self._path, name)):

@@ -2,11 +2,14 @@
 
 from random import Random
 
+import pytest
+
 from skyledger.operators import components
 from tests.support.compare import mapping
 
 
-def test_long_chains_and_hubs_take_few_passes(spark, monkeypatch):
+@pytest.mark.parametrize("last_edges", [0, 2000, components.LAST_EDGES])
+def test_long_chains_and_hubs_take_few_passes(spark, monkeypatch, last_edges):
     random = Random(0)
     edges = [(n, n + 1) for n in range(3000)]
     edges += [(-1, -n) for n in range(2, 1000)]
@@ -26,6 +29,7 @@ def test_long_chains_and_hubs_take_few_passes(spark, monkeypatch):
         return merge_targets(edges, salt)
 
     monkeypatch.setattr(components, "_merge_targets", counted)
+    monkeypatch.setattr(components, "LAST_EDGES", last_edges)
     labels = components.connected_components(spark.createDataFrame(edges, "a long, b long"))
     assert mapping(labels, "node", "component") == {n: min(group) for n, group in groups.items()}
     assert mapping(labels, "node", "size") == {n: len(group) for n, group in groups.items()}
