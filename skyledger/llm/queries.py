@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from skyledger.llm import bpe, quality, secrets
 from skyledger.llm.corpus import read_table
 from skyledger.llm.exact_dedup import find_exact_duplicates
+from skyledger.llm.licenses import scan_licenses, train_license_model
 from skyledger.llm.packing import pack_documents
 from skyledger.llm.simhash import find_near_duplicates
 from skyledger.llm.substring_dedup import remove_repeated_passages
+from skyledger.llm.toxicity import score_toxicity, train_toxicity
 from skyledger.llm.vocabulary import tokenizer_file
 
 PACKING_VOCABULARY = "byte_bpe_50k.json"
@@ -46,6 +48,16 @@ def best_fit_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pack_documents(docs, tokenizer_file(PACKING_VOCABULARY), with_ids=False)
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity and toxic passages. A fifth of the ids is held out of training."""
+    docs = read_table(spark, sf_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = train_toxicity(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "passages")
+
+
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
     vocabulary = tokenizer_file(MULTILINGUAL_VOCABULARY)
@@ -83,3 +95,9 @@ def simhash_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = find_near_duplicates(read_table(spark, sf_dir), shingle_words=3, radius=3)
     fingerprint = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
     return found.select("doc_id", fingerprint, "component_id", "kept")
+
+
+def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's confirmed licence families, and the paragraphs that were taken for notices."""
+    docs = read_table(spark, sf_dir)
+    return scan_licenses(docs, train_license_model(docs))
