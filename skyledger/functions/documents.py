@@ -2,20 +2,34 @@
 
 Reading is strict and never raises: text that isn't exactly one JSON value gives null. Where an
 object repeats a member name, the last one counts.
+
+Spark's parser settles nearly every row. It refuses very deep values and very long numbers, and
+respells numbers, so the rows where that could matter get a second reading by ``exact_json``.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable
 from decimal import Decimal
-from functools import reduce
+from functools import partial, reduce
+from itertools import islice
 from operator import and_
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+from skyledger.functions import exact_json
+from skyledger.sources.shipping import ship_library
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Spark tests a pattern's outermost parts; a larger expression would take too long to analyse.
+PARTS_TESTED_BY_SPARK = 16
+# No shorter text can meet a limit of Spark's parser.
+_SHORTEST_REFUSED = 1000
+# Spark holds a number as a double if it has an exponent or more than 38 digits.
+_MAY_BE_ROUNDED = r"[0-9][eE]|[0-9.]{39}"
 
 
 def parse_document(text: Column) -> Column:
@@ -32,26 +46,46 @@ def parse_document(text: Column) -> Column:
     )
 
 
-def text_members(text: Column) -> Column:
-    """The members of a JSON object as a map of text, or null if ``text`` is anything else.
+def with_text_members(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """Add the members of the JSON object in ``column`` as a map of text; null if it is no object.
 
-    A member holding null maps to null; numbers, booleans and nested values map to their JSON text,
-    as Spark spells it: 1.50 becomes 1.5.
+    A member holding null maps to null. Numbers, booleans and nested values map to their text
+    exactly as it was sent.
     """
-    members = F.from_json(text, "map<string,string>", _STRICT_JSON)
-    return F.when(_members(parse_document(text)).isNotNull(), _let(members, _last_of_each_name))
+    ship_library(rows.sparkSession)
+
+    def if_only_text(members: Column) -> Column:
+        is_text = F.forall(F.map_values(members), _is_text_or_null)
+        return F.when(is_text, members.cast("map<string,string>"))
 
+    # A generator keeps Spark from repeating a reading in each filter and column that uses it.
+    plain = _let(_members(parse_document(F.col(column))), if_only_text)
+    rows = rows.withColumn(name, F.explode_outer(F.array(plain)))
+    read = _second_reading(exact_json.members_as_sent, pa.map_(pa.string(), pa.string()))
+    either = F.coalesce(name, read(F.when(F.isnull(name), F.col(column))))
+    return rows.withColumn(name, F.explode_outer(F.array(either)))
 
-def document_contains(document: Column, pattern: object) -> Column:
-    """Whether the variant ``document`` contains ``pattern``, a JSON-like Python value; never null.
+
+def where_contains(rows: DataFrame, column: str, pattern: object) -> DataFrame:
+    """The rows whose JSON text in ``column`` contains ``pattern``, a JSON-like value of any depth.
 
     An object contains a dict if it has every key and each value contains the dict's. An array
     contains a list if each item is contained in some element. Scalars must agree in type and value:
     2 matches 2.0 but not "2", and None matches an explicit null but not an absent member.
-
-    The pattern becomes one expression, which Spark can analyse up to some thirty levels of nesting.
     """
-    return F.coalesce(_let(document, lambda value: _contains(value, pattern)), F.lit(False))
+    ship_library(rows.sparkSession)
+    text, parts = F.col(column), exact_json.flatten(pattern)
+
+    def first_reading(document: Column) -> Column:
+        return F.when(document.isNotNull(), _contains(document, parts, 0).eqNullSafe(True))
+
+    seems_to = F.explode(F.transform(F.array(parse_document(text)), first_reading))
+    rows = rows.withColumn("_seems_to", seems_to)
+    candidates = rows.where(F.coalesce("_seems_to", F.octet_length(text) >= _SHORTEST_REFUSED))
+    tested_whole = F.lit(len(parts) <= PARTS_TESTED_BY_SPARK)
+    certain = F.isnotnull("_seems_to") & tested_whole & ~text.rlike(_MAY_BE_ROUNDED)
+    confirm = _second_reading(partial(exact_json.contains, parts=parts), pa.bool_())
+    return candidates.where(F.coalesce(confirm(F.when(~certain, text)), F.lit(True))).drop("_seems_to")
 
 
 def build_document(*members: Column | str) -> Column:
@@ -59,48 +93,51 @@ def build_document(*members: Column | str) -> Column:
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
 
 
-def _contains(value: Column, pattern: object) -> Column:
-    if isinstance(pattern, Mapping):
-        return _let(_members(value), lambda members: _has_members(members, pattern))
-    if isinstance(pattern, (list, tuple)):
-        return _let(_elements(value), lambda elements: _has_items(elements, pattern))
-    if pattern is None or isinstance(pattern, bool):
-        return F.to_json(value) == json.dumps(pattern)
-    if isinstance(pattern, str):
-        return (F.schema_of_variant(value) == "STRING") & (value.try_cast("string") == pattern)
-    if isinstance(pattern, (int, float, Decimal)):
-        return _equals_number(value, Decimal(str(pattern)))
-    raise TypeError(f"a pattern can't hold a {type(pattern).__name__}")
+def _second_reading(read: Callable[[str], object], kind: pa.DataType) -> Callable[[Column], Column]:
+    """``read`` as a column function that passes over nulls."""
+
+    def read_batch(texts: pa.Array) -> pa.Array:
+        return pa.array([None if text is None else read(text) for text in texts.to_pylist()], kind)
+
+    return F.arrow_udf(read_batch, from_arrow_type(kind))
 
 
-def _has_members(members: Column, pattern: Mapping) -> Column:
-    found = (_contains(members[name], wanted) for name, wanted in pattern.items())
-    return reduce(and_, found, members.isNotNull())
+def _contains(value: Column, parts: list, position: int) -> Column:
+    if position >= PARTS_TESTED_BY_SPARK:
+        return F.lit(True)
+    part = parts[position]
 
+    def has_members(members: Column) -> Column:
+        found = (_contains(members[name], parts, wanted) for name, wanted in part.items())
+        return reduce(and_, islice(found, PARTS_TESTED_BY_SPARK), members.isNotNull())
 
-def _has_items(elements: Column, pattern: list | tuple) -> Column:
-    def has(item: object) -> Column:
-        return F.exists(elements, lambda element: _contains(element, item))
+    def has_items(elements: Column) -> Column:
+        def has(wanted: int) -> Column:
+            return F.exists(elements, lambda element: _contains(element, parts, wanted))
 
-    return reduce(and_, map(has, pattern), elements.isNotNull())
+        return reduce(and_, map(has, part[:PARTS_TESTED_BY_SPARK]), elements.isNotNull())
+
+    if isinstance(part, dict):
+        return _let(_members(value), has_members)
+    if isinstance(part, list):
+        return _let(_elements(value), has_items)
+    if isinstance(part, str):
+        return (F.schema_of_variant(value) == "STRING") & (value.try_cast("string") == part)
+    if isinstance(part, Decimal):
+        return _equals_number(value, part)
+    return F.to_json(value) == json.dumps(part)
 
 
 def _equals_number(value: Column, number: Decimal) -> Column:
     # A variant prints exact numbers without trailing zeros, so equal numbers print alike. Only
     # those written with an exponent or over 38 digits are held as doubles.
-    exact = F.to_json(value) == F.to_json(F.parse_json(F.lit(f"{number:f}")))
+    exact = F.to_json(value) == F.to_json(F.try_parse_json(F.lit(f"{number:f}")))
     is_double = F.schema_of_variant(value) == "DOUBLE"
     return F.when(is_double, value.try_cast("double") == float(number)).otherwise(exact)
 
 
-def _last_of_each_name(members: Column) -> Column:
-    names = F.map_keys(members)
-    latest = F.filter(
-        F.map_entries(members),
-        lambda entry, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), entry["key"]),
-    )
-    repeats = F.size(F.array_distinct(names)) < F.size(names)
-    return F.when(repeats, F.map_from_entries(latest)).otherwise(members)
+def _is_text_or_null(value: Column) -> Column:
+    return F.schema_of_variant(value).isin("STRING", "VOID")
 
 
 def _members(value: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.documents import build_document, document_contains, parse_document
+from skyledger.functions.documents import build_document, where_contains
 from skyledger.functions.instants import MICROS_PER_DAY, MICROS_PER_HOUR
 from skyledger.model.bookings import (
     ARRIVES_AFTER_DEPARTING,
@@ -96,9 +96,8 @@ def search_crew_documents(
     spark: SparkSession, source: Source, *, pattern: object = RATED_AND_FIT
 ) -> DataFrame:
     """Crew whose JSON document contains a nested pattern, with strict types."""
-    db = connect(spark, source)
-    matches = document_contains(parse_document(F.col("crew_data")), pattern)
-    return db["crew"].where(matches).select("crew_id", "full_name")
+    crew = connect(spark, source)["crew"]
+    return where_contains(crew, "crew_data", pattern).select("crew_id", "full_name")
 
 
 def _duties(db: Database) -> DataFrame:

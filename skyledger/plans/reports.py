@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.documents import document_contains, parse_document
+from skyledger.functions.documents import where_contains
 from skyledger.functions.instants import elapsed_micros, whole_seconds
 from skyledger.functions.numbers import MONEY_TOTAL, exact_mean
 from skyledger.model.bookings import ACTIVE_TICKET, ROUTE, SCHEDULE
@@ -185,8 +185,8 @@ def crew_by_language(
 ) -> DataFrame:
     """Crew whose JSON document lists a language."""
     db = connect(spark, source)
-    speaks = document_contains(parse_document(F.col("crew_data")), {"languages": [language]})
-    return db["crew"].where(speaks).select("crew_id", "full_name", "crew_role", "crew_data")
+    speaks = where_contains(db["crew"], "crew_data", {"languages": [language]})
+    return speaks.select("crew_id", "full_name", "crew_role", "crew_data")
 
 
 STANDARD_REPORTS = (

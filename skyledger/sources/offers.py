@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.conversions import convert
-from skyledger.functions.documents import text_members
+from skyledger.functions.documents import with_text_members
 from skyledger.model.table import Field, Table
 from skyledger.operators.columns import default_value
 
@@ -25,9 +25,7 @@ def is_offer(tables: Iterable[str] = OFFERED_TABLES) -> Column:
 def read_offers(log: DataFrame, tables: Iterable[str] = OFFERED_TABLES) -> DataFrame:
     """Each offer once, with its payload parsed into the map ``members``; null if malformed."""
     offers = log.where(is_offer(tables)).select("log_id", "logged_at", "target_table", "payload")
-    # A generator keeps Spark from repeating the parse in each filter and column that uses it.
-    members = F.explode_outer(F.array(text_members(F.col("payload"))))
-    return offers.distinct().withColumn("members", members)
+    return with_text_members(offers.distinct(), "payload", "members")
 
 
 def offered_fields(table: Table) -> list[Field]:

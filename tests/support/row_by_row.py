@@ -97,10 +97,14 @@ def members_of(payload):
         return None
     if not isinstance(members, dict):
         return None
-    return {
-        name: v if v is None or isinstance(v, str) else json.dumps(v, separators=(",", ":"))
-        for name, v in members.items()
-    }
+    decode, gap = json.JSONDecoder().raw_decode, re.compile(r"[\s:,]*").match
+    at = gap(payload, payload.index("{") + 1).end()
+    while payload[at] != "}":
+        name, at = decode(payload, at)
+        value, end = decode(payload, start := gap(payload, at).end())
+        members[name] = value if value is None or isinstance(value, str) else payload[start:end]
+        at = gap(payload, end).end()
+    return members
 
 
 def offers(log, name):

@@ -2,13 +2,15 @@
 
 import json
 from decimal import Decimal
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.functions import exact_json
 from skyledger.functions.choices import cycle, first_match
 from skyledger.functions.conversions import convert
-from skyledger.functions.documents import document_contains, parse_document, text_members
+from skyledger.functions.documents import where_contains, with_text_members
 from skyledger.functions.draws import uniform_amount
 from skyledger.functions.instants import elapsed_micros, whole_seconds
 from skyledger.functions.numbers import exact_mean
@@ -17,12 +19,24 @@ from skyledger.model.bookings import CREW_DOCUMENT_FIELDS
 from skyledger.plans.crew import RATED_AND_FIT, build_crew_documents, search_crew_documents
 from tests.support.awkward import DOCUMENTS, EDGE_TEXT
 from tests.support.compare import assert_same_rows, column, mapping, rows_of
-from tests.support.row_by_row import read_or_none
+from tests.support.row_by_row import members_of, read_or_none
+
+
+def frame(spark, texts):
+    return spark.range(1).select(F.explode(F.lit(list(texts))).alias("text"))
 
 
 def evaluate(spark, expression, texts):
-    rows = spark.range(1).select(F.explode(F.lit(list(texts))).alias("text"))
-    return column(rows.select(expression(F.col("text")).alias("value")), "value")
+    return column(frame(spark, texts).select(expression(F.col("text")).alias("value")), "value")
+
+
+def matching(spark, texts, pattern):
+    return column(where_contains(frame(spark, texts), "text", pattern), "text")
+
+
+def members(spark, texts):
+    found = column(with_text_members(frame(spark, texts), "text", "members"), "members")
+    return [None if pairs is None else dict(pairs) for pairs in found]
 
 
 def contains(value, pattern):
@@ -74,16 +88,45 @@ def test_containment_is_strict_about_types(spark, pattern):
     texts += ["""{"a.b['c']": {"": [{"x": [1.5]}, {"x": [100]}]}}"""]
     texts += ["""{"a.b['c']": {"": [{"x": [15e-1, 100.0]}]}}"""]
     texts += ['{"n": 12345678901234567891}', '{"n": 12345678901234567892}']
-    found = evaluate(spark, lambda text: document_contains(parse_document(text), pattern), texts)
-    assert found == [text_contains(text, pattern) for text in texts]
-    assert any(found)
+    expected = [text for text in texts if text_contains(text, pattern)]
+    assert matching(spark, texts, pattern) == expected != []
+    parts = exact_json.flatten(pattern)
+    assert [text for text in texts if text and exact_json.contains(text, parts)] == expected
+
+
+@pytest.mark.parametrize("depth", [60, 200, 5000])
+@pytest.mark.parametrize(("opening", "closing"), [("[", "]"), ('{"a":', "}")])
+def test_patterns_may_have_any_depth(spark, depth, opening, closing):
+    pattern = 1
+    for _ in range(depth):
+        pattern = [pattern] if opening == "[" else {"a": pattern}
+    texts = [opening * depth + core + closing * depth for core in ("1.0", "2", '"1"', "1,")]
+    assert matching(spark, texts, pattern) == texts[:1]
+
+
+def test_no_document_is_too_deep_and_no_number_too_long(spark):
+    valid = [f'{{"x": {x}, "n": 2}}' for x in ("9" * 1001, "9" * 9000, "[" * 1000 + "]" * 1000)]
+    others = [valid[2][:-1], valid[2].replace("[]", "[,]"), f'{{"n": 2.{"0" * 50}1}}']
+    assert matching(spark, valid + others, {"n": 2}) == valid
 
 
 def test_members_keep_nulls_and_the_last_of_a_repeated_name(spark):
     texts = ['{"a": "1", "b": 2.0, "a": null, "c": [true]}', "{}", "[{}]", '{"a": 1} x']
-    members = evaluate(spark, text_members, texts)
-    assert dict(members[0]) == {"a": None, "b": "2.0", "c": "[true]"}
-    assert members[1:] == [(), None, None]
+    assert members(spark, texts) == [{"a": None, "b": "2.0", "c": "[true]"}, {}, None, None]
+
+
+def test_members_that_are_no_strings_stay_as_sent(spark):
+    sent = ["12345678.90", "1e2", "-0", "9" * 1001, '[ 1.50, {"k" : "\\u00e9"} ]', "[" * 2000 + "]" * 2000]
+    assert members(spark, [f'{{"v": {text} }}' for text in sent]) == [{"v": text} for text in sent]
+
+
+def test_both_readings_agree_on_mangled_objects(spark):
+    random, texts = Random(0), []
+    for whole in ('{"a": "x\\"y", "b" : null,"a":"\\u00e9"}', '{"a":[1.50,{"b":-2e1}],"c":true}') * 400:
+        cut = random.randrange(len(whole))
+        texts.append(whole[:cut] + random.choice('{}[]",: 0\t') + whole[cut + random.randrange(3) :])
+    expected = [members_of(text) for text in texts]
+    assert members(spark, texts) == expected == [exact_json.members_as_sent(t) for t in texts]
 
 
 def test_search_crew_documents(spark, extracts):

@@ -22,7 +22,9 @@ def plan_of(capsys):
 def test_reports_force_no_broadcast_and_run_no_python(spark, sample, settings, plan_of, report):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = plan_of(report(spark, sample.folder))
-    assert not [word for word in ("Broadcast", "Cartesian", "Python", "Window") if word in plan]
+    assert not [word for word in ("Broadcast", "Cartesian", "BatchEval", "Window") if word in plan]
+    # Only JSON texts that Spark's parser can't settle are read again in Python.
+    assert ("Python" in plan) == (report is reports.crew_by_language)
 
 
 def test_top_flights_reads_three_columns_and_sorts_nothing_in_full(spark, sample, plan_of):
