@@ -12,18 +12,19 @@ from skyledger.sources.database import Database
 
 
 def profile(rows: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
-    """Per column, the exact numbers of rows, nulls and distinct values, from a single scan."""
-    measures = [
-        F.struct(
+    """Per column, the exact numbers of rows, nulls and distinct values. Each scan reads one."""
+    return union_all(
+        rows.groupBy(F.col(column).alias("value"))
+        .count()
+        .agg(
+            F.lit(table_name).alias("table_name"),
             F.lit(column).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(column)).alias("null_count"),
-            F.count_distinct(column).alias("distinct_count"),
+            F.zeroifnull(F.sum("count")).alias("row_count"),
+            F.zeroifnull(F.sum(F.when(F.isnull("value"), F.col("count")))).alias("null_count"),
+            F.count("value").alias("distinct_count"),
         )
         for column in columns
-    ]
-    measured = rows.agg(F.array(*measures).alias("measures"))
-    return measured.select(F.lit(table_name).alias("table_name"), F.inline("measures"))
+    )
 
 
 def table_sizes(db: Database) -> DataFrame:

@@ -1,13 +1,13 @@
 """Handing data to others: table dumps and the published reports.
 
-Both go to a store of their own, with one folder per table or report. A new edition takes the place
-of the earlier one in a single commit, so a reader never sees half of one or a mix of two. Open
-an edition with ``Database(spark, store=target)``.
+Each goes to a plain Parquet folder ``<target>/<name>`` that any tool can read, and replaces the
+earlier edition there. Spark commits a folder's files together, so a stopped run can leave a folder
+empty until the rerun, but not half written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from skyledger.operators.measures import profile
 from skyledger.plans.reports import STANDARD_REPORTS
 from skyledger.session import concurrently
 from skyledger.sources.database import Database, Source, connect
+from skyledger.sources.files import Folder
+from skyledger.sources.scratch import discarding_intermediates, materialize
 
 # Tables that are listed in a total order.
 LISTING_ORDER = {"reservation": "reservation_id"}
@@ -34,26 +36,44 @@ def export_tables(spark: SparkSession, source: Source, *, target: str | None = N
     ``target`` defaults to the folder ``exports`` in the database's store.
     """
     db = connect(spark, source)
-    dump = Database(spark, store=target or f"{db.store}/exports", model=db.model)
-    dump.replace_all({table.name: scan_table(spark, db, table=table.name) for table in db.model})
-    return union_all(profile(dump[table.name], table.name, table.columns) for table in db.model)
+    tables = {table.name: scan_table(spark, db, table=table.name) for table in db.model}
+    paths = _replace_edition(db, target or f"{db.store}/exports", tables)
+    return union_all(
+        profile(spark.read.schema(table.schema).parquet(paths[table.name]), table.name, table.columns)
+        for table in db.model
+    )
 
 
 def publish_reports(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
     """Store the twelve standard reports from one state of the tables, and count their contents.
 
-    ``target`` defaults to the folder ``reports`` in the database's store.
+    All are computed before the first is replaced, so a report that fails leaves the earlier edition
+    whole. ``target`` defaults to the folder ``reports`` in the database's store.
     """
     db = connect(spark, source)
-    edition = Database(spark, store=target or f"{db.store}/reports")
 
-    def publish(report: Callable[[SparkSession, Source], DataFrame]) -> DataFrame:
-        rows = edition.replace(report.__name__, report(spark, db))
+    def stage(report: Callable[[SparkSession, Source], DataFrame]) -> tuple[str, DataFrame]:
+        numbered = materialize(report(spark, db).withColumn("line", F.monotonically_increasing_id()))
+        return report.__name__, numbered.orderBy("line").drop("line")
+
+    def count(name: str) -> DataFrame:
+        rows = spark.read.schema(edition[name].schema).parquet(paths[name])
         return rows.agg(
-            F.lit(report.__name__).alias("report_name"),
+            F.lit(name).alias("report_name"),
             F.count("*").alias("row_count"),
             sum(F.count_if(F.isnull(column)) for column in rows.columns).alias("null_cells"),
         )
 
-    with edition.commit():
-        return union_all(concurrently(spark, publish, STANDARD_REPORTS))
+    with discarding_intermediates(spark):
+        edition = dict(concurrently(spark, stage, STANDARD_REPORTS))
+        paths = _replace_edition(db, target or f"{db.store}/reports", edition)
+    return union_all(map(count, edition))
+
+
+def _replace_edition(db: Database, target: str, parts: Mapping[str, DataFrame]) -> dict[str, str]:
+    paths = {name: f"{Folder(db.spark, target).qualified()}/{name}" for name in parts}
+    inputs = [f"{folder}/" for table in db.model for folder in db.folders(table.name)]
+    if clash := [path for path in paths.values() if any(f.startswith(f"{path}/") for f in inputs)]:
+        raise ValueError(f"{clash[0]} holds tables of the database; choose another target")
+    concurrently(db.spark, lambda name: parts[name].write.parquet(paths[name], "overwrite"), parts)
+    return paths

@@ -1,27 +1,21 @@
-"""Dumps and published reports, as read back from their stores."""
-
-from pathlib import Path
+"""Dumps and published reports, as other tools read them."""
 
 import pyarrow.parquet as pq
 import pytest
 
-from skyledger import Database
 from skyledger.jobs import stated_results
 from skyledger.model.bookings import BOOKINGS
+from skyledger.plans import publishing
 from skyledger.plans.publishing import export_tables, publish_reports
 from tests.support.compare import assert_same_rows, column, rows_of
 
 
-def files_of(db, name):
-    return sorted(Path(db.folders(name)[0].removeprefix("file:")).glob("*.parquet"))
-
-
 def test_a_dump_is_an_exact_copy(spark, extracts, tmp_path):
     profile = export_tables(spark, extracts.folder, target=str(tmp_path))
-    dump, expected = Database(spark, store=tmp_path), []
+    expected = []
     for table in BOOKINGS:
         rows = extracts[table.name]
-        assert_same_rows(pq.read_table(files_of(dump, table.name)), rows, table.columns)
+        assert_same_rows(pq.read_table(tmp_path / table.name), rows, table.columns)
         for name in table.columns:
             values = [row[name] for row in rows]
             counts = {"null_count": values.count(None), "distinct_count": len(set(values) - {None})}
@@ -31,29 +25,45 @@ def test_a_dump_is_an_exact_copy(spark, extracts, tmp_path):
     assert_same_rows(profile, expected)
 
 
-def test_bookings_ascend_within_and_across_the_files_of_a_dump(spark, sample, tmp_path, settings):
+def test_a_second_dump_leaves_one_copy_with_bookings_in_order(spark, sample, tmp_path, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    export_tables(spark, sample.folder, target=str(tmp_path))
-    files = files_of(Database(spark, store=tmp_path), "reservation")
+    for _ in range(2):
+        export_tables(spark, sample.folder, target=str(tmp_path))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "airport")), sample["airport"])
+    files = sorted((tmp_path / "reservation").glob("*.parquet"))
     ids = [row_id for file in files for row_id in column(pq.read_table(file), "reservation_id")]
     assert len(files) > 1 and ids == sorted(ids)
 
 
-def test_a_new_edition_replaces_the_old_whole_or_not_at_all(
-    spark, sample, awkward, tmp_path, crash_on_write
+def test_a_dump_never_replaces_the_tables_it_is_made_from(spark, small_db):
+    db = small_db(airport=[{"airport_id": 1}])
+    db.replace("airport", db["airport"])
+    with pytest.raises(ValueError, match="choose another target"):
+        export_tables(spark, db, target=db.store)
+    assert db["airport"].count() == 1
+
+
+def test_a_new_edition_replaces_the_old_only_if_every_report_succeeds(
+    spark, sample, awkward, tmp_path, monkeypatch
 ):
     def assert_published(extracts, summary):
-        edition = Database(spark, store=tmp_path)
         assert len(summary) == 12
         for line in summary:
+            folder = tmp_path / line["report_name"]
             expected = extracts.query(stated_results()[line["report_name"]])
-            assert_same_rows(edition[line["report_name"]], expected)
-            assert line["row_count"] == expected.num_rows
+            assert_same_rows(spark.read.parquet(str(folder)), expected)
+            assert line["row_count"] == expected.num_rows == pq.read_table(folder).num_rows
             assert line["null_cells"] == sum(values.null_count for values in expected.columns)
+        in_order = extracts.query(stated_results()["monthly_revenue"])
+        published = pq.read_table(tmp_path / "monthly_revenue")
+        assert column(published, "month") == column(in_order, "month")
+
+    def failing_report(*_):
+        raise InterruptedError
 
     first = rows_of(publish_reports(spark, sample.folder, target=str(tmp_path)))
-    crash_on_write("monthly_revenue")
-    with pytest.raises(InterruptedError):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(publishing, "STANDARD_REPORTS", [*publishing.STANDARD_REPORTS, failing_report])
         publish_reports(spark, awkward.folder, target=str(tmp_path))
     assert_published(sample, first)
     assert_published(awkward, rows_of(publish_reports(spark, awkward.folder, target=str(tmp_path))))
