@@ -6,8 +6,8 @@ from skyledger.model.rules import (
     NoOverlap,
     RowRule,
     UniqueKey,
+    email_address,
     in_range,
-    like,
     one_of,
     refers_to,
     unique,
@@ -95,7 +95,7 @@ PASSENGER = declare(
         Field("date_of_birth", "date", required=True),
         Field("nationality", "string", 100, required=True),
     ],
-    [unique("email"), unique("passport_no"), like("email", "_%@_%._%")],
+    [unique("email"), unique("passport_no"), email_address("email")],
 )
 
 CREW = declare(

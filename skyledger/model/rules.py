@@ -100,8 +100,14 @@ def one_of(column: str, values: Iterable[str]) -> RowRule:
     return RowRule(f"{column}_allowed", f"{column} IN ({listed})", "allowed", column)
 
 
-def like(column: str, pattern: str) -> RowRule:
-    return RowRule(f"{column}_format", f"{column} LIKE {_quoted(pattern)}", "pattern", column)
+def email_address(column: str) -> RowRule:
+    """Some text, ``@``, some text, a dot and some text.
+
+    The first ``@`` and the first dot that can serve decide it, so nothing is tried twice.
+    """
+    at = f"locate('@', {column}, 2)"
+    condition = f"{at} > 0 AND locate('.', {column}, {at} + 2) BETWEEN 1 AND length({column}) - 1"
+    return RowRule(f"{column}_format", condition, "pattern", column)
 
 
 def unique(column: str) -> UniqueKey:

@@ -1,6 +1,9 @@
 """Validating and rebuilding whole tables."""
 
+import re
+import time
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +13,7 @@ from skyledger.model.bookings import AS_OF, BOOKINGS, PASSENGER
 from skyledger.model.rules import RowRule, unique
 from skyledger.operators.violations import IntegrityError
 from skyledger.plans.build import build_database
-from skyledger.plans.integrity import check_columns_agree, validate_tables
+from skyledger.plans.integrity import check_columns_agree, check_email_format, validate_tables
 from skyledger.sources.generator import Generator
 from tests.support.compare import assert_same_rows, column, mapping, rows_of
 from tests.support.row_by_row import RowByRow
@@ -100,3 +103,14 @@ def test_a_stopped_build_leaves_nothing_and_can_be_rerun(spark, open_db, awkward
     assert not open_db(awkward).is_written("airport")
     build_database(spark, open_db(awkward))
     assert validate_tables(spark, open_db(awkward), mode="strict").isEmpty()
+
+
+def test_the_email_rule_is_the_pattern_and_takes_linear_time(spark, small_db):
+    emails = ["".join(letters) for size in range(7) for letters in product("@.😀\n", repeat=size)]
+    expected = [n for n, email in enumerate(emails) if not re.fullmatch(r"(?s).+@.+\..+", email)]
+    expected.append(len(emails))
+    emails += ["@" * 1_000_000, "@" * 1_000_000 + ".x", None]
+    db = small_db(passenger=[{"passenger_id": n, "email": email} for n, email in enumerate(emails)])
+    began = time.monotonic()
+    assert sorted(column(check_email_format(spark, db), "passenger_id")) == expected
+    assert time.monotonic() - began < 30
