@@ -10,8 +10,11 @@ from skyledger.model.bookings import CANCELLED_FLIGHT, SCHEDULE
 from skyledger.model.feeds import IS_CHECK_IN
 from skyledger.operators.changes import update_from, update_where
 from skyledger.operators.joins import lookup, with_child_totals
+from skyledger.sources.database import Database
 from skyledger.sources.scratch import materialize
 
+OVERSIZED_TOTALS = "oversized_totals"
+
 
 def stamp_from_flight(tickets: DataFrame, flight: DataFrame) -> DataFrame:
     """Give tickets their flight's scheduled times, and the flag ``flight_cancelled``.
@@ -72,16 +75,31 @@ def fare_sums(tickets: DataFrame) -> DataFrame:
     return tickets.groupBy("reservation_id").agg(F.sum("fare").alias("total_price"))
 
 
-def with_totals(reservation: DataFrame, totals: DataFrame) -> DataFrame:
-    """The reservation table with the given totals; the column is widened so that any sum fits."""
-    widened = reservation.withColumn("total_price", F.col("total_price").cast(MONEY_TOTAL))
-    filled = totals.select("reservation_id", F.zeroifnull("total_price").alias("total_price"))
-    return update_from(widened, filled, "reservation_id")
+def store_totals(db: Database, totals: DataFrame) -> DataFrame:
+    """Give bookings their ``total_price`` from ``totals``, and return ``totals`` as computed.
+
+    A sum that doesn't fit the declared type is refused. The booking keeps its old total, and the
+    exact sum stays in ``oversized_totals`` until a later one fits.
+    """
+    exact = F.zeroifnull("total_price").cast(MONEY_TOTAL)
+    totals = materialize(totals.withColumn("total_price", exact))
+    sums, fits = totals.select("reservation_id", "total_price"), declared_total(db).isNotNull()
+    refused = lookup(sums.where(~fits), db["reservation"], "reservation_id", "semi")
+    if db.is_written(OVERSIZED_TOTALS):
+        refused = refused.union(lookup(db[OVERSIZED_TOTALS], sums, "reservation_id", "anti"))
+    updated = update_from(db["reservation"], sums.where(fits), "reservation_id")
+    db.replace_all({"reservation": updated, OVERSIZED_TOTALS: refused})
+    return totals
+
+
+def declared_total(db: Database) -> Column:
+    """``total_price`` in the type that bookings declare for it, or null if it doesn't fit."""
+    return F.col("total_price").try_cast(db.model["reservation"].field("total_price").type)
 
 
-def recompute_totals(reservation: DataFrame, tickets: DataFrame, touched: DataFrame) -> DataFrame:
-    """The reservation table with fresh totals for the bookings that ``touched`` names."""
+def recompute_totals(db: Database, touched: DataFrame) -> None:
+    """Store fresh totals for the bookings that ``touched`` names."""
     touched = materialize(touched.select("reservation_id").distinct())
     # If the touched bookings are few, Spark moves the semi-join down and sums only their tickets.
-    sums = fare_sums(tickets).join(touched, "reservation_id", "semi")
-    return with_totals(reservation, touched.join(sums, "reservation_id", "left"))
+    sums = fare_sums(db["ticket"]).join(touched, "reservation_id", "semi")
+    store_totals(db, touched.join(sums, "reservation_id", "left"))

@@ -72,7 +72,7 @@ def _replay(db: Database) -> None:
     issued = _with_turn(verdicts.where(ledger.is_accepted()), requests, "request_id")
 
     touched = touched_bookings(changes, outcomes).unionByName(issued.select("reservation_id"))
-    db.replace("reservation", recompute_totals(db["reservation"], db[table.name], touched))
+    recompute_totals(db, touched)
     lifetimes.replay_bags(db, bag_offers, changes, issued)
 
 

@@ -56,7 +56,7 @@ def insert(
         inserted = db.append(name, rows)
         _enforce_rules(db, table, inserted)
         if name == "ticket" and update_totals:
-            _update_totals(db, inserted)
+            rules.recompute_totals(db, inserted)
     return inserted
 
 
@@ -95,7 +95,7 @@ def delete(db: Database, name: str, where: Column) -> dict[str, int]:
             raise IntegrityError(f"{name} row {blocked[0]} is still referred to")
         db.replace_all(deletion.kept)
         if name == "ticket":
-            _update_totals(db, deletion.removed[name])
+            rules.recompute_totals(db, deletion.removed[name])
         return {table: rows.count() for table, rows in deletion.removed.items()}
 
 
@@ -108,11 +108,7 @@ def _pass_on_ticket_update(
         db.replace("baggage", rules.reset_bags(db["baggage"], times).drop("was_reset"))
     if columns & {"fare", "reservation_id"}:
         both = F.explode(F.array("reservation_id", "old.reservation_id"))
-        _update_totals(db, changed.select(both.alias("reservation_id")))
-
-
-def _update_totals(db: Database, touched: DataFrame) -> None:
-    db.replace("reservation", rules.recompute_totals(db["reservation"], db["ticket"], touched))
+        rules.recompute_totals(db, changed.select(both.alias("reservation_id")))
 
 
 def _enforce_rules(db: Database, table: Table, written: DataFrame) -> None:

@@ -41,8 +41,8 @@ def apply_ticket_changes(
     bags = reset_checked_in_bags(bags, changes).drop("was_reset")
     with db.commit():
         tickets = db.replace("ticket", unchanged.unionByName(changed.select(*stored.columns)))
-        bookings = recompute_totals(db["reservation"], tickets, touched_bookings(changes, outcomes))
-        db.replace_all({"baggage": bags, "reservation": bookings})
+        db.replace("baggage", bags)
+        recompute_totals(db, touched_bookings(changes, outcomes))
     return tickets
 
 

@@ -66,8 +66,7 @@ def load_tickets(
             raise IntegrityError(f"ticket request {first.request_id} was refused: {first.verdict}")
         verdicts = ledger.insert_the_rest(db, db.model["ticket"], judged, "request_id")
         if update_totals:
-            issued = verdicts.where(ledger.is_accepted())
-            db.replace("reservation", recompute_totals(db["reservation"], db["ticket"], issued))
+            recompute_totals(db, verdicts.where(ledger.is_accepted()))
     return db["ticket_verdicts"].select(
         "request_id", "verdict", "ticket_id", "fare", "ticket_status", "checked_in", *SCHEDULE
     )

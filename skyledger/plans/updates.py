@@ -13,7 +13,13 @@ from skyledger.functions.draws import uniform_amount
 from skyledger.model.bookings import AS_OF, RETENTION_CUTOFF, SCHEDULE
 from skyledger.operators.changes import update_from, update_where
 from skyledger.operators.joins import lookup, with_match_flag
-from skyledger.plans.business_rules import booking_totals, fare_sums, ground_if_due, with_totals
+from skyledger.plans.business_rules import (
+    booking_totals,
+    declared_total,
+    fare_sums,
+    ground_if_due,
+    store_totals,
+)
 from skyledger.sources.database import Source, connect
 
 # Bookings up to this id are aged by ``backdate_bookings``; the later ones get a new status.
@@ -145,13 +151,10 @@ def reprice_tickets(
     )
     tickets = db["ticket"].withColumns({"old_fare": F.col("fare"), "repriced": drawn.isNotNull()})
     tickets = update_where(tickets, F.col("repriced"), fare=drawn)
-    db.replace_all(
-        {
-            "ticket": tickets.drop("old_fare", "repriced"),
-            "reservation": with_totals(db["reservation"], fare_sums(tickets)),
-        }
-    )
-    new_totals = db["reservation"].select("reservation_id", "total_price")
+    with db.commit():
+        repriced = db.replace("ticket", tickets.drop("old_fare", "repriced"))
+        totals = store_totals(db, fare_sums(repriced))
+    new_totals = lookup(totals, db["reservation"], "reservation_id", "semi")
     return lookup(tickets, new_totals, "reservation_id").select(
         "ticket_id",
         "reservation_id",
@@ -164,13 +167,20 @@ def reprice_tickets(
 
 
 def roll_up_booking_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """Set every booking's total to the sum of its fares, and show how far it was off."""
+    """Set every booking's total to the sum of its fares, and show how far it was off.
+
+    A sum too large for the table goes to ``oversized_totals``, and ``written_total`` stays the old.
+    """
     db = connect(spark, source)
-    stored = db["reservation"]
-    bookings = booking_totals(stored.withColumnRenamed("total_price", "old_total"), db["ticket"])
-    db.replace("reservation", bookings.select(*stored.columns))
-    difference = (F.col("total_price") - F.col("old_total")).alias("difference")
-    return bookings.select("reservation_id", "ticket_count", "old_total", "total_price", difference)
+    stored = db["reservation"].select("reservation_id", F.col("total_price").alias("old_total"))
+    return store_totals(db, booking_totals(stored, db["ticket"])).select(
+        "reservation_id",
+        "ticket_count",
+        "old_total",
+        "total_price",
+        (F.col("total_price") - F.col("old_total")).alias("difference"),
+        F.coalesce(declared_total(db), "old_total").alias("written_total"),
+    )
 
 
 def flag_maintenance_due(

@@ -211,7 +211,8 @@ class RowByRow:
         for ticket in self.rows("ticket"):
             sums[ticket["reservation_id"]] += ticket["fare"] or 0
         for booking_id in set(booking_ids) & set(self.tables["reservation"]):
-            self.tables["reservation"][booking_id]["total_price"] = sums[booking_id]
+            if abs(sums[booking_id]) < 10**8:
+                self.tables["reservation"][booking_id]["total_price"] = sums[booking_id]
 
     def append(self, name):
         """Judge the offers to flight, baggage or reservation."""

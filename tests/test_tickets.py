@@ -5,9 +5,12 @@ from decimal import Decimal
 import pytest
 
 from skyledger.operators.violations import IntegrityError
+from skyledger.plans import updates
+from skyledger.plans.integrity import validate_tables
+from skyledger.plans.publishing import export_tables
 from skyledger.plans.ticket_changes import apply_ticket_changes
 from skyledger.plans.ticket_requests import load_tickets
-from tests.support.compare import assert_same_rows, column, mapping
+from tests.support.compare import assert_same_rows, column, mapping, rows_of
 from tests.support.extracts import Extracts
 from tests.support.row_by_row import RowByRow
 from tests.support.rows import flight, request
@@ -92,3 +95,27 @@ def test_changes_reach_all_three_tables_or_none(spark, open_db, awkward, crash_o
     with pytest.raises(InterruptedError):
         apply_ticket_changes(spark, open_db(awkward))
     assert not any(map(open_db(awkward).is_written, ["ticket", "baggage", "reservation"]))
+
+
+def test_totals_keep_their_declared_type_from_job_to_job(spark, small_db):
+    most = Decimal("99999999.99")
+    db = small_db(
+        passenger=[{"passenger_id": 1}],
+        reservation=[{"reservation_id": n, "total_price": Decimal(5)} for n in (1, 2)],
+        flight=[flight(1, 8, 10)],
+        ticket=[{"ticket_id": n, "reservation_id": 2, "fare": most} for n in (1, 2)],
+        ticket_requests=[request(1, 1)],
+        ticket_changes=[{"change_id": 1, "op": "delete", "ticket_id": 1}],
+    )
+    rolled_up = updates.roll_up_booking_totals(spark, db)
+    assert mapping(rolled_up, "reservation_id", "written_total") == {1: 0, 2: 5}
+    load_tickets(spark, db)
+    assert mapping(db["oversized_totals"], "reservation_id", "total_price") == {2: 2 * most}
+    assert dict(updates.backdate_bookings(spark, db).dtypes)["total_price"] == "decimal(10,2)"
+    assert updates.roll_up_booking_totals(spark, db).dtypes == rolled_up.dtypes
+    dumped = export_tables(spark, db).where("column_name = 'total_price'")
+    assert column(dumped, "distinct_count") == [2] and rows_of(validate_tables(spark, db, mode="report"))
+
+    apply_ticket_changes(spark, db)
+    assert mapping(db["reservation"], "reservation_id", "total_price")[2] == most
+    assert db["oversized_totals"].isEmpty()
