@@ -12,17 +12,18 @@ stretches of time, which are the queues of the next pass.
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import lookup, union_all
 from skyledger.operators.ordered import min_before, running, sum_before
 from skyledger.operators.periods import SPAN, with_chain_start
 from skyledger.sources.scratch import materialize
+from skyledger.sources.shipping import ship_library
 
 QUEUE_LIMIT = 200_000
 
@@ -88,30 +89,65 @@ def _without_hopeless_claims(periods: DataFrame) -> DataFrame:
 
 
 def _walk(blocks: DataFrame) -> DataFrame:
-    """Add ``holder`` by walking each block in turn order, remembering only what it has admitted."""
-    block_key = [*_QUEUE, "block"]
-    order = [*block_key, *_TURN]
-
-    # Nested, so that it is shipped with the task and executors don't need this package.
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, starts, ends, ids = None, [], [], []
-        for batch in batches:
-            holders = []
-            columns = (batch[name].fill_null(0) if name == "id" else batch[name] for name in order)
-            rows = zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in columns))
-            for *block, asks_only, row_id, opens, closes in rows:
-                if block != current:
-                    current, starts, ends, ids = block, [], [], []
-                # Admitted periods are disjoint, so those in the way lie side by side.
-                low, high = bisect_right(ends, opens), bisect_left(starts, closes)
-                if low < high or asks_only:
-                    holders.append(min(ids[low:high], default=None))
-                else:
-                    holders.append(row_id)
-                    starts.insert(low, opens)
-                    ends.insert(low, closes)
-                    ids.insert(low, row_id)
-            yield batch.append_column("holder", pa.array(holders, pa.int64()))
-
-    in_turn = blocks.repartition(*block_key).sortWithinPartitions(*order)
-    return in_turn.mapInArrow(walk, blocks.withColumn("holder", F.lit(None).cast("bigint")).schema)
+    """Add ``holder``. A period that meets no other of its block is settled without Python."""
+    ship_library(blocks.sparkSession)
+    by_time = Window.partitionBy(*_QUEUE, "block").orderBy("opens", "closes")
+    reach = F.max("closes").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    swept = blocks.select(
+        "*",
+        F.coalesce(reach <= F.col("opens"), F.lit(True)).alias("starts_chain"),
+        (F.lead("opens").over(by_time) < F.col("closes")).eqNullSafe(True).alias("meets_next"),
+    )
+    contested = ~F.col("starts_chain") | F.col("meets_next")
+    alone = swept.where(~contested).withColumn("holder", F.when(~F.col("asks_only"), F.col("id")))
+    alone = alone.withColumn("holder", F.col("holder").cast("bigint"))
+    in_order = swept.where(contested).sortWithinPartitions(*_QUEUE, "block", "opens", "closes")
+    return alone.union(in_order.mapInArrow(_walk_chains, alone.schema)).drop("starts_chain", "meets_next")
+
+
+def _walk_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup batches so that no chain of overlapping periods is cut, and add the holders."""
+    waiting = []
+    for batch in batches:
+        starts = np.flatnonzero(batch["starts_chain"].to_numpy(zero_copy_only=False))
+        if len(starts) and (waiting or starts[-1]):
+            yield _with_holders(pa.concat_batches([*waiting, batch[: starts[-1]]]))
+            waiting, batch = [], batch[starts[-1] :]
+        waiting.append(batch)
+    if waiting:
+        yield _with_holders(pa.concat_batches(waiting))
+
+
+def _with_holders(chains: pa.RecordBatch) -> pa.RecordBatch:
+    """The walk only admits or refuses. Who is in whose way is then looked up for all at once."""
+    starts_chain, asks_only, opens, closes = (
+        chains[name].to_numpy(zero_copy_only=False)
+        for name in ("starts_chain", "asks_only", "opens", "closes")
+    )
+    ids = chains["id"].fill_null(0).to_numpy().astype(np.int64)
+    # The chains are laid side by side on an axis that has a cell between each two bounds.
+    times = np.unique([opens, closes], return_inverse=True)[1].reshape(2, -1)
+    low, high = np.unique(np.cumsum(starts_chain) << 32 | times, return_inverse=True)[1].reshape(2, -1)
+
+    taken, admitted = bytearray(2 * len(ids)), []
+    turns = np.flatnonzero(~asks_only)[np.argsort(ids[~asks_only])]
+    for row, first, end in zip(turns.tolist(), low[turns].tolist(), high[turns].tolist()):
+        if taken.find(1, first, end) < 0:
+            taken[first:end] = b"\1" * (end - first)
+            admitted.append(row)
+
+    # Admitted periods are disjoint, so those in the way lie side by side.
+    admitted = np.sort(np.array(admitted, int))
+    first, end = np.searchsorted(high[admitted], low, "right"), np.searchsorted(low[admitted], high)
+    holders = pa.array(_range_minima(ids[admitted], first, end), mask=first >= end)
+    return chains.append_column("holder", holders)
+
+
+def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each range is covered by two windows whose length is a power of two."""
+    minima, width = np.zeros(len(starts), values.dtype), 1
+    while len(values):
+        own = (ends - starts) // width == 1
+        minima[own] = np.minimum(values[starts[own]], values[ends[own] - width])
+        values, width = np.minimum(values[:-width], values[width:]), 2 * width
+    return minima

@@ -55,6 +55,16 @@ def is_accepted() -> Column:
     return F.col("verdict") == ACCEPTED
 
 
+def is_refused() -> Column:
+    return ~F.col("verdict").isin(ACCEPTED, SKIPPED)
+
+
+def raise_on_refusal(offers: DataFrame, id_column: str) -> None:
+    """Raise ``IntegrityError`` naming the first refused offer, if there is any."""
+    if first := offers.where(is_refused()).select(id_column, "verdict").orderBy(id_column).first():
+        raise IntegrityError(f"{id_column.removesuffix('_id')} {first[0]} was refused: {first[1]}")
+
+
 def decide(offers: DataFrame, **reasons: Column) -> DataFrame:
     """Give each open offer the name of the first reason that is true for it as its verdict."""
     reason = first_match((condition, name) for name, condition in reasons.items())
@@ -72,19 +82,29 @@ def record(db: Database, table: Table, offers: DataFrame, append: bool = False)
     """
     with db.commit():
         verdicts = db.append(f"{table.name}_verdicts", offers.fillna(ACCEPTED, "verdict"))
-        refused = verdicts.where(~F.col("verdict").isin(ACCEPTED, SKIPPED))
+        refused = verdicts.where(is_refused())
         accepted = {table.name: verdicts.where(is_accepted())} if append else {}
         db.append_all({f"{table.name}_refused": refused, **accepted})
     return verdicts
 
 
 def insert_the_rest(
-    db: Database, table: Table, offers: DataFrame, feed_id: str, ids_above: int | None = None
+    db: Database,
+    table: Table,
+    offers: DataFrame,
+    feed_id: str,
+    ids_above: int | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Insert the open offers under the table's next ids, in feed order, and record all verdicts."""
+    """Insert the open offers under the table's next ids, in feed order, and record all verdicts.
+
+    With ``strict``, any refusal raises ``IntegrityError`` before anything is written.
+    """
     highest = db.highest_id(table.name)
     after = highest if ids_above is None else max(highest, ids_above)
     offers = materialize(with_derived(offers, table))
+    if strict:
+        raise_on_refusal(offers, feed_id)
     with db.commit():
         if any(derived.name not in db[table.name].columns for derived in table.derived):
             db.replace(table.name, with_derived(db[table.name], table))

@@ -141,7 +141,7 @@ def _judge_requests(
     for flag, ids in (("duplicate", repeating), ("overlap", overlapping)):
         hits = ids.select("id", F.lit(True)).toDF("request_id", flag)
         flagged = update_from(flagged, hits, "request_id")
-    return ticket_requests.judge_in_order(db, flagged)
+    return ticket_requests.judge_in_order(db, rows, flagged)
 
 
 def _outcomes(db: Database) -> DataFrame:

@@ -7,15 +7,11 @@ from pyspark.sql import functions as F
 
 from skyledger.model.bookings import SCHEDULE, TICKET_OVERLAP
 from skyledger.operators.admission import QUEUE_LIMIT, admit_in_order
+from skyledger.operators.changes import update_from
 from skyledger.operators.joins import lookup, with_match_flag
 from skyledger.operators.keys import with_taken_flag
 from skyledger.operators.periods import SPAN, ids_overlapping, occupies_time
-from skyledger.operators.violations import (
-    IntegrityError,
-    rule_periods,
-    with_orphan_flag,
-    with_rule_span,
-)
+from skyledger.operators.violations import rule_periods, with_orphan_flag, with_rule_span
 from skyledger.plans import ledger
 from skyledger.plans.business_rules import (
     recompute_totals,
@@ -61,10 +57,8 @@ def load_tickets(
     requests = db["ticket_requests"] if requests is None else requests
     with discarding_intermediates(spark), db.commit():
         rows = judge_each_alone(db, new_requests(db, requests.distinct()))
-        judged = judge_in_order(db, flag_conflicts(rows, db["ticket"]), queue_limit)
-        if strict and (first := judged.where(~ledger.is_open()).first()):
-            raise IntegrityError(f"ticket request {first.request_id} was refused: {first.verdict}")
-        verdicts = ledger.insert_the_rest(db, db.model["ticket"], judged, "request_id")
+        judged = judge_in_order(db, rows, flag_conflicts(rows, db["ticket"]), queue_limit)
+        verdicts = ledger.insert_the_rest(db, db.model["ticket"], judged, "request_id", strict=strict)
         if update_totals:
             recompute_totals(db, verdicts.where(ledger.is_accepted()))
     return db["ticket_verdicts"].select(
@@ -92,8 +86,10 @@ def needing_time(requests: DataFrame) -> DataFrame:
 
 
 def flag_conflicts(requests: DataFrame, tickets: DataFrame) -> DataFrame:
-    """Flag open requests as ``duplicate`` or ``overlap`` if one of ``tickets`` is in their way."""
-    passengers = requests.where(ledger.is_open()).select("passenger_id").distinct()
+    """The keys of open requests, flagged ``duplicate`` or ``overlap`` if a ticket is in the way."""
+    keys = ("request_id", *ONE_TICKET_PER, *SPAN, "verdict", "orphan")
+    requests = requests.where(ledger.is_open()).select(*keys)
+    passengers = requests.select("passenger_id").distinct()
     relevant = tickets.select("ticket_id", *ONE_TICKET_PER, "ticket_status", *SCHEDULE)
     held = materialize(lookup(relevant, passengers, "passenger_id", "semi"))
     occupied = rule_periods(held, TICKET_OVERLAP, "ticket_id")
@@ -103,15 +99,18 @@ def flag_conflicts(requests: DataFrame, tickets: DataFrame) -> DataFrame:
     return with_match_flag(rows, booked, ONE_TICKET_PER, "duplicate")
 
 
-def judge_in_order(db: Database, requests: DataFrame, queue_limit: int = QUEUE_LIMIT) -> DataFrame:
-    """Refuse the flagged requests, and those that repeat or overlap an earlier accepted one.
+def judge_in_order(
+    db: Database, requests: DataFrame, flagged: DataFrame, queue_limit: int = QUEUE_LIMIT
+) -> DataFrame:
+    """Refuse the ``flagged`` requests, and those that repeat or overlap an earlier accepted one.
 
     Of a passenger's otherwise sound requests for one flight, only the first can occupy its period:
     if it is accepted the others are duplicates, and whatever overlaps it overlaps them too. So only
     those first requests compete for time, and duplicates are settled once overlaps are.
+    All this is done on the keys alone, and the verdicts are joined to the full rows at the end.
     """
     sound = ledger.is_open() & F.expr("NOT (orphan OR duplicate OR overlap)")
-    rows = materialize(requests)
+    rows = materialize(flagged)
     queue = needing_time(with_taken_flag(rows, ONE_TICKET_PER, "request_id", sound))
     queue = queue.withColumn("id", F.when(sound & ~F.col("taken"), F.col("id")))
     holders = admit_in_order(queue.where("NOT (duplicate OR overlap)"), queue_limit)
@@ -123,5 +122,6 @@ def judge_in_order(db: Database, requests: DataFrame, queue_limit: int = QUEUE_L
         overlap=F.col("overlap"),
         orphan=F.col("orphan"),
     )
+    judged = update_from(requests, judged.select("request_id", "verdict").dropna(), "request_id")
     values = [field.name for field in offered_fields(db.model["ticket"])]
     return judged.select("request_id", "requested_at", "fare_text", *values, "verdict")

@@ -1,5 +1,6 @@
 """The sweeps over periods equal a comparison of all pairs."""
 
+import time
 from collections import Counter
 from itertools import combinations
 from random import Random
@@ -130,3 +131,13 @@ def test_admission_follows_a_chain_that_is_longer_than_the_queue_limit(spark):
     asking = [{"owner": 2, "opens": n, "closes": 99, "id": None} for n in range(90)]
     holders = by_span(admit_in_order(frame(spark, chain + asking), queue_limit=9), "holder")
     assert holders == {span(row): row["id"] - row["id"] % 2 for row in chain}
+
+
+def test_admission_of_many_short_and_long_periods_takes_seconds(spark):
+    half = 100_000
+    short = spark.range(half).selectExpr("1L owner", "-2 * id opens", "-2 * id + 1 closes", "id")
+    long = spark.range(half).selectExpr("1L", f"{-3 * half} - id", "-2 * id + 1", f"id + {half}")
+    began = time.monotonic()
+    holders = admit_in_order(short.union(long))
+    assert holders.where("holder = (1 - closes) div 2").count() == 2 * half
+    assert time.monotonic() - began < 40
