@@ -2,7 +2,8 @@
 
 Each job gives the result of judging the offers one at a time in ``log_id`` order, but computes it
 for all of them at once. ``log`` replaces the database's statement log, to load a part of it or
-statements from elsewhere. Offers that an earlier run judged keep their verdict.
+statements from elsewhere. Offers that an earlier run judged keep their verdict. With ``strict``,
+any refusal raises ``IntegrityError`` and nothing is written.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ AIRCRAFT_UPDATES = ("aircraft_status", "last_maintenance_date", "next_maintenanc
 
 
 def upsert_aircraft(
-    spark: SparkSession, source: Source, *, log: DataFrame | None = None
+    spark: SparkSession, source: Source, *, log: DataFrame | None = None, strict: bool = False
 ) -> DataFrame:
     """Insert offered aircraft, or update status and maintenance dates of known registrations.
 
@@ -41,8 +42,11 @@ def upsert_aircraft(
     db = connect(spark, source)
     table = db.model["aircraft"]
     offers = ground_if_due(ledger.new_offers(db, table, log), F.col("logged_at"))
+    offers = ledger.refuse_bad_rows(offers, table)
+    if strict:
+        ledger.raise_on_refusal(offers, "log_id")
     with db.commit():
-        verdicts = ledger.record(db, table, ledger.refuse_bad_rows(offers, table))
+        verdicts = ledger.record(db, table, offers)
         merged = upsert(
             db[table.name],
             verdicts.where(ledger.is_accepted()),
@@ -57,7 +61,7 @@ def upsert_aircraft(
 
 
 def register_passengers(
-    spark: SparkSession, source: Source, *, log: DataFrame | None = None
+    spark: SparkSession, source: Source, *, log: DataFrame | None = None, strict: bool = False
 ) -> DataFrame:
     """Insert offered passengers whose email is new; skip known emails, refuse known passports.
 
@@ -66,12 +70,13 @@ def register_passengers(
     db = connect(spark, source)
     table = db.model["passenger"]
     offers = ledger.refuse_bad_rows(ledger.new_offers(db, table, log), table)
-    offers = offers.withColumn("valid", ledger.is_open())
+    offers = materialize(offers.withColumn("valid", ledger.is_open()))
+    keys = offers.where("valid").select("log_id", "verdict", "email", "passport_no")
     for column, verdict in (("email", ledger.SKIPPED), ("passport_no", "passport_clash")):
-        offers = materialize(offers)
-        offers = with_taken_flag(offers, [column], "log_id", ledger.is_open(), db[table.name])
-        offers = ledger.decide(offers, **{verdict: F.col("taken")}).drop("taken")
-    ledger.insert_the_rest(db, table, offers, "log_id")
+        keys = with_taken_flag(keys, [column], "log_id", ledger.is_open(), db[table.name])
+        keys = ledger.decide(keys, **{verdict: F.col("taken")}).drop("taken")
+    offers = update_from(offers, keys.select("log_id", "verdict"), "log_id")
+    ledger.insert_the_rest(db, table, offers, "log_id", strict=strict)
     renamed = [(~F.col("valid"), "invalid"), (ledger.is_accepted(), "inserted")]
     return db["passenger_verdicts"].select(
         "log_id",
@@ -82,7 +87,7 @@ def register_passengers(
 
 
 def append_flights(
-    spark: SparkSession, source: Source, *, log: DataFrame | None = None
+    spark: SparkSession, source: Source, *, log: DataFrame | None = None, strict: bool = False
 ) -> DataFrame:
     """Append offered flights whose aircraft and airports exist, with their duration stored.
 
@@ -90,7 +95,7 @@ def append_flights(
     """
     db = connect(spark, source)
     table = db.model["flight"]
-    insert_offers(db, table, screened_offers(db, table, log))
+    insert_offers(db, table, screened_offers(db, table, log), strict)
     duration = whole_seconds(elapsed_micros(*SCHEDULE))
     timed = db["flight_verdicts"].withColumn("duration_seconds", duration)
     shown = ["flight_number", "aircraft_id", *ROUTE, *SCHEDULE, "flight_status", "duration_seconds"]
@@ -98,25 +103,25 @@ def append_flights(
 
 
 def append_baggage(
-    spark: SparkSession, source: Source, *, log: DataFrame | None = None
+    spark: SparkSession, source: Source, *, log: DataFrame | None = None, strict: bool = False
 ) -> DataFrame:
     """Append offered bags, refusing used tags and unknown tickets.
 
     Returns each offer with its verdict, and the new bag's values if it was accepted.
     """
     db = connect(spark, source)
-    return _append_and_show(db, db.model["baggage"], log)
+    return _append_and_show(db, db.model["baggage"], log, strict)
 
 
 def append_reservations(
-    spark: SparkSession, source: Source, *, log: DataFrame | None = None
+    spark: SparkSession, source: Source, *, log: DataFrame | None = None, strict: bool = False
 ) -> DataFrame:
     """Append offered bookings, refusing used booking codes and unknown passengers.
 
     Returns each offer with its verdict, and the new booking's values if it was accepted.
     """
     db = connect(spark, source)
-    return _append_and_show(db, db.model["reservation"], log)
+    return _append_and_show(db, db.model["reservation"], log, strict)
 
 
 def screened_offers(db: Database, table: Table, log: DataFrame | None) -> DataFrame:
@@ -125,7 +130,7 @@ def screened_offers(db: Database, table: Table, log: DataFrame | None) -> DataFr
     return with_orphan_flag(db, offers, table)
 
 
-def insert_offers(db: Database, table: Table, offers: DataFrame) -> DataFrame:
+def insert_offers(db: Database, table: Table, offers: DataFrame, strict: bool = False) -> DataFrame:
     """Refuse the duplicates and orphans among screened offers, and insert the others."""
     keys = table.rules_of(UniqueKey)
     if len(keys) > 1:
@@ -137,11 +142,11 @@ def insert_offers(db: Database, table: Table, offers: DataFrame) -> DataFrame:
         offers = with_taken_flag(offers, key.expressions, "log_id", claims, db[table.name])
         offers = ledger.decide(offers, duplicate=F.col("taken")).drop("taken")
     offers = ledger.decide(offers, orphan=F.col("orphan")).drop("orphan")
-    return ledger.insert_the_rest(db, table, offers, "log_id")
+    return ledger.insert_the_rest(db, table, offers, "log_id", strict=strict)
 
 
-def _append_and_show(db: Database, table: Table, log: DataFrame | None) -> DataFrame:
-    insert_offers(db, table, screened_offers(db, table, log))
+def _append_and_show(db: Database, table: Table, log: DataFrame | None, strict: bool) -> DataFrame:
+    insert_offers(db, table, screened_offers(db, table, log), strict)
     shown = _only_where(ledger.is_accepted(), [field.name for field in offered_fields(table)])
     return db[f"{table.name}_verdicts"].select("log_id", "verdict", table.id, *shown)
 

@@ -1,10 +1,12 @@
 """Loading offered rows gives what inserting them one at a time would."""
 
 from datetime import timedelta
+from decimal import Decimal
 
 import pytest
 
 from skyledger.model.bookings import AS_OF, BOOKINGS
+from skyledger.operators.violations import IntegrityError
 from skyledger.plans import intake, previews
 from skyledger.plans.build import build_database
 from skyledger.plans.deletes import truncate_cascade
@@ -152,3 +154,36 @@ def test_apply_defaults(spark, extracts):
         }
         expected += [] if table.name == "passenger" else [statement | filled]
     assert_same_rows(previews.apply_defaults(spark, extracts.folder), expected)
+
+
+def test_unquoted_numbers_count_as_the_text_that_was_sent(spark, small_db):
+    payloads = [
+        ("baggage", '{"tag_number": "A", "weight_kg": 1e2}'),
+        ("baggage", '{"tag_number": 1.50, "weight_kg": 1.00499999999999999999}'),
+        ("baggage", '{"tag_number": "1.5", "weight_kg": 2}'),
+        ("reservation", '{"reference_code": "R", "total_price": 12345678.90}'),
+    ]
+    log = [insert(n, table) | {"payload": text} for n, (table, text) in enumerate(payloads)]
+    db = small_db(statement_log=log)
+    verdicts = mapping(intake.append_baggage(spark, db), "log_id", "verdict")
+    assert verdicts == {0: "unreadable", 1: "accepted", 2: "accepted"}
+    assert mapping(db["baggage"], "tag_number", "weight_kg") == {"1.50": 1, "1.5": 2}
+    bookings = intake.append_reservations(spark, db, strict=True)
+    assert mapping(bookings, "verdict", "total_price") == {"accepted": Decimal("12345678.90")}
+
+
+@pytest.mark.parametrize(
+    ("name", "job"),
+    [
+        ("aircraft", intake.upsert_aircraft),
+        ("passenger", intake.register_passengers),
+        ("flight", intake.append_flights),
+        ("reservation", intake.append_reservations),
+        ("baggage", intake.append_baggage),
+    ],
+)
+def test_a_strict_load_writes_nothing_if_an_offer_is_refused(spark, small_db, name, job):
+    db = small_db(statement_log=[insert(7, name)])
+    with pytest.raises(IntegrityError, match="log 7 was refused: bad_row"):
+        job(spark, db, strict=True)
+    assert not db.is_written(name) and not db.is_written(f"{name}_verdicts")
