@@ -23,6 +23,8 @@ from skyledger.sources.scratch import materialize
 ACCEPTED = "accepted"
 # Not an error: the row is there already.
 SKIPPED = "skipped"
+# Every ticket change that a job has met, and whether it was applied.
+CHANGES_SEEN = "ticket_changes_seen"
 
 
 def not_yet_judged(db: Database, table: Table, feed: DataFrame, feed_id: str) -> DataFrame:
@@ -35,7 +37,7 @@ def not_yet_judged(db: Database, table: Table, feed: DataFrame, feed_id: str) ->
 
 def forget(db: Database, name: str) -> None:
     """Empty a table's ledger when the table starts afresh, so that offers can be loaded again."""
-    for kept in (f"{name}_verdicts", f"{name}_refused"):
+    for kept in (f"{name}_verdicts", f"{name}_refused", f"{name}_changes_seen"):
         if db.is_written(kept):
             db.replace(kept, db[kept].limit(0))
 

@@ -18,12 +18,18 @@ from skyledger.model.feeds import STATEMENT_LOG, TICKET_CHANGES, TICKET_REQUESTS
 from skyledger.model.grants import is_permitted
 from skyledger.operators.changes import update_from
 from skyledger.operators.joins import lookup, union_all
+from skyledger.operators.keys import with_new_ids
 from skyledger.operators.ordered import OrderedGroups, max_before
 from skyledger.operators.periods import ENDLESS
 from skyledger.plans import intake, ledger, lifetimes, ticket_requests
 from skyledger.plans.access import audit_access
 from skyledger.plans.business_rules import recompute_totals
-from skyledger.plans.ticket_changes import change_outcomes, touched_bookings
+from skyledger.plans.ticket_changes import (
+    change_outcomes,
+    take_changes,
+    touched_bookings,
+    unseen_changes,
+)
 from skyledger.session import concurrently
 from skyledger.sources.database import Database, Source, connect
 from skyledger.sources.offers import OFFERED_TABLES, is_offer
@@ -32,29 +38,65 @@ from skyledger.sources.scratch import discarding_intermediates, materialize
 # The order of events that fall on the same microsecond.
 FEED_ORDER = (STATEMENT_LOG, TICKET_CHANGES, TICKET_REQUESTS)
 
+_STEP = "replay"
+_HOLDING_TICKET_IDS = ("ticket", "ticket_verdicts", "baggage")
 
-def replay_all_writes(spark: SparkSession, source: Source, *, run: str = "replay") -> DataFrame:
+
+def replay_all_writes(spark: SparkSession, source: Source) -> DataFrame:
     """Replay all three feeds in time order under every grant, default, rule and cascade.
 
     A row can refer only to a parent that exists by then. A ticket blocks requests only while it is
     held, and a bag's tag is free again once its ticket is deleted. Ticket changes are committed
-    already and never refused. The id of a row that the replay deletes is not given out again.
+    already and never refused. The id of a ticket that the replay deletes is not given out again.
 
-    The tables should be as they were before the feeds' first event. They change in one commit,
-    recorded under the name ``run``, so a rerun changes nothing. Returns the number of writes per
-    feed, table and outcome.
+    The tables change in one commit, together with a record of every event. Run again, the job
+    replays only the events that have arrived since, on the tables as they are by then. A late change
+    that an applied one has overtaken counts as superseded. If the change feed comes to insert an id
+    that a request was given, that request's ticket gets a new id, along with its bags. Returns the
+    number of recorded writes per feed, table and outcome.
     """
     db = connect(spark, source)
-    if not db.is_done(run):
-        with discarding_intermediates(spark), db.commit(run):
-            audit_access(spark, db)
-            _replay(db)
+    with discarding_intermediates(spark), db.commit(_STEP):
+        audit_access(spark, db)
+        events = _new_events(db)
+        if not db.is_done(_STEP) or not all(rows.isEmpty() for rows in events):
+            _replay(db, *events)
     return _outcomes(db)
 
 
-def _replay(db: Database) -> None:
-    log, changes, requests = concurrently(db.spark, lambda feed: _in_turn(db, feed), FEED_ORDER)
-    log = log.where(is_offer() & is_permitted())
+def _new_events(db: Database) -> tuple[DataFrame, DataFrame, DataFrame]:
+    log = db["statement_log"].where(is_offer() & is_permitted())
+    if ledgers := [name for table in OFFERED_TABLES if db.is_written(name := f"{table}_verdicts")]:
+        log = lookup(log, union_all(db[name].select("log_id") for name in ledgers), "log_id", "anti")
+    requests = ledger.not_yet_judged(db, db.model["ticket"], db["ticket_requests"], "request_id")
+    return log, unseen_changes(db, db["ticket_changes"]), requests
+
+
+def _free_inserted_ids(db: Database, changes: DataFrame) -> None:
+    """Renumber the tickets of earlier requests whose ids ``changes`` now insert."""
+    inserted = changes.where("op = 'insert'").select("ticket_id").distinct()
+    wanted = materialize(lookup(inserted, db["ticket_verdicts"], "ticket_id", "semi"))
+    if wanted.isEmpty():
+        return
+    moves = materialize(with_new_ids(wanted, "new_id", ["ticket_id"], _highest_id_used(db)))
+    moved = {name: lookup(db[name], moves, "ticket_id") for name in _HOLDING_TICKET_IDS}
+    new_id = F.coalesce("new_id", "ticket_id")
+    db.replace_all({n: rows.withColumn("ticket_id", new_id).drop("new_id") for n, rows in moved.items()})
+
+
+def _highest_id_used(db: Database) -> int | None:
+    """The change feed brings its own ticket ids, so requests are numbered above all ever used."""
+    used = union_all(db[name].select("ticket_id") for name in ("ticket", ledger.CHANGES_SEEN))
+    return used.agg(F.max("ticket_id")).first()[0]
+
+
+def _replay(db: Database, offers: DataFrame, changes: DataFrame, requests: DataFrame) -> None:
+    # Statements that write nothing still advance the log's clock.
+    feeds = zip(FEED_ORDER, (db["statement_log"], take_changes(db, changes), requests), strict=True)
+    log, changes, requests = concurrently(db.spark, lambda feed: _in_turn(*feed), feeds)
+    log = materialize(lookup(log, offers.select("log_id").distinct(), "log_id", "semi"))
+    if db.is_written("ticket_verdicts"):
+        _free_inserted_ids(db, changes)
     fleet, people = concurrently(db.spark, lambda load: load(db, log), (_load_fleet, _load_people))
 
     stored, table = db["ticket"], db.model["ticket"]
@@ -66,9 +108,7 @@ def _replay(db: Database) -> None:
 
     final = versions.where(F.col("until") == ENDLESS).select(*stored.columns)
     db.replace(table.name, unchanged.unionByName(final))
-    # The change feed brings its own ticket ids, so requests are numbered above all ever used.
-    used = union_all([stored.select(table.id), outcomes.select(table.id)]).agg(F.max(table.id))
-    verdicts = ledger.insert_the_rest(db, table, judged, "request_id", ids_above=used.first()[0])
+    verdicts = ledger.insert_the_rest(db, table, judged, "request_id", _highest_id_used(db))
     issued = _with_turn(verdicts.where(ledger.is_accepted()), requests, "request_id")
 
     touched = touched_bookings(changes, outcomes).unionByName(issued.select("reservation_id"))
@@ -76,13 +116,13 @@ def _replay(db: Database) -> None:
     lifetimes.replay_bags(db, bag_offers, changes, issued)
 
 
-def _in_turn(db: Database, feed: Feed) -> DataFrame:
+def _in_turn(feed: Feed, rows: DataFrame) -> DataFrame:
     """Each event once, with its ``turn``: ``at`` orders the feeds, and ``id`` the events of one.
 
     Ids give the true order within a feed, while clocks lag. So an event counts as happening no
     earlier than any event before it.
     """
-    rows, time = db[feed.name], F.unix_micros(feed.time)
+    time = F.unix_micros(feed.time)
     events = OrderedGroups(rows, [], [feed.id]).scan(rows.distinct(), latest=max_before(time))
     at = F.greatest(time, "latest") * len(FEED_ORDER) + FEED_ORDER.index(feed)
     turn = F.struct(F.coalesce(at, F.lit(-ENDLESS)).alias("at"), F.col(feed.id).alias("id"))
@@ -152,11 +192,11 @@ def _outcomes(db: Database) -> DataFrame:
 
     verdict, ticket = F.col("verdict"), F.lit("ticket")
     denied = db["denied_statements"].where(is_offer())
-    changes = db["ticket_changes"].select("change_id", "op").distinct()
+    change = F.when(F.col("applied"), F.col("op")).otherwise("superseded")
     parts = [
         writes(STATEMENT_LOG, denied, F.col("target_table"), F.lit("denied")),
         *(writes(STATEMENT_LOG, db[f"{n}_verdicts"], F.lit(n), verdict) for n in OFFERED_TABLES),
         writes(TICKET_REQUESTS, db["ticket_verdicts"], ticket, verdict),
-        writes(TICKET_CHANGES, changes, ticket, F.col("op")),
+        writes(TICKET_CHANGES, db[ledger.CHANGES_SEEN], ticket, change),
     ]
     return union_all(parts).groupBy(*groups).agg(F.count("*").alias("writes")).orderBy(*groups)

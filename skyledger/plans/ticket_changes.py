@@ -15,8 +15,9 @@ from skyledger.plans.business_rules import (
     reset_checked_in_bags,
     stamp_from_flight,
 )
-from skyledger.sources.database import Source, connect
-from skyledger.sources.scratch import materialize
+from skyledger.plans.ledger import CHANGES_SEEN
+from skyledger.sources.database import Database, Source, connect
+from skyledger.sources.scratch import discarding_intermediates, materialize
 
 _MOVES_MONEY = "NOT (reservation_id <=> old_reservation_id AND fare <=> old_fare)"
 
@@ -29,21 +30,47 @@ def apply_ticket_changes(
     A ticket's highest change decides its row. It takes its flight's times anew if it is new or was
     ever moved. Bags of deleted tickets are deleted, bags of checked-in tickets are reset, and
     bookings whose fares changed get new totals, all in one commit. Returns the new ticket table.
-    ``changes`` replaces the database's feed.
+
+    ``changes`` replaces the database's feed. A change is applied once at most, and not at all if an
+    earlier run applied a higher change to its ticket.
     """
     db = connect(spark, source)
-    changes = db["ticket_changes"] if changes is None else changes
     stored = db["ticket"]
-    outcomes = materialize(change_outcomes(changes, stored))
-    changed = restore_times(stamp_from_flight(outcomes.where("NOT deleted"), db["flight"]))
-    unchanged = lookup(stored, outcomes, "ticket_id", "anti")
-    bags = lookup(db["baggage"], outcomes.where("deleted"), "ticket_id", "anti")
-    bags = reset_checked_in_bags(bags, changes).drop("was_reset")
-    with db.commit():
-        tickets = db.replace("ticket", unchanged.unionByName(changed.select(*stored.columns)))
-        db.replace("baggage", bags)
+    with discarding_intermediates(spark), db.commit():
+        changes = take_changes(db, db["ticket_changes"] if changes is None else changes)
+        outcomes = materialize(change_outcomes(changes, stored))
+        changed = restore_times(stamp_from_flight(outcomes.where("NOT deleted"), db["flight"]))
+        unchanged = lookup(stored, outcomes, "ticket_id", "anti")
+        bags = lookup(db["baggage"], outcomes.where("deleted"), "ticket_id", "anti")
+        db.replace_all(
+            {
+                "ticket": unchanged.unionByName(changed.select(*stored.columns)),
+                "baggage": reset_checked_in_bags(bags, changes).drop("was_reset"),
+            }
+        )
         recompute_totals(db, touched_bookings(changes, outcomes))
-    return tickets
+    return db["ticket"]
+
+
+def unseen_changes(db: Database, changes: DataFrame) -> DataFrame:
+    if not db.is_written(CHANGES_SEEN):
+        return changes
+    return lookup(changes, db[CHANGES_SEEN], "change_id", "anti")
+
+
+def take_changes(db: Database, changes: DataFrame) -> DataFrame:
+    """Record the changes that are new, and return those that no applied change has overtaken.
+
+    Call it within the commit that applies them.
+    """
+    changes = unseen_changes(db, changes).withColumn("applied", F.lit(True))
+    if db.is_written(CHANGES_SEEN):
+        history = lookup(db[CHANGES_SEEN], changes.select("ticket_id").distinct(), "ticket_id", "semi")
+        latest = history.groupBy("ticket_id").agg(F.max("change_id").alias("latest"))
+        in_time = F.expr("(latest > change_id) IS NOT TRUE")
+        changes = materialize(lookup(changes, latest, "ticket_id").withColumn("applied", in_time))
+    db.append(CHANGES_SEEN, changes.select("change_id", "ticket_id", "op", "applied").distinct())
+    return changes.where("applied").drop("applied", "latest")
 
 
 def check_in_baggage(spark: SparkSession, source: Source) -> DataFrame:

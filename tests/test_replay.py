@@ -111,3 +111,27 @@ def test_each_event_sees_the_tables_as_they_were_at_its_time(spark, small_db):
     assert bags == {1: "duplicate", 3: "orphan", 5: "accepted"}
     assert mapping(db["baggage"], "baggage_id", "ticket_id") == {2: 3}
     assert column(db["reservation"], "total_price") == [Decimal("20.02")]
+
+
+def test_a_second_run_applies_and_reports_only_what_has_arrived(spark, small_db):
+    def change(change_id, op, ticket_id):
+        return {"change_id": change_id, "changed_at": hour(change_id), "op": op, "ticket_id": ticket_id}
+
+    tables = {
+        "passenger": [{"passenger_id": 1}],
+        "reservation": [{"reservation_id": 1}],
+        "flight": [flight(1, 50, 52), flight(2, 60, 62)],
+        "ticket": [{"ticket_id": 1}, {"ticket_id": 2}],
+        "ticket_changes": [change(2, "delete", 1)],
+        "ticket_requests": [request(1, 1, requested_at=hour(1))],
+        "statement_log": [insert(1, "baggage", 2, ticket_id=3, tag_number="T", weight_kg="9")],
+    }
+    replay_all_writes(spark, small_db(**tables))
+    tables["ticket_changes"] += [change(1, "update", 1), change(3, "delete", 2), change(4, "insert", 3)]
+    tables["ticket_requests"] += [request(n + 1, n, requested_at=hour(5)) for n in (1, 2)]
+    db = small_db(**tables)
+    summary = rows_of(replay_all_writes(spark, db).where("table_name = 'ticket'"))
+    expected = {"delete": 2, "insert": 1, "superseded": 1, "accepted": 2, "duplicate": 1}
+    assert mapping(summary, "outcome", "writes") == expected
+    assert mapping(db["ticket"], "ticket_id", "flight_id") == {3: None, 4: 1, 5: 2}
+    assert column(db["baggage"], "ticket_id") == [4]

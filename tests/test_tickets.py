@@ -119,3 +119,11 @@ def test_totals_keep_their_declared_type_from_job_to_job(spark, small_db):
     apply_ticket_changes(spark, db)
     assert mapping(db["reservation"], "reservation_id", "total_price")[2] == most
     assert db["oversized_totals"].isEmpty()
+
+
+def test_a_late_change_revives_no_deleted_ticket(spark, small_db):
+    changes = [{"change_id": n, "op": op, "ticket_id": 1} for n, op in ((1, "update"), (2, "delete"))]
+    db = small_db(ticket=[{"ticket_id": 1}], ticket_changes=changes)
+    for change_id in (2, 1):
+        delivered = db["ticket_changes"].where(f"change_id = {change_id}")
+        assert apply_ticket_changes(spark, db, changes=delivered).isEmpty()
