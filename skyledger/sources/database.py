@@ -113,7 +113,7 @@ class Database:
         with self.commit():
             concurrently(self.spark, lambda table: self.replace(*table), tables.items())
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, **writer_options: object) -> DataFrame:
         """Add ``rows`` to a table, matching columns by name, and return them as stored.
 
         A table of the model ignores further columns. Any other gains them, null in its older rows.
@@ -122,7 +122,7 @@ class Database:
             schema = self._schema(name)
             gained = [c for c in rows.columns if c not in schema.names and name not in self.model]
             rows = rows.select(*(F.col(f.name).cast(f.dataType) for f in schema), *gained)
-        return self._write(name, rows, folders)
+        return self._write(name, rows, folders, **writer_options)
 
     def append_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Append to several tables together."""

@@ -23,6 +23,10 @@ class Folder:
         """Whether there is a folder at this path, as opposed to a file or nothing."""
         return self._files.isDirectory(self._path)
 
+    def size(self) -> int:
+        """The bytes in all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._new_path(self._path, name))
 

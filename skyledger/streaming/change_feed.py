@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.numbers import MONEY_TOTAL
 from skyledger.model.feeds import CHANGED_COLUMNS, IS_CHECK_IN, IS_DELETE, TICKET_CHANGES
 from skyledger.operators.joins import lookup, union_all
 from skyledger.operators.keys import latest_per_key
-from skyledger.plans.business_rules import booking_totals
-from skyledger.sources.database import Source, connect
+from skyledger.sources.database import Database, Source, connect
 from skyledger.sources.scratch import materialize
 from skyledger.streaming.runner import BATCHES, each_once, joinable, read_feed, run_until_caught_up
-from skyledger.streaming.upserts import UpsertTable
+from skyledger.streaming.upserts import UpsertTable, may_match, store_sorted
 
 
 def stream_ticket_mirror(
@@ -37,9 +37,7 @@ def stream_ticket_mirror(
     return mirror.current()
 
 
-def stream_check_ins(
-    spark: SparkSession, source: Source, *, batches: int = BATCHES, max_lateness: str | None = None
-) -> DataFrame:
+def stream_check_ins(spark: SparkSession, source: Source, *, batches: int = BATCHES) -> DataFrame:
     """Append an update to ``bag_updates`` for each bag of a ticket as soon as it is checked in."""
     db = connect(spark, source)
     arriving = read_feed(db, TICKET_CHANGES, batches).where(IS_CHECK_IN)
@@ -57,7 +55,7 @@ def stream_check_ins(
         )
         db.append("bag_updates", updates)
 
-    run_until_caught_up(db, "check_ins", each_once(arriving, TICKET_CHANGES, max_lateness), write)
+    run_until_caught_up(db, "check_ins", each_once(arriving, TICKET_CHANGES), write)
     return db["bag_updates"]
 
 
@@ -66,57 +64,72 @@ def stream_booking_totals(
 ) -> DataFrame:
     """Keep the ticket count and total of every booking that a change names in ``booking_totals``.
 
-    The table ``ticket_fares`` holds where each changed ticket now belongs and what it costs. After
-    each batch, the affected bookings are summed afresh from it and from the unchanged stored
-    tickets. Unlike adding up differences, this stays right when changes are late or repeated.
+    The first run copies the stored tickets' fares and their sums per booking into tables sorted for
+    lookups. ``ticket_fares`` then holds where each changed ticket belongs and what it costs. A batch
+    looks up only its own tickets, and adds to the bookings the difference between what it finds and
+    each newer change. Late and repeated changes therefore add nothing.
     """
     db = connect(spark, source)
     fares = UpsertTable(db, "ticket_fares", ["ticket_id"])
     totals = UpsertTable(db, "booking_totals", ["reservation_id"])
-    stored = db["ticket"].select("ticket_id", "reservation_id", "fare")
+    if not db.is_written("opening_fares"):
+        stored = db["ticket"].select("ticket_id", "reservation_id", "fare")
+        with db.commit():
+            store_sorted(db, "opening_fares", stored, "ticket_id")
+            store_sorted(db, "opening_totals", _summed(_shares(stored)), "reservation_id")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        moves = materialize(_moves(batch, stored, fares), spark)
-        fares.upsert(moves.drop("left_booking"), batch_id)
-        bookings = materialize(_affected_bookings(batch, moves, totals), spark)
-        totals.upsert(booking_totals(bookings, _tickets_of(bookings, stored, fares)), batch_id)
+        moves = materialize(_moves(db, batch, fares), spark)
+        fares.upsert(moves.drop("before"), batch_id)
+        named = F.explode(F.array("reservation_id", "old_reservation_id")).alias("reservation_id")
+        differences = _summed(
+            _shares(moves),
+            _shares(moves.select("before.*"), sign=-1),
+            batch.select(named, F.lit(True).alias("named")),
+        )
+        totals.upsert(_added_up(db, materialize(differences, spark), totals), batch_id)
 
     run_until_caught_up(db, totals.name, read_feed(db, TICKET_CHANGES, batches), write)
-    return totals.current()
+    return totals.current().where("named").drop("named")
 
 
-def _moves(batch: DataFrame, stored: DataFrame, fares: UpsertTable) -> DataFrame:
-    """Each ticket's change that is newer than all before, and the booking it was in until then."""
+def _moves(db: Database, batch: DataFrame, fares: UpsertTable) -> DataFrame:
+    """Each ticket's change that is newer than all before, and in ``before`` what it replaces."""
     booking = F.when(~F.expr(IS_DELETE), F.col("reservation_id")).alias("reservation_id")
     changes = batch.select("ticket_id", "change_id", booking, "fare")
     newest = latest_per_key(changes, ["ticket_id"], "change_id")
     # A stored row has no change id, and so comes before any change.
-    known = stored.withColumn("change_id", F.lit(None).cast("bigint"))
+    known = db["opening_fares"].withColumn("change_id", F.lit(None).cast("bigint"))
     known = union_all([known, fares.versions()]) if fares.exists else known
     before = (
-        lookup(known, newest, "ticket_id", "semi")
+        lookup(known.where(may_match(batch, "ticket_id")), newest, "ticket_id", "semi")
         .groupBy("ticket_id")
-        .agg(F.max(F.struct("change_id", "reservation_id")).alias("before"))
+        .agg(F.max(F.struct("change_id", "reservation_id", "fare")).alias("before"))
     )
     compared = newest.join(before, "ticket_id", "left")
-    newer = compared.where("before.change_id IS NULL OR before.change_id < change_id")
-    return newer.select(*newest.columns, F.col("before.reservation_id").alias("left_booking"))
-
-
-def _affected_bookings(batch: DataFrame, moves: DataFrame, totals: UpsertTable) -> DataFrame:
-    """The bookings that the batch names, and those with a total that a ticket has left."""
-    named = F.explode(F.array("reservation_id", "old_reservation_id")).alias("reservation_id")
-    parts = [batch.select(named)]
-    if totals.exists:
-        left = moves.select(F.col("left_booking").alias("reservation_id"))
-        parts.append(lookup(left, totals.versions(), "reservation_id", "semi"))
-    return union_all(parts).dropna().distinct()
-
-
-def _tickets_of(bookings: DataFrame, stored: DataFrame, fares: UpsertTable) -> DataFrame:
-    """The current rows of all tickets that may be in one of ``bookings``."""
-    versions = fares.versions()
-    were_there = lookup(stored, bookings, "reservation_id", "semi")
-    unchanged = lookup(were_there, versions, "ticket_id", "anti")
-    came_there = lookup(versions, bookings, "reservation_id", "semi").select("ticket_id").distinct()
-    return union_all([unchanged, fares.current(matching=came_there)])
+    return compared.where("before.change_id IS NULL OR before.change_id < change_id")
+
+
+def _shares(tickets: DataFrame, sign: int = 1) -> DataFrame:
+    """What each ticket adds to its booking, or with a ``sign`` of -1 takes from it."""
+    shares = (f"{sign} AS ticket_count", f"{sign} * fare AS total_price", "false AS named")
+    return tickets.selectExpr("reservation_id", *shares)
+
+
+def _summed(*shares: DataFrame) -> DataFrame:
+    per_booking = union_all(shares).dropna(subset="reservation_id").groupBy("reservation_id")
+    return per_booking.agg(
+        F.zeroifnull(F.sum("ticket_count")).alias("ticket_count"),
+        F.zeroifnull(F.sum("total_price")).cast(MONEY_TOTAL).alias("total_price"),
+        F.bool_or("named").alias("named"),
+    )
+
+
+def _added_up(db: Database, differences: DataFrame, totals: UpsertTable) -> DataFrame:
+    """The bookings of ``differences`` with those added to their latest or else opening totals."""
+    bookings, nearby = differences.select("reservation_id"), may_match(differences, "reservation_id")
+    opening = lookup(db["opening_totals"].where(nearby), bookings, "reservation_id", "semi")
+    if not totals.exists:
+        return _summed(differences, opening)
+    latest = totals.current(matching=bookings, where=nearby)
+    return _summed(differences, latest, opening.join(latest, "reservation_id", "anti"))

@@ -16,11 +16,11 @@ from skyledger.sources.database import Database, Source, connect
 from skyledger.sources.offers import typed_requests
 from skyledger.sources.scratch import materialize
 from skyledger.streaming.runner import BATCHES, each_once, joinable, read_feed, run_until_caught_up
-from skyledger.streaming.upserts import UpsertTable
+from skyledger.streaming.upserts import UpsertTable, may_match
 
 
 def stream_admit_tickets(
-    spark: SparkSession, source: Source, *, batches: int = BATCHES, max_lateness: str | None = None
+    spark: SparkSession, source: Source, *, batches: int = BATCHES
 ) -> DataFrame:
     """Stamp arriving requests with their flight's times, and refuse those for cancelled flights.
 
@@ -33,12 +33,12 @@ def stream_admit_tickets(
         screened = screen_for_cancellations(joinable(db, batch), db["flight"])
         db.append_all({name: screened.where(condition) for name, condition in outputs.items()})
 
-    run_until_caught_up(db, "admit_tickets", _flights_asked_for(db, batches, max_lateness), write)
+    run_until_caught_up(db, "admit_tickets", _flights_asked_for(db, batches), write)
     return union_all(db[name] for name in outputs)
 
 
 def stream_route_demand(
-    spark: SparkSession, source: Source, *, batches: int = BATCHES, max_lateness: str | None = None
+    spark: SparkSession, source: Source, *, batches: int = BATCHES
 ) -> DataFrame:
     """Count requests per route in seven-day windows from every midnight, as ``route_demand``."""
     db = connect(spark, source)
@@ -59,7 +59,7 @@ def stream_route_demand(
             totals = both.groupBy(*demand.key).agg(*(F.sum(name).alias(name) for name in counts))
         demand.upsert(totals, batch_id)
 
-    run_until_caught_up(db, demand.name, _flights_asked_for(db, batches, max_lateness), write)
+    run_until_caught_up(db, demand.name, _flights_asked_for(db, batches), write)
     return demand.current()
 
 
@@ -71,9 +71,10 @@ def stream_overlap_guard(
     A request that arrives late can overturn the verdicts after it, so the state is all of a
     passenger's requests. It is kept in the table ``overlap_verdicts``, not in one state row per
     passenger, so that a passenger with a large share of the requests is spread over many tasks.
+    A batch reads only the pages of that table that hold its own passengers.
     """
     db = connect(spark, source)
-    verdicts = UpsertTable(db, "overlap_verdicts", ["request_id"])
+    verdicts = UpsertTable(db, "overlap_verdicts", ["request_id"], sorted_by="owner")
     kept = ("request_id", "passenger_id", *SPAN)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -81,8 +82,7 @@ def stream_overlap_guard(
         requests = with_rule_span(stamped, TICKET_OVERLAP).select(*kept).distinct()
         requests = requests.selectExpr("*", "true AS is_new", "CAST(NULL AS bigint) AS blocked_by")
         if verdicts.exists:
-            new = materialize(lookup(requests, verdicts.versions(), "request_id", "anti"), spark)
-            requests = union_all([new, _reopened_by(new, verdicts)])
+            requests = _with_reopened(materialize(requests, spark), verdicts)
         requests = materialize(requests, spark)
         queue = requests.where(occupies_time()).withColumn("id", F.col("request_id"))
         judged = lookup(requests, admit_in_order(queue), SPAN)
@@ -95,14 +95,20 @@ def stream_overlap_guard(
     return verdicts.current().select("request_id", "passenger_id", admitted, "blocked_by")
 
 
-def _flights_asked_for(db: Database, batches: int, max_lateness: str | None) -> DataFrame:
+def _flights_asked_for(db: Database, batches: int) -> DataFrame:
     arriving = read_feed(db, TICKET_REQUESTS, batches)
     requests = arriving.select("request_id", "requested_at", "flight_id")
-    return each_once(requests, TICKET_REQUESTS, max_lateness)
+    return each_once(requests, TICKET_REQUESTS)
 
 
-def _reopened_by(new: DataFrame, verdicts: UpsertTable) -> DataFrame:
-    """The judged requests that can block the ``new`` ones, or whose verdict those can change."""
-    firsts = new.where(occupies_time()).groupBy("owner").agg(F.min("request_id").alias("first_new"))
-    history = lookup(verdicts.current(matching=firsts.select("owner")), firsts, "owner", "inner")
-    return history.where("blocked_by IS NULL OR request_id > first_new").drop("first_new")
+def _with_reopened(arrived: DataFrame, verdicts: UpsertTable) -> DataFrame:
+    """The new requests, and the judged ones that can block them or whose verdict they can change.
+
+    A copy of a request that takes up no time counts as new, and merely gets the same verdict again.
+    """
+    owners = arrived.where(occupies_time()).select("owner").distinct()
+    history = verdicts.current(matching=owners, where=may_match(owners, "owner"))
+    new = lookup(arrived, history, "request_id", "anti")
+    firsts = arrived.groupBy("owner").agg(F.min("request_id").alias("first"))
+    reopened = lookup(history, firsts, "owner").where("blocked_by IS NULL OR request_id > first")
+    return union_all([new, reopened.drop("first")])

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from math import ceil
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from skyledger.model.feeds import Feed
-from skyledger.session import suggest
+from skyledger.session import suggested
 from skyledger.sources.database import Database
 from skyledger.sources.files import Folder
 from skyledger.sources.scratch import discarding_intermediates, materialize
 
 BATCHES = 3
+MAX_BATCH_BYTES = 4 << 30
 
 # By default Spark ignores a file that is a week older than the newest it has seen.
 _NEVER_TOO_OLD = "36500d"
@@ -34,8 +34,9 @@ _starting = Lock()
 
 
 def read_feed(db: Database, feed: Feed, batches: int = BATCHES) -> DataFrame:
-    """A feed as a file stream that delivers its present files in about ``batches`` micro-batches.
+    """A feed as a file stream that delivers its present files in ``batches`` micro-batches or more.
 
+    However long the feed has grown, a batch holds one file or at most ``MAX_BATCH_BYTES``.
     A folder is streamed in place, and files that are added to it are picked up. A single file is
     taken for an archived feed, and is first cut into consecutive deliveries in the store.
     """
@@ -46,30 +47,27 @@ def read_feed(db: Database, feed: Feed, batches: int = BATCHES) -> DataFrame:
         archive, name = db[name], f"{name}_deliveries"
         if not db.is_written(name):
             db.replace(name, archive, maxRecordsPerFile=ceil(archive.count() / batches))
-    files_per_batch = max(1, ceil(len(db[name].inputFiles()) / batches))
+    batch_bytes = min(Folder(db.spark, db.folders(name)[0]).size() // batches + 1, MAX_BATCH_BYTES)
     return (
         db.spark.readStream.schema(feed.schema)
-        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=_NEVER_TOO_OLD)
+        .options(maxBytesPerTrigger=batch_bytes, maxFileAge=_NEVER_TOO_OLD)
         .parquet(db.folders(name)[0])
     )
 
 
-def each_once(stream: DataFrame, feed: Feed, max_lateness: str | None = None) -> DataFrame:
+def each_once(stream: DataFrame, feed: Feed) -> DataFrame:
     """Drop the copies of rows that the stream has delivered, in this batch or any before.
 
-    Copies are first dropped per input partition. An event that is redelivered without end thus
-    reaches the task that holds its id only once per partition, not once per copy.
-
-    Every id is remembered, unless ``max_lateness`` is an interval such as ``"14 days"``. Ids that
-    much older than the newest event are then forgotten, and rows that arrive so late are dropped.
+    Each id is remembered once. Copies are first thinned where they are read, without state, so an
+    event that is redelivered without end doesn't flood the task that holds its id.
     """
-    identity = [feed.id]
-    if max_lateness:
-        stream = stream.withWatermark(feed.time, max_lateness)
-        identity.append(feed.time)
-    spread = stream.withColumn("_partition", F.spark_partition_id())
-    thinned = spread.dropDuplicates([*identity, "_partition"]).drop("_partition")
-    return thinned.dropDuplicates(identity)
+    id_column = feed.id
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[id_column].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([id_column])
 
 
 def joinable(db: Database, batch: DataFrame) -> DataFrame:
@@ -103,7 +101,8 @@ def run_until_caught_up(
         with discarding_intermediates(db.spark), db.commit(step, batch_id):
             write(batch, batch_id)
 
-    with _state_defaults(db.spark):
+    # A stream keeps a copy of the settings that it starts with.
+    with _starting, suggested(db.spark, _STATE_SETTINGS):
         query = (
             stream.writeStream.outputMode(output_mode)
             .foreachBatch(commit_batch)
@@ -115,22 +114,7 @@ def run_until_caught_up(
         query.awaitTermination()
     finally:
         query.stop()
-    operators = (operator for batch in query.recentProgress for operator in batch.stateOperators)
-    if too_late := sum(operator.numRowsDroppedByWatermark for operator in operators):
-        warnings.warn(f"{name} dropped at least {too_late} rows that came too late", stacklevel=2)
     if not db.is_done(step):
         # No file has arrived yet. The tables are created empty, so that they can be read.
         with db.commit():
             write(db.spark.createDataFrame([], stream.schema), -1)
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Suggest the state settings just while a stream starts; it keeps a copy of them."""
-    with _starting:
-        applied = suggest(spark, _STATE_SETTINGS)
-        try:
-            yield
-        finally:
-            for name in applied:
-                spark.conf.unset(name)

@@ -1,11 +1,15 @@
-"""A stored table that takes upserts at the cost of the changed rows, not of the whole table."""
+"""Stored state that a micro-batch reads and writes at the cost of its own rows.
+
+Tables are written in the order of the column that batches look rows up by, in small Parquet pages.
+A lookup hands the batch's values to the scan, which skips every page whose range holds none.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import lookup
@@ -13,19 +17,39 @@ from skyledger.operators.keys import latest_per_key
 from skyledger.sources.database import Database
 
 MAX_FOLDERS = 16
+# Beyond this many values, a scan is told only their range.
+MAX_LISTED_VALUES = 1_000
+
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1_000}
+
+
+def store_sorted(db: Database, name: str, rows: DataFrame, *order: str) -> None:
+    """Replace a table by ``rows``, laid out for lookups by the first column of ``order``."""
+    db.replace(name, rows.orderBy(*order), **_SMALL_PAGES)
+
+
+def may_match(keys: DataFrame, column: str) -> Column:
+    """A condition for a scan that holds at least for the values of ``column`` in ``keys``."""
+    values = keys.select(column).dropna()
+    listed = [value for (value,) in values.distinct().limit(MAX_LISTED_VALUES + 1).collect()]
+    if len(listed) <= MAX_LISTED_VALUES:
+        return F.col(column).isin(listed)
+    return F.col(column).between(*values.agg(F.min(column), F.max(column)).first())
 
 
 @dataclass(frozen=True)
 class UpsertTable:
     """Each batch appends its rows, and for each key the row from the latest batch counts.
 
-    Once ``max_folders`` batches have piled up, they are merged into one.
+    Once ``max_folders`` batches have piled up, they are merged into one. Rows are laid out by
+    ``sorted_by``, a column that never changes for a key, or else by the key.
     """
 
     db: Database
     name: str
     key: Sequence[str]
     max_folders: int = MAX_FOLDERS
+    sorted_by: str | None = None
 
     @property
     def exists(self) -> bool:
@@ -33,22 +57,26 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace ``rows``, which hold each key at most once."""
+        order = [self.sorted_by, *self.key] if self.sorted_by else self.key
+        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         with self.db.commit():
-            self.db.append(self.name, rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+            self.db.append(self.name, rows.sortWithinPartitions(*order), **_SMALL_PAGES)
             if len(self.db.folders(self.name)) >= self.max_folders:
-                self.db.replace(self.name, latest_per_key(self.versions(), self.key, "batch_id"))
+                merged = latest_per_key(self.versions(), self.key, "batch_id")
+                store_sorted(self.db, self.name, merged, *order)
 
     def versions(self) -> DataFrame:
         """All stored rows, outdated ones too: fewer than ``max_folders`` per key."""
         return self.db[self.name]
 
-    def current(self, matching: DataFrame | None = None) -> DataFrame:
+    def current(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """The current rows, optionally only those that agree with a row of ``matching``.
 
         ``matching`` has distinct rows and only columns whose value never changes for a key. It is
-        applied first, so that the rest of the table is not aggregated.
+        applied first, so that the rest of the table is not aggregated. ``where`` is a condition on
+        such columns, with which the scan skips pages.
         """
-        rows = self.versions()
+        rows = self.versions() if where is None else self.versions().where(where)
         if matching is not None:
             rows = lookup(rows, matching, matching.columns, "semi")
         if len(self.db.folders(self.name)) > 1:

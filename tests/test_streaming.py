@@ -4,9 +4,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from skyledger.jobs import all_jobs, stated_results
-from skyledger.streaming.log_feed import stream_access_denials
 from skyledger.streaming.request_feed import stream_admit_tickets, stream_overlap_guard
-from skyledger.streaming.upserts import UpsertTable
+from skyledger.streaming.upserts import UpsertTable, may_match
 from tests.support.compare import assert_same_rows, column, mapping
 from tests.support.extracts import Extracts, write_rows
 from tests.support.row_by_row import RowByRow
@@ -85,25 +84,28 @@ def test_a_late_request_overturns_a_chain_of_verdicts(spark, open_db, tmp_path):
     assert blockers() == {1: None, 2: 1, 3: None}
 
 
-def test_a_lateness_bound_drops_only_what_is_later_and_says_so(spark, open_db, tmp_path):
+def test_no_row_is_too_late_and_each_id_is_remembered_once(spark, open_db, tmp_path):
     def admitted():
-        result = stream_admit_tickets(spark, open_db(inbox), max_lateness="1 day")
-        return sorted(column(result, "request_id"))
+        return sorted(column(stream_admit_tickets(spark, open_db(inbox)), "request_id"))
 
     def made_at(hours):
         return request(hours, None, requested_at=hour(hours))
 
     inbox = Inbox(tmp_path / "extracts", "ticket_requests")
-    inbox.deliver([made_at(1), made_at(100)])
-    assert admitted() == [1, 100]
-    inbox.deliver([made_at(1), made_at(2), made_at(90), made_at(100), request(7, None)])
-    with pytest.warns(UserWarning, match="dropped at least 2 rows"):
-        assert admitted() == [1, 7, 90, 100]
-
-
-def test_a_lateness_bound_that_holds_changes_no_count(spark, awkward):
-    counts = stream_access_denials(spark, awkward.folder, max_lateness="10 days")
-    assert_same_rows(counts, awkward.query(stated_results()["stream_access_denials"]))
+    inbox.deliver([made_at(1), made_at(100_000)])
+    assert admitted() == [1, 100_000]
+    inbox.deliver([made_at(1), made_at(2), made_at(2), request(7, None)])
+    assert admitted() == [1, 2, 7, 100_000]
+    assert len(list(tmp_path.glob("store/_streams/*/state/[0-9]*"))) == 1
+
+
+def test_a_lookup_reads_only_the_pages_of_its_keys(spark, small_db):
+    table, keys = UpsertTable(small_db(), "state", ["id"]), spark.range(7, 1_000_000, 50_000)
+    table.upsert(spark.range(1_000_000, numPartitions=1).selectExpr("id * 7 % 1000000 AS id"), 0)
+    found = table.current(where=may_match(keys, "id"))
+    assert len(found.collect()) == 20
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 20 * 1_000
 
 
 def test_upserts_are_merged_once_they_pile_up(spark, small_db):
