@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from skyledger.functions.instants import MICROS_PER_MINUTE
 from skyledger.model.bookings import ARRIVES_AFTER_DEPARTING, AS_OF, OPERATING_FLIGHT, ROUTE
 from skyledger.operators.joins import lookup, union_all
-from skyledger.operators.ordered import OrderedGroups, min_after
+from skyledger.operators.ordered import min_after, running, sum_after
 from skyledger.plans.airports import between_known_airports
 from skyledger.sources.database import Database, Source, connect
 from skyledger.sources.scratch import materialize
 
+FLIGHTS_PER_PAGE = 128
+
+_LEG = ("stop", "next_stop")
 _PAIR = ("origin_airport_id", "destination_airport_id")
 
 
@@ -40,21 +43,27 @@ def fewest_legs_between_airports(spark: SparkSession, source: Source) -> DataFra
 def earliest_arrivals(
     spark: SparkSession, source: Source, *, as_of: datetime = AS_OF, connection_minutes: int = 45
 ) -> DataFrame:
-    """For each pair of airports, the earliest arrival by any chain of flights from ``as_of`` on."""
+    """For each pair of airports, the earliest arrival by any chain of flights from ``as_of`` on.
+
+    The timetable is sorted once and cut into pages. A traveller finds the one page that matters in
+    the route's index, so a pass touches only pages that someone is waiting for.
+    """
     db = connect(spark, source)
-    timetable = _timetable(db, as_of)
-    routes = materialize(timetable.select("stop", "next_stop").distinct())
-    # A traveller has no arrival yet, and so sorts before a flight that leaves just as they do.
-    by_route = OrderedGroups(timetable, ["stop", "next_stop"], ["departs", "arrives"])
+    pages = _pages(_timetable(db, as_of))
+    last_departures = F.sort_array(F.collect_list("last_departure")).alias("index")
+    routes = materialize(pages.groupBy(*_LEG).agg(last_departures))
     ready = F.col("arrives") + connection_minutes * MICROS_PER_MINUTE
+    page = F.get(F.filter("index", lambda departs: departs >= F.col("ready")), 0)
+    lands = F.filter("flights", lambda flight: flight["departs"] >= F.col("ready"))[0]["arrives"]
 
-    direct = timetable.groupBy("stop", "next_stop").agg(F.min("arrives"), F.lit(True))
+    direct = pages.groupBy(*_LEG).agg(F.min(F.col("flights")[0]["arrives"]), F.lit(True))
     best = materialize(direct.toDF("origin", "stop", "arrives", "improved"))
     while not (improved := best.where("improved")).isEmpty():
-        waiting = improved.select("origin", "stop", ready.alias("departs"))
-        travellers = lookup(waiting, routes, "stop", "inner").where("origin <> next_stop")
-        flown = by_route.scan(union_all([timetable, travellers]), lands=min_after(F.col("arrives")))
-        landed = flown.selectExpr("origin", "next_stop AS stop", "lands").dropna()
+        waiting = improved.select("origin", "stop", ready.alias("ready"))
+        travellers = waiting.join(routes, "stop").where("origin <> next_stop")
+        travellers = travellers.select("origin", *_LEG, "ready", page.alias("last_departure"))
+        boarded = travellers.join(pages, [*_LEG, "last_departure"])
+        landed = boarded.select("origin", F.col("next_stop").alias("stop"), lands.alias("lands"))
         best = materialize(_keep_earliest(best, landed))
     arrival = F.timestamp_micros("arrives")
     return best.select("origin", "stop", arrival).toDF(*_PAIR, "earliest_arrival")
@@ -76,6 +85,19 @@ def _timetable(db: Database, as_of: datetime) -> DataFrame:
     return materialize(known.toDF("stop", "next_stop", "departs", "arrives"))
 
 
+def _pages(timetable: DataFrame) -> DataFrame:
+    """Each route's ``flights`` that no later departure beats, so that the next is always the best."""
+    swept = running(
+        timetable, _LEG, ["departs"], later=sum_after(F.lit(1)), rival=min_after(F.col("arrives"))
+    )
+    unbeaten = swept.where("rival IS NULL OR arrives < rival")
+    pages = unbeaten.groupBy(*_LEG, F.expr(f"later div {FLIGHTS_PER_PAGE} AS page")).agg(
+        F.max("departs").alias("last_departure"),
+        F.sort_array(F.collect_list(F.struct("departs", "arrives"))).alias("flights"),
+    )
+    return materialize(pages)
+
+
 def _keep_earliest(best: DataFrame, landed: DataFrame) -> DataFrame:
     known, found = F.min("arrives"), F.min("lands")
     earliest = F.least(known, found)
