@@ -30,6 +30,14 @@ LONG_FLIGHTS = (
     ("LONG009", 9, 9, 6, "2025-06-09 11:00:00", "2025-06-09 22:20:00", "Arrived"),
     ("LONG010", 10, 10, 2, "2025-06-10 05:00:00", "2025-06-10 15:30:00", "Scheduled"),
 )
+# When those that have arrived actually left and landed.
+ACTUAL_TIMES = {
+    "LONG001": ("2025-06-01 08:10:00", "2025-06-01 18:40:00"),
+    "LONG003": ("2025-06-03 06:45:00", "2025-06-03 17:30:00"),
+    "LONG005": ("2025-06-05 09:05:00", "2025-06-05 19:35:00"),
+    "LONG007": ("2025-06-07 08:00:00", "2025-06-07 18:40:00"),
+    "LONG009": ("2025-06-09 11:20:00", "2025-06-09 22:45:00"),
+}
 
 
 def seed_change_and_report(
@@ -91,6 +99,7 @@ def _scripted_offers(generator: Generator) -> Iterator[tuple[str, dict]]:
     columns = ("flight_number", "aircraft_id", *ROUTE, *SCHEDULE, "flight_status")
     for values in LONG_FLIGHTS:
         flight = dict(zip(columns, values))
+        flight.update(zip(("actual_departure", "actual_arrival"), ACTUAL_TIMES.get(values[0], ())))
         # A small database has fewer than ten aircraft.
         flight["aircraft_id"] = min(flight["aircraft_id"], generator.aircraft_count)
         yield "flight", flight

@@ -83,7 +83,14 @@ class Generator:
         return self.size * 11 // 12
 
     def tables(self) -> dict[str, DataFrame]:
-        return {table.name: getattr(self, table.name)() for table in bookings.BOOKINGS}
+        """All nine tables. A code that would outgrow its column is ``X`` and the id in base 36."""
+        tables = {table.name: getattr(self, table.name)() for table in bookings.BOOKINGS}
+        coded = ((bookings.RESERVATION, "reference_code"), (bookings.FLIGHT, "flight_number"))
+        for table, name in coded:
+            short = F.concat(F.lit("X"), F.conv(F.col(table.id).cast("string"), 10, 36))
+            code = F.when(F.length(name) > table.field(name).max_length, short).otherwise(F.col(name))
+            tables[table.name] = tables[table.name].withColumn(name, code)
+        return tables
 
     def airport(self) -> DataFrame:
         rows = F.array(*(F.struct(*map(F.lit, (n, *row))) for n, row in enumerate(AIRPORTS, 1)))
