@@ -78,11 +78,12 @@ def row_findings(
     return found.where(F.isnotnull("finding")).select("finding.*")
 
 
-def violations(db: Database, table: Table) -> DataFrame:
+def violations(db: Database, table: Table, written: DataFrame | None = None) -> DataFrame:
     """What breaks the table's rules: table_name, rule_name, rule_kind, row_key and row_count.
 
     Each rule is judged alone, and every row involved in a repeated key or an overlap is reported.
-    A violation stands for one row, or for all the rows that share a faulty primary key.
+    A violation stands for one row, or for all the rows that share a faulty primary key. Given some
+    ``written`` rows of the table, only they and the rows that share a key or an owner are checked.
     """
 
     def describe(rule: Rule) -> dict[str, Column]:
@@ -94,14 +95,16 @@ def violations(db: Database, table: Table) -> DataFrame:
             "row_count": F.col("count") if isinstance(rule, PrimaryKey) else F.lit(1),
         }
 
-    rows = db[table.name]
+    def concerned(rule: Rule) -> DataFrame:
+        return db[table.name] if written is None else _rivals(db[table.name], written, rule)
+
     found = [
-        _breaking(db, rows, table, rule).select(*_named(describe(rule)))
+        _breaking(db, concerned(rule), table, rule).select(*_named(describe(rule)))
         for rule in table.rules
         if not isinstance(rule, RowRule)
     ]
     if row_rules := table.rules_of(RowRule):
-        found.append(row_findings(rows, row_rules, describe))
+        found.append(row_findings(concerned(row_rules[0]), row_rules, describe))
     return union_all(found)
 
 
@@ -125,6 +128,19 @@ def _named(columns: dict[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def _rivals(stored: DataFrame, written: DataFrame, rule: Rule) -> DataFrame:
+    """The written rows, with the stored ones that could break the rule together with them."""
+    match rule:
+        case PrimaryKey(columns=shared) | UniqueKey(expressions=shared):
+            key = F.struct(*(F.expr(part).alias(f"part{n}") for n, part in enumerate(shared)))
+        case NoOverlap():
+            key = F.col(rule.owner)
+        case _:
+            return written
+    keys = written.select(key.alias("_rivalry")).distinct()
+    return lookup(stored.withColumn("_rivalry", key), keys, "_rivalry", "semi").drop("_rivalry")
+
+
 def _breaking(db: Database, rows: DataFrame, table: Table, rule: Rule) -> DataFrame:
     match rule:
         case PrimaryKey():

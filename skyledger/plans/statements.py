@@ -113,7 +113,7 @@ def _pass_on_ticket_update(
 
 def _enforce_rules(db: Database, table: Table, written: DataFrame) -> None:
     keys = written.select(row_key(table).alias("row_key")).distinct()
-    raise_on_any(lookup(materialize(violations(db, table)), keys, "row_key", "semi"))
+    raise_on_any(lookup(materialize(violations(db, table, written)), keys, "row_key", "semi"))
 
 
 def _require_columns(table: Table, columns: list[str]) -> None:
