@@ -11,10 +11,11 @@ from skyledger.model.bookings import ACTIVE_TICKET, ARRIVES_AFTER_DEPARTING, ROU
 from skyledger.operators.components import connected_components
 from skyledger.operators.joins import lookup, with_child_totals
 from skyledger.operators.keys import sharing_a_key
-from skyledger.operators.periods import SPAN, as_periods, sessions
+from skyledger.operators.periods import SPAN, as_periods, lowest_overlapping_id, sessions
 from skyledger.plans.airports import with_airport_column
+from skyledger.plans.business_rules import recompute_totals
 from skyledger.sources.database import Source, connect
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import discarding_intermediates, materialize
 
 # The columns whose value identifies a person.
 IDENTIFIERS = ("email", "passport_no")
@@ -65,23 +66,61 @@ def duplicate_passenger_groups(spark: SparkSession, source: Source) -> DataFrame
 def merge_duplicate_passengers(spark: SparkSession, source: Source) -> DataFrame:
     """Fold each group of duplicate passengers into its lowest id, moving bookings and tickets.
 
-    Returns each deleted record with the one it was merged into and how many rows moved. Tickets
-    that now belong to one passenger may overlap, which ``check_ticket_overlaps`` then shows.
+    The surviving record fills each null from the lowest id of its group that has a value, and the
+    others are kept in ``merged_passengers``. A ticket that would now repeat or overlap one of a lower
+    record goes to ``clashing_tickets``, its bags go to ``clashing_baggage``, and its booking gets a
+    new total. Returns each merged record with the one it went into and how many rows it had.
     """
     db = connect(spark, source)
     members = _group_members(db["passenger"]).selectExpr("passenger_id", "group_id AS merged_into")
-    report = merged = materialize(members.where("passenger_id <> merged_into"))
-    tables = {"passenger": lookup(db["passenger"], merged, "passenger_id", "anti")}
+    members = materialize(members)
+    report = members.where("passenger_id <> merged_into")
     for name in ("reservation", "ticket"):
-        joined = lookup(db[name], merged, "passenger_id")
+        report = with_child_totals(report, db[name], "passenger_id", **{f"{name}s_moved": F.count("*")})
+
+    def moved(rows: DataFrame) -> DataFrame:
         survivor = F.coalesce("merged_into", "passenger_id")
-        tables[name] = joined.withColumn("passenger_id", survivor).drop("merged_into")
-        moved = {f"{name}s_moved": F.count("*")}
-        report = with_child_totals(report, db[name], "passenger_id", **moved)
-    db.replace_all(tables)
+        joined = lookup(rows, members, "passenger_id")
+        return joined.withColumn("passenger_id", survivor).drop("merged_into")
+
+    with discarding_intermediates(spark), db.commit():
+        records = materialize(db["passenger"].join(members, "passenger_id"))
+        clashing = _clashing(lookup(db["ticket"], members, "passenger_id", "inner"))
+        set_aside = db.append("clashing_tickets", db["ticket"].join(clashing, "ticket_id"))
+        db.append("clashing_baggage", lookup(db["baggage"], clashing, "ticket_id", "semi"))
+        db.append("merged_passengers", records.where("passenger_id <> merged_into"))
+        untouched = db["passenger"].join(members, "passenger_id", "anti")
+        db.replace_all(
+            {
+                "passenger": untouched.unionByName(_survivors(records)),
+                "reservation": moved(db["reservation"]),
+                "ticket": moved(db["ticket"].join(clashing, "ticket_id", "anti")),
+                "baggage": lookup(db["baggage"], clashing, "ticket_id", "anti"),
+            }
+        )
+        recompute_totals(db, set_aside)
     return report
 
 
+def _survivors(records: DataFrame) -> DataFrame:
+    firsts = (
+        F.min_by(column, F.when(F.isnotnull(column), F.col("passenger_id"))).alias(column)
+        for column in records.drop("merged_into").columns
+    )
+    return records.groupBy("merged_into").agg(*firsts).drop("merged_into")
+
+
+def _clashing(tickets: DataFrame) -> DataFrame:
+    """The tickets that clash with one of a lower record of their group, and the kind of ``clash``."""
+    tickets = materialize(tickets)
+    sharing = sharing_a_key(tickets, ["merged_into", "flight_id"], "passenger_id")
+    periods = as_periods(tickets.where(ACTIVE_TICKET), "merged_into", "passenger_id", *SCHEDULE)
+    ranked = lookup(periods, lowest_overlapping_id(periods), SPAN, "inner")
+    clashes = sharing.where("first_holder < passenger_id").selectExpr("ticket_id", "'duplicate' clash")
+    clashes = clashes.union(ranked.where("lowest < id").selectExpr("ticket_id", "'overlap'"))
+    return materialize(clashes.groupBy("ticket_id").agg(F.min("clash").alias("clash")))
+
+
 def _group_members(passenger: DataFrame) -> DataFrame:
     """Every record that is linked to another, with its ``group_id`` and ``group_size``."""
     cleaned = F.array(*(F.nullif(ascii_lower(F.trim(column)), F.lit("")) for column in IDENTIFIERS))
