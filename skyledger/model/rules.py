@@ -20,6 +20,7 @@ class RowRule:
     condition: str
     family: Family = "agreement"
     column: str | None = None
+    allowed: tuple[str, ...] = ()
 
     @property
     def kind(self) -> str:
@@ -96,8 +97,9 @@ def in_range(column: str, bounds: str) -> RowRule:
 
 
 def one_of(column: str, values: Iterable[str]) -> RowRule:
-    listed = ", ".join(_quoted(value) for value in values)
-    return RowRule(f"{column}_allowed", f"{column} IN ({listed})", "allowed", column)
+    allowed = tuple(values)
+    listed = ", ".join(map(_quoted, allowed))
+    return RowRule(f"{column}_allowed", f"{column} IN ({listed})", "allowed", column, allowed)
 
 
 def email_address(column: str) -> RowRule:

@@ -33,7 +33,7 @@ RATED_AND_FIT = {"ratings": [{"level": 2}], "medical": {"grade": 1, "limits": No
 
 def crew_double_bookings(spark: SparkSession, source: Source) -> DataFrame:
     """Pairs of overlapping flights assigned to one crew member, with the time they share."""
-    return overlap_pairs(_duties(connect(spark, source))).select(
+    return overlap_pairs(duty_periods(connect(spark, source))).select(
         F.col("owner").alias("crew_id"),
         F.col("low_id").alias("flight_a"),
         F.col("high_id").alias("flight_b"),
@@ -48,7 +48,7 @@ def crew_rolling_hours(spark: SparkSession, source: Source, *, days: int = 28) -
     A flight enters the window when it departs and leaves it ``days`` later, so a running sum over
     these events is the window's content. The cost doesn't depend on how much a window holds.
     """
-    duties = _duties(connect(spark, source))
+    duties = duty_periods(connect(spark, source))
     # At one instant, flights leave the window first, then enter it, and then it is read.
     events = duties.withColumn("expires", F.col("opens") + days * MICROS_PER_DAY).selectExpr(
         "owner",
@@ -100,7 +100,7 @@ def search_crew_documents(
     return where_contains(crew, "crew_data", pattern).select("crew_id", "full_name")
 
 
-def _duties(db: Database) -> DataFrame:
+def duty_periods(db: Database) -> DataFrame:
     """Each distinct assignment to an operating flight, as a period that the crew member owns."""
     flights = db["flight"].where(OPERATING_FLIGHT).where(ARRIVES_AFTER_DEPARTING)
     schedule = flights.select("flight_id", *SCHEDULE)

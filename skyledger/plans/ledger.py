@@ -16,6 +16,7 @@ from skyledger.model.table import Table
 from skyledger.operators.columns import with_derived
 from skyledger.operators.joins import lookup
 from skyledger.operators.keys import with_new_ids
+from skyledger.operators.violations import IntegrityError
 from skyledger.sources.database import Database
 from skyledger.sources.offers import typed_offers
 from skyledger.sources.scratch import materialize
@@ -37,8 +38,8 @@ def not_yet_judged(db: Database, table: Table, feed: DataFrame, feed_id: str) ->
 
 def forget(db: Database, name: str) -> None:
     """Empty a table's ledger when the table starts afresh, so that offers can be loaded again."""
-    for kept in (f"{name}_verdicts", f"{name}_refused", f"{name}_changes_seen"):
-        if db.is_written(kept):
+    for part in ("verdicts", "refused", "changes_seen", "moves", "moves_refused"):
+        if db.is_written(kept := f"{name}_{part}"):
             db.replace(kept, db[kept].limit(0))
 
 
@@ -108,7 +109,12 @@ def insert_the_rest(
     if strict:
         raise_on_refusal(offers, feed_id)
     with db.commit():
-        if any(derived.name not in db[table.name].columns for derived in table.derived):
-            db.replace(table.name, with_derived(db[table.name], table))
+        store_derived_columns(db, table)
         numbered = with_new_ids(offers, table.id, [feed_id], after, where=is_open())
         return record(db, table, numbered, append=True)
+
+
+def store_derived_columns(db: Database, table: Table) -> None:
+    """Give a stored table the derived columns that it lacks, before rows with them are appended."""
+    if any(derived.name not in db[table.name].columns for derived in table.derived):
+        db.replace(table.name, with_derived(db[table.name], table))

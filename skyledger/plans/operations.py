@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from skyledger.functions.numbers import MONEY_TOTAL
 from skyledger.model.bookings import (
     ACTIVE_TICKET,
     ARRIVES_AFTER_DEPARTING,
+    AS_OF,
     CANCELLED_FLIGHT,
     LATE_AFTER_MINUTES,
     OPERATING_FLIGHT,
@@ -144,6 +147,28 @@ def rebook_cancelled_flights(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def flights_on_grounded_aircraft(
+    spark: SparkSession, source: Source, *, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Coming flights whose aircraft is out of service or due by then, and the sales at stake."""
+    db = connect(spark, source)
+    coming = db["flight"].where(OPERATING_FLIGHT).where(F.col("departure_time") >= as_of)
+    status = F.col("aircraft_status")
+    reason = F.when(F.col("next_maintenance_date") <= F.to_date("departure_time"), "due").when(
+        status.isin("Maintenance", "Stored"), F.lower(status)
+    )
+    grounded = lookup(coming, db["aircraft"], "aircraft_id", "inner").select(
+        "flight_id", "aircraft_id", "departure_time", "next_maintenance_date", reason.alias("reason")
+    )
+    return with_child_totals(
+        grounded.where(F.isnotnull("reason")),
+        db["ticket"].where(ACTIVE_TICKET),
+        "flight_id",
+        tickets_sold=F.count("*"),
+        revenue=F.sum("fare").cast(MONEY_TOTAL),
+    )
+
+
 def aircraft_double_bookings(spark: SparkSession, source: Source) -> DataFrame:
     """Operating flights whose aircraft is scheduled for another flight at the same time."""
     db = connect(spark, source)

@@ -218,7 +218,7 @@ class RowByRow:
         """Judge the offers to flight, baggage or reservation."""
         unique, results = [column for column, in UNIQUE_KEYS.get(name, [])], []
         for statement, row, verdict in offers(self.lists["statement_log"], name):
-            verdict = verdict or _first_true(
+            verdict = verdict or first_true(
                 bad_row=broken_kinds(name, row),
                 duplicate=any(row[c] == other[c] for c in unique for other in self.rows(name)),
                 orphan=self.is_orphan(name, row),
@@ -287,7 +287,7 @@ class RowByRow:
             own = held[row["passenger_id"]]
             flight = self.tables["flight"].get(row["flight_id"], {})
             on_flight = any(ticket["flight_id"] == row["flight_id"] for ticket in own)
-            verdict = _first_true(
+            verdict = first_true(
                 unreadable=not readable,
                 cancelled_flight=flight.get("flight_status") == "Cancelled",
                 bad_row=broken_kinds("ticket", row),
@@ -385,14 +385,14 @@ class RowByRow:
             counts[name] = Counter(rows_read=len(self.rows(name)))
             for row in sorted(self.rows(name), key=lambda row: row.get(table.id, 0)):
                 is_orphan = self.is_orphan(name, row)
-                stage = _first_true(bad_row=broken_kinds(name, row), orphaned=is_orphan)
+                stage = first_true(bad_row=broken_kinds(name, row), orphaned=is_orphan)
                 if not stage:
                     keys = unique_keys(name, row) if table.id else [tuple(row.values())]
-                    stage = _first_true(duplicated=seen.intersection(keys))
+                    stage = first_true(duplicated=seen.intersection(keys))
                     seen.update(keys)
                 if not stage and name == "ticket":
                     row, own = self.stamped(row), earlier[row["passenger_id"]]
-                    stage = _first_true(overlapping=any(overlap(row, other) for other in own))
+                    stage = first_true(overlapping=any(overlap(row, other) for other in own))
                     own.append(row)
                 counts[name][stage or "rows_loaded"] += 1
                 loaded += [] if stage else [row]
@@ -402,5 +402,5 @@ class RowByRow:
         return counts
 
 
-def _first_true(**conditions):
+def first_true(**conditions):
     return next((name for name, holds in conditions.items() if holds), None)
