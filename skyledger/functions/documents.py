@@ -85,7 +85,8 @@ def where_contains(rows: DataFrame, column: str, pattern: object) -> DataFrame:
     tested_whole = F.lit(len(parts) <= PARTS_TESTED_BY_SPARK)
     certain = F.isnotnull("_seems_to") & tested_whole & ~text.rlike(_MAY_BE_ROUNDED)
     confirm = _second_reading(partial(exact_json.contains, parts=parts), pa.bool_())
-    return candidates.where(F.coalesce(confirm(F.when(~certain, text)), F.lit(True))).drop("_seems_to")
+    confirmed = F.coalesce(confirm(F.when(~certain, text)), F.lit(True))
+    return candidates.where(confirmed).drop("_seems_to")
 
 
 def build_document(*members: Column | str) -> Column:

@@ -108,7 +108,8 @@ def email_address(column: str) -> RowRule:
     The first ``@`` and the first dot that can serve decide it, so nothing is tried twice.
     """
     at = f"locate('@', {column}, 2)"
-    condition = f"{at} > 0 AND locate('.', {column}, {at} + 2) BETWEEN 1 AND length({column}) - 1"
+    dot = f"locate('.', {column}, {at} + 2)"
+    condition = f"{column} IS NULL OR {at} > 0 AND {dot} BETWEEN 1 AND length({column}) - 1"
     return RowRule(f"{column}_format", condition, "pattern", column)
 
 

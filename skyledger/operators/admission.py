@@ -102,7 +102,8 @@ def _walk(blocks: DataFrame) -> DataFrame:
     alone = swept.where(~contested).withColumn("holder", F.when(~F.col("asks_only"), F.col("id")))
     alone = alone.withColumn("holder", F.col("holder").cast("bigint"))
     in_order = swept.where(contested).sortWithinPartitions(*_QUEUE, "block", "opens", "closes")
-    return alone.union(in_order.mapInArrow(_walk_chains, alone.schema)).drop("starts_chain", "meets_next")
+    walked = in_order.mapInArrow(_walk_chains, alone.schema)
+    return alone.union(walked).drop("starts_chain", "meets_next")
 
 
 def _walk_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,8 +127,7 @@ def _with_holders(chains: pa.RecordBatch) -> pa.RecordBatch:
     )
     ids = chains["id"].fill_null(0).to_numpy().astype(np.int64)
     # The chains are laid side by side on an axis that has a cell between each two bounds.
-    times = np.unique([opens, closes], return_inverse=True)[1].reshape(2, -1)
-    low, high = np.unique(np.cumsum(starts_chain) << 32 | times, return_inverse=True)[1].reshape(2, -1)
+    low, high = _ranks(np.cumsum(starts_chain) << 32 | _ranks(np.stack([opens, closes])))
 
     taken, admitted = bytearray(2 * len(ids)), []
     turns = np.flatnonzero(~asks_only)[np.argsort(ids[~asks_only])]
@@ -143,6 +143,10 @@ def _with_holders(chains: pa.RecordBatch) -> pa.RecordBatch:
     return chains.append_column("holder", holders)
 
 
+def _ranks(values: np.ndarray) -> np.ndarray:
+    return np.unique(values, return_inverse=True)[1].reshape(values.shape)
+
+
 def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Each range is covered by two windows whose length is a power of two."""
     minima, width = np.zeros(len(starts), values.dtype), 1

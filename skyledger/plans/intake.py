@@ -18,7 +18,7 @@ from skyledger.functions.instants import elapsed_micros, whole_seconds
 from skyledger.model.bookings import ROUTE, SCHEDULE
 from skyledger.model.rules import UniqueKey
 from skyledger.model.table import Table
-from skyledger.operators.changes import upsert
+from skyledger.operators.changes import update_from, upsert
 from skyledger.operators.keys import with_taken_flag
 from skyledger.operators.violations import with_orphan_flag
 from skyledger.plans import ledger

@@ -86,7 +86,7 @@ def _timetable(db: Database, as_of: datetime) -> DataFrame:
 
 
 def _pages(timetable: DataFrame) -> DataFrame:
-    """Each route's ``flights`` that no later departure beats, so that the next is always the best."""
+    """Each route's ``flights`` that no later departure beats, so the next is always the best."""
     swept = running(
         timetable, _LEG, ["departs"], later=sum_after(F.lit(1)), rival=min_after(F.col("arrives"))
     )

@@ -123,7 +123,7 @@ def _judge(name: str, offers: DataFrame) -> DataFrame:
 
 
 def _load(db: Database, table: Table, offers: DataFrame) -> DataFrame:
-    """Write what the committed batches hold, and return all offers, inserted ones with their ids."""
+    """Write what the committed batches hold, and return all offers, inserted ones with ids."""
     offers = settle(offers, partial(_judge, table.name), _IS_INSERTED)
     order, highest = ["batch_id", "log_id"], db.highest_id(table.name)
     offers = materialize(with_new_ids(offers, table.id, order, highest, F.expr(_IS_INSERTED)))

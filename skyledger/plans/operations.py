@@ -157,9 +157,9 @@ def flights_on_grounded_aircraft(
     reason = F.when(F.col("next_maintenance_date") <= F.to_date("departure_time"), "due").when(
         status.isin("Maintenance", "Stored"), F.lower(status)
     )
-    grounded = lookup(coming, db["aircraft"], "aircraft_id", "inner").select(
-        "flight_id", "aircraft_id", "departure_time", "next_maintenance_date", reason.alias("reason")
-    )
+    shown = ("flight_id", "aircraft_id", "departure_time", "next_maintenance_date")
+    equipped = lookup(coming, db["aircraft"], "aircraft_id", "inner")
+    grounded = equipped.select(*shown, reason.alias("reason"))
     return with_child_totals(
         grounded.where(F.isnotnull("reason")),
         db["ticket"].where(ACTIVE_TICKET),

@@ -67,16 +67,17 @@ def merge_duplicate_passengers(spark: SparkSession, source: Source) -> DataFrame
     """Fold each group of duplicate passengers into its lowest id, moving bookings and tickets.
 
     The surviving record fills each null from the lowest id of its group that has a value, and the
-    others are kept in ``merged_passengers``. A ticket that would now repeat or overlap one of a lower
-    record goes to ``clashing_tickets``, its bags go to ``clashing_baggage``, and its booking gets a
-    new total. Returns each merged record with the one it went into and how many rows it had.
+    others are kept in ``merged_passengers``. A ticket that would now repeat or overlap one of a
+    lower record goes to ``clashing_tickets``, its bags go to ``clashing_baggage``, and its booking
+    gets a new total. Returns each merged record with the one it went into and how many rows it had.
     """
     db = connect(spark, source)
     members = _group_members(db["passenger"]).selectExpr("passenger_id", "group_id AS merged_into")
     members = materialize(members)
     report = members.where("passenger_id <> merged_into")
     for name in ("reservation", "ticket"):
-        report = with_child_totals(report, db[name], "passenger_id", **{f"{name}s_moved": F.count("*")})
+        counted = {f"{name}s_moved": F.count("*")}
+        report = with_child_totals(report, db[name], "passenger_id", **counted)
 
     def moved(rows: DataFrame) -> DataFrame:
         survivor = F.coalesce("merged_into", "passenger_id")
@@ -111,13 +112,14 @@ def _survivors(records: DataFrame) -> DataFrame:
 
 
 def _clashing(tickets: DataFrame) -> DataFrame:
-    """The tickets that clash with one of a lower record of their group, and the kind of ``clash``."""
+    """The tickets that clash with one of a lower record in their group, and how they do."""
     tickets = materialize(tickets)
     sharing = sharing_a_key(tickets, ["merged_into", "flight_id"], "passenger_id")
     periods = as_periods(tickets.where(ACTIVE_TICKET), "merged_into", "passenger_id", *SCHEDULE)
     ranked = lookup(periods, lowest_overlapping_id(periods), SPAN, "inner")
-    clashes = sharing.where("first_holder < passenger_id").selectExpr("ticket_id", "'duplicate' clash")
-    clashes = clashes.union(ranked.where("lowest < id").selectExpr("ticket_id", "'overlap'"))
+    repeats = sharing.where("first_holder < passenger_id").selectExpr("ticket_id", "'duplicate'")
+    overlaps = ranked.where("lowest < id").selectExpr("ticket_id", "'overlap'")
+    clashes = repeats.union(overlaps).toDF("ticket_id", "clash")
     return materialize(clashes.groupBy("ticket_id").agg(F.min("clash").alias("clash")))
 
 

@@ -38,10 +38,8 @@ def export_tables(spark: SparkSession, source: Source, *, target: str | None = N
     db = connect(spark, source)
     tables = {table.name: scan_table(spark, db, table=table.name) for table in db.model}
     paths = _replace_edition(db, target or f"{db.store}/exports", tables)
-    return union_all(
-        profile(spark.read.schema(table.schema).parquet(paths[table.name]), table.name, table.columns)
-        for table in db.model
-    )
+    dump = {table: spark.read.schema(table.schema).parquet(paths[table.name]) for table in db.model}
+    return union_all(profile(rows, table.name, table.columns) for table, rows in dump.items())
 
 
 def publish_reports(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
@@ -53,8 +51,8 @@ def publish_reports(spark: SparkSession, source: Source, *, target: str | None =
     db = connect(spark, source)
 
     def stage(report: Callable[[SparkSession, Source], DataFrame]) -> tuple[str, DataFrame]:
-        numbered = materialize(report(spark, db).withColumn("line", F.monotonically_increasing_id()))
-        return report.__name__, numbered.orderBy("line").drop("line")
+        numbered = report(spark, db).withColumn("line", F.monotonically_increasing_id())
+        return report.__name__, materialize(numbered).orderBy("line").drop("line")
 
     def count(name: str) -> DataFrame:
         rows = spark.read.schema(edition[name].schema).parquet(paths[name])

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.choices import first_match
 from skyledger.model.bookings import SCHEDULE, TICKET_OVERLAP
 from skyledger.operators.changes import update_from
-from skyledger.operators.joins import lookup, union_all, with_match_flag
+from skyledger.operators.joins import lookup, with_match_flag
 from skyledger.operators.keys import sharing_a_key
 from skyledger.operators.periods import (
     ENDLESS,
@@ -39,13 +39,13 @@ def move_stranded_tickets(
     moves: DataFrame | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Move tickets to new flights as if one at a time in id order, giving them those flights' times.
+    """Move tickets to new flights as if one at a time in id order, with those flights' times.
 
     ``moves`` lists each ``ticket_id`` once with a ``new_flight_id``; by default they are those that
     ``rebook_cancelled_flights`` proposes. Returns every move with the ticket's flight and times
     afterwards, and the first verdict that applies: no_flight, duplicate, overlap or moved. Refusals
-    are kept in ``ticket_moves_refused``; with ``strict`` they raise ``IntegrityError`` and nothing is
-    written. A move that an earlier run judged keeps its verdict.
+    are kept in ``ticket_moves_refused``; with ``strict`` they raise ``IntegrityError`` and nothing
+    is written. A move that an earlier run judged keeps its verdict.
     """
     db = connect(spark, source)
     with discarding_intermediates(spark), db.commit():
@@ -54,7 +54,7 @@ def move_stranded_tickets(
         is_moved = F.col("verdict") == MOVED
         if strict:
             ledger.raise_on_refusal(judged.where(~is_moved), "ticket_id")
-        afterwards = (F.when(is_moved, F.col(c)).otherwise(F.col("old")[c]).alias(c) for c in _PLACE)
+        afterwards = (_afterwards()[column].alias(column) for column in _PLACE)
         old_flight = F.col("old.flight_id").alias("old_flight_id")
         shown = ("ticket_id", "passenger_id", old_flight, "new_flight_id", "verdict", *afterwards)
         verdicts = db.append("ticket_moves", judged.select(*shown))
@@ -70,7 +70,8 @@ def _wanted_tickets(db: Database, moves: DataFrame) -> DataFrame:
     if db.is_written("ticket_moves"):
         moves = moves.subtract(db["ticket_moves"].select(*moves.columns))
     stored = with_rule_span(db["ticket"].join(moves, "ticket_id"), TICKET_OVERLAP)
-    rows = stored.withColumns({"old": F.struct(*_PLACE, *SPAN), "flight_id": F.col("new_flight_id")})
+    rows = stored.withColumn("old", F.struct(*_PLACE, *SPAN))
+    rows = rows.withColumn("flight_id", F.col("new_flight_id"))
     rows = with_match_flag(rows, db["flight"].select("flight_id"), "flight_id", "known")
     return materialize(
         with_rule_span(stamp_from_flight(rows, db["flight"]), TICKET_OVERLAP)
@@ -80,16 +81,18 @@ def _wanted_tickets(db: Database, moves: DataFrame) -> DataFrame:
 
 
 def _judge(db: Database, wanted: DataFrame) -> DataFrame:
-    """Tickets that stay put are consulted once. Only a passenger's several moves affect each other."""
+    """Tickets that stay put are consulted once. Only moves of one passenger affect each other."""
     requests = wanted.withColumns({"request_id": F.col("ticket_id"), "orphan": F.lit(False)})
     flags = flag_conflicts(requests, db["ticket"].join(wanted, "ticket_id", "anti"))
     rows = wanted.join(flags.selectExpr("request_id AS ticket_id", *_FLAGS), "ticket_id", "left")
     rows = materialize(_with_verdict(rows, *_FLAGS))
+
     hopeful = rows.where(F.col("verdict") == MOVED).select("passenger_id").distinct()
     several = sharing_a_key(rows, ["passenger_id"], "ticket_id").select(*rows.columns)
-    settled = settle(lookup(several, hopeful, "passenger_id", "semi"), _among_moves, "verdict = 'moved'")
-    rows = update_from(rows, settled.select("ticket_id", "verdict"), "ticket_id")
-    return _with_verdict(_with_repeats(materialize(rows)), "duplicate OR repeats", "verdict = 'overlap'")
+    entangled = lookup(several, hopeful, "passenger_id", "semi")
+    settled = settle(entangled, _among_moves, f"verdict = '{MOVED}'")
+    rows = materialize(update_from(rows, settled.select("ticket_id", "verdict"), "ticket_id"))
+    return _with_verdict(_with_repeats(rows), "duplicate OR repeats", "verdict = 'overlap'")
 
 
 def _among_moves(rows: DataFrame) -> DataFrame:
@@ -97,24 +100,28 @@ def _among_moves(rows: DataFrame) -> DataFrame:
     asking = asking.withColumns({"id": F.col("ticket_id"), "at": F.col("ticket_id")})
     blocked = ids_overlapping_at(asking, _versions(rows).where(occupies_time())).toDF("ticket_id")
     flagged = with_match_flag(_with_repeats(rows), blocked, "ticket_id", "blocked")
-    return _with_verdict(flagged, "duplicate OR repeats", "overlap OR blocked").select(*rows.columns)
+    judged = _with_verdict(flagged, "duplicate OR repeats", "overlap OR blocked")
+    return judged.select(*rows.columns)
+
+
+def _afterwards() -> Column:
+    return F.when(F.col("verdict") == MOVED, F.struct(*_PLACE, *SPAN)).otherwise(F.col("old"))
 
 
 def _versions(rows: DataFrame) -> DataFrame:
-    """Where each ticket is before its turn, which is its id, and where its verdict leaves it after."""
-    new, turn = F.struct(*_PLACE, *SPAN), F.col("ticket_id")
-    after = F.when(F.col("verdict") == MOVED, new).otherwise(F.col("old"))
-    lives = ((F.col("old"), F.lit(-ENDLESS), turn), (after, turn + 1, F.lit(ENDLESS)))
-    named = (rows.select("passenger_id", *life).toDF("passenger_id", "is", "since", "until") for life in lives)
-    return union_all(named).select("passenger_id", "is.*", "since", "until")
+    """Where each ticket is until its turn, which is its id, and where its verdict leaves it."""
+    before = rows.select("passenger_id", "old", F.lit(-ENDLESS), "ticket_id")
+    after = rows.select("passenger_id", _afterwards(), F.col("ticket_id") + 1, F.lit(ENDLESS))
+    both = before.union(after).toDF("passenger_id", "place", "since", "until")
+    return both.select("passenger_id", "place.*", "since", "until")
 
 
 def _with_repeats(rows: DataFrame) -> DataFrame:
-    """Add ``repeats``: whether another of these tickets has the passenger on that flight by then."""
+    """Add ``repeats``: whether one of these tickets has the passenger on that flight by then."""
     seat, turn = F.struct(*ONE_TICKET_PER), F.col("ticket_id")
     asking = rows.dropna(subset=ONE_TICKET_PER).select(seat, turn, turn + 1, turn).toDF(*SPAN, "id")
-    held = _versions(rows).select(seat, "since", "until").toDF(*SPAN)
-    return with_match_flag(rows, ids_overlapping(asking, held).toDF("ticket_id"), "ticket_id", "repeats")
+    repeating = ids_overlapping(asking, _versions(rows).select(seat, "since", "until").toDF(*SPAN))
+    return with_match_flag(rows, repeating.toDF("ticket_id"), "ticket_id", "repeats")
 
 
 def _with_verdict(rows: DataFrame, duplicate: str, overlap: str) -> DataFrame:

@@ -37,10 +37,10 @@ def reload_quarantined_rows(
     """Repair quarantined rows, and add those that now meet every rule to the loaded tables.
 
     A listed value that is wrong only in ASCII case or surrounding spaces is put right, and an
-    impossible coordinate is cleared. Rows keep their ids and are judged as if one at a time, parents
-    first. Returns each with the ``stage`` that had stopped it and its verdict: bad_row, orphaned,
-    duplicated, overlapping or loaded. Only refused rows stay in quarantine. If the store has no
-    quarantine yet, ``build_database`` runs first.
+    impossible coordinate is cleared. Rows keep their ids and are judged as if one at a time,
+    parents first. Returns each with the ``stage`` that had stopped it and its verdict: bad_row,
+    orphaned, duplicated, overlapping or loaded. Only refused rows stay in quarantine. If the store
+    has no quarantine yet, ``build_database`` runs first.
     """
     db = connect(spark, source)
     if not all(db.is_written(f"{table.name}_quarantine") for table in db.model):
@@ -64,8 +64,8 @@ def reload_quarantined_rows(
         )
 
     with discarding_intermediates(spark), db.commit():
-        reports = [concurrently(spark, reload, tables) for tables in db.model.generations()]
-        report = db.replace("reload_verdicts", union_all(part for parts in reports for part in parts))
+        reports = [union_all(concurrently(spark, reload, g)) for g in db.model.generations()]
+        report = db.replace("reload_verdicts", union_all(reports))
     return report.withColumn("copies", F.expr("explode(sequence(1, copies))")).drop("copies")
 
 
@@ -105,8 +105,8 @@ def _judge(db: Database, table: Table, rows: DataFrame) -> DataFrame:
 def _with_keys(rows: DataFrame, table: Table) -> tuple[DataFrame, list[list[str]]]:
     """The rows with the parts of the primary and each unique key as columns, and their names."""
     keys = [table.key, *(rule.expressions for rule in table.rules_of(UniqueKey))]
-    names = [{f"key{k}_{n}": F.expr(part) for n, part in enumerate(key)} for k, key in enumerate(keys)]
-    parts = {name: part for key in names for name, part in key.items()}
+    names = [{f"key{k}_{n}": part for n, part in enumerate(key)} for k, key in enumerate(keys)]
+    parts = {name: F.expr(part) for key in names for name, part in key.items()}
     return rows.withColumns(parts), [list(key) for key in names]
 
 
@@ -136,8 +136,8 @@ def _judge_periods(
     sound = F.expr("NOT (held OR overlap)")
     queue = with_taken_flag(rows, key, row_id, sound).where(sound & occupies_time())
     holders = admit_in_order(queue.withColumn("id", F.when(~F.col("taken"), F.col(row_id))))
-    rows = lookup(rows, holders, SPAN)
-    rows = materialize(rows.withColumn("overlap", F.expr(f"overlap OR (holder < {row_id}) IS TRUE")))
+    overlap = F.expr(f"overlap OR (holder < {row_id}) IS TRUE")
+    rows = materialize(lookup(rows, holders, SPAN).withColumn("overlap", overlap))
     return ledger.decide(
         with_taken_flag(rows, key, row_id, sound),
         duplicated=F.expr("held OR taken"),

@@ -50,10 +50,10 @@ def replay_all_writes(spark: SparkSession, source: Source) -> DataFrame:
     already and never refused. The id of a ticket that the replay deletes is not given out again.
 
     The tables change in one commit, together with a record of every event. Run again, the job
-    replays only the events that have arrived since, on the tables as they are by then. A late change
-    that an applied one has overtaken counts as superseded. If the change feed comes to insert an id
-    that a request was given, that request's ticket gets a new id, along with its bags. Returns the
-    number of recorded writes per feed, table and outcome.
+    replays only the events that have arrived since, on the tables as they are by then. A late
+    change that an applied one has overtaken counts as superseded. If the change feed comes to
+    insert an id that a request was given, that request's ticket gets a new id, along with its bags.
+    Returns the number of recorded writes per feed, table and outcome.
     """
     db = connect(spark, source)
     with discarding_intermediates(spark), db.commit(_STEP):
@@ -67,7 +67,8 @@ def replay_all_writes(spark: SparkSession, source: Source) -> DataFrame:
 def _new_events(db: Database) -> tuple[DataFrame, DataFrame, DataFrame]:
     log = db["statement_log"].where(is_offer() & is_permitted())
     if ledgers := [name for table in OFFERED_TABLES if db.is_written(name := f"{table}_verdicts")]:
-        log = lookup(log, union_all(db[name].select("log_id") for name in ledgers), "log_id", "anti")
+        judged = union_all(db[name].select("log_id") for name in ledgers)
+        log = lookup(log, judged, "log_id", "anti")
     requests = ledger.not_yet_judged(db, db.model["ticket"], db["ticket_requests"], "request_id")
     return log, unseen_changes(db, db["ticket_changes"]), requests
 
@@ -79,9 +80,10 @@ def _free_inserted_ids(db: Database, changes: DataFrame) -> None:
     if wanted.isEmpty():
         return
     moves = materialize(with_new_ids(wanted, "new_id", ["ticket_id"], _highest_id_used(db)))
-    moved = {name: lookup(db[name], moves, "ticket_id") for name in _HOLDING_TICKET_IDS}
-    new_id = F.coalesce("new_id", "ticket_id")
-    db.replace_all({n: rows.withColumn("ticket_id", new_id).drop("new_id") for n, rows in moved.items()})
+    for name in _HOLDING_TICKET_IDS:
+        rows = lookup(db[name], moves, "ticket_id")
+        rows = rows.withColumn("ticket_id", F.coalesce("new_id", "ticket_id"))
+        db.replace(name, rows.drop("new_id"))
 
 
 def _highest_id_used(db: Database) -> int | None:

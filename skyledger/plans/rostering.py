@@ -35,7 +35,8 @@ def assign_missing_crew(spark: SparkSession, source: Source) -> DataFrame:
     with discarding_intermediates(spark), db.commit():
         members = db["crew"].select("crew_id", "crew_role")
         members = members.where(F.col("crew_role").isin(*NEEDED_ROLES.values()))
-        roster = materialize(running(members, ["crew_role"], ["crew_id"], place=sum_before(F.lit(1))))
+        members = running(members, ["crew_role"], ["crew_id"], place=sum_before(F.lit(1)))
+        roster = materialize(members)
         choose = partial(_choose, roster, duty_periods(db))
         filled = settle(_vacancies(db, roster), choose, "(crew_id, reach)")
         statements.insert(db, "flight_crew", filled.select("flight_id", "crew_id").dropna())
@@ -63,13 +64,15 @@ def _choose(roster: DataFrame, duties: DataFrame, vacancies: DataFrame) -> DataF
         *_VACANCY, "opens", "closes", "roster_size", "explode(sequence(0L, reach - 1)) AS before"
     )
     place = F.expr("(pmod(flight_id, roster_size) + before + 1) % roster_size")
-    candidates = lookup(candidates.withColumn("place", place), roster, ["crew_role", "place"], "inner")
+    candidates = candidates.withColumn("place", place)
+    candidates = lookup(candidates, roster, ["crew_role", "place"], "inner")
     identity = {"owner": F.col("crew_id"), "id": F.struct(*_VACANCY, "before")}
     candidates = materialize(candidates.withColumns(identity))
 
     asking = candidates.where("opens < closes")
-    chosen = vacancies.where("opens < closes").selectExpr("crew_id owner", *SPAN[1:], "flight_id id")
-    earliest = lowest_overlapping_id(union_all([chosen.dropna(), asking.select(*SPAN)]))
+    chosen = vacancies.where("opens < closes AND crew_id IS NOT NULL")
+    chosen = chosen.select("crew_id", "opens", "closes", "flight_id").toDF(*SPAN, "id")
+    earliest = lowest_overlapping_id(union_all([chosen, asking.select(*SPAN)]))
     free = lookup(candidates.join(ids_overlapping(asking, duties), "id", "anti"), earliest, SPAN)
     free = free.where("(lowest < flight_id) IS NOT TRUE")
     firsts = free.groupBy(*_VACANCY).agg(F.min(F.struct("before", "crew_id")).alias("first"))

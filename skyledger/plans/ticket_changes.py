@@ -65,7 +65,8 @@ def take_changes(db: Database, changes: DataFrame) -> DataFrame:
     """
     changes = unseen_changes(db, changes).withColumn("applied", F.lit(True))
     if db.is_written(CHANGES_SEEN):
-        history = lookup(db[CHANGES_SEEN], changes.select("ticket_id").distinct(), "ticket_id", "semi")
+        tickets = changes.select("ticket_id").distinct()
+        history = lookup(db[CHANGES_SEEN], tickets, "ticket_id", "semi")
         latest = history.groupBy("ticket_id").agg(F.max("change_id").alias("latest"))
         in_time = F.expr("(latest > change_id) IS NOT TRUE")
         changes = materialize(lookup(changes, latest, "ticket_id").withColumn("applied", in_time))

@@ -58,7 +58,8 @@ def load_tickets(
     with discarding_intermediates(spark), db.commit():
         rows = judge_each_alone(db, new_requests(db, requests.distinct()))
         judged = judge_in_order(db, rows, flag_conflicts(rows, db["ticket"]), queue_limit)
-        verdicts = ledger.insert_the_rest(db, db.model["ticket"], judged, "request_id", strict=strict)
+        table = db.model["ticket"]
+        verdicts = ledger.insert_the_rest(db, table, judged, "request_id", strict=strict)
         if update_totals:
             recompute_totals(db, verdicts.where(ledger.is_accepted()))
     return db["ticket_verdicts"].select(

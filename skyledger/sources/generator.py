@@ -88,7 +88,8 @@ class Generator:
         coded = ((bookings.RESERVATION, "reference_code"), (bookings.FLIGHT, "flight_number"))
         for table, name in coded:
             short = F.concat(F.lit("X"), F.conv(F.col(table.id).cast("string"), 10, 36))
-            code = F.when(F.length(name) > table.field(name).max_length, short).otherwise(F.col(name))
+            fits = F.length(name) <= table.field(name).max_length
+            code = F.when(fits, F.col(name)).otherwise(short)
             tables[table.name] = tables[table.name].withColumn(name, code)
         return tables
 

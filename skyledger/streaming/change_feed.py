@@ -65,9 +65,9 @@ def stream_booking_totals(
     """Keep the ticket count and total of every booking that a change names in ``booking_totals``.
 
     The first run copies the stored tickets' fares and their sums per booking into tables sorted for
-    lookups. ``ticket_fares`` then holds where each changed ticket belongs and what it costs. A batch
-    looks up only its own tickets, and adds to the bookings the difference between what it finds and
-    each newer change. Late and repeated changes therefore add nothing.
+    lookups. ``ticket_fares`` then holds where each changed ticket belongs and what it costs. A
+    batch looks up only its own tickets, and adds to the bookings the difference between what it
+    finds and each newer change. Late and repeated changes therefore add nothing.
     """
     db = connect(spark, source)
     fares = UpsertTable(db, "ticket_fares", ["ticket_id"])
@@ -127,7 +127,8 @@ def _summed(*shares: DataFrame) -> DataFrame:
 
 def _added_up(db: Database, differences: DataFrame, totals: UpsertTable) -> DataFrame:
     """The bookings of ``differences`` with those added to their latest or else opening totals."""
-    bookings, nearby = differences.select("reservation_id"), may_match(differences, "reservation_id")
+    bookings = differences.select("reservation_id")
+    nearby = may_match(bookings, "reservation_id")
     opening = lookup(db["opening_totals"].where(nearby), bookings, "reservation_id", "semi")
     if not totals.exists:
         return _summed(differences, opening)

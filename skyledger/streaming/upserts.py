@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from skyledger.sources.database import Database
 
 MAX_FOLDERS = 16
 # Beyond this many values, a scan is told only their range.
-MAX_LISTED_VALUES = 1_000
+MAX_LISTED_VALUES = 64
 
 _SMALL_PAGES = {"parquet.page.row.count.limit": 1_000}
 
@@ -33,7 +35,8 @@ def may_match(keys: DataFrame, column: str) -> Column:
     values = keys.select(column).dropna()
     listed = [value for (value,) in values.distinct().limit(MAX_LISTED_VALUES + 1).collect()]
     if len(listed) <= MAX_LISTED_VALUES:
-        return F.col(column).isin(listed)
+        # Parquet would reduce an IN list to its range.
+        return reduce(or_, (F.col(column) == value for value in listed), F.lit(False))
     return F.col(column).between(*values.agg(F.min(column), F.max(column)).first())
 
 

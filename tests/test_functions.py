@@ -116,15 +116,17 @@ def test_members_keep_nulls_and_the_last_of_a_repeated_name(spark):
 
 
 def test_members_that_are_no_strings_stay_as_sent(spark):
-    sent = ["12345678.90", "1e2", "-0", "9" * 1001, '[ 1.50, {"k" : "\\u00e9"} ]', "[" * 2000 + "]" * 2000]
+    sent = ["12345678.90", "1e2", "-0", "9" * 1001, '[ 1.50, {"k" : "\\u00e9"} ]']
+    sent.append("[" * 2000 + "]" * 2000)
     assert members(spark, [f'{{"v": {text} }}' for text in sent]) == [{"v": text} for text in sent]
 
 
 def test_both_readings_agree_on_mangled_objects(spark):
     random, texts = Random(0), []
-    for whole in ('{"a": "x\\"y", "b" : null,"a":"\\u00e9"}', '{"a":[1.50,{"b":-2e1}],"c":true}') * 400:
-        cut = random.randrange(len(whole))
-        texts.append(whole[:cut] + random.choice('{}[]",: 0\t') + whole[cut + random.randrange(3) :])
+    objects = ('{"a": "x\\"y", "b" : null,"a":"\\u00e9"}', '{"a":[1.50,{"b":-2e1}],"c":true}')
+    for whole in objects * 400:
+        cut, stray = random.randrange(len(whole)), random.choice('{}[]",: 0\t')
+        texts.append(whole[:cut] + stray + whole[cut + random.randrange(3) :])
     expected = [members_of(text) for text in texts]
     assert members(spark, texts) == expected == [exact_json.members_as_sent(t) for t in texts]
 

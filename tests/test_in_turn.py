@@ -59,6 +59,10 @@ def crowded(tmp_path):
     )
 
 
+def stated(extracts, job, order):
+    return once(rows_of(extracts.query(stated_results()[job])), order)
+
+
 on_all_extracts = pytest.mark.parametrize(
     "extracts", ["sample", "awkward", "crowded", "empty"], indirect=True
 )
@@ -68,7 +72,7 @@ on_all_extracts = pytest.mark.parametrize(
 def test_stranded_tickets_move_one_at_a_time(spark, db, extracts):
     model, expected = RowByRow(extracts), []
     held = by_passenger(model.rows("ticket")) | {None: []}
-    for move in once(rows_of(extracts.query(stated_results()["rebook_cancelled_flights"])), "ticket_id"):
+    for move in stated(extracts, "rebook_cancelled_flights", "ticket_id"):
         ticket = model.tables["ticket"][move["ticket_id"]]
         wanted = model.stamped(ticket | {"flight_id": move["new_flight_id"]})
         others = [other for other in held[ticket["passenger_id"]] if other is not ticket]
@@ -102,21 +106,25 @@ def test_given_moves_can_be_strict_and_are_judged_only_once(spark, small_db):
 def test_vacancies_are_filled_one_at_a_time(spark, db, extracts, monkeypatch):
     def clash(a, b):
         times = [f[time] for time in ("departure_time", "arrival_time") for f in (a, b)]
-        return None not in times and b["flight_status"] != "Cancelled" and max(times[:2]) < min(times[2:])
+        operates = b["flight_status"] != "Cancelled"
+        return operates and None not in times and max(times[:2]) < min(times[2:])
+
+    def is_free(member, wanted):
+        return not any(clash(wanted, duty) for duty in duties[member])
 
     flights, duties, expected = RowByRow(extracts).tables["flight"], defaultdict(list), []
     for link in (link for link in extracts["flight_crew"] if link["flight_id"] in flights):
         duties[link["crew_id"]].append(flights[link["flight_id"]])
     crew = once(extracts["crew"], "crew_id")
-    for lacking in once(rows_of(extracts.query(stated_results()["flights_missing_crew"])), "flight_id"):
+    for lacking in stated(extracts, "flights_missing_crew", "flight_id"):
         own = flights[lacking["flight_id"]]
         for role in (role for count, role in NEEDED_ROLES.items() if lacking[count] == 0):
             roster = [member["crew_id"] for member in crew if member["crew_role"] == role]
             in_turn = [roster[(own["flight_id"] + c + 1) % len(roster)] for c in range(len(roster))]
-            free = ((c, m) for c, m in enumerate(in_turn) if not any(clash(own, d) for d in duties[m]))
+            free = ((c, member) for c, member in enumerate(in_turn) if is_free(member, own))
             passed_over, member = next(free, (len(roster), None))
             duties[member].append(own)
-            expected.append(own | {"crew_role": role, "crew_id": member, "passed_over": passed_over})
+            expected.append(own | dict(crew_role=role, crew_id=member, passed_over=passed_over))
 
     monkeypatch.setattr(rostering, "CANDIDATES", 2)
     assert_same_rows(rostering.assign_missing_crew(spark, db), expected)
@@ -129,10 +137,11 @@ def test_batches_are_loaded_one_at_a_time(spark, db, extracts):
     model, batches, expected = RowByRow(extracts), defaultdict(list), []
     for offer in once(extracts["statement_log"], "log_id"):
         if offer["verb"] == "insert" and offer["target_table"] in OFFERED_TABLES:
-            batches[offer["login_name"], offer["target_table"], offer["logged_at"].date()].append(offer)
+            batch = offer["login_name"], offer["target_table"], offer["logged_at"].date()
+            batches[batch].append(offer)
     for (_, name, day), offers in batches.items():
         trial = copy(model)
-        trial.tables = model.tables | {name: {k: dict(row) for k, row in model.tables[name].items()}}
+        trial.tables = model.tables | {name: {k: dict(r) for k, r in model.tables[name].items()}}
         trial.lists, trial.last_id = {"statement_log": offers}, dict(model.last_id)
         trial.emails, trial.passports = set(model.emails), set(model.passports)
         if name == "aircraft":
@@ -144,7 +153,8 @@ def test_batches_are_loaded_one_at_a_time(spark, db, extracts):
         model = model if refused else trial
         counts = {"offers": len(offers), "refused_offers": refused, "rows_inserted": len(new_ids)}
         fate = {"committed": not refused, "first_new_id": min(new_ids, default=None)}
-        expected.append(offers[0] | counts | fate | {"batch_id": offers[0]["log_id"], "batch_date": day})
+        batch = offers[0] | {"batch_id": offers[0]["log_id"], "batch_date": day}
+        expected.append(batch | counts | fate)
 
     assert_same_rows(load_offer_batches(spark, db), expected)
     for name in OFFERED_TABLES:

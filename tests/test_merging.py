@@ -33,5 +33,6 @@ def test_a_merge_fills_gaps_and_sets_clashing_tickets_aside(spark, small_db):
     assert column(db["merged_passengers"], "fname") == ["Alex"]
     assert mapping(db["ticket"], "ticket_id", "passenger_id") == {1: 1, 4: 1, 5: 1}
     assert mapping(db["clashing_tickets"], "ticket_id", "clash") == {2: "duplicate", 3: "overlap"}
-    assert [column(db[name], "baggage_id") for name in ("baggage", "clashing_baggage")] == [[5], [2]]
+    assert column(db["baggage"], "baggage_id") == [5]
+    assert column(db["clashing_baggage"], "baggage_id") == [2]
     assert check_unique_keys(spark, db).isEmpty() and check_ticket_overlaps(spark, db).isEmpty()

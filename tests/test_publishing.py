@@ -63,7 +63,8 @@ def test_a_new_edition_replaces_the_old_only_if_every_report_succeeds(
 
     first = rows_of(publish_reports(spark, sample.folder, target=str(tmp_path)))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(publishing, "STANDARD_REPORTS", [*publishing.STANDARD_REPORTS, failing_report])
+        reports = [*publishing.STANDARD_REPORTS, failing_report]
+        patch.setattr(publishing, "STANDARD_REPORTS", reports)
         publish_reports(spark, awkward.folder, target=str(tmp_path))
     assert_published(sample, first)
     assert_published(awkward, rows_of(publish_reports(spark, awkward.folder, target=str(tmp_path))))

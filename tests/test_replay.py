@@ -115,7 +115,7 @@ def test_each_event_sees_the_tables_as_they_were_at_its_time(spark, small_db):
 
 def test_a_second_run_applies_and_reports_only_what_has_arrived(spark, small_db):
     def change(change_id, op, ticket_id):
-        return {"change_id": change_id, "changed_at": hour(change_id), "op": op, "ticket_id": ticket_id}
+        return dict(change_id=change_id, changed_at=hour(change_id), op=op, ticket_id=ticket_id)
 
     tables = {
         "passenger": [{"passenger_id": 1}],
@@ -127,7 +127,8 @@ def test_a_second_run_applies_and_reports_only_what_has_arrived(spark, small_db)
         "statement_log": [insert(1, "baggage", 2, ticket_id=3, tag_number="T", weight_kg="9")],
     }
     replay_all_writes(spark, small_db(**tables))
-    tables["ticket_changes"] += [change(1, "update", 1), change(3, "delete", 2), change(4, "insert", 3)]
+    tables["ticket_changes"] += [change(1, "update", 1), change(3, "delete", 2)]
+    tables["ticket_changes"] += [change(4, "insert", 3)]
     tables["ticket_requests"] += [request(n + 1, n, requested_at=hour(5)) for n in (1, 2)]
     db = small_db(**tables)
     summary = rows_of(replay_all_writes(spark, db).where("table_name = 'ticket'"))

@@ -114,7 +114,8 @@ def test_totals_keep_their_declared_type_from_job_to_job(spark, small_db):
     assert dict(updates.backdate_bookings(spark, db).dtypes)["total_price"] == "decimal(10,2)"
     assert updates.roll_up_booking_totals(spark, db).dtypes == rolled_up.dtypes
     dumped = export_tables(spark, db).where("column_name = 'total_price'")
-    assert column(dumped, "distinct_count") == [2] and rows_of(validate_tables(spark, db, mode="report"))
+    assert column(dumped, "distinct_count") == [2]
+    assert rows_of(validate_tables(spark, db, mode="report"))
 
     apply_ticket_changes(spark, db)
     assert mapping(db["reservation"], "reservation_id", "total_price")[2] == most
@@ -122,7 +123,7 @@ def test_totals_keep_their_declared_type_from_job_to_job(spark, small_db):
 
 
 def test_a_late_change_revives_no_deleted_ticket(spark, small_db):
-    changes = [{"change_id": n, "op": op, "ticket_id": 1} for n, op in ((1, "update"), (2, "delete"))]
+    changes = [dict(change_id=n, op=op, ticket_id=1) for n, op in ((1, "update"), (2, "delete"))]
     db = small_db(ticket=[{"ticket_id": 1}], ticket_changes=changes)
     for change_id in (2, 1):
         delivered = db["ticket_changes"].where(f"change_id = {change_id}")
