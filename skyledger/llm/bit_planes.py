@@ -36,14 +36,15 @@ def near_pairs(
     fingerprints: np.ndarray, ends: np.ndarray, radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """In portions, all positions ``i < j < ends[i]`` whose fingerprints lie within ``radius``."""
-    planes = to_planes(fingerprints)
+    planes, unsigned = to_planes(fingerprints), fingerprints.view(np.uint64)
     starts = np.arange(len(fingerprints)) + 1
     n_blocks = np.where(starts < ends, (ends - 1) // LANES - starts // LANES + 1, 0)
     for part in portions(n_blocks, BLOCKS_AT_ONCE):
         query = np.repeat(starts[part] - 1, n_blocks[part])
         block = ranges(starts[part] // LANES, n_blocks[part])
-        lanes = _lanes_from(starts[query] - LANES * block) & ~_lanes_from(ends[query] - LANES * block)
-        left, lanes = _lanes_within(radius, planes, fingerprints[query].view(np.uint64), block, lanes)
+        first, end = starts[query] - LANES * block, ends[query] - LANES * block
+        lanes = _lanes_from(first) & ~_lanes_from(end)
+        left, lanes = _lanes_within(radius, planes, unsigned[query], block, lanes)
         hit, lane = np.nonzero(bits_of(lanes))
         yield query[left[hit]], LANES * block[left[hit]] + lane
 

@@ -27,7 +27,7 @@ ROWS_PER_FILTER = 1_000_000
 
 
 def find_exact_duplicates(docs: DataFrame, fingerprint_bits: int = 56) -> DataFrame:
-    """For each row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``, ``row_key``.
+    """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``, ``row_key``.
 
     Texts are equal if their bytes are, and null equals empty. Of equal texts exactly one row is
     kept, one with the largest id, and ``keep_id`` is that id. A null id is less than any other.

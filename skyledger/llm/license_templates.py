@@ -6,7 +6,8 @@ TEMPLATES = {
         "This project is released under the MIT license.",
         "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
-        " software and associated documentation files, to deal in the Software without restriction.",
+        " software and associated documentation files, to deal in the Software without"
+        " restriction.",
     ),
     "Apache": (
         "Licensed under the Apache License, Version 2.0.",

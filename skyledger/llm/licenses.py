@@ -27,7 +27,8 @@ from skyledger.llm.tables import stored
 UNKNOWN = "unknown"
 SAMPLE_SIZE = 1_000
 VARIANTS_PER_TEMPLATE = 40
-DROPPED_WORD_PERCENT = 8
+# Of the words of a template, in each variant.
+PERCENT_DROPPED = 8
 # The share of a template's word pairs that a paragraph must hold to be confirmed.
 LEAST_SIMILARITY = 0.6
 
@@ -57,7 +58,7 @@ def train_license_model(
     templates: Mapping[str, Sequence[str]] = TEMPLATES,
     sample_size: int = SAMPLE_SIZE,
 ) -> LicenseModel:
-    """Learn the families of ``templates`` against at most ``sample_size`` paragraphs of ``docs``."""
+    """Learn to tell ``templates`` from at most ``sample_size`` paragraphs of ``docs``."""
     classes = [UNKNOWN, *templates]
     wordings = _wordings(docs.sparkSession, [LOOKALIKES, *templates.values()])
     words = F.col("words")
@@ -70,7 +71,11 @@ def train_license_model(
     examples = stored(_examples(wordings, ordinary).repartition(1).sortWithinPartitions("words"))
     encoder = CountVectorizerModel.from_vocabulary(vocabulary, "ngrams", "features", binary=True)
     learner = LogisticRegression(
-        family="multinomial", regParam=0.0002, elasticNetParam=0.3, standardization=False, maxIter=40
+        family="multinomial",
+        regParam=0.0002,
+        elasticNetParam=0.3,
+        standardization=False,
+        maxIter=40,
     )
     training = examples.where("NOT held_back").withColumn("ngrams", _ngrams(words))
     fitted = learner.fit(encoder.transform(training))
@@ -83,11 +88,11 @@ def train_license_model(
 def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """For each row: ``doc_id``, its ``license``, all its confirmed ``families``, and ``notices``.
 
-    A notice is a paragraph whose likeliest class isn't unknown. It has its number ``paragraph``, the
-    ``family``, its ``probability``, the ``similarity`` to that family's nearest template, and
-    whether that makes it ``confirmed``. ``license`` is the family of the likeliest confirmed notice,
-    the first of equals, or else ``unknown``, as for a null or empty text. Every row gives one row,
-    whatever its id.
+    A notice is a paragraph whose likeliest class isn't unknown. It has its number ``paragraph``,
+    the ``family``, its ``probability``, the ``similarity`` to that family's nearest template, and
+    whether that makes it ``confirmed``. ``license`` is the family of the likeliest confirmed
+    notice, the first of equals, or else ``unknown``, as for a null or empty text. Every row gives
+    one row, whatever its id.
     """
     # Every weighted n-gram holds one of these words. Without any, a paragraph is unknown.
     cues = sorted({word for ngram in model.weights for word in ngram.split()} - set(COMMON_WORDS))
@@ -114,7 +119,8 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
 
     def summarise(notices: Column) -> Column:
         confirmed = F.filter(notices, lambda notice: notice["confirmed"])
-        likeliest = F.array_position(confirmed["probability"], F.array_max(confirmed["probability"]))
+        probabilities = confirmed["probability"]
+        likeliest = F.array_position(probabilities, F.array_max(probabilities))
         family = F.get(confirmed["family"], likeliest.cast("int") - 1)
         return F.struct(
             F.coalesce(family, F.lit(UNKNOWN)).alias("license"),
@@ -198,7 +204,7 @@ def _examples(wordings: DataFrame, ordinary: DataFrame) -> DataFrame:
     surroundings = ordinary.groupBy(F.pmod(F.xxhash64("words"), slots).alias("slot"))
     surroundings = F.broadcast(surroundings.agg(F.min("words").alias("before")))
     variants = variants.withColumn("slot", F.pmod("draw", slots)).join(surroundings, "slot", "left")
-    left = F.filter("words", lambda _, k: F.pmod(F.xxhash64("draw", k), 100) >= DROPPED_WORD_PERCENT)
+    left = F.filter("words", lambda _, k: F.pmod(F.xxhash64("draw", k), 100) >= PERCENT_DROPPED)
     words = F.concat(F.coalesce("before", F.array()), left).alias("words")
     examples = variants.select("label", words, "draw").union(
         ordinary.select(F.lit(0), "words", F.xxhash64("words"))

@@ -152,7 +152,7 @@ def pack_pieces(pieces: DataFrame, fit: BestFit = BestFit()) -> DataFrame:
 
 
 def training_sequences(packed: DataFrame) -> DataFrame:
-    """Each ``sequence_id`` of pieces packed ``with_ids``, its ``ids``, and its pieces' ``offsets``."""
+    """From pieces packed ``with_ids``: each ``sequence_id``, its ``ids`` and their ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     grouped = packed.groupBy("sequence_id").agg(pieces)
     return grouped.selectExpr("sequence_id", "flatten(pieces.ids) ids", "pieces.offset offsets")

@@ -103,7 +103,7 @@ STANDARD_RULES = (
 
 @dataclass(frozen=True)
 class RuleEstimate:
-    """A rule's time on the sample, and the share of it that it rejects after the rules before it."""
+    """A rule's time on the sample, and the share that it rejects after the earlier rules."""
 
     rule: Rule
     seconds: float
@@ -179,7 +179,7 @@ def _first_rejection(
 
 
 def _test(rule: Rule, text: Column, words: Column, known: Mapping[str, Column]) -> Column:
-    values = (known[name] if name in known else _measure(name, text, words) for name in rule.measures)
+    values = (known[m] if m in known else _measure(m, text, words) for m in rule.measures)
     return rule.rejects(*values)
 
 

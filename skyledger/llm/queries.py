@@ -6,6 +6,8 @@ reported as counts and digests, which makes runs easy to compare.
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,9 +75,9 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_cascade(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's basic measures, whether it fails the base rules, and whether it is kept."""
     report = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    too_short, repetitive = (rule.rejects(*map(F.col, rule.measures)) for rule in quality.BASE_RULES)
+    short, repetitive = (rule.rejects(*map(F.col, rule.measures)) for rule in quality.BASE_RULES)
     judged = quality.judge_quality(read_table(spark, sf_dir), report=report)
-    return judged.select("doc_id", *report, (too_short | repetitive).alias("base_failed"), "kept")
+    return judged.select("doc_id", *report, (short | repetitive).alias("base_failed"), "kept")
 
 
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -98,6 +100,11 @@ def simhash_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's confirmed licence families, and the paragraphs that were taken for notices."""
+    """Each document's confirmed licence families, and the paragraphs taken for notices."""
     docs = read_table(spark, sf_dir)
     return scan_licenses(docs, train_license_model(docs))
+
+
+def stated_result(name: str) -> str:
+    """A DuckDB query from ``sql/`` that states a result, for ``documents`` with unique ids."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")

@@ -26,7 +26,9 @@ class CountingQuotientFilter:
     slots: np.ndarray
 
     @classmethod
-    def build(cls, fingerprints: np.ndarray, counts: np.ndarray, bits: int) -> CountingQuotientFilter:
+    def build(
+        cls, fingerprints: np.ndarray, counts: np.ndarray, bits: int
+    ) -> CountingQuotientFilter:
         """A filter just large enough for distinct, rising fingerprints of ``bits`` bits."""
         widths = 1 + (counts > 1)
         quotient_bits = min(bits, int(widths.sum()).bit_length())

@@ -195,7 +195,7 @@ def _matches(rule: SecretRule, text: Column, pending: Column) -> Column:
 
 
 def _redacted(text: Column, spans: Column) -> Column:
-    """With starts and ends sorted apart, no span covers what lies from one end to the next start."""
+    """With starts and ends sorted apart, no span covers the text from an end to the next start."""
     gaps = F.arrays_zip(
         F.array_prepend(F.sort_array(spans["end"]), 0).alias("start"),
         F.array_append(spans["start"], F.length(text) + 1).alias("end"),

@@ -45,7 +45,7 @@ class _Candidate:
 
 @dataclass(frozen=True)
 class ExtremeValueLaw:
-    """By chance, ``n`` tokens hold ``rate * n * exp(-decay * s)`` segments that score ``s`` or more.
+    """By chance, ``n`` tokens hold ``rate * n * exp(-decay * s)`` segments scoring ``s`` or more.
 
     So the best score follows a Gumbel law (Karlin and Altschul, PNAS 1990).
     """

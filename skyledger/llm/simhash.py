@@ -57,7 +57,8 @@ def find_near_duplicates(
     distinct = stored(rows.groupBy("fingerprint").agg(*totals))
 
     linked = connected_components(link_fingerprints(distinct, radius, max_bucket))
-    linked = stored(distinct.join(linked.selectExpr("node fingerprint", "component"), "fingerprint"))
+    linked = linked.selectExpr("node AS fingerprint", "component")
+    linked = stored(distinct.join(linked, "fingerprint"))
     totals = F.min("winner").alias("overall"), F.count("*").alias("group_size")
     linked = join_groups(
         linked.select("fingerprint", "component"),
@@ -77,7 +78,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
 
 
 def link_fingerprints(distinct: DataFrame, radius: int, max_bucket: int = MAX_BUCKET) -> DataFrame:
-    """Edges (``a``, ``b``) that connect distinct fingerprints just as all pairs in the radius do."""
+    """Edges (``a``, ``b``) that connect distinct fingerprints as all pairs in the radius do."""
     if not 0 <= radius < BITS or max_bucket < 2**radius:
         raise ValueError("the radius is 0 to 63, and a bucket holds at least 2 ** radius entries")
     entries = distinct.select("fingerprint", F.lit(_finer_masks(0, radius)).alias("masks"))

@@ -23,7 +23,7 @@ class SuffixTree:
         self._branch_depths = differs.argmax(axis=1)
 
     def nodes_at(self, depth: int) -> np.ndarray:
-        """For each suffix, a number for its highest ancestor that spells ``depth`` symbols or more."""
+        """For each suffix, a number for its highest ancestor of at least that depth."""
         nodes = np.empty(len(self._leaves), np.int64)
         nodes[self._leaves] = np.cumsum(self._branch_depths < depth)
         return nodes
@@ -55,7 +55,9 @@ def repeated_windows(
     return repeated
 
 
-def _read(symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray, steps: np.ndarray) -> np.ndarray:
+def _read(
+    symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray, steps: np.ndarray
+) -> np.ndarray:
     """A row of symbols from each start, raised by one so that zeros can pad it beyond its size."""
     rows = symbols.take(starts[:, None] + steps, mode="clip") + 1
     return np.where(np.abs(steps) < sizes[:, None], rows, 0)

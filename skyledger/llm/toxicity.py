@@ -102,13 +102,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         logits = model.intercept + model.slope * _evidence(p_values, doc, len(batch))
         notable = p_values < SIGNIFICANCE
         passages = batches.structs(start=found.starts, end=found.ends, p_value=p_values)
+        bounds = bounds_of(notable)[bounds_of(found.counts)]
         return {
             "doc_id": batch["doc_id"],
             "score": _logistic(logits),
-            "passages": lists(passages.filter(notable), bounds_of(notable)[bounds_of(found.counts)]),
+            "passages": lists(passages.filter(notable), bounds),
         }
 
-    schema = "doc_id long, score double, passages array<struct<start long, end long, p_value double>>"
+    passage = "struct<start: long, end: long, p_value: double>"
+    schema = f"doc_id long, score double, passages array<{passage}>"
     return batches.map_texts(texts(docs), score, schema)
 
 

@@ -29,7 +29,8 @@ class Vocabulary:
 
     @classmethod
     def parse(cls, content: str) -> Vocabulary:
-        parsed = _from_json(json.loads(content)) if content.startswith("{") else _from_ranks(content)
+        is_json = content.startswith("{")
+        parsed = _from_json(json.loads(content)) if is_json else _from_ranks(content)
         if any(bytes([byte]) not in parsed.ids for byte in range(256)):
             raise ValueError("a byte-level vocabulary has a token for each of the 256 bytes")
         return parsed

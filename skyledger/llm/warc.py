@@ -89,7 +89,9 @@ def write_warc(
     return stored(columns.mapInArrow(write, "file string, records long, bytes long"))
 
 
-def resource_record(page_id: object, url: str | None, html: bytes | None, captured_at: str) -> bytes:
+def resource_record(
+    page_id: object, url: str | None, html: bytes | None, captured_at: str
+) -> bytes:
     """One page as a compressed record."""
     block, url = html or b"", (url or "about:blank").replace("\r", "%0D").replace("\n", "%0A")
     digest = hashlib.sha256(block).hexdigest()
@@ -233,4 +235,4 @@ def _has_digest(block: bytes, declared: str) -> bool:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return True
     digest = hashlib.new(algorithm, block).digest()
-    return value == digest.hex() or value.rstrip("=") == b32encode(digest).decode().lower().rstrip("=")
+    return value.rstrip("=") in (digest.hex(), b32encode(digest).decode().lower().rstrip("="))

@@ -86,6 +86,7 @@ def documents(spark):
 
     def make(texts):
         ids = pa.array(range(len(texts)), pa.int64())
-        return spark.createDataFrame(pa.table({"doc_id": ids, "text": pa.array(texts, pa.string())}))
+        table = pa.table({"doc_id": ids, "text": pa.array(texts, pa.string())})
+        return spark.createDataFrame(table)
 
     return make

@@ -88,7 +88,8 @@ def test_each_fault_is_located_and_moved_records_are_none(spark, tmp_path):
         ("c", "small.warc.gz", "lost", 0),
         ("c", "small.warc.gz", "lost", offset_of(1)),
     ]
-    assert {r["replica"] + r["repair_from"] for r in found if r["repair_from"]} == {"ab", "ba", "ca"}
+    repairs = {(row["replica"], row["repair_from"]) for row in found if row["repair_from"]}
+    assert repairs == {("a", "b"), ("b", "a"), ("c", "a")}
 
 
 @pytest.mark.parametrize(("cut", "expected"), [(0, []), (1, [1] * 6)])

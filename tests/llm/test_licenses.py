@@ -68,5 +68,6 @@ def test_a_notice_counts_at_the_end_of_a_very_long_paragraph(model, documents):
 
 def test_a_prediction_without_a_matching_template_stays_unconfirmed(model, documents):
     (row,) = rows_of(scan_licenses(documents(["mozilla public mpl the mozilla"]), model))
-    assert [(notice["family"], notice["confirmed"]) for notice in row["notices"]] == [("MPL", False)]
+    (notice,) = row["notices"]
+    assert notice["family"] == "MPL" and not notice["confirmed"]
     assert row["license"] == "unknown"

@@ -42,7 +42,8 @@ def assert_packed(pieces, rows):
         for number, end in enumerate(reversed(range(len(ids), 0, -2048))):
             start = max(end - 2048, 0)
             place = {"doc_id": row["doc_id"], "piece": number, "start": start}
-            expected.append(place | {"length": end - start, "ids_crc32": zlib.crc32(ids[start:end])})
+            crc32 = zlib.crc32(ids[start:end])
+            expected.append(place | {"length": end - start, "ids_crc32": crc32})
     assert_same_rows(pieces, expected, ["doc_id", "piece", "start", "length", "ids_crc32"])
     sizes = [sum(lengths) for lengths in lengths_by_sequence(pieces)]
     assert max(sizes, default=0) <= 2048 and len(sizes) <= math.ceil(sum(sizes) / 2048) + 1
@@ -61,7 +62,7 @@ def test_each_piece_takes_the_tightest_sequence_that_meets_every_capacity(measur
     for length, opener in zip(lengths, openers, strict=True):
         demand = np.array([length, 1, length**2]) / fit.capacities
         left = {k: room - demand for k, room in residuals.items() if (room >= demand).all()}
-        slack = {k: (fit.weights * (demand if measure == "dot" else r)) @ r for k, r in left.items()}
+        slack = {k: fit.weights * r @ (demand if measure == "dot" else r) for k, r in left.items()}
         assert slack[opener] == min(slack.values()) if slack else opener not in residuals
         residuals[opener] = residuals.get(opener, np.ones(3)) - demand
 

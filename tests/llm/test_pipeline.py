@@ -35,7 +35,8 @@ def check_near_dedup(before, after):
 def check_secret_scan(before, after):
     assert_same_rows(after, before, ["doc_id", "spans", "clean"])
     redacted = [row for row in after if PLACEHOLDER in (row["text"] or "")]
-    assert all(r["n_chars"] == len(r["text"]) and not plain.base_secrets(r["text"]) for r in redacted)
+    assert all(row["n_chars"] == len(row["text"]) for row in redacted)
+    assert not any(plain.base_secrets(row["text"]) for row in redacted)
     clean = [row for row in before if not plain.base_secrets(row["text"])]
     assert len(clean) + len(redacted) == len(after) and all(row in after for row in clean)
 
