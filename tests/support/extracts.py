@@ -60,6 +60,6 @@ class Extracts:
     def _duckdb(self):
         connection = duckdb.connect()
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{self.folder}/{name}.parquet'")
+        for file in self.folder.glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
         return connection
