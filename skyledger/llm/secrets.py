@@ -22,6 +22,8 @@ from skyledger.sources.scratch import scratch_path
 
 PLACEHOLDER = "[REDACTED]"
 
+# A substring is found by counting from the start of its text, so texts are first cut into chunks.
+_CHUNK_BITS = 8
 _FINDING = "struct<rule: string, start: int, end: int>"
 _LEDGER_SCHEMA = f"blob binary, scanned array<string>, findings array<{_FINDING}>"
 
@@ -202,10 +204,13 @@ def _redacted(text: Column, spans: Column) -> Column:
     )
     gaps = F.filter(gaps, lambda gap, number: (gap["start"] < gap["end"]) | (number == 0))
 
-    def around_spans(characters: Column) -> Column:
+    def around_spans(chunks: Column) -> Column:
         def spell(gap: Column) -> Column:
-            return F.concat_ws("", F.slice(characters, gap["start"] + 1, gap["end"] - gap["start"]))
+            first, last = (F.shiftright(gap[side], _CHUNK_BITS) for side in ("start", "end"))
+            covering = F.concat_ws("", F.slice(chunks, first + 1, last - first + 1))
+            skipped = gap["start"] - F.shiftleft(first, _CHUNK_BITS)
+            return covering.substr(skipped + 1, gap["end"] - gap["start"])
 
         return F.array_join(F.transform(gaps, spell), PLACEHOLDER)
 
-    return let(F.regexp_extract_all(text, F.lit("(?s)."), 0), around_spans)
+    return let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{1 << _CHUNK_BITS}}}"), 0), around_spans)

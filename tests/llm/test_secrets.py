@@ -72,6 +72,8 @@ def test_redaction_replaces_each_stretch_once_and_mends_the_length(documents):
     cases = {
         f"😀 token={'a1' * 15} and\nAKIA{'B' * 16}{'c' * 24}.": "😀 [REDACTED] and\n[REDACTED].",
         "a" * 24: "[REDACTED]",
+        "z" * 232 + "a" * 24: "z" * 232 + "[REDACTED]",
+        f"{'é😀' * 150} secret=abcdef " * 2000: f"{'é😀' * 150} [REDACTED] " * 2000,
         "token=short": "token=short",
         None: None,
     }
