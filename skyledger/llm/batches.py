@@ -20,7 +20,8 @@ from skyledger.sources.shipping import ship_library
 SLICE_BYTES = 2 << 20
 
 Columns = Mapping[str, pa.Array | np.ndarray | list]
-Step = Callable[[pa.RecordBatch], Columns]
+# A step whose output can be far larger than its input yields it in parts.
+Step = Callable[[pa.RecordBatch], Columns | Iterator[Columns]]
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -138,6 +139,8 @@ def _map(rows: DataFrame, cut: Callable[[Batches], Batches], step: Step, schema:
 
     def run(batches: Batches) -> Batches:
         for batch in cut(batches):
-            yield pa.RecordBatch.from_pydict(step(batch), schema=result)
+            output = step(batch)
+            for columns in [output] if isinstance(output, Mapping) else output:
+                yield pa.RecordBatch.from_pydict(columns, schema=result)
 
     return rows.mapInArrow(run, schema)
