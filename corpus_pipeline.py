@@ -17,8 +17,8 @@ from skyledger.llm.queries import PACKING_VOCABULARY
 from skyledger.llm.secrets import redact_secrets
 from skyledger.llm.simhash import drop_near_duplicates
 from skyledger.llm.vocabulary import tokenizer_file
-from skyledger.sources.files import Folder, TemporaryFolder
-from skyledger.sources.scratch import discarding_intermediates, scratch_path
+from skyledger.sources.database import Database
+from skyledger.sources.scratch import discarding_intermediates
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,21 +55,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Take ``<sf_dir>/documents.parquet`` through all stages, writing each result as Parquet.
+def run(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame:
+    """Take ``<sf_dir>/documents.parquet`` through all stages, and return the last one's result.
 
-    Results go to ``<output>/<stage>``, and a run with the same ``output`` resumes after the last
-    stage that finished. Without it they go to the shared folder, where each is removed as soon as
-    the next is written.
+    Each result is written as Parquet, as a table named after its stage, and read back. A run with
+    the same ``store`` resumes after the last stage that finished. Without a store, the tables go to
+    the shared folder and last as long as the application.
     """
-    docs, obsolete = read_table(spark, sf_dir), None
+    results, docs = Database(spark, store=store), read_table(spark, sf_dir)
     for name, stage in STAGES:
-        own = None if output else TemporaryFolder(spark, scratch_path(spark))
-        path = f"{output or own.qualified()}/{name}"
-        if not Folder(spark, path).has("_SUCCESS"):
+        if not results.is_written(name):
             with discarding_intermediates(spark):
-                stage(spark, docs, sf_dir).write.mode("overwrite").parquet(path)
-        if obsolete:
-            obsolete.remove()
-        docs, obsolete = spark.read.parquet(path), own
+                results.replace(name, stage(spark, docs, sf_dir))
+        docs = results[name]
     return docs
