@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from skyledger import Database
 from skyledger.llm.corpus import read_table
 from skyledger.llm.secrets import PLACEHOLDER
 from tests.llm import plain
@@ -66,7 +67,7 @@ def test_each_stage_works_on_what_the_last_kept(spark, sample_corpus, tmp_path,
     corpus_pipeline.run(spark, sample_corpus.folder, str(tmp_path))
     before = with_clashing_names(sample_corpus.rows)
     for name, check in CHECKS.items():
-        after = with_clashing_names(rows_of(spark.read.parquet(str(tmp_path / name))))
+        after = with_clashing_names(rows_of(Database(spark, store=tmp_path)[name]))
         check(before, after)
         before = after
 
