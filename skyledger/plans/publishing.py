@@ -16,13 +16,15 @@ from skyledger.operators.joins import union_all
 from skyledger.operators.measures import profile
 from skyledger.plans.reports import STANDARD_REPORTS
 from skyledger.session import concurrently
-from skyledger.sources.database import Database, Source, connect
+from skyledger.sources.database import MANIFESTS, Database, Source, connect
 from skyledger.sources.files import Folder
 from skyledger.sources.scratch import discarding_intermediates, materialize
 
 # Tables that are listed in a total order.
 LISTING_ORDER = {"reservation": "reservation_id"}
 
+_EDITION_MARK = "_edition"
+
 
 def scan_table(spark: SparkSession, source: Source, *, table: str = "reservation") -> DataFrame:
     """Every row and column of one table; bookings come in id order."""
@@ -69,9 +71,13 @@ def publish_reports(spark: SparkSession, source: Source, *, target: str | None =
 
 
 def _replace_edition(db: Database, target: str, parts: Mapping[str, DataFrame]) -> dict[str, str]:
-    paths = {name: f"{Folder(db.spark, target).qualified()}/{name}" for name in parts}
-    inputs = [f"{folder}/" for table in db.model for folder in db.folders(table.name)]
-    if clash := [path for path in paths.values() if any(f.startswith(f"{path}/") for f in inputs)]:
-        raise ValueError(f"{clash[0]} holds tables of the database; choose another target")
+    """Nothing but an earlier edition is ever overwritten."""
+    folder = Folder(db.spark, target)
+    is_foreign = not folder.has(_EDITION_MARK) and any(map(folder.has, parts))
+    if is_foreign or folder.has(MANIFESTS):
+        raise ValueError(f"{target} holds tables that are no edition; choose another target")
+    if not folder.has(_EDITION_MARK):
+        folder.create(_EDITION_MARK, b"Folders here are replaced by each new edition.\n")
+    paths = {name: f"{folder.qualified()}/{name}" for name in parts}
     concurrently(db.spark, lambda name: parts[name].write.parquet(paths[name], "overwrite"), parts)
     return paths

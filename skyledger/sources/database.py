@@ -29,6 +29,8 @@ from skyledger.session import concurrently, prepare
 from skyledger.sources.files import Folder
 from skyledger.sources.scratch import scratch_path
 
+MANIFESTS = "_manifests"
+
 
 class UnknownTableError(LookupError):
     """Raised for a table that has been neither written nor declared with an extract."""
@@ -188,7 +190,7 @@ class Database:
 
     @cached_property
     def _manifests(self) -> Folder:
-        return Folder(self.spark, f"{self.store}/_manifests")
+        return Folder(self.spark, f"{self.store}/{MANIFESTS}")
 
     def _newest_manifest(self) -> _Manifest:
         # Versions have no gaps, so a few probes find the newest without listing them all.

@@ -35,12 +35,14 @@ def test_a_second_dump_leaves_one_copy_with_bookings_in_order(spark, sample, tmp
     assert len(files) > 1 and ids == sorted(ids)
 
 
-def test_a_dump_never_replaces_the_tables_it_is_made_from(spark, small_db):
-    db = small_db(airport=[{"airport_id": 1}])
+def test_a_dump_replaces_nothing_but_an_earlier_dump(spark, small_db, tmp_path):
+    db, foreign = small_db(airport=[{"airport_id": 1}]), tmp_path / "other" / "airport"
     db.replace("airport", db["airport"])
-    with pytest.raises(ValueError, match="choose another target"):
-        export_tables(spark, db, target=db.store)
-    assert db["airport"].count() == 1
+    foreign.mkdir(parents=True)
+    for target in (db.store, str(foreign.parent)):
+        with pytest.raises(ValueError, match="choose another target"):
+            export_tables(spark, db, target=target)
+    assert db["airport"].count() == 1 and not list(foreign.iterdir())
 
 
 def test_a_new_edition_replaces_the_old_only_if_every_report_succeeds(
