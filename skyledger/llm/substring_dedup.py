@@ -30,7 +30,7 @@ from skyledger.llm import batches
 from skyledger.llm.batches import Columns, bounds_of, join_words, ranges, split_words
 from skyledger.llm.corpus import row_key, texts
 from skyledger.llm.suffix_tree import repeated_windows
-from skyledger.llm.tables import broadcast_if_small, join_groups, stored
+from skyledger.llm.tables import join_groups, stored
 from skyledger.operators.joins import union_all
 
 MAX_LEAVES = 2_000
@@ -74,7 +74,7 @@ def remove_repeated_passages(
     spans = F.collect_set(F.struct("start", "end")).alias("spans")
     cuts = stored(union_all(repeats).groupBy("row_key").agg(spans))
     return batches.map_texts(
-        rows.join(broadcast_if_small(cuts, F.size("spans")), "row_key", "left"),
+        rows.join(cuts, "row_key", "left"),
         _cut,
         "doc_id long, n_words long, n_removed long,"
         " removed array<struct<start: long, end: long>>, text string",
@@ -99,7 +99,7 @@ def _shared_suffixes(excerpts: DataFrame, window: int, choices: int) -> DataFram
     wanted = join_groups(picks, prefixes, "prefix", "inner").groupBy("row_key", "start")
     wanted = stored(wanted.agg(F.collect_set(pick).alias("picks")))
     leaves = batches.map_texts(
-        excerpts.join(broadcast_if_small(wanted, F.size("picks")), ["row_key", "start"]),
+        excerpts.join(wanted, ["row_key", "start"]),
         _spell_out,
         f"prefix long, group_size long, {_KEY}, start int, end int, lead int, text string",
     )
