@@ -12,12 +12,14 @@ Equal windows pick alike, and neighbouring windows mostly share a pick. Prefixes
 - one that starts at most ``max_leaves`` suffixes gets its subtree built;
 - under a crowded one, equal leaves are folded, and the rest start over with a longer prefix.
 
-The longest prefix is the whole window, where folding settles everything. Hashes only decide where
-suffixes go; what is removed is decided by comparing the words themselves.
+The longest prefix is the whole window, where folding settles everything. Short hashes only decide
+where suffixes go. What is removed is decided by the words themselves, or in a fold by their
+SHA-256.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -37,6 +39,7 @@ MAX_LEAVES = 2_000
 
 # Each longer prefix leaves a window this many times fewer suffixes to pick from.
 _NARROWING = 6
+_WORDS_AT_ONCE = 1 << 21
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _KEY = "row_key struct<doc_id: long, text_hash: long>"
 
@@ -59,6 +62,8 @@ def remove_repeated_passages(
     choices, repeats = max(2 * window // 3, 1), []
     while True:
         leaves = _shared_suffixes(excerpts, window, choices)
+        repeats.append(leaves.where("text IS NULL").select("row_key", "start", "end"))
+        leaves = leaves.where("text IS NOT NULL")
         crowded = leaves.where(F.col("group_size") > max_leaves)
         fitting = leaves.where(F.col("group_size") <= max_leaves).drop("group_size", "end")
         search = partial(_search_subtrees, window)
@@ -84,7 +89,9 @@ def remove_repeated_passages(
 def _shared_suffixes(excerpts: DataFrame, window: int, choices: int) -> DataFrame:
     """The picked suffixes whose prefix several documents hold, as excerpts that span their windows.
 
-    An excerpt is a ``text`` that begins at word ``start`` of its document.
+    An excerpt is a ``text`` that begins at word ``start`` of its document. Its text is null if the
+    task that cut it out saw the same under a smaller id, so that many copies never leave their
+    task.
     """
     picks = batches.map_texts(
         excerpts,
@@ -151,18 +158,25 @@ def _sliding(values: np.ndarray, width: int, combine: np.ufunc) -> np.ndarray:
     return values
 
 
-def _spell_out(batch: pa.RecordBatch) -> Columns:
+def _spell_out(batch: pa.RecordBatch) -> Iterator[Columns]:
     words, bounds = split_words(batch["text"])
-    picks, row = batch["picks"].flatten(), pc.list_parent_indices(batch["picks"]).to_numpy()
-    first, length = picks.field("first").to_numpy(), picks.field("length").to_numpy()
-    start = batch["start"].to_numpy()[row] + first
-    return {
-        **{name: picks.field(name) for name in ("prefix", "group_size", "lead")},
-        "row_key": batch["row_key"].take(row),
-        "start": start,
-        "end": start + length,
-        "text": join_words(words.take(ranges(bounds[row] + first, length)), bounds_of(length)),
-    }
+    all_picks, rows = batch["picks"].flatten(), pc.list_parent_indices(batch["picks"]).to_numpy()
+    for part in batches.portions(all_picks.field("length").to_numpy(), _WORDS_AT_ONCE):
+        picks, row = all_picks[part], rows[part]
+        first, length = picks.field("first").to_numpy(), picks.field("length").to_numpy()
+        start = batch["start"].to_numpy()[row] + first
+        text = join_words(words.take(ranges(bounds[row] + first, length)), bounds_of(length))
+        kinds = text.dictionary_encode().indices.to_numpy()
+        doc_ids = batch["row_key"].field("doc_id").to_numpy()[row]
+        first_ids = np.full(len(text), doc_ids.max())
+        np.minimum.at(first_ids, kinds, doc_ids)
+        yield {
+            **{name: picks.field(name) for name in ("prefix", "group_size", "lead")},
+            "row_key": batch["row_key"].take(row),
+            "start": start,
+            "end": start + length,
+            "text": pc.if_else(doc_ids == first_ids[kinds], text, None),
+        }
 
 
 def _search_subtrees(window: int, leaves: pa.RecordBatch) -> Columns:
