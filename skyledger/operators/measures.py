@@ -13,18 +13,19 @@ from skyledger.sources.database import Database
 
 def profile(rows: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
     """Per column, the exact numbers of rows, nulls and distinct values. Each scan reads one."""
-    return union_all(
-        rows.groupBy(F.col(column).alias("value"))
-        .count()
-        .agg(
-            F.lit(table_name).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            F.zeroifnull(F.sum("count")).alias("row_count"),
-            F.zeroifnull(F.sum(F.when(F.isnull("value"), F.col("count")))).alias("null_count"),
-            F.count("value").alias("distinct_count"),
-        )
+    cells = union_all(
+        rows.select(F.lit(column), F.col(column).cast("string")).toDF("column_name", "value")
         for column in columns
     )
+    # A count of none for each column gives an empty table its rows too.
+    none = rows.sparkSession.tvf.explode(F.lit(list(columns))).toDF("column_name")
+    counts = union_all([cells.groupBy(*cells.columns).count(), none.withColumn("count", F.lit(0))])
+    measured = counts.groupBy("column_name").agg(
+        F.sum("count").alias("row_count"),
+        F.sum(F.when(F.isnull("value"), F.col("count"))).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+    )
+    return measured.select(F.lit(table_name).alias("table_name"), "*")
 
 
 def table_sizes(db: Database) -> DataFrame:

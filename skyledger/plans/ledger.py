@@ -27,6 +27,9 @@ SKIPPED = "skipped"
 # Every ticket change that a job has met, and whether it was applied.
 CHANGES_SEEN = "ticket_changes_seen"
 
+# What jobs remember of their writes to a table, each in ``<table>_<history>``.
+_HISTORIES = ("verdicts", "refused", "changes_seen", "moves", "moves_refused", "batched", "undone")
+
 
 def not_yet_judged(db: Database, table: Table, feed: DataFrame, feed_id: str) -> DataFrame:
     """The feed rows that the table's ledger has no verdict for."""
@@ -38,7 +41,7 @@ def not_yet_judged(db: Database, table: Table, feed: DataFrame, feed_id: str) ->
 
 def forget(db: Database, name: str) -> None:
     """Empty a table's ledger when the table starts afresh, so that offers can be loaded again."""
-    for part in ("verdicts", "refused", "changes_seen", "moves", "moves_refused"):
+    for part in _HISTORIES:
         if db.is_written(kept := f"{name}_{part}"):
             db.replace(kept, db[kept].limit(0))
 

@@ -48,33 +48,26 @@ def load_offer_batches(
     """Load each login's daily offers to a table all or nothing, in the order of their first offers.
 
     Offers are judged as the jobs in ``intake`` judge them. One refusal undoes its batch, which then
-    takes no key and no id, and is kept whole in ``undone_offers`` with a ``reason`` on each refused
-    offer. Returns every batch with its counts. Offers that an earlier run met are left alone, so
-    late ones form a batch of their own. ``log`` replaces the database's statement log.
+    takes no key and no id, and is kept whole in ``<table>_undone`` with a ``reason`` on each
+    refused offer. Returns every batch with its counts. Offers that an earlier run met are left
+    alone, so late ones form a batch of their own. ``log`` replaces the database's statement log.
     """
     db = connect(spark, source)
     log = (db["statement_log"] if log is None else log).where(is_offer())
-    if db.is_written("batched_offers"):
-        log = lookup(log, db["batched_offers"], "log_id", "anti")
+    ledgers = [f"{name}_batched" for name in _IF_TAKEN]
+    if met := [db[name].select("log_id") for name in ledgers if db.is_written(name)]:
+        log = lookup(log, union_all(met), "log_id", "anti")
 
-    def load(names: tuple[str, ...]) -> DataFrame:
+    def load(names: tuple[str, ...]) -> None:
         loaded = {}
         for name in names:
             loaded[name] = _load(db, db.model[name], _screened(db, name, log, batches, loaded))
-        return union_all(
-            rows.selectExpr(
-                *("log_id", *_BATCH, "payload", "committed", f"{name}_id AS new_id"),
-                f"if({_IS_REFUSED}, verdict, NULL) AS reason",
-            )
-            for name, rows in loaded.items()
-        )
 
     with discarding_intermediates(spark), db.commit():
         batches = materialize(_batches(log))
-        offers = union_all(concurrently(spark, load, _PARENTS_FIRST))
-        undone = offers.where("NOT committed").drop("committed", "new_id")
-        db.append_all({"batched_offers": offers.drop("payload"), "undone_offers": undone})
-    return db["batched_offers"].groupBy(*_BATCH).agg(
+        concurrently(spark, load, _PARENTS_FIRST)
+    by_batch = union_all(db[name] for name in ledgers).groupBy(*_BATCH)
+    return by_batch.agg(
         F.count("*").alias("offers"),
         F.count("reason").alias("refused_offers"),
         F.bool_and("committed").alias("committed"),
@@ -128,7 +121,15 @@ def _load(db: Database, table: Table, offers: DataFrame) -> DataFrame:
     order, highest = ["batch_id", "log_id"], db.highest_id(table.name)
     offers = materialize(with_new_ids(offers, table.id, order, highest, F.expr(_IS_INSERTED)))
     ledger.store_derived_columns(db, table)
-    db.append(table.name, with_derived(offers.where(_IS_INSERTED), table))
+    recorded = ("log_id", *_BATCH, f"if({_IS_REFUSED}, verdict, NULL) AS reason")
+    fates = offers.selectExpr(*recorded, "committed", f"{table.id} AS new_id")
+    db.append_all(
+        {
+            table.name: with_derived(offers.where(_IS_INSERTED), table),
+            f"{table.name}_batched": fates,
+            f"{table.name}_undone": offers.where("NOT committed").selectExpr(*recorded, "payload"),
+        }
+    )
     if table.name == "aircraft":
         committed = offers.where("committed").withColumn("turn", F.struct(*order))
         latest = latest_per_key(committed, ["registration_no"], "turn")

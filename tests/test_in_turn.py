@@ -1,11 +1,13 @@
 """Jobs whose verdicts depend on earlier ones give what a plain loop over their rows gives."""
 
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from copy import copy
 from random import Random
 
 import pytest
 
+from skyledger import Database
 from skyledger.jobs import stated_results
 from skyledger.model.bookings import BOOKINGS, CREW_ROLES
 from skyledger.operators.violations import IntegrityError
@@ -22,8 +24,8 @@ from tests.support.row_by_row import RowByRow, by_passenger, once, overlap, uniq
 from tests.support.rows import flight, insert
 
 
-@pytest.fixture
-def crowded(tmp_path):
+@pytest.fixture(scope="module")
+def crowded(tmp_path_factory):
     """Few people, flights and keys, so that many verdicts hang on earlier ones."""
     random = Random(3)
     route = {"departure_airport_id": 1, "arrival_airport_id": 2}
@@ -50,7 +52,7 @@ def crowded(tmp_path):
         table = random.choice(["passenger", "reservation", "aircraft"])
         log.append(insert(n, table, 3 * n, **members) | {"login_name": random.choice(["a", None])})
     return Extracts.write(
-        tmp_path / "extracts",
+        tmp_path_factory.mktemp("crowded"),
         flight=flights,
         ticket=tickets,
         crew=[{"crew_id": n, "crew_role": CREW_ROLES[n % 3 % 2]} for n in range(5)],
@@ -63,13 +65,29 @@ def stated(extracts, job, order):
     return once(rows_of(extracts.query(stated_results()[job])), order)
 
 
-on_all_extracts = pytest.mark.parametrize(
-    "extracts", ["sample", "awkward", "crowded", "empty"], indirect=True
-)
+@pytest.fixture(scope="module")
+def started(spark, request, tmp_path_factory):
+    """Starts the jobs of all selected cases side by side, since one leaves most cores idle."""
 
+    def run(job, extracts, store):
+        db = Database(spark, extracts.folder, store)
+        return db, job(spark, db)
 
-@on_all_extracts
-def test_stranded_tickets_move_one_at_a_time(spark, db, extracts):
+    tests = [test for test in request.session.items if "started" in test.fixturenames]
+    selected = [test.callspec.params for test in tests]
+    cases = [(case["job"], request.getfixturevalue(case["extracts"])) for case in selected]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        patch.setattr(rostering, "CANDIDATES", 2)
+        yield {case: pool.submit(run, *case, tmp_path_factory.mktemp("store")) for case in cases}
+
+
+def running(job, extracts=("sample", "awkward", "crowded", "empty")):
+    cases = [pytest.param(job, name, id=name) for name in extracts]
+    return pytest.mark.parametrize(("job", "extracts"), cases, indirect=["extracts"])
+
+
+@running(move_stranded_tickets)
+def test_stranded_tickets_move_one_at_a_time(started, job, extracts):
     model, expected = RowByRow(extracts), []
     held = by_passenger(model.rows("ticket")) | {None: []}
     for move in stated(extracts, "rebook_cancelled_flights", "ticket_id"):
@@ -84,7 +102,8 @@ def test_stranded_tickets_move_one_at_a_time(spark, db, extracts):
         )
         ticket.update(wanted if verdict == "moved" else {})
         expected.append(move | ticket | {"old_flight_id": move["flight_id"], "verdict": verdict})
-    assert_same_rows(move_stranded_tickets(spark, db), expected)
+    db, result = started[job, extracts].result()
+    assert_same_rows(result, expected)
     assert_same_rows(db["ticket"], model.rows("ticket"))
     assert_same_rows(db["ticket_moves_refused"], [r for r in expected if r["verdict"] != "moved"])
 
@@ -102,8 +121,8 @@ def test_given_moves_can_be_strict_and_are_judged_only_once(spark, small_db):
         assert mapping(db["ticket"], "ticket_id", "flight_id") == {1: 1, 2: 3}
 
 
-@on_all_extracts
-def test_vacancies_are_filled_one_at_a_time(spark, db, extracts, monkeypatch):
+@running(rostering.assign_missing_crew)
+def test_vacancies_are_filled_one_at_a_time(started, job, extracts):
     def clash(a, b):
         times = [f[time] for time in ("departure_time", "arrival_time") for f in (a, b)]
         operates = b["flight_status"] != "Cancelled"
@@ -126,14 +145,14 @@ def test_vacancies_are_filled_one_at_a_time(spark, db, extracts, monkeypatch):
             duties[member].append(own)
             expected.append(own | dict(crew_role=role, crew_id=member, passed_over=passed_over))
 
-    monkeypatch.setattr(rostering, "CANDIDATES", 2)
-    assert_same_rows(rostering.assign_missing_crew(spark, db), expected)
+    db, result = started[job, extracts].result()
+    assert_same_rows(result, expected)
     added = [row for row in expected if row["crew_id"] is not None]
     assert_same_rows(db["flight_crew"], extracts["flight_crew"] + added)
 
 
-@on_all_extracts
-def test_batches_are_loaded_one_at_a_time(spark, db, extracts):
+@running(load_offer_batches)
+def test_batches_are_loaded_one_at_a_time(started, job, extracts):
     model, batches, expected = RowByRow(extracts), defaultdict(list), []
     for offer in once(extracts["statement_log"], "log_id"):
         if offer["verb"] == "insert" and offer["target_table"] in OFFERED_TABLES:
@@ -156,10 +175,20 @@ def test_batches_are_loaded_one_at_a_time(spark, db, extracts):
         batch = offers[0] | {"batch_id": offers[0]["log_id"], "batch_date": day}
         expected.append(batch | counts | fate)
 
-    assert_same_rows(load_offer_batches(spark, db), expected)
+    db, result = started[job, extracts].result()
+    assert_same_rows(result, expected)
     for name in OFFERED_TABLES:
         assert_same_rows(db[name], model.rows(name), BOOKINGS[name].columns)
-    assert db["undone_offers"].count() == sum(b["offers"] for b in expected if not b["committed"])
+    undone = sum(db[f"{name}_undone"].count() for name in OFFERED_TABLES)
+    assert undone == sum(batch["offers"] for batch in expected if not batch["committed"])
+
+
+def test_a_rerun_commits_no_batch_twice(spark, small_db):
+    times = {name: str(time) for name, time in flight(0, 1, 2).items()}
+    db = small_db(statement_log=[insert(1, "flight", flight_number="ZZ1", **times)])
+    for _ in range(2):
+        assert mapping(load_offer_batches(spark, db), "batch_id", "first_new_id") == {1: 1}
+    assert db["flight"].count() == 1
 
 
 def repaired(row):
@@ -174,7 +203,8 @@ def repaired(row):
     return row
 
 
-def test_quarantined_rows_are_reloaded_one_at_a_time(spark, db, extracts):
+@running(reload_quarantined_rows, ["sample", "awkward", "empty"])
+def test_quarantined_rows_are_reloaded_one_at_a_time(started, job, extracts):
     model, expected = RowByRow(extracts), []
     model.build()
     for table in BOOKINGS:
@@ -204,7 +234,7 @@ def test_quarantined_rows_are_reloaded_one_at_a_time(spark, db, extracts):
             ids = {"row_id": row[table.key[0]], "crew_id": None if table.id else row["crew_id"]}
             expected.append(ids | {"table_name": name, "verdict": verdict})
 
-    result = reload_quarantined_rows(spark, db)
+    db, result = started[job, extracts].result()
     assert_same_rows(result, expected, ["table_name", "row_id", "crew_id", "verdict"])
     for table in BOOKINGS:
         shared = [column for column in table.columns if column != "aircraft_status"]
