@@ -31,7 +31,7 @@ def broadcast_if_small(table: DataFrame, entries: Column | None = None) -> DataF
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, on: str, how: str = "left") -> DataFrame:
-    """Join stored ``rows`` to their stored ``groups``, which have one row and a ``group_size`` each.
+    """Join stored ``rows`` to their stored ``groups``, each one row with a ``group_size``.
 
     Groups with more than one ``MAX_HOT_GROUPS``-th of the rows, of which there can't be more than
     that many, are broadcast, so their rows stay spread as they are. Only the others are shuffled.
@@ -40,5 +40,5 @@ def join_groups(rows: DataFrame, groups: DataFrame, on: str, how: str = "left")
     total = groups.agg(F.sum("group_size")).first()[0] or 0
     is_hot = F.col("group_size") > total / MAX_HOT_GROUPS
     hot = F.broadcast(groups.where(is_hot))
-    others = rows.join(hot, on, "anti").join(broadcast_if_small(groups.where(~is_hot)), on, how)
+    others = rows.join(hot, on, "anti").join(groups.where(~is_hot), on, how)
     return rows.join(hot, on).unionByName(others)
