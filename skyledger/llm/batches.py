@@ -14,10 +14,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
+from skyledger.session import suggest
 from skyledger.sources.shipping import ship_library
 
 # Working arrays take some tens of bytes for each byte of input, so input is taken in small slices.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * SLICE_BYTES)}
 
 Columns = Mapping[str, pa.Array | np.ndarray | list]
 # A step whose output can be far larger than its input yields it in parts.
@@ -135,6 +138,7 @@ def _slices(batches: Batches) -> Batches:
 
 def _map(rows: DataFrame, cut: Callable[[Batches], Batches], step: Step, schema: str) -> DataFrame:
     ship_library(rows.sparkSession)
+    suggest(rows.sparkSession, _SMALL_BATCHES)
     result = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
@@ -142,5 +146,7 @@ def _map(rows: DataFrame, cut: Callable[[Batches], Batches], step: Step, schema:
             output = step(batch)
             for columns in [output] if isinstance(output, Mapping) else output:
                 yield pa.RecordBatch.from_pydict(columns, schema=result)
+        # The worker outlives the task, and may then sit idle beside others.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)

@@ -24,7 +24,7 @@ from skyledger.llm.corpus import texts
 from skyledger.llm.pretokenizer import split_pieces
 from skyledger.llm.vocabulary import Vocabulary, broadcast_vocabulary
 
-MAX_CACHED_PIECES = 600_000
+MAX_CACHED_PIECES = 250_000
 # Merging in arrays takes a round per merge, so longer pieces are merged with a heap instead.
 LONG_PIECE_BYTES = 64
 
