@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.tables import broadcast_if_small, stored
+from skyledger.llm.tables import stored
 from skyledger.llm.warc import scan_warc
 from skyledger.operators.joins import union_all
 from skyledger.session import concurrently
@@ -96,7 +96,7 @@ def differing_leaves(trees: Mapping[str, DataFrame]) -> DataFrame:
             return nodes.limit(0)
         branch = _parent("branch") if depth <= LEAF_DEPTH else F.col("address").alias("branch")
         below = nodes.where(F.col("depth") == min(depth, LEAF_DEPTH)).select("*", branch)
-        visited = below.join(broadcast_if_small(branches), "branch", "semi").drop("branch")
+        visited = below.join(branches, "branch", "semi").drop("branch")
     return stored(visited)
 
 

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from skyledger.llm import fixity
+from skyledger.llm.tables import stored
 from skyledger.llm.warc import read_warc, resource_record, stretches, write_warc
 from tests.llm import plain
 from tests.support.compare import assert_same_rows, column, rows_of
@@ -92,10 +93,16 @@ def test_each_fault_is_located_and_moved_records_are_none(spark, tmp_path):
     assert repairs == {("a", "b"), ("b", "a"), ("c", "a")}
 
 
-@pytest.mark.parametrize(("cut", "expected"), [(0, []), (1, [1] * 6)])
+@pytest.mark.parametrize(("cut", "expected"), [(0, [0]), (1, [1] * 6)])
 def test_only_differing_branches_are_followed(spark, tmp_path, monkeypatch, cut, expected):
+    def counting_branches(rows):
+        rows = stored(rows)
+        if rows.columns == ["branch"]:
+            followed.append(rows.count())
+        return rows
+
     followed, whole = [], b"".join(RECORDS)
-    monkeypatch.setattr(fixity, "broadcast_if_small", lambda b: followed.append(b.count()) or b)
+    monkeypatch.setattr(fixity, "stored", counting_branches)
     folders = {
         "a": replica(tmp_path / "a", one=[whole], two=[whole]),
         "b": replica(tmp_path / "b", one=[whole], two=[whole[: len(whole) - cut]]),
