@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.tables import broadcast_if_small, stored
+from skyledger.llm.tables import join_counted, stored
 from skyledger.session import prepare
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -58,13 +58,13 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     and text at most one stays: the first in the order of their JSON form.
     """
     per_key = verdicts.groupBy("row_key").agg(
-        F.bool_or("kept").alias("one_stays"), F.count("*").alias("rows")
+        F.bool_or("kept").alias("one_stays"), F.count("*").alias("group_size")
     )
-    thinned = stored(per_key.where("rows > 1 OR NOT one_stays").drop("rows"))
+    thinned = stored(per_key.where("group_size > 1 OR NOT one_stays"))
     keyed = docs.select(row_key(), F.struct("*").alias("row"))
-    kept = keyed.join(broadcast_if_small(thinned), "row_key", "anti").select("row")
+    kept = join_counted(keyed, thinned, "row_key", "anti").select("row")
     if not (repeated := thinned.where("one_stays")).isEmpty():
-        copies = keyed.join(broadcast_if_small(repeated), "row_key", "semi")
+        copies = join_counted(keyed, repeated, "row_key", "semi")
         firsts = copies.groupBy("row_key").agg(F.min_by("row", F.to_json("row")).alias("row"))
         kept = kept.union(firsts.select("row"))
     return kept.select("row.*")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.batches import Batches
 from skyledger.llm.corpus import keep_rows, row_key, texts
 from skyledger.llm.quotient_filter import CountingQuotientFilter
-from skyledger.llm.tables import broadcast_if_small, join_groups, stored
+from skyledger.llm.tables import join_counted, join_groups, stored
 from skyledger.sources.shipping import ship_library
 
 # The most rows that a task counts at a time, and that a merged filter is expected to hold.
@@ -36,9 +36,9 @@ def find_exact_duplicates(docs: DataFrame, fingerprint_bits: int = 56) -> DataFr
     fingerprint = F.shiftrightunsigned(F.xxhash64("text"), 64 - fingerprint_bits)
     rows = texts(docs).withColumn("fingerprint", fingerprint)
     repeated = stored(_repeated_fingerprints(rows.select("fingerprint"), fingerprint_bits))
-    suspects = broadcast_if_small(repeated.withColumn("suspect", F.lit(True)))
+    suspects = repeated.withColumn("suspect", F.lit(True))
     routed = stored(
-        rows.join(suspects, "fingerprint", "left").select(
+        join_counted(rows, suspects, "fingerprint").select(
             row_key(),
             F.struct("doc_id", F.monotonically_increasing_id().alias("number")).alias("rank"),
             F.sha2("text", 256).alias("text_sha256"),
@@ -78,9 +78,10 @@ def _repeated_fingerprints(fingerprints: DataFrame, bits: int) -> DataFrame:
         parts = (CountingQuotientFilter.from_bytes(data.as_py()) for data in shard["filter"])
         low_bits, counts = CountingQuotientFilter.merge(parts, filter_bits).entries()
         high_bits = shard["shard"][0].as_py() << filter_bits
-        return pa.table({"fingerprint": high_bits | low_bits[counts > 1]})
+        counted = pa.table({"fingerprint": high_bits | low_bits, "group_size": counts})
+        return counted.filter(counts > 1)
 
-    return filters.groupBy("shard").applyInArrow(merge, "fingerprint long")
+    return filters.groupBy("shard").applyInArrow(merge, "fingerprint long, group_size long")
 
 
 def _build(bits: int, partition: Batches) -> Batches:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.corpus import let, whole_text
-from skyledger.llm.tables import broadcast_if_small, join_groups, stored
+from skyledger.llm.tables import join_counted, stored
 from skyledger.sources.files import Folder
 from skyledger.sources.scratch import scratch_path
 
@@ -93,7 +93,7 @@ def scan_secrets(
     paths = stored(versions.select(F.struct(*keys).alias("keys"), _blob()))
     found = _secrets_by_blob(versions, paths, ledger, rules)
     spans = F.coalesce("spans", F.array()).alias("spans")
-    return join_groups(paths, found, "blob").select("keys.*", spans)
+    return join_counted(paths, found, "blob", entries=F.size("spans")).select("keys.*", spans)
 
 
 def redact_secrets(
@@ -104,9 +104,9 @@ def redact_secrets(
     Texts without secrets, null ones too, stay as they are. Where a text changes, a column
     ``n_chars`` gets its new length.
     """
-    found = _secrets_by_blob(docs, docs.select(_blob()), ledger, rules).drop("group_size")
+    found = _secrets_by_blob(docs, docs.select(_blob()), ledger, rules)
     rows = docs.select(F.struct("*").alias("row"), _blob())
-    rows = rows.join(broadcast_if_small(found, F.size("spans")), "blob", "left")
+    rows = join_counted(rows, found, "blob", entries=F.size("spans"))
     clean = F.when(F.isnotnull("spans"), _redacted(F.col("row.text"), F.col("spans")))
     changed = F.col("row").withField("text", F.col("clean"))
     if length_type := dict(docs.dtypes).get("n_chars"):
@@ -155,10 +155,10 @@ def _unseen(
         blobs = blobs.join(read_ledger(spark, ledger).groupBy("blob").agg(done), "blob", "left")
         pending = F.array_except(wanted, F.coalesce("done", F.array())).alias("pending")
         todo = stored(blobs.select("blob", "group_size", pending).where(F.size("pending") > 0))
-        contents = contents.join(broadcast_if_small(todo, F.size("pending")), "blob")
+        contents = join_counted(contents, todo, "blob", "inner", F.size("pending"))
     else:
-        copied = broadcast_if_small(blobs.where("group_size > 1"))
-        contents = contents.join(copied, "blob", "left").withColumn("pending", wanted)
+        copied = blobs.where("group_size > 1")
+        contents = join_counted(contents, copied, "blob").withColumn("pending", wanted)
     # Only texts with copies are shuffled to pick one, and each task sends one at most.
     has_copies = F.coalesce("group_size", F.lit(1)) > 1
     return contents.where(~has_copies).unionByName(contents.where(has_copies).distinct())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,14 +22,26 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
-def broadcast_if_small(table: DataFrame, entries: Column | None = None) -> DataFrame:
-    """Count a stored table, and mark it for broadcast if it is within ``MAX_BROADCAST_ENTRIES``.
+def join_counted(
+    rows: DataFrame, groups: DataFrame, on: str, how: str = "left", entries: Column | int = 1
+) -> DataFrame:
+    """Join ``rows``, read once, to stored ``groups``, each one row with a ``group_size``.
 
-    That spares the texts it is joined to a shuffle. A larger table is joined by shuffling, where
-    adaptive execution splits hot keys. ``entries`` is the size of a row that holds arrays.
+    ``groups`` is broadcast if its ``entries``, the sizes of its rows, add up to at most
+    ``MAX_BROADCAST_ENTRIES``, which spares the texts in ``rows`` a shuffle. Otherwise a group gets
+    a salt for each ``MAX_HOT_GROUPS``-th of the rows that it holds, and its rows are dealt over
+    them. Fewer than that many groups have several salts, and only their keys are broadcast.
     """
-    size = table.count() if entries is None else table.agg(F.sum(entries)).first()[0] or 0
-    return F.broadcast(table) if size <= MAX_BROADCAST_ENTRIES else table
+    size, total = groups.agg(F.sum(F.lit(entries)), F.sum("group_size")).first()
+    if (size or 0) <= MAX_BROADCAST_ENTRIES:
+        return rows.join(F.broadcast(groups), on, how)
+    salts = F.ceil(F.col("group_size") / math.ceil(total / MAX_HOT_GROUPS)).cast("int")
+    hot = F.broadcast(groups.select(on, salts.alias("salts")).where("salts > 1"))
+    # The partition tells even identical rows apart, and is the same when a task is run again.
+    salt = F.spark_partition_id() % F.coalesce("salts", F.lit(1))
+    salted = rows.join(hot, on, "left").withColumn("salt", salt).drop("salts")
+    copies = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [on, "salt"], how).drop("salt")
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, on: str, how: str = "left") -> DataFrame:

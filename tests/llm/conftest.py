@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from skyledger.llm import tables
 from tests.llm.plain import prose
 
 # Names that the operators use for columns of their own.
@@ -80,6 +81,14 @@ def corpus(request):
     return request.getfixturevalue(f"{request.param}_corpus")
 
 
+@pytest.fixture
+def too_large_to_broadcast(settings, monkeypatch):
+    """Makes joins take the way that they take on a large corpus."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(tables, "MAX_BROADCAST_ENTRIES", 0)
+    monkeypatch.setattr(tables, "MAX_HOT_GROUPS", 400)
+
+
 @pytest.fixture
 def documents(spark):
     """Makes a DataFrame of texts, with their positions as ids."""

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from skyledger.llm import queries, tables
+from skyledger.llm import queries
 from skyledger.llm.corpus import read_table
 from skyledger.llm.exact_dedup import find_exact_duplicates
 from skyledger.llm.quotient_filter import CountingQuotientFilter
@@ -31,11 +31,8 @@ def test_the_largest_id_of_equal_texts_stays(spark, corpus):
 
 @pytest.mark.parametrize("bits", [1, 9])
 def test_colliding_fingerprints_are_told_apart_without_broadcasts(
-    spark, sample_corpus, settings, monkeypatch, bits
+    spark, sample_corpus, too_large_to_broadcast, bits
 ):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(tables, "MAX_BROADCAST_ENTRIES", 0)
-    monkeypatch.setattr(tables, "MAX_HOT_GROUPS", 400)
     found = find_exact_duplicates(read_table(spark, sample_corpus.folder).repartition(5), bits)
     assert_same_rows(found.drop("row_key"), expected_rows(sample_corpus.rows))
 

@@ -63,6 +63,14 @@ def test_each_stage_copes_with_awkward_rows(spark, awkward_corpus, name, stage):
     CHECKS[name](awkward_corpus.rows, rows_of(result))
 
 
+@pytest.mark.parametrize("name", ["exact_dedup", "secret_scan"])
+def test_decisions_take_effect_without_a_broadcast(
+    spark, awkward_corpus, too_large_to_broadcast, name
+):
+    stage, folder = dict(corpus_pipeline.STAGES)[name], awkward_corpus.folder
+    CHECKS[name](awkward_corpus.rows, rows_of(stage(spark, read_table(spark, folder), folder)))
+
+
 def test_each_stage_works_on_what_the_last_kept(spark, sample_corpus, tmp_path, monkeypatch):
     corpus_pipeline.run(spark, sample_corpus.folder, str(tmp_path))
     before = with_clashing_names(sample_corpus.rows)

@@ -3,6 +3,7 @@
 from dataclasses import replace
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm import queries
@@ -50,7 +51,11 @@ def test_known_formats_are_found(documents):
     assert spans_by(scan_secrets(documents(texts))) == dict(enumerate(expected))
 
 
-def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path):
+@pytest.mark.parametrize("large", [False, True])
+def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path, request, large):
+    if large:
+        request.getfixturevalue("too_large_to_broadcast")
+
     def scan(history, rules):
         versions = spark.createDataFrame(history, "version string, text string")
         found = spans_by(scan_secrets(versions, ledger, rules, keys=["version"]), "version")
