@@ -38,13 +38,19 @@ def stream_ticket_mirror(
 
 
 def stream_check_ins(spark: SparkSession, source: Source, *, batches: int = BATCHES) -> DataFrame:
-    """Append an update to ``bag_updates`` for each bag of a ticket as soon as it is checked in."""
+    """Append an update to ``bag_updates`` for each bag of a ticket as soon as it is checked in.
+
+    A batch looks its tickets up in ``bags_by_ticket``, a sorted copy of the bags that a run makes
+    anew only if they have been written since.
+    """
     db = connect(spark, source)
+    by_ticket = _bags_by_ticket(db)
     arriving = read_feed(db, TICKET_CHANGES, batches).where(IS_CHECK_IN)
     arriving = arriving.select("change_id", "ticket_id", "changed_at")
 
     def write(batch: DataFrame, _: int) -> None:
-        bags = joinable(db, batch).join(db["baggage"], "ticket_id")
+        check_ins = joinable(db, batch)
+        bags = check_ins.join(by_ticket.where(may_match(check_ins, "ticket_id")), "ticket_id")
         updates = bags.select(
             "change_id",
             "baggage_id",
@@ -93,6 +99,16 @@ def stream_booking_totals(
     return totals.current().where("named").drop("named")
 
 
+def _bags_by_ticket(db: Database) -> DataFrame:
+    bags = db["baggage"].select("ticket_id", "baggage_id", "baggage_status")
+    # Every write adds a folder with a new name, so the last one names the state of the table.
+    step = f"bags_by_ticket/{db.folders('baggage')[-1]}"
+    if not db.is_done(step):
+        with db.commit(step):
+            store_sorted(db, "bags_by_ticket", bags, "ticket_id", "baggage_id")
+    return db["bags_by_ticket"]
+
+
 def _moves(db: Database, batch: DataFrame, fares: UpsertTable) -> DataFrame:
     """Each ticket's change that is newer than all before, and in ``before`` what it replaces."""
     booking = F.when(~F.expr(IS_DELETE), F.col("reservation_id")).alias("reservation_id")

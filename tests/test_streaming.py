@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from skyledger.jobs import all_jobs, stated_results
+from skyledger.streaming.change_feed import stream_check_ins
 from skyledger.streaming.request_feed import stream_admit_tickets, stream_overlap_guard
 from skyledger.streaming.upserts import UpsertTable, may_match
 from tests.support.compare import assert_same_rows, column, mapping
@@ -99,6 +100,24 @@ def test_no_row_is_too_late_and_each_id_is_remembered_once(spark, open_db, tmp_p
     assert len(list(tmp_path.glob("store/_streams/*/state/[0-9]*"))) == 1
 
 
+def test_bags_are_sorted_again_only_after_they_were_written(spark, open_db, tmp_path):
+    def check_in(change_id):
+        change = {"change_id": change_id, "changed_at": hour(1), "op": "update", "ticket_id": 1}
+        inbox.deliver([change | {"old_checked_in": False, "checked_in": True}])
+        seen = mapping(stream_check_ins(spark, open_db(inbox)), "change_id", "stored_status")
+        return seen[change_id], open_db(inbox).folders("bags_by_ticket")
+
+    bags = [{"baggage_id": 1, "ticket_id": 1, "baggage_status": "Lost"}]
+    inbox = Inbox(tmp_path / "extracts", "ticket_changes", baggage=bags)
+    status, first_copy = check_in(1)
+    assert status == "Lost" and check_in(2) == ("Lost", first_copy)
+
+    db = open_db(inbox)
+    db.replace("baggage", db["baggage"].replace("Lost", "Loaded"))
+    status, new_copy = check_in(3)
+    assert status == "Loaded" and new_copy != first_copy
+
+
 def test_a_lookup_reads_only_the_pages_of_its_keys(spark, small_db):
     table, keys = UpsertTable(small_db(), "state", ["id"]), spark.range(7, 1_000_000, 50_000)
     table.upsert(spark.range(1_000_000, numPartitions=1).selectExpr("id * 7 % 1000000 AS id"), 0)
