@@ -33,7 +33,7 @@ def run_change_script(
     # The purge looks a second past the cutoff, so that it reaches the bookings just backdated.
     purge_before = RETENTION_CUTOFF + timedelta(seconds=1)
     steps = (
-        (updates.backfill_ticket_times, {}),
+        (updates.backfill_ticket_times, {"keep_result": False}),
         (updates.backdate_bookings, {}),
         (deletes.purge_cancelled_bookings, {"before": purge_before}),
         (intake.upsert_aircraft, {"log": log}),

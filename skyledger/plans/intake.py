@@ -56,6 +56,7 @@ def upsert_aircraft(
             id_column=table.id,
             highest_id=db.highest_id(table.name),
         )
+        merged = materialize(merged)
         db.replace(table.name, merged.drop("outcome"))
     return merged
 

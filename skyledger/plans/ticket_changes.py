@@ -77,7 +77,7 @@ def take_changes(db: Database, changes: DataFrame) -> DataFrame:
 def check_in_baggage(spark: SparkSession, source: Source) -> DataFrame:
     """Reset the status and time of all bags, even lost ones, whose ticket was checked in."""
     db = connect(spark, source)
-    bags = reset_checked_in_bags(db["baggage"], db["ticket_changes"])
+    bags = materialize(reset_checked_in_bags(db["baggage"], db["ticket_changes"]))
     db.replace("baggage", bags.drop("was_reset"))
     return bags.select("baggage_id", "ticket_id", "baggage_status", "checked_in_time", "was_reset")
 

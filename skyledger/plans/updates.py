@@ -21,6 +21,7 @@ from skyledger.plans.business_rules import (
     store_totals,
 )
 from skyledger.sources.database import Source, connect
+from skyledger.sources.scratch import materialize
 
 # Bookings up to this id are aged by ``backdate_bookings``; the later ones get a new status.
 LAST_BACKDATED_ID = 5000
@@ -36,19 +37,24 @@ FARE_BANDS = {"Economy": (100, 400), "Business": (500, 1200), "First": (1200, 27
 HUBS = {0: 7, 1: 5, 2: 4, 3: 6}
 
 
-def backfill_ticket_times(spark: SparkSession, source: Source) -> DataFrame:
+def backfill_ticket_times(
+    spark: SparkSession, source: Source, *, keep_result: bool = True
+) -> DataFrame:
     """Copy the current scheduled times of flights onto their tickets.
 
     Rescheduling a flight leaves its tickets stale until this runs. A ticket without a known flight
-    keeps its own times.
+    keeps its own times. Without ``keep_result``, no copy of the tickets is made for the result,
+    which is then computed anew if it is read.
     """
     db = connect(spark, source)
     times = F.struct(*SCHEDULE)
     schedule = db["flight"].select("flight_id", *SCHEDULE)
     tickets = update_from(db["ticket"].withColumn("old", times), schedule, "flight_id", "matched")
-    db.replace("ticket", tickets.drop("old", "matched"))
-    changed = ~times.eqNullSafe(F.col("old"))
-    return tickets.select("ticket_id", *SCHEDULE, "matched", changed.alias("changed"))
+    tickets = tickets.withColumn("changed", ~times.eqNullSafe(F.col("old"))).drop("old")
+    if keep_result:
+        tickets = materialize(tickets)
+    db.replace("ticket", tickets.drop("matched", "changed"))
+    return tickets.select("ticket_id", *SCHEDULE, "matched", "changed")
 
 
 def backdate_bookings(
@@ -119,7 +125,7 @@ def redirect_flights(spark: SparkSession, source: Source) -> DataFrame:
     airports = db["airport"].select(F.col("airport_id").alias("hub_id"))
     impossible = ~F.col("known") | F.col("hub_id").eqNullSafe(F.col("departure_airport_id"))
     outcome = first_match([(F.isnull("hub_id"), "kept"), (impossible, "refused")], "redirected")
-    flights = with_match_flag(flights, airports, "hub_id", "known")
+    flights = materialize(with_match_flag(flights, airports, "hub_id", "known"))
     flights = update_where(flights, outcome == "redirected", arrival_airport_id=F.col("hub_id"))
     before = ["flight_id", "departure_airport_id", "old_arrival_airport_id"]
     db.replace_all(

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import lookup
-from skyledger.plans import integrity, reports
+from skyledger.plans import intake, integrity, reports, ticket_changes, updates
 from skyledger.sources.generator import Generator
 from skyledger.sources.scratch import materialize
 
@@ -39,6 +39,21 @@ def test_row_rules_reach_the_scan_and_need_no_shuffle(spark, sample, plan_of):
     assert "LessThan(fare,0.00)" in plan and "Exchange" not in plan
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        intake.upsert_aircraft,
+        ticket_changes.check_in_baggage,
+        updates.backfill_ticket_times,
+        updates.redirect_flights,
+        updates.roll_up_booking_totals,
+    ],
+)
+def test_reading_the_result_of_an_update_repeats_no_join(spark, awkward, plan_of, job):
+    plan = plan_of(job(spark, awkward.folder))
+    assert "Join" not in plan and "Exchange" not in plan
+
+
 def test_generating_tables_needs_no_shuffle(spark, plan_of):
     for rows in Generator(spark, 10**12).tables().values():
         assert "Exchange" not in plan_of(rows)
