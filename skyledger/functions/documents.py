@@ -80,10 +80,11 @@ def where_contains(rows: DataFrame, column: str, pattern: object) -> DataFrame:
         return F.when(document.isNotNull(), _contains(document, parts, 0).eqNullSafe(True))
 
     seems_to = F.explode(F.transform(F.array(parse_document(text)), first_reading))
-    rows = rows.withColumn("_seems_to", seems_to)
+    rows = rows.where(_may_hold_strings(text, parts)).withColumn("_seems_to", seems_to)
     candidates = rows.where(F.coalesce("_seems_to", F.octet_length(text) >= _SHORTEST_REFUSED))
-    tested_whole = F.lit(len(parts) <= PARTS_TESTED_BY_SPARK)
-    certain = F.isnotnull("_seems_to") & tested_whole & ~text.rlike(_MAY_BE_ROUNDED)
+    certain = F.isnotnull("_seems_to") & F.lit(len(parts) <= PARTS_TESTED_BY_SPARK)
+    if any(isinstance(part, Decimal) for part in parts):
+        certain &= ~text.rlike(_MAY_BE_ROUNDED)
     confirm = _second_reading(partial(exact_json.contains, parts=parts), pa.bool_())
     confirmed = F.coalesce(confirm(F.when(~certain, text)), F.lit(True))
     return candidates.where(confirmed).drop("_seems_to")
@@ -103,6 +104,12 @@ def _second_reading(read: Callable[[str], object], kind: pa.DataType) -> Callabl
     return F.arrow_udf(read_batch, from_arrow_type(kind))
 
 
+def _may_hold_strings(text: Column, parts: list) -> Column:
+    """A text without escapes spells out its strings, so one that lacks any needn't be parsed."""
+    strings = [part for part in parts[:PARTS_TESTED_BY_SPARK] if isinstance(part, str)]
+    return reduce(and_, map(text.contains, strings), F.lit(True)) | text.contains("\\")
+
+
 def _contains(value: Column, parts: list, position: int) -> Column:
     if position >= PARTS_TESTED_BY_SPARK:
         return F.lit(True)

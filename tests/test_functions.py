@@ -110,6 +110,13 @@ def test_no_document_is_too_deep_and_no_number_too_long(spark):
     assert matching(spark, valid + others, {"n": 2}) == valid
 
 
+def test_a_string_is_found_however_it_is_spelt(spark):
+    found = ['["a/b"]', '["a\\/b"]', '["\\u0061/b"]', '[1e999, "a/b"]']
+    others = ['["a/bc"]', '["a\\\\/b"]', '[{"a/b": 1}]', '["a/b"', '["c"]']
+    rows = spark.createDataFrame([[text] for text in found + others], "text string")
+    assert {row.text for row in where_contains(rows, "text", ["a/b"]).collect()} == set(found)
+
+
 def test_members_keep_nulls_and_the_last_of_a_repeated_name(spark):
     texts = ['{"a": "1", "b": 2.0, "a": null, "c": [true]}', "{}", "[{}]", '{"a": 1} x']
     assert members(spark, texts) == [{"a": None, "b": "2.0", "c": "[true]"}, {}, None, None]

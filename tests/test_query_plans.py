@@ -34,6 +34,11 @@ def test_top_flights_reads_three_columns_and_sorts_nothing_in_full(spark, sample
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
+def test_the_language_sought_reaches_the_scan(spark, sample, plan_of):
+    plan = plan_of(reports.crew_by_language(spark, sample.folder))
+    assert "StringContains(crew_data,Armenian)" in plan
+
+
 def test_row_rules_reach_the_scan_and_need_no_shuffle(spark, sample, plan_of):
     plan = plan_of(integrity.check_ranges(spark, sample.folder))
     assert "LessThan(fare,0.00)" in plan and "Exchange" not in plan
