@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case A to Z only. ``lower`` would also turn look-alikes such as U+212A into ASCII."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    # On plain ASCII the two agree, and ``lower`` is much faster.
+    lowered = F.when(F.octet_length(text) == F.char_length(text), F.lower(text))
+    return lowered.otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
 def numbered(prefix: str, number: Column, digits: int = 1, suffix: str = "") -> Column:

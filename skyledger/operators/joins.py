@@ -29,6 +29,11 @@ def lookup(
     return rows.join(table, keys, how).selectExpr(*(f"`{c}`" for c in rows.columns + added))
 
 
+def matching(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
+    """The ``rows`` whose key also occurs in ``others``. It may be hot on both sides."""
+    return lookup(rows, others.select(*keys).distinct(), keys, "semi")
+
+
 def with_match_flag(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], flag: str
 ) -> DataFrame:

@@ -54,6 +54,16 @@ def min_after(value: Column) -> Scan:
     return _aggregate(value, F.min, F.least, backwards=True)
 
 
+def min_after_ascending(value: Column) -> Scan:
+    """``min_after`` for a value whose non-nulls ascend with the order. It needs no second sort."""
+
+    def next_filled(column: Column, window: WindowSpec) -> Column:
+        offset, default, ignore_nulls = F.lit(1), F.lit(None), F.lit(True)
+        return F.call_function("lead", column, offset, default, ignore_nulls).over(window)
+
+    return Scan(value, next_filled, lambda column, _: F.min(column), F.least)
+
+
 def previous_row(*columns: str) -> Scan:
     """A struct of ``columns`` from the row just before, null for a group's first row."""
     return Scan(F.struct(*columns), lambda v, window: F.lag(v).over(window), F.max_by, F.coalesce)
@@ -84,8 +94,12 @@ class OrderedGroups:
             rows.select(self._place.alias("place"))
         )
 
-    def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
-        """``rows`` with one more column per scan."""
+    def scan(self, rows: DataFrame, outline: DataFrame | None = None, **scans: Scan) -> DataFrame:
+        """``rows`` with one more column per scan.
+
+        ``outline`` spares a second pass over costly rows. It must give each piece the same summary
+        as they do, like the rows before a ``distinct`` if only extremes are sought.
+        """
         values = {name: scan.value for name, scan in scans.items()}
         if not self._cut_count:
             return rows.withColumns(_windowed(scans, values, self._keys, self._order))
@@ -93,6 +107,8 @@ class OrderedGroups:
         pieces = rows.withColumn("_piece", self._piece())
         within = pieces.withColumns(_windowed(scans, values, [*self._keys, "_piece"], self._order))
         address = F.struct(*self._keys, "_piece")
+        if outline is not None:
+            pieces = outline.withColumn("_piece", self._piece())
         joined = within.join(
             F.broadcast(self._carried(pieces, scans, address)), address == F.col("_address"), "left"
         )

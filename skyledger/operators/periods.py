@@ -17,6 +17,7 @@ from skyledger.operators.ordered import (
     OrderedGroups,
     max_before,
     min_after,
+    min_after_ascending,
     min_before,
     next_row,
     previous_row,
@@ -75,7 +76,7 @@ def ids_overlapping(probes: DataFrame, fixed: DataFrame) -> DataFrame:
         ["owner"],
         ["opens", "id", "closes"],
         reach=max_before(F.when(is_fixed, F.col("closes"))),
-        next_opens=min_after(F.when(is_fixed, F.col("opens"))),
+        next_opens=min_after_ascending(F.when(is_fixed, F.col("opens"))),
     )
     return swept.where(~is_fixed).where("reach > opens OR next_opens < closes").select("id")
 

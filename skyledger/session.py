@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from operator import call
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -101,3 +102,8 @@ def concurrently(
             for item in items
         ]
     return [future.result() for future in running]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of ``steps`` that don't depend on each other, run ``concurrently``."""
+    return concurrently(spark, call, steps)

@@ -53,6 +53,15 @@ def test_every_scan_matches_a_loop(spark, keys):
     assert_same_rows(scanned.withColumns(unwrapped), rows)
 
 
+@pytest.mark.parametrize("keys", KEYS)
+def test_an_ascending_minimum_equals_the_general_one(spark, keys):
+    rows = spark.createDataFrame(numbers(keys), "key long, at long, value long")
+    value = F.when(F.col("value") > 7, F.col("at"))
+    scans = {"general": ordered.min_after(value), "quick": ordered.min_after_ascending(value)}
+    scanned = ordered.running(rows, ["key"], ["at"], **scans)
+    assert scanned.where("general <=> quick").count() == 1500
+
+
 def test_a_hot_group_is_spread_over_the_tasks(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     settings({"spark.sql.shuffle.partitions": "32"})

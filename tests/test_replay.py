@@ -7,6 +7,7 @@ import pytest
 
 from skyledger.jobs import stated_results
 from skyledger.model.bookings import BOOKINGS
+from skyledger.plans import lifetimes
 from skyledger.plans.replay import FEED_ORDER, replay_all_writes
 from skyledger.sources.offers import OFFERED_TABLES
 from tests.support.awkward import interleaved_tables
@@ -136,3 +137,33 @@ def test_a_second_run_applies_and_reports_only_what_has_arrived(spark, small_db)
     assert mapping(summary, "outcome", "writes") == expected
     assert mapping(db["ticket"], "ticket_id", "flight_id") == {3: None, 4: 1, 5: 2}
     assert column(db["baggage"], "ticket_id") == [4]
+
+
+def test_changes_that_no_request_can_meet_stay_out_of_the_sweeps(spark, small_db, monkeypatch):
+    swept = []
+
+    def counting(search):
+        def counted(probes, versions):
+            swept.append((probes.count(), versions.count()))
+            return search(probes, versions)
+
+        return counted
+
+    for name in ("ids_overlapping", "ids_overlapping_at"):
+        monkeypatch.setattr(lifetimes, name, counting(getattr(lifetimes, name)))
+    sold = {"changed_at": hour(0), "op": "insert", "flight_id": 1, "ticket_status": "Valid"}
+    db = small_db(
+        passenger=[{"passenger_id": 1}, {"passenger_id": 99}],
+        reservation=[{"reservation_id": 1}],
+        flight=[flight(1, 50, 53), flight(2, 52, 54)],
+        ticket_changes=[sold | dict(change_id=n, ticket_id=n, passenger_id=n) for n in range(50)],
+        ticket_requests=[
+            request(1, 1, requested_at=hour(1)),
+            request(2, 2, requested_at=hour(1)),
+            request(3, 2, requested_at=hour(1), passenger_id=99),
+        ],
+    )
+    replay_all_writes(spark, db)
+    verdicts = mapping(db["ticket_verdicts"], "request_id", "verdict")
+    assert verdicts == {1: "duplicate", 2: "overlap", 3: "accepted"}
+    assert sorted(swept) == [(1, 1), (2, 1)]
