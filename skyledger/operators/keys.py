@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.joins import lookup, union_all
 from skyledger.operators.ordered import running, sum_before
+from skyledger.sources.scratch import materialize
 
 
 def with_new_ids(
@@ -53,7 +54,8 @@ def sharing_a_key(rows: DataFrame, expressions: Sequence[str], order: str) -> Da
         .agg(F.min(order).alias("first_holder"), F.count("*").alias("rows_with_key"))
         .where("rows_with_key > 1")
     )
-    return lookup(keyed, shared, list(key), "inner").drop(*key)
+    # Once Spark knows that the shared keys are few, it needn't shuffle and sort all rows again.
+    return lookup(keyed, materialize(shared), list(key), "inner").drop(*key)
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:

@@ -20,7 +20,9 @@ from skyledger.model.table import Table
 from skyledger.operators.joins import lookup, union_all, with_match_flag
 from skyledger.operators.keys import sharing_a_key
 from skyledger.operators.periods import as_periods, overlapping, with_span
+from skyledger.session import concurrently
 from skyledger.sources.database import Database
+from skyledger.sources.scratch import materialize
 
 
 class IntegrityError(Exception):
@@ -98,11 +100,13 @@ def violations(db: Database, table: Table, written: DataFrame | None = None) ->
     def concerned(rule: Rule) -> DataFrame:
         return db[table.name] if written is None else _rivals(db[table.name], written, rule)
 
-    found = [
-        _breaking(db, concerned(rule), table, rule).select(*_named(describe(rule)))
-        for rule in table.rules
-        if not isinstance(rule, RowRule)
-    ]
+    def check(rule: Rule) -> DataFrame:
+        breaking = _breaking(db, concerned(rule), table, rule)
+        return materialize(breaking.select(*_named(describe(rule))))
+
+    # Spark shares its tasks out among the branches of a union by their compressed size, which would
+    # leave all ids of a table to one task. So each rule that shuffles runs as a job of its own.
+    found = concurrently(db.spark, check, [r for r in table.rules if not isinstance(r, RowRule)])
     if row_rules := table.rules_of(RowRule):
         found.append(row_findings(concerned(row_rules[0]), row_rules, describe))
     return union_all(found)

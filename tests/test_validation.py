@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyledger import Database
 from skyledger.model.bookings import AS_OF, BOOKINGS, PASSENGER
 from skyledger.model.rules import RowRule, unique
-from skyledger.operators.violations import IntegrityError
+from skyledger.operators.violations import IntegrityError, violations
 from skyledger.plans.build import build_database
 from skyledger.plans.integrity import check_columns_agree, check_email_format, validate_tables
 from skyledger.sources.generator import Generator
@@ -54,6 +54,24 @@ def test_rules_can_be_added_and_renamed_for_a_loaded_table(spark, awkward):
     assert audited.count() == names["has_phone"]
 
 
+def test_the_ids_of_a_table_are_checked_by_several_tasks(spark, settings):
+    db = Database(spark)
+    db.replace_all(Generator(spark, 20_000).tables())
+    db.append("ticket", db["ticket"])
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.minPartitionNum": "8",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+            "spark.sql.files.maxPartitionBytes": "1m",
+        }
+    )
+    found = violations(db, BOOKINGS["ticket"])
+    per_task = found.groupBy("rule_kind", F.spark_partition_id()).count().collect()
+    shares = [task["count"] for task in per_task if task["rule_kind"] == "primary_key"]
+    assert sum(shares) == 20_000 and max(shares) < 8_000
+
+
 def test_rule_names_are_checked():
     with pytest.raises(ValueError, match="several rules named email"):
         PASSENGER.with_rule(unique("email"))
