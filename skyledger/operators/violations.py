@@ -48,13 +48,28 @@ def orphans(db: Database, rows: DataFrame, key: ForeignKey) -> DataFrame:
     return lookup(rows.where(F.isnotnull(key.column)), parent_ids(db, key), key.column, "anti")
 
 
-def with_orphan_flag(db: Database, rows: DataFrame, table: Table) -> DataFrame:
-    """Add ``orphan``: whether any of the table's foreign keys refers to a missing parent."""
+def with_orphan_flag(
+    db: Database, rows: DataFrame, table: Table, references: DataFrame | None = None
+) -> DataFrame:
+    """Add ``orphan``: whether any of the table's foreign keys refers to a missing parent.
+
+    ``references`` is a stored table that holds every reference of ``rows``. The missing ids are
+    then found on its key columns alone, and the full rows need no shuffle if those ids are few.
+    """
+
+    def missing_ids(key: ForeignKey) -> DataFrame:
+        return materialize(orphans(db, references.select(key.column).distinct(), key))
+
+    keys = table.rules_of(ForeignKey)
+    if references is None:
+        lists, is_missing = [parent_ids(db, key) for key in keys], ~F.col("_listed")
+    else:
+        lists, is_missing = concurrently(db.spark, missing_ids, keys), F.col("_listed")
     rows = rows.withColumn("orphan", F.lit(False))
-    for key in table.rules_of(ForeignKey):
-        rows = with_match_flag(rows, parent_ids(db, key), key.column, "_known")
-        missing = F.isnotnull(key.column) & ~F.col("_known")
-        rows = rows.withColumn("orphan", F.col("orphan") | missing).drop("_known")
+    for key, ids in zip(keys, lists, strict=True):
+        rows = with_match_flag(rows, ids, key.column, "_listed")
+        missing = F.isnotnull(key.column) & is_missing
+        rows = rows.withColumn("orphan", F.col("orphan") | missing).drop("_listed")
     return rows
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.choices import first_match
 from skyledger.model.bookings import AS_OF, SCHEDULE
-from skyledger.model.rules import ForeignKey, NoOverlap, RowRule, UniqueKey, breaks_any
+from skyledger.model.rules import NoOverlap, RowRule, UniqueKey, breaks_any
 from skyledger.model.table import Table
 from skyledger.operators.changes import update_where
 from skyledger.operators.columns import with_derived
@@ -59,22 +59,20 @@ def build_database(spark: SparkSession, source: Source, *, as_of: datetime = AS_
     return _account(raw, db)
 
 
-def _screen(db: Database, table: Table, rows: DataFrame) -> DataFrame:
+def _screen(db: Database, table: Table, extract: DataFrame) -> DataFrame:
     """Add the ``stage`` at which a row fails by itself, if any, and its number of ``copies``.
 
     Ids are unique in the extracts, so only a link table can hold copies of a row.
     """
     if table.id:
-        rows = rows.withColumn("copies", F.lit(1).cast("bigint"))
+        rows = extract.withColumn("copies", F.lit(1).cast("bigint"))
     else:
-        rows = rows.groupBy(*table.columns).agg(F.count("*").alias("copies"))
+        rows = extract.groupBy(*table.columns).agg(F.count("*").alias("copies"))
     failures = [(breaks_any(table.rules_of(RowRule)), "bad_row"), (F.col("orphan"), "orphaned")]
-    rows = with_orphan_flag(db, rows, table).withColumn("stage", first_match(failures))
+    rows = with_orphan_flag(db, rows, table, extract).withColumn("stage", first_match(failures))
     if table.name == "ticket":
         rows = _with_flight_times(rows, db["flight"])
-    rows = rows.select(*table.columns, "stage", "copies")
-    # Without joins, reading the extract again is cheaper than writing a copy of it.
-    return materialize(rows) if table.rules_of(ForeignKey) else rows
+    return materialize(rows.select(*table.columns, "stage", "copies"))
 
 
 def _with_flight_times(tickets: DataFrame, flight: DataFrame) -> DataFrame:
@@ -96,17 +94,20 @@ def _resolve_conflicts(table: Table, rows: DataFrame) -> tuple[DataFrame, DataFr
     Conflicts are found on the key columns alone. Only the losers' ids are then joined to the full
     rows, which need no shuffle if the losers are few.
     """
-    passing, rejected = rows.where(_PASSES), [rows.where(_FAILS)]
+    passing, lost = rows.where(_PASSES), []
     for stage, rule_type, find_losers in (
         ("duplicated", UniqueKey, _later_holders),
         ("overlapping", NoOverlap, _later_overlaps),
     ):
         if rules := table.rules_of(rule_type):
-            losers = materialize(union_all(find_losers(passing, rule, table.id) for rule in rules))
-            lost = lookup(passing, losers, table.id, "semi")
-            rejected.append(lost.withColumn("stage", F.lit(stage)))
+            losers = union_all(find_losers(passing, rule, table.id) for rule in rules)
+            losers = materialize(losers.distinct())
+            lost.append(losers.withColumn("lost_at", F.lit(stage)))
             passing = lookup(passing, losers, table.id, "anti")
-    return passing, union_all(rejected)
+    if lost:
+        rows = lookup(rows, materialize(union_all(lost)), table.id)
+        rows = rows.withColumn("stage", F.coalesce("stage", "lost_at")).drop("lost_at")
+    return passing, rows.where(_FAILS)
 
 
 def _later_holders(rows: DataFrame, key: UniqueKey, row_id: str) -> DataFrame:
@@ -115,7 +116,8 @@ def _later_holders(rows: DataFrame, key: UniqueKey, row_id: str) -> DataFrame:
 
 
 def _later_overlaps(rows: DataFrame, rule: NoOverlap, row_id: str) -> DataFrame:
-    contested = materialize(overlapping(rule_periods(rows, rule, row_id).select(*SPAN, "id")))
+    periods = materialize(rule_periods(rows, rule, row_id).select(*SPAN, "id"))
+    contested = materialize(overlapping(periods))
     ranked = lookup(contested, lowest_overlapping_id(contested), SPAN, "inner")
     return ranked.where("lowest < id").select(F.col("id").alias(row_id))
 

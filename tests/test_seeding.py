@@ -125,7 +125,7 @@ def test_the_demonstration_gives_the_figures_worked_out_by_hand(spark, tmp_path)
     summary = seed_change_and_report(spark, Database(spark), target=str(tmp_path), size=1_200_000)
     sizes = mapping(summary, "report_name", "row_count")
     db = Database(spark, store=tmp_path)
-    reports = {path.name: spark.read.parquet(str(path)) for path in tmp_path.glob("reports/*")}
+    reports = {path.name: spark.read.parquet(str(path)) for path in tmp_path.glob("reports/*/")}
 
     purged = 1_200_000 - db["reservation"].count()
     assert purged == pytest.approx(5000 * 220 / 1200, abs=100)

@@ -12,9 +12,11 @@ from skyledger import Database
 from skyledger.model.bookings import AS_OF, BOOKINGS, PASSENGER
 from skyledger.model.rules import RowRule, unique
 from skyledger.operators.violations import IntegrityError, violations
+from skyledger.plans import build
 from skyledger.plans.build import build_database
 from skyledger.plans.integrity import check_columns_agree, check_email_format, validate_tables
 from skyledger.sources.generator import Generator
+from skyledger.sources.scratch import materialize
 from tests.support.compare import assert_same_rows, column, mapping, rows_of
 from tests.support.row_by_row import RowByRow
 from tests.support.rows import flight
@@ -114,6 +116,27 @@ def test_a_lower_ticket_counts_even_if_it_is_quarantined_itself(spark, small_db)
     assert stages == {2: "overlapping", 3: "overlapping"}
 
 
+def test_a_few_orphans_are_found_without_shuffling_whole_rows(
+    spark, small_db, settings, monkeypatch, capsys
+):
+    def explaining(rows):
+        if "reference_code" in rows.columns:
+            rows.explain()
+        return materialize(rows)
+
+    made = Generator(spark, 5000)
+    db = small_db(
+        passenger=rows_of(made.passenger().where("passenger_id <> 7")),
+        reservation=rows_of(made.reservation()),
+    )
+    settings({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    monkeypatch.setattr(build, "materialize", explaining)
+    build_database(spark, db)
+    assert mapping(db["reservation_quarantine"], "passenger_id", "stage") == {7: "orphaned"}
+    plan = capsys.readouterr().out
+    assert "reference_code" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_a_stopped_build_leaves_nothing_and_can_be_rerun(spark, open_db, awkward, crash_on_write):
     crash_on_write("flight")
     with pytest.raises(InterruptedError):
